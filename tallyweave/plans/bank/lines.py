@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.dates import parse_date
 from tallyweave.functions.extract_names import DAY_FORMAT, OPENING_FILE, file_date
 from tallyweave.functions.numbers import money
+from tallyweave.operators.columns import with_parsed
 from tallyweave.operators.ranking import latest_per_key
 
 CLIENT = ["nome", "cpf"]
@@ -48,7 +49,7 @@ def keep_live(files: DataFrame) -> DataFrame:
     Those are the opening and, for each date, the movement file with the greatest path: a resent
     file replaces the first in full. Movement files without a date in their name never count.
     """
-    dated = files.withColumn("file_date", file_date("source_file"))
+    dated = with_parsed(files, file_date=file_date("source_file"))
     usable = dated.where("kind = 'opening' OR file_date IS NOT NULL")
     return latest_per_key(usable, ["file_date"], by=["source_file"])
 
