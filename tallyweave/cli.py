@@ -9,15 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.catalog import QUERIES
-from tallyweave.errors import JobError, SettingError, step
+from tallyweave.errors import JobError, MissingInput, SettingError, step
 from tallyweave.plans.bank import file_order, stored
 from tallyweave.plans.bank.lines import bank_lines
 from tallyweave.plans.deliveries.landing import RawZone
 from tallyweave.plans.deliveries.reconcile import reconcile_all
 from tallyweave.plans.market.archive import QuoteArchive
+from tallyweave.plans.market.assets import COIN, STOCK
 from tallyweave.plans.market.dashboards import refresh_models
 from tallyweave.plans.market.raw import CorrectedQuotes
-from tallyweave.plans.market.refresh import MarketInputs, refresh_market
+from tallyweave.plans.market.refresh import MarketInputs, raw_quotes, refresh_market
 from tallyweave.plans.market.scrapes import scraped_quotes
 from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing
 from tallyweave.plans.survey import consolidate as survey
@@ -25,7 +26,7 @@ from tallyweave.plans.survey.records import SurveyFiles
 from tallyweave.scratch import materialize
 from tallyweave.session import build_session
 from tallyweave.sources.csv_files import read_csv_records
-from tallyweave.sources.extracts import read_extracts
+from tallyweave.sources.extracts import scan_extracts, well_formed
 from tallyweave.sources.folders import read_deliveries, read_newest_download
 from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.sources.tables import Table
@@ -60,7 +61,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Write the calendar-order ledger: dense, as intervals, or merged into stored cells."""
     if args.from_files:
-        lines = read_extracts(spark, args.input)
+        lines = well_formed(scan_extracts(spark, args.input, complete=args.form != "cells"))
     else:
         lines = bank_lines(*load_all(spark, args.input, "opening_balances", "movements"))
     if args.form == "cells":
@@ -85,7 +86,7 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
     args.input = args.input or settings.source
     if not args.input:
         raise SettingError(f"give --input or set {survey.SETTING}source")
-    read_files = partial(read_csv_records, prefix=settings.prefix, multiline=not args.single_line)
+    read_files = partial(read_csv_records, prefix=settings.prefix)
     files = SurveyFiles(_input(spark, args, "survey_records", read_files), settings.prefix)
     quarantine = Table(spark, f"{args.output}/quarantine")
     survey.consolidate(files, settings.target(spark, args.output), quarantine)
@@ -106,14 +107,19 @@ def market(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboards(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the GOLD models that the dashboards read."""
-    names = ("stock_listings", "coin_listings", "stock_quotes", "coin_quotes")
-    refresh_models(*load_all(spark, args.input, *names), args.output).show(truncate=False)
+    """Refresh the dashboards' GOLD models, with what the market job appended in --output."""
+    listings = load_all(spark, args.input, "stock_listings", "coin_listings")
+    quotes = [
+        raw_quotes(kind, load(spark, args.input, kind.raw_table), args.output).read()
+        for kind in (STOCK, COIN)
+    ]
+    refresh_models(*listings, *quotes, f"{args.output}/dashboards").show(truncate=False)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the RAW quotes by month."""
-    QuoteArchive(spark, args.output).store(*load_all(spark, args.input, "stock_quotes", "coin_quotes"))
+    quotes = load_all(spark, args.input, "stock_quotes", "coin_quotes")
+    QuoteArchive(spark, args.output).store(*quotes)
 
 
 def corrections(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +144,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(20)
 
 
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders of the written table at --input, or those that it has given up."""
+    table = Table(spark, args.input)
+    if not table.exists():
+        raise MissingInput(f"no table has been written to {args.input}")
+    for folder in table.unused_folders() if args.unused else table.folders():
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 0, or 1 after a message on standard error."""
     args = _parser().parse_args(arguments)
@@ -191,9 +206,7 @@ def _parser() -> ArgumentParser:
         "--form", choices=["dense", "intervals", "cells"], default="dense"
     )
     add(deliveries, files=True)
-    add(consolidate, files=True, optional="input").add_argument(
-        "--single-line", action="store_true", help="no field holds a line break: split large files"
-    )
+    add(consolidate, files=True, optional="input")
     listing = add(stock_listing, files=True)
     listing.add_argument("--raw-zone", help="where to land downloads")
     for command in (listing, add(market)):
@@ -205,4 +218,5 @@ def _parser() -> ArgumentParser:
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--files-per-batch", type=int)
     add(query, optional="output").add_argument("name", choices=sorted(QUERIES), metavar="name")
+    add(folders, optional="output").add_argument("--unused", action="store_true")
     return parser

@@ -12,10 +12,11 @@ from tallyweave.functions.text import matches
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _RECORD = f"(?>{_FIELD})(?:,(?>{_FIELD}))*+"
+_OPEN_RECORD = f'(?:(?>{_FIELD}),)*+"(?:[^"]++|"")*+'
 
 
 def split_records(file_text: Column) -> Column:
-    """The records of a whole file.
+    """The records of a file, or of a piece of one that begins and ends between records.
 
     Where no valid record starts, the rest of the line is taken as one. So a cut line or a stray
     quote costs one broken record instead of swallowing those after it.
@@ -24,6 +25,16 @@ def split_records(file_text: Column) -> Column:
     return F.regexp_extract_all(file_text, F.lit(rf"(?!\z)({_RECORD}|[^\n]*?){line_end}"), 1)
 
 
+def may_end_in_quotes(line: Column) -> Column:
+    """Whether a quoted field can be open at the end of a line, judged by that line alone.
+
+    True if the line can open one, false if a record certainly ends with it, and null if it leaves
+    things as they were.
+    """
+    continues_field = ~line.contains('"') | matches(F.concat(F.lit('"'), line), _OPEN_RECORD)
+    return F.when(matches(line, _OPEN_RECORD), True).when(~continues_field, False)
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of a record with their quotes still on; null if the record is not valid CSV."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

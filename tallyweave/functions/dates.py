@@ -16,13 +16,13 @@ SECONDS_PER_DAY = 86_400
 def parse_date(text: Column | str, pattern: str) -> Column:
     """The date that ``text`` spells in ``pattern`` (``dd``, ``MM``, ``yyyy`` and separators).
 
-    Null unless every digit is there, nothing surrounds them and the day exists. Casting the
-    rearranged digits is twice as fast as ``try_to_date`` and does not depend on the session's
-    parser policy.
+    Null unless every digit is there, nothing surrounds them and the day exists. Unlike
+    ``try_to_date``, this does not depend on the session's parser policy.
     """
     shape = re.sub("[dMy]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
     parts = [F.substring(text, pattern.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
-    return F.when(matches(text, shape), F.concat_ws("-", *parts).try_cast("date"))
+    has_shape = (F.octet_length(text) == len(pattern)) & matches(text, shape)
+    return F.when(has_shape, F.concat_ws("-", *parts).try_cast("date"))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -14,7 +14,7 @@ HEADERS = {
     "opening": "Nome;CPF;Saldo_Inicial_CC;data",
     "movement": "Nome;CPF;Movimentacao_dia;data",
 }
-FILE_DATE_FORMAT = "dd_MM_yyyy"
+DATED_ENDING = "dd_MM_yyyy.txt"
 DAY_FORMAT = "dd/MM/yyyy"
 
 
@@ -25,9 +25,8 @@ def base_name(path: Column | str) -> Column:
 
 def file_date(path: Column | str) -> Column:
     """The date that ends a movement file's name; null for other files. Folders never count."""
-    name = base_name(path)
-    ending = F.regexp_extract(name, r"_([0-9_]{10})\.txt\z", 1)
-    return F.when(name.contains(MOVEMENT_WORD), parse_date(ending, FILE_DATE_FORMAT))
+    ending = F.when(base_name(path).contains(MOVEMENT_WORD), F.substring_index(path, "_", -3))
+    return parse_date(ending, DATED_ENDING)
 
 
 def extract_kind(path: Column | str) -> Column:

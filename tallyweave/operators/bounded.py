@@ -3,9 +3,9 @@
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyweave.scratch import materialize
 
@@ -21,12 +21,18 @@ def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     return fetched if fetched.num_rows <= most and fetched.nbytes <= MAX_BYTES else None
 
 
+def constant_table(spark: SparkSession, rows: pa.Table, schema: StructType) -> DataFrame:
+    """Fetched rows as a table that declares which columns are free of nulls, for cheaper joins."""
+    fields = [StructField(f.name, f.dataType, rows[f.name].null_count > 0) for f in schema]
+    return spark.createDataFrame(rows, StructType(fields))
+
+
 def local_copy(rows: DataFrame) -> DataFrame | None:
     """Return ``rows`` as a constant table if they are few enough to broadcast; else None."""
     if rows.isLocal():
         return rows
     fetched = fetch_if_small(rows)
-    return None if fetched is None else rows.sparkSession.createDataFrame(fetched, rows.schema)
+    return None if fetched is None else constant_table(rows.sparkSession, fetched, rows.schema)
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     After ``withColumns`` Spark copies an expression into every filter that uses it. It does not
     move filters through a generator, so the columns are produced by one that yields a single row.
     """
-    parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(parsed)))
+    parsed = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
+    return rows.withColumn("_parsed", parsed).select("*", F.inline_outer("_parsed")).drop("_parsed")
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

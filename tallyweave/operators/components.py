@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.joins import hot_keys, salted_join
+from tallyweave.operators.joins import hot_key_rows, hot_keys, salted_join
 from tallyweave.scratch import materialize
 
 
@@ -18,15 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     log n passes, each cheaper than the last. Every pass is written to the shared folder.
     """
     edges = _distinct_edges(edges.toDF("a", "b"))
+    # The graph only shrinks, and neither a node's edges nor a component's nodes outnumber its ends.
+    may_have_hubs = 2 * edges.count() > hot_key_rows(edges.sparkSession)
+
+    def hubs(rows: DataFrame, node: str) -> list[int]:
+        return hot_keys(rows, [node]) if may_have_hubs else []
+
     merges = []
     while not merges or not edges.isEmpty():
         arcs = edges.toDF("node", "other").union(edges.select("b", "a"))
         merges.append(materialize(_merge_targets(arcs, seed=len(merges))))
-        edges = _contract(edges, merges[-1], hot_keys(arcs, ["node"]))
+        edges = _contract(edges, merges[-1], hubs(arcs, "node"))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        joined = salted_join(earlier, labels.toDF("component", "final"), ["component"], "left")
+        later = labels.toDF("component", "final")
+        joined = salted_join(earlier, later, ["component"], "left", hubs(earlier, "component"))
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

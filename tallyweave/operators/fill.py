@@ -7,18 +7,26 @@ one, never from joining keys to a calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def timeline(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+    """A window over each key's rows in ``order``; list the most distinctive key column last.
+
+    That column leads the sort, which is fastest when its first column decides most comparisons.
+    """
+    return Window.partitionBy(*reversed(keys)).orderBy(*order)
+
+
 def with_valid_to(rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Add ``valid_to``: where the key's next row starts, exclusive; null for its last row."""
-    return rows.withColumn("valid_to", F.lead(at).over(Window.partitionBy(*keys).orderBy(at)))
+    return rows.withColumn("valid_to", F.lead(at).over(timeline(keys, at)))
 
 
 def validity_intervals(rows: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
     """The sparse form of a fill: one ``valid_from``/``valid_to`` row per run of equal values."""
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(Window.partitionBy(*keys).orderBy(at)))
+    changed = ~F.col(value).eqNullSafe(F.lag(value).over(timeline(keys, at)))
     starts = rows.where(F.col(value).isNotNull()).withColumn("_changed", changed).where("_changed")
     return with_valid_to(starts, keys, at).select(
         *keys, F.col(at).alias("valid_from"), "valid_to", value
@@ -30,15 +38,15 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], at: str, value: str) ->
 
     Adds ``since`` (where the value comes from), ``valid_to`` and ``is_first``.
     """
-    timeline = Window.partitionBy(*keys).orderBy(at)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = timeline(keys, at)
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         *keys,
         at,
         F.last(value, ignorenulls=True).over(so_far).alias(value),
         F.max(F.when(F.col(value).isNotNull(), F.col(at))).over(so_far).alias("since"),
-        F.lead(at).over(timeline).alias("valid_to"),
-        F.lag(at).over(timeline).isNull().alias("is_first"),
+        F.lead(at).over(history).alias("valid_to"),
+        F.lag(at).over(history).isNull().alias("is_first"),
     )
 
 

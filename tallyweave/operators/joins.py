@@ -5,7 +5,7 @@ Null keys match each other here, as they do in ``groupBy``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.bounded import local_copy
@@ -21,7 +21,8 @@ def join_on(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null."""
     theirs = {key: f"_other_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in theirs.items()))
+    equals = {key: "<=>" if other.schema[key].nullable else "=" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} {equals[key]} {theirs[key]}" for key in keys))
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
@@ -35,17 +36,19 @@ def lookup_join(
     return join_on(rows, F.broadcast(small), keys, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
-    """The hashes of the keys that hold too many rows for one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold too many rows for one task; only the keys are read."""
+    return _largest(rows.groupBy(F.xxhash64(*keys)).count())
+
+
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """The ``hot_keys`` of a table whose rows were already counted per key."""
+    return _largest(counts.select(F.xxhash64(*keys), count))
 
-    Only the key columns are read. In a summary, column ``weight`` says for how many rows each of
-    its own stands.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(size.alias("size"))
-    hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
-    return [row.key for row in hot.take(MOST_HOT_KEYS)]
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key is hot."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 def salted_join(
@@ -70,3 +73,8 @@ def salted_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _largest(sizes: DataFrame) -> list[int]:
+    hot = sizes.toDF("key", "size").where(F.col("size") > hot_key_rows(sizes.sparkSession))
+    return [row.key for row in hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)]

@@ -1,4 +1,4 @@
-"""Merging dated files and stored rows so that the most recent known value stands.
+"""Merging dated files so that the most recent known value stands.
 
 Rows carry an ``amount`` and the ``file_date`` of the file that they come from. The opening
 snapshot has a null ``file_date`` and precedes every dated file.
@@ -17,14 +17,19 @@ def precedence(file_date: Column | str = "file_date") -> Column:
     return F.coalesce(F.unix_date(file_date), F.lit(_BEFORE_ALL_DATES))
 
 
+def file_amount(is_opening: Column) -> Column:
+    """Aggregates lines of one file to an ``amount``: the highest balance, or the movements' sum."""
+    balance = F.max(F.when(is_opening, F.col("amount")))
+    return F.coalesce(balance, F.sum("amount")).alias("amount")
+
+
 def file_versions(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What each file says about each key: its highest balance, or the sum of its movements.
+    """What each file says about each key.
 
     The amount is null if all lines have a null one. Lines are combined before the shuffle, so
     afterwards even the busiest key has one row per file.
     """
-    amount = F.when(F.col("file_date").isNull(), F.max("amount")).otherwise(F.sum("amount"))
-    return lines.groupBy(*keys, "file_date").agg(amount.alias("amount"))
+    return lines.groupBy(*keys, "file_date").agg(file_amount(is_opening=F.isnull("file_date")))
 
 
 def latest_wins(versions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -39,17 +44,3 @@ def latest_wins(versions: DataFrame, keys: Sequence[str], *more: Column) -> Data
         F.max(F.when(has_amount, F.col("file_date"))).alias("file_date"),
         *more,
     )
-
-
-def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join of two tables with one row per key, in which null equals null.
-
-    Returns the keys and each side's other columns as structs ``old`` and ``new``; a side without
-    the key is a null struct.
-    """
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        values = [name for name in rows.columns if name not in keys]
-        return rows.select(F.struct(*keys).alias("_key"), F.struct(*values).alias(side))
-
-    return packed(old, "old").join(packed(new, "new"), "_key", "full").select("_key.*", "old", "new")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.bounded import fetch_if_small
+from tallyweave.operators.bounded import constant_table, fetch_if_small
 from tallyweave.operators.joins import lookup_join
 from tallyweave.scratch import materialize
 
@@ -47,15 +47,24 @@ def rank_in_groups(
     """Number all rows of each group from 1, for groups of any size (or none: the whole table).
 
     A range partitioning cuts the sorted table into runs of similar length, so a large group spans
-    many tasks. A row's rank is its place in its run plus the group's rows in earlier runs. The
-    only window sees one row per run. Column ``size``, if named, holds the group's row count.
-    ``order`` should be total: equal rows cannot be spread over runs.
+    many tasks. Column ``size``, if named, holds the group's row count. ``order`` should be total:
+    equal rows cannot be spread over runs.
     """
     sort_key = [*groups, *order]
     runs = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    runs = materialize(
-        runs.withColumns({"_run": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
-    )
+    return number_runs(runs, groups, F.spark_partition_id(), name, size)
+
+
+def number_runs(
+    rows: DataFrame, groups: Sequence[str], run: Column, name: str, size: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 in the order that they already have, without a shuffle.
+
+    A run is a stretch of a group's rows that one task sees in order, such as a split of a file,
+    and ``run`` orders the runs. A row's number is its place in its run plus the group's rows in
+    earlier runs. The only window sees one row per run.
+    """
+    runs = materialize(rows.withColumns({"_run": run, "_at": F.monotonically_increasing_id()}))
     spans = runs.groupBy(*groups, "_run").agg(F.count("*").alias("n"), F.max("_at").alias("last"))
     group = Window.partitionBy(*groups)
     shifts = spans.select(
@@ -77,7 +86,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     if listed is None:
         return rank_in_groups(rows, [], order, name)
     listed = listed.append_column(name, pa.array(range(1, listed.num_rows + 1), pa.int64()))
-    return rows.sparkSession.createDataFrame(listed, StructType([*rows.schema]).add(name, "long"))
+    return constant_table(rows.sparkSession, listed, StructType([*rows.schema]).add(name, "long"))
 
 
 def with_predecessor(rows: DataFrame, order: Order, column: str, name: str) -> DataFrame:

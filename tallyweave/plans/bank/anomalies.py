@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.columns import decimals_as_doubles
-from tallyweave.operators.joins import hot_keys, salted_join
+from tallyweave.operators.fill import timeline
+from tallyweave.operators.joins import hot_keys_by_count, salted_join
 from tallyweave.plans.bank.audits import overwrites
 from tallyweave.plans.bank.ledger import CELL, Ledger
 from tallyweave.plans.bank.lines import CLIENT
 from tallyweave.scratch import materialize
 
-CLIENT_FILE = [*CLIENT, "file_date"]
+CLIENT_FILE = ["cpf", "file_date", "nome"]
+MOMENTS = ("n", "sum", "squares", "balance")
 # How many of a client's own lines weigh as much as the spread common to all clients.
 SPREAD_PRIOR_LINES = 20
 LEAST_VARIANCE = 0.01
@@ -42,55 +44,59 @@ def anomaly_scores(ledger: Ledger, threshold: float = 4.0) -> DataFrame:
     exceeds the client's ``usual_size``. A row is ``flagged`` with a ``reason``: ``outsized`` from
     ``threshold`` on, or a restatement that is an exact ``sign_flip`` or ``unit_slip``.
     """
+    moments = materialize(_moments(ledger))
+    profiles = _profiles(moments, _population(moments))
+
     movements = ledger.kept.where("file_date IS NOT NULL AND amount IS NOT NULL")
-    lines = movements.selectExpr("'line' AS item", *CELL, "file_date", "amount", "amount AS change")
+    lines = decimals_as_doubles(movements).selectExpr(*CELL, "file_date", "amount")
+    items = lines.unionByName(_restatements(movements), allowMissingColumns=True)
+    hot = hot_keys_by_count(moments, CLIENT_FILE, "n_lines")
+    scored = salted_join(items, profiles, CLIENT_FILE, hot=hot).withColumn(
+        "score", F.expr("greatest((ln(abs(coalesce(change, amount))) - centre) / spread, 0)")
+    )
+    reason = F.coalesce("slip", F.when(F.col("score") >= threshold, "outsized"))
+    return scored.select(
+        F.expr("if(old_amount IS NULL, 'line', 'restatement') AS item"),
+        "file_date",
+        *CELL,
+        "amount",
+        "old_amount",
+        F.exp("centre").alias("usual_size"),
+        "score",
+        reason.isNotNull().alias("flagged"),
+        reason.alias("reason"),
+    )
+
+
+def _restatements(movements: DataFrame) -> DataFrame:
+    """Each restatement with its ``change`` on the scale of one line, and any telltale ``slip``."""
     versions = movements.groupBy(*CELL, "file_date").agg(
         F.sum("amount").alias("amount"), F.count("*").alias("n")
     )
     # A sum of n signed lines is about the square root of n times as large as one of them.
     restated = overwrites(versions).selectExpr(
-        "'restatement' AS item",
         *CELL,
         "file_date",
         "amount",
-        "(amount - old.amount) / sqrt(n + old.n) AS change",
         "old.amount AS old_amount",
+        "(amount - old.amount) / sqrt(n + old.n) AS change",
+        """CASE WHEN amount = 0 THEN NULL
+            WHEN amount = -old.amount THEN 'sign_flip'
+            WHEN amount = old.amount * 100 OR amount * 100 = old.amount THEN 'unit_slip'
+        END AS slip""",
     )
-    items = lines.unionByName(restated, allowMissingColumns=True)
-
-    moments = materialize(_moments(ledger))
-    profiles = _profiles(moments, _population(moments))
-    hot = hot_keys(moments, CLIENT_FILE, weight="n")
-    reason = (
-        F.when(F.expr("amount <> 0 AND amount = -old_amount"), "sign_flip")
-        .when(F.expr("amount <> 0 AND amount IN (old_amount * 100, old_amount / 100)"), "unit_slip")
-        .when(F.col("score") >= threshold, "outsized")
-    )
-    scored = salted_join(items, profiles, CLIENT_FILE, hot=hot).withColumn(
-        "score", F.expr("greatest((ln(abs(change)) - centre) / spread, 0)")
-    )
-    return decimals_as_doubles(
-        scored.select(
-            "item",
-            "file_date",
-            *CELL,
-            "amount",
-            "old_amount",
-            F.exp("centre").alias("usual_size"),
-            "score",
-            reason.isNotNull().alias("flagged"),
-            reason.alias("reason"),
-        )
-    )
+    return decimals_as_doubles(restated)
 
 
 def _moments(ledger: Ledger) -> DataFrame:
     """Per client and file, the sums that describe its log sizes; for the opening, its balance."""
     size = F.when(F.isnotnull("file_date"), F.ln(F.abs("amount")))
-    return ledger.kept.groupBy(*CLIENT_FILE).agg(
-        F.count(size).alias("n"),
-        F.sum(size).alias("sum"),
-        F.sum(size * size).alias("squares"),
+    sizes = decimals_as_doubles(ledger.kept).withColumn("size", size)
+    return sizes.groupBy(*CLIENT_FILE).agg(
+        F.count("*").alias("n_lines"),
+        F.count("size").alias("n"),
+        F.sum("size").alias("sum"),
+        F.expr("sum(size * size) AS squares"),
         F.expr("if(file_date IS NULL, log1p(abs(max(amount))), NULL) AS balance"),
     )
 
@@ -115,12 +121,9 @@ def _population(moments: DataFrame) -> Population:
 
 def _profiles(moments: DataFrame, population: Population) -> DataFrame:
     """Per client and file, the ``centre`` and ``spread`` of the log size that was to expect."""
-    earlier_files = (
-        Window.partitionBy(*CLIENT).orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_files = timeline(CLIENT, "file_date").rowsBetween(Window.unboundedPreceding, -1)
     known = moments.select(
-        *CLIENT_FILE,
-        *(F.sum(name).over(earlier_files).alias(name) for name in ("n", "sum", "squares", "balance")),
+        *CLIENT_FILE, *(F.sum(name).over(earlier_files).alias(name) for name in MOMENTS)
     ).fillna({"n": 0, "sum": 0.0, "squares": 0.0, "balance": population.mean_balance})
 
     n, total, squares, balance = map(F.col, ("n", "sum", "squares", "balance"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.columns import decimals_as_doubles
-from tallyweave.operators.fill import running_totals
+from tallyweave.operators.fill import running_totals, timeline
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import precedence
 from tallyweave.operators.ranking import number_rows
@@ -15,7 +15,7 @@ from tallyweave.plans.bank.lines import CLIENT, live_files
 def overwrites(versions: DataFrame) -> DataFrame:
     """The versions that follow another of the same cell, which is added as the struct ``old``."""
     details = F.struct(*(name for name in versions.columns if name not in CELL))
-    before = F.lag(details).over(Window.partitionBy(*CELL).orderBy("file_date"))
+    before = F.lag(details).over(timeline(["ledger_day", *CLIENT], "file_date"))
     return versions.where("amount IS NOT NULL").withColumn("old", before).where("old IS NOT NULL")
 
 
@@ -40,7 +40,7 @@ def states_after_each_file(ledger: Ledger) -> DataFrame:
     its client's ledger: from its own file until the first that brings a later day or restates its
     own. The starts and ends of those spans are then added up over the files.
     """
-    latest_first = Window.partitionBy(*CLIENT).orderBy(F.desc("ledger_day"), F.desc("file"))
+    latest_first = timeline(CLIENT, F.desc("ledger_day"), F.desc("file"))
     outranking = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     is_restatement = F.lead("ledger_day").over(latest_first).eqNullSafe(F.col("ledger_day"))
     spans = (
@@ -85,14 +85,11 @@ def fill_order_differences(ledger: Ledger) -> DataFrame:
     """
     days = ledger.file_days.groupBy("ledger_day", "data_ref").agg(F.min(precedence()).alias("file"))
     places = number_rows(days, ["file", "data_ref"], "place")
-    so_far = (
-        Window.partitionBy(*CLIENT)
-        .orderBy("place")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = timeline(CLIENT, "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     has_cell = F.expr("amount IS NOT NULL AND NOT carried")
     amount, day = (
-        F.last(F.when(has_cell, F.col(name)), True).over(so_far) for name in ("amount", "ledger_day")
+        F.last(F.when(has_cell, F.col(name)), ignorenulls=True).over(so_far)
+        for name in ("amount", "ledger_day")
     )
     both = lookup_join(dense_ledger(ledger), places, ["ledger_day"]).select(
         *CELL,

@@ -80,7 +80,7 @@ def required_value_counts(lines: DataFrame) -> DataFrame:
 
 def control_totals(movement_lines: DataFrame) -> DataFrame:
     """Per file, what became of its lines, and how many of them came late or twice."""
-    cell = [*CLIENT, "data_ref"]
+    cell = ["cpf", "data_ref", "nome"]
     distinct_lines = movement_lines.groupBy(*FILE, *cell, "amount").agg(F.count("*").alias("n"))
     versions = distinct_lines.groupBy(*FILE, *cell).agg(
         F.expr("sum(n) AS n"),

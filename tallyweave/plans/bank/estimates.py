@@ -13,7 +13,7 @@ from tallyweave.plans.bank.lines import ledger_day
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 # A frequent-items sketch of n items miscounts by less than this many n-ths of all rows.
 FREQUENT_ITEMS_ERROR = 3.5
 MOST_TRACKED_ITEMS = 1_000_000
@@ -34,9 +34,11 @@ def active_clients(movement_lines: DataFrame) -> DataFrame:
     estimates = periods.groupBy("grain", "period").agg(
         F.coalesce("period", F.min("day")).alias("period_start"),
         F.sum("n").alias("n_lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("active_cpfs"),
+        F.hll_union_agg("ids").alias("ids"),
     )
-    return estimates.drop("period")
+    # A sketch that was never merged estimates from the order of its updates as well.
+    active = F.hll_sketch_estimate(F.hll_union("ids", "ids"))
+    return estimates.select("grain", "period_start", "n_lines", active.alias("active_cpfs"))
 
 
 def amount_spread(movement_lines: DataFrame) -> DataFrame:
@@ -48,9 +50,8 @@ def amount_spread(movement_lines: DataFrame) -> DataFrame:
         F.percentile_approx(F.abs("signed"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
         F.max(F.abs("signed")).alias("largest"),
     )
-    return spread.selectExpr(
-        "source_file", "direction", "n_lines", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99", "largest"
-    )
+    quantiles = ["q[0] AS p50", "q[1] AS p90", "q[2] AS p99"]
+    return spread.selectExpr("source_file", "direction", "n_lines", *quantiles, "largest")
 
 
 def heavy_clients(movement_lines: DataFrame, share: float = 0.001) -> DataFrame:
@@ -71,7 +72,8 @@ def heavy_clients(movement_lines: DataFrame, share: float = 0.001) -> DataFrame:
     )
     # A constant group, unlike a global aggregate, has no row on empty input, where merging fails.
     merged = lanes.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("n").alias("total_lines"),
     )
     items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_lines")
     estimates = items.toDF("cpf", "est_lines", "total_lines")

@@ -19,10 +19,10 @@ from tallyweave.operators.bounded import distinct_dates, pin
 from tallyweave.operators.columns import column_list, decimals_as_doubles, storable_names
 from tallyweave.operators.fill import fill_across
 from tallyweave.operators.joins import lookup_join
-from tallyweave.operators.merge import file_versions, latest_wins
+from tallyweave.operators.merge import file_amount, latest_wins
 from tallyweave.operators.ranking import number_rows
 from tallyweave.plans.bank.lines import CLIENT, FILE, live_files
-from tallyweave.sources.extracts import read_extracts
+from tallyweave.sources.extracts import scan_extracts, well_formed
 from tallyweave.sources.tables import Table
 
 NULL_LABEL = "null"
@@ -61,21 +61,27 @@ def label_calendar(lines: DataFrame) -> DataFrame:
     )
 
 
-def wide_table(lines: DataFrame) -> DataFrame:
-    """Merge and fill the lines to ``Nome``, ``CPF``, one column per label, and ``lone_rank``.
+def file_totals(lines: DataFrame) -> DataFrame:
+    """Reduce each file to one line per client and label, which is all that the merge needs."""
+    labelled = lines.fillna({"data_ref": NULL_LABEL})
+    keys = [name for name in lines.columns if name != "amount"]
+    return labelled.groupBy(*keys).agg(file_amount(is_opening=F.col("kind") == "opening"))
+
+
+def wide_table(totals: DataFrame) -> DataFrame:
+    """Merge and fill ``file_totals`` to ``Nome``, ``CPF``, one column per label, and ``lone_rank``.
 
     ``lone_rank`` is the file rank of a row with a null key and -1 for all others. A label that
     cannot be a column name as it is stays available in its column's metadata.
     """
-    labelled = labelled_lines(lines)
+    labelled = labelled_lines(decimals_as_doubles(totals))
     labels = ordered_labels(labelled)
     texts = [row.label for row in sorted(column_list(labels, "dates"), key=lambda r: r.label_no)]
 
-    keyed = labelled.withColumn("lone_rank", F.expr("if(nome IS NULL OR cpf IS NULL, file_rank, -1)"))
-    cell = [*WIDE_ROW, "label_no"]
-    versions = file_versions(lookup_join(keyed, labels, ["label"]), cell).repartition(*WIDE_ROW)
-    cells = latest_wins(decimals_as_doubles(versions), cell)
-    filled = fill_across(cells, WIDE_ROW, "label_no", "amount", len(texts))
+    lone_rank = F.expr("if(nome IS NULL OR cpf IS NULL, file_rank, -1)")
+    versions = lookup_join(labelled.withColumn("lone_rank", lone_rank), labels, ["label"])
+    cells = latest_wins(versions.repartition(*WIDE_ROW), [*WIDE_ROW, "label_no"])
+    filled = fill_across(cells, ["lone_rank", *CLIENT], "label_no", "amount", len(texts))
 
     def amount(index: int, name: str) -> Column:
         column = F.expr(f"amount[{index}] AS {quoted(name)}")
@@ -112,8 +118,8 @@ def reconcile_folder(
     Prints the first 20 rows and the elapsed time, and returns the written table.
     """
     started = time.monotonic()
-    lines = read_extracts(spark, folder, strict_types, csv_options)
-    wide = Table(spark, output).replace(wide_table(lines)).read()
+    totals = well_formed(file_totals(scan_extracts(spark, folder, strict_types, csv_options)))
+    wide = Table(spark, output).replace(wide_table(totals)).read()
     wide.show(20)
     print(f"Reconciled {folder} in {time.monotonic() - started:.1f} seconds")
     return wide

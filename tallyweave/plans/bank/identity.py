@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import fold_name
 from tallyweave.operators.components import connected_components
-from tallyweave.operators.joins import salted_join
+from tallyweave.operators.joins import hot_keys_by_count, salted_join
 from tallyweave.plans.bank.lines import CLIENT
 from tallyweave.scratch import materialize
 
@@ -36,7 +36,9 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     clients = lines.where("cpf IS NOT NULL").select(*CLIENT).distinct()
     clients = materialize(clients.withColumn("folded", fold_name("nome")))
     named = clients.where("folded <> ''").select("folded", "cpf")
-    shared = named.groupBy("folded").agg(F.min("cpf").alias("least"), F.max("cpf").alias("greatest"))
+    shared = named.groupBy("folded").agg(
+        F.min("cpf").alias("least"), F.max("cpf").alias("greatest")
+    )
     edges = salted_join(named, shared.where("least < greatest"), ["folded"]).select("cpf", "least")
     components = connected_components(edges).toDF("cpf", "component")
 
@@ -48,4 +50,5 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_cpfs"),
     )
     grouped_ids = salted_join(ids.drop("count"), groups, ["component"]).drop("component")
-    return salted_join(clients.drop("folded"), grouped_ids, ["cpf"])
+    hot = hot_keys_by_count(ids, ["cpf"], "count")
+    return salted_join(clients.drop("folded"), grouped_ids, ["cpf"], hot=hot)

@@ -4,6 +4,8 @@ A line has ``kind``, ``source_file``, ``nome`` (the holder's name), ``cpf`` (the
 ``amount`` and ``data_ref``, its day as written in the file.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ FILE = ["kind", "source_file"]
 
 
 def opening_lines(opening_balances: DataFrame) -> DataFrame:
+    """The rows of the ``opening_balances`` table as bank lines."""
     return _lines(opening_balances, "opening", F.lit(OPENING_FILE), "saldo_inicial_cc")
 
 
 def movement_lines(movements: DataFrame) -> DataFrame:
+    """The rows of the ``movements`` table as bank lines."""
     return _lines(movements, "movement", F.col("source_file"), "movimentacao_dia")
 
 
 def bank_lines(opening_balances: DataFrame, movements: DataFrame) -> DataFrame:
+    """The lines of both tables."""
     return opening_lines(opening_balances).union(movement_lines(movements))
 
 
@@ -59,6 +64,19 @@ def live_files(lines: DataFrame) -> DataFrame:
     return keep_live(lines.select(*FILE).distinct())
 
 
+def split_by_file_date(lines: DataFrame, through: date) -> tuple[DataFrame, DataFrame]:
+    """The lines of the opening and the live files dated up to ``through``, and those of the rest.
+
+    Each part selects its files by name, a filter that lets the Parquet scan skip the others.
+    """
+    earlier, later = [], []
+    for file in live_files(lines).collect():
+        is_later = file.file_date is not None and file.file_date > through
+        (later if is_later else earlier).append(file.source_file)
+    name = F.col("source_file")
+    return lines.where(name.isin(earlier)), lines.where(name.isin(later))
+
+
 def _lines(rows: DataFrame, kind: str, source_file: Column, amount: str) -> DataFrame:
     return rows.select(
         F.lit(kind).alias("kind"),

@@ -8,10 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.functions.dates import date_value
-from tallyweave.operators.bounded import pin
 from tallyweave.operators.columns import decimals_as_doubles
-from tallyweave.operators.joins import lookup_join
 from tallyweave.plans.bank import (
     anomalies,
     audits,
@@ -23,7 +20,7 @@ from tallyweave.plans.bank import (
     stored,
 )
 from tallyweave.plans.bank.ledger import Ledger, positions_on
-from tallyweave.plans.bank.lines import FILE, live_files, movement_lines, opening_lines
+from tallyweave.plans.bank.lines import movement_lines, opening_lines, split_by_file_date
 from tallyweave.scratch import scratch_folder
 from tallyweave.sources.inputs import load
 
@@ -64,12 +61,9 @@ def ledger_upsert(
     spark: SparkSession, data_dir: str, through: date = FIRST_LOAD_THROUGH
 ) -> DataFrame:
     """Store the ledger of the files up to a date, merge the later ones in, and show the changes."""
-    lines = _lines(spark, data_dir)
-    files = pin(live_files(lines))
-    is_later = (files["file_date"] > date_value(through)).eqNullSafe(True)
     ledger = stored.StoredLedger(spark, scratch_folder(spark, "ledger"))
-    for delivered in (files.where(~is_later), files.where(is_later)):
-        ledger.merge(lookup_join(lines, delivered, FILE, "left_semi"))
+    for delivered in split_by_file_date(_lines(spark, data_dir), through):
+        ledger.merge(delivered)
     return ledger.last_changes()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_value, month_number, month_numbers, month_start
 from tallyweave.operators.columns import decimals_as_doubles
-from tallyweave.operators.fill import running_totals, with_valid_to
+from tallyweave.operators.fill import running_totals, timeline, with_valid_to
 from tallyweave.plans.bank.ledger import CELL, Ledger
 from tallyweave.plans.bank.lines import CLIENT
 
@@ -44,8 +44,8 @@ def daily_totals(ledger: Ledger) -> DataFrame:
     Each cell contributes only its difference from the client's previous cell; adding those up
     over the calendar gives the totals.
     """
-    timeline = Window.partitionBy(*CLIENT).orderBy("ledger_day")
-    earlier = F.last("amount", True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    days_before = timeline(CLIENT, "ledger_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.last("amount", ignorenulls=True).over(days_before)
     changes = (
         ledger.days()
         .withColumn("earlier", F.when(F.isnotnull("amount"), earlier))
@@ -67,7 +67,8 @@ def monthly_statements(ledger: Ledger) -> DataFrame:
     spans = with_valid_to(ledger.cells(), CLIENT, "ledger_day").withColumn(
         "through", F.coalesce(F.date_sub("valid_to", 1), last_day)
     )
-    months = F.sequence(month_start("ledger_day"), month_start("through"), F.expr("INTERVAL 1 MONTH"))
+    one_month = F.expr("INTERVAL 1 MONTH")
+    months = F.sequence(month_start("ledger_day"), month_start("through"), one_month)
     held = F.datediff(
         F.least("through", F.last_day("month_start")), F.greatest("ledger_day", "month_start")
     )
@@ -85,7 +86,7 @@ def monthly_statements(ledger: Ledger) -> DataFrame:
 
 def running_balances(ledger: Ledger) -> DataFrame:
     """The additive reading: the highest opening balance plus the reconciled nets up to each day."""
-    client = Window.partitionBy(*CLIENT).orderBy("ledger_day")
+    client = timeline(CLIENT, "ledger_day")
     all_days = client.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = ledger.days(F.expr("max(if(file_date IS NULL, amount, NULL)) AS opening"))
     nets = days.withColumn("opening", F.coalesce(F.max("opening").over(all_days), F.lit(0))).where(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.columns import decimals_as_doubles
-from tallyweave.operators.merge import pair_up, precedence
+from tallyweave.operators.merge import file_versions, precedence
 from tallyweave.plans.bank.controls import incomplete_lines, required_value_counts
 from tallyweave.plans.bank.ledger import CELL, Ledger, dense_ledger, sparse_ledger
 from tallyweave.session import side_by_side
@@ -48,24 +48,23 @@ class StoredLedger:
         self.table = MonthlyTable(spark, path, "ledger_day")
 
     def merge(self, lines: DataFrame) -> "StoredLedger":
-        """Merge whole files in, rewriting only the months that they speak of."""
-        merge_no = self.table.version + 1
-
-        def combine(stored: DataFrame, cells: DataFrame) -> DataFrame:
-            is_newer = precedence("new.file_date") >= precedence("old.file_date")
-            winner = F.when(F.isnotnull("new") & is_newer, F.col("new")).otherwise(F.col("old"))
-            return pair_up(stored, cells, CELL).select(
-                *CELL,
-                winner["amount"].alias("amount"),
-                winner["file_date"].alias("file_date"),
-                F.col("old.amount").alias("previous_amount"),
-                F.lit(merge_no).alias("merge_no"),
-            )
-
-        cells = Ledger(lines).cells().select(*CELL, "amount", "file_date")
-        no_amount = F.lit(None).cast(cells.schema["amount"].dataType)
-        audit = {"previous_amount": no_amount, "merge_no": F.lit(merge_no)}
-        self.table.merge(cells.withColumns(audit), combine)
+        """Merge whole files in, rewriting only the months that they speak of.
+
+        A stored cell competes as one more version, and yields to a file of the same date.
+        """
+        delivered = Ledger(lines)
+        versions = file_versions(delivered.kept, CELL).where("amount IS NOT NULL")
+        versions = versions.withColumn("stored", F.lit(0))
+        if self.table.exists():
+            stored = self.table.read(months_of=delivered.calendar).withColumn("stored", F.lit(1))
+            versions = versions.union(stored.select(*versions.columns))
+        cells = versions.groupBy(*CELL).agg(
+            F.max_by("amount", precedence().cast("bigint") * 2 - F.col("stored")).alias("amount"),
+            F.max("file_date").alias("file_date"),
+            F.expr("max(amount) FILTER (WHERE stored = 1) AS previous_amount"),
+            F.lit(self.table.version + 1).alias("merge_no"),
+        )
+        self.table.replace_months(cells, delivered.calendar)
         return self
 
     def last_changes(self) -> DataFrame:

@@ -60,9 +60,10 @@ def _fitting_types(field: Column) -> Column:
     def bits(*names: str) -> int:
         return sum(TYPE_BITS[name] for name in names)
 
+    fits_int = field.try_cast("bigint").between(-(2**31), 2**31 - 1)
     of_number = (
         F.when(field.contains("."), bits("double"))
-        .when(field.try_cast("bigint").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(fits_int, bits("int", "bigint", "double"))
         .otherwise(bits("bigint", "double"))
     )
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import finite
 from tallyweave.plans.market.assets import COIN, STOCK, AssetClass
+from tallyweave.sources.inputs import column_names
 from tallyweave.sources.tables import Table
 
 YEAR_MONTH = ["quote_year", "quote_month"]
@@ -12,6 +13,7 @@ FOLDERS = ["asset_class", *YEAR_MONTH]
 
 
 def with_year_month(quotes: DataFrame) -> DataFrame:
+    """Add the ``YEAR_MONTH`` columns, which name a quote's folder."""
     return quotes.withColumns(dict(zip(YEAR_MONTH, (F.year("quote_date"), F.month("quote_date")))))
 
 
@@ -35,12 +37,12 @@ class QuoteArchive:
         return self
 
     def restore(self, asset_class: AssetClass, year: int, month: int) -> DataFrame:
-        """The rows of one month, read from its folder alone."""
+        """The RAW rows of one month, read from its folder alone."""
         folder = zip(FOLDERS, (asset_class.name, year, month))
         rows = self.table.read()
         for name, value in folder:
             rows = rows.where(F.col(name) == value)
-        return rows.drop(*FOLDERS)
+        return rows.select(column_names(asset_class.raw_table))
 
     def contents(self) -> DataFrame:
         """Per folder, the counts and bounds to hold against the source."""

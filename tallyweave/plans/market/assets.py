@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import is_positive
-from tallyweave.operators.bounded import distinct_dates
 from tallyweave.operators.ranking import latest_per_key
 
 ASSET = ["asset_class", "asset_id"]
@@ -20,12 +19,14 @@ class AssetClass:
     """The columns that identify and price an asset in RAW, and the days on which it trades."""
 
     name: str
+    raw_table: str
     id_column: str
     price_column: str
     trades_every_day: bool
 
     @property
     def quote_key(self) -> list[str]:
+        """The columns that identify an asset's day in RAW."""
         return [self.id_column, "quote_date"]
 
     def identity(self) -> list[Column]:
@@ -33,16 +34,25 @@ class AssetClass:
         return [F.lit(self.name).alias("asset_class"), F.col(self.id_column).alias("asset_id")]
 
     def price(self) -> Column:
+        """The price of a RAW row as a double."""
         return F.col(self.price_column).cast("double")
 
-    def due_days(self, market_days: DataFrame) -> list[date]:
-        """The days that an asset's history should cover."""
-        due = market_days if self.trades_every_day else market_days.where("is_trading")
-        return distinct_dates(due, "cal_date")
 
+STOCK = AssetClass("stock", "stock_quotes", "symbol", "close_price", trades_every_day=False)
+COIN = AssetClass("coin", "coin_quotes", "coin_id", "price", trades_every_day=True)
 
-STOCK = AssetClass("stock", "symbol", "close_price", trades_every_day=False)
-COIN = AssetClass("coin", "coin_id", "price", trades_every_day=True)
+
+class MarketCalendar:
+    """The ``days`` that history should cover, from a table that has one row per date."""
+
+    def __init__(self, market_days: DataFrame):
+        rows = sorted(market_days.select("cal_date", "is_trading").collect())
+        self.days: list[date] = [day for day, _ in rows]
+        self.trading_days: list[date] = [day for day, is_trading in rows if is_trading]
+
+    def due_days(self, asset_class: AssetClass) -> list[date]:
+        """The days on which an asset should have a quote, in order."""
+        return self.days if asset_class.trades_every_day else self.trading_days
 
 
 def class_quotes(asset_class: AssetClass, raw: DataFrame) -> DataFrame:
@@ -62,4 +72,5 @@ def _priced(asset_class: AssetClass, raw: DataFrame) -> DataFrame:
 
 
 def _standing(priced: DataFrame) -> DataFrame:
-    return latest_per_key(priced, [*ASSET, "quote_date"], by=LOAD_ORDER).drop(*LOAD_ORDER)
+    asset_day = ["asset_id", "quote_date", "asset_class"]
+    return latest_per_key(priced, asset_day, by=LOAD_ORDER).drop(*LOAD_ORDER)

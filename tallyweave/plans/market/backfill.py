@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyweave.operators.bounded import pin
+from tallyweave.operators.joins import lookup_join
 from tallyweave.plans.market import responses, scrapes
 from tallyweave.plans.market.archive import YEAR_MONTH, in_large_files, with_year_month
-from tallyweave.plans.market.assets import COIN, STOCK, AssetClass
+from tallyweave.plans.market.assets import COIN, STOCK, AssetClass, MarketCalendar
 from tallyweave.plans.market.raw import RawQuotes
 from tallyweave.session import side_by_side
 from tallyweave.sources.tables import Table
@@ -31,7 +33,7 @@ def backfill(
     fetched: DataFrame,
     listed: DataFrame,
     stored: DataFrame,
-    market_days: DataFrame,
+    calendar: MarketCalendar,
     output: str,
 ) -> RawQuotes:
     """Archive and append the fetched quotes of ``listed`` assets for the due days that RAW lacks.
@@ -50,9 +52,10 @@ def backfill(
 
     def fill() -> None:
         append_last_archived()
-        new = raw.lacking(feed.quotes(fetched), asset_class.due_days(market_days))
-        wanted = new.join(listed.select(asset_class.id_column).distinct(), asset_class.id_column)
-        archive.append(in_large_files(with_year_month(wanted), YEAR_MONTH))
+        assets = pin(listed.select(asset_class.id_column).distinct())
+        wanted = feed.quotes(lookup_join(fetched, assets, assets.columns, "left_semi"))
+        new = raw.lacking(wanted, calendar.due_days(asset_class), assets)
+        archive.append(in_large_files(with_year_month(new), YEAR_MONTH))
         append_last_archived()
 
     quarantine = Table(spark, f"{output}/quarantine")

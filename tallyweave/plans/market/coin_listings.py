@@ -19,6 +19,7 @@ def has_cap() -> Column:
 
 
 def by_value() -> list[Column]:
+    """The order of a ranking: highest market cap first, ties by id."""
     return [F.desc("market_cap"), F.asc("coin_id")]
 
 
@@ -75,7 +76,7 @@ def top_of_each_poll(listings: DataFrame, n: int = 10) -> DataFrame:
         lambda: with_predecessor(polls, ["polled_at"], "polled_at", "previous_poll"),
     )
     totals = ranked.groupBy("polled_at").agg(F.sum("market_cap").alias("total_cap"))
-    earlier = ranked.selectExpr("polled_at AS previous_poll", "coin_id", "cap_rank AS previous_rank")
+    earlier = ranked.select(*ENTRY, "cap_rank").toDF("previous_poll", "coin_id", "previous_rank")
     top = ranked.where(F.col("cap_rank") <= n).join(polls, "polled_at")
     wanted = ["previous_poll", "coin_id"]
     earlier = lookup_join(earlier, top.select(*wanted), wanted, "left_semi")

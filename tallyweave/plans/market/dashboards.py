@@ -84,31 +84,41 @@ def refresh_models(
 
     base = Model("quotes", [*ASSET, "quote_date"], lambda: asset_quotes(stock_quotes, coin_quotes))
     base_table = publish(base)
-    quotes = base_table.read()
     models = [
-        Model("asset_overview", ASSET, lambda: asset_overview(quotes, stock_listings, coin_listings)),
-        Model("daily_returns", base.key, lambda: gold.return_series(quotes)),
-        Model("asset_performance", ASSET, lambda: gold.performance(quotes)),
-        Model("monthly_bars", ["symbol", "month_start"], lambda: gold.monthly_bars(stock_quotes)),
-        Model(
-            "sector_returns",
-            ["sector", "quote_date"],
-            lambda: gold.sector_returns(quotes, stock_listings),
-        ),
-        Model(
-            "stock_coin_correlation",
-            ["symbol", "coin_id"],
-            lambda: gold.stock_coin_correlations(
-                quotes, coins.most_valuable_coins(coin_listings, BENCHMARK_COINS)
-            ),
-        ),
-        Model("top_stocks", stocks.LISTING, lambda: stocks.most_valuable_per_sector(stock_listings)),
-        Model("top_coins", coins.ENTRY, lambda: coins.top_of_each_poll(coin_listings)),
+        *_price_models(base_table.read(), stock_quotes),
+        *_listing_models(base_table.read(), stock_listings, coin_listings),
     ]
     tables = side_by_side(spark, *(partial(publish, model) for model in models))
     return reduce(DataFrame.union, map(_test, [base, *models], [base_table, *tables]))
 
 
+def _price_models(quotes: DataFrame, stock_quotes: DataFrame) -> list[Model]:
+    return [
+        Model("daily_returns", [*ASSET, "quote_date"], partial(gold.return_series, quotes)),
+        Model("asset_performance", ASSET, partial(gold.performance, quotes)),
+        Model("monthly_bars", ["symbol", "month_start"], partial(gold.monthly_bars, stock_quotes)),
+        Model(
+            "monthly_prices", [*ASSET, "month_start"], partial(gold.monthly_prices, quotes, ASSET)
+        ),
+    ]
+
+
+def _listing_models(quotes: DataFrame, downloads: DataFrame, polls: DataFrame) -> list[Model]:
+    def correlations() -> DataFrame:
+        benchmarks = coins.most_valuable_coins(polls, BENCHMARK_COINS)
+        return gold.stock_coin_correlations(quotes, benchmarks)
+
+    sector_day = ["sector", "quote_date"]
+    return [
+        Model("asset_overview", ASSET, partial(asset_overview, quotes, downloads, polls)),
+        Model("sector_returns", sector_day, partial(gold.sector_returns, quotes, downloads)),
+        Model("stock_coin_correlation", ["symbol", "coin_id"], correlations),
+        Model("size_tiers", ["file_name", "tier"], partial(stocks.size_tiers, downloads)),
+        Model("top_stocks", stocks.LISTING, partial(stocks.most_valuable_per_sector, downloads)),
+        Model("top_coins", coins.ENTRY, partial(coins.top_of_each_poll, polls)),
+    ]
+
+
 def _test(model: Model, table: Table) -> DataFrame:
     """Count a written table's rows, and the keys that it holds more than once."""
     per_key = table.read().groupBy(*model.key).count()

@@ -3,16 +3,17 @@
 So the calendar bounds every window here, however often RAW repeats an asset's days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_value, is_among, month_start, utc_date
 from tallyweave.functions.numbers import is_positive
-from tallyweave.operators.bounded import distinct_dates
-from tallyweave.operators.fill import with_valid_to
+from tallyweave.operators.fill import timeline, with_valid_to
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
-from tallyweave.plans.market.assets import ASSET, COIN, LOAD_ORDER, STOCK
+from tallyweave.plans.market.assets import ASSET, COIN, LOAD_ORDER, STOCK, MarketCalendar
 from tallyweave.plans.market.stock_listings import symbol_lines
 
 
@@ -21,17 +22,16 @@ def with_returns(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("daily_return", _return_of("price", _history()))
 
 
-def daily_prices(quotes: DataFrame, market_days: DataFrame) -> DataFrame:
+def daily_prices(quotes: DataFrame, calendar: MarketCalendar) -> DataFrame:
     """Each asset's price on every market day from its first quote on, filled forward."""
-    calendar = distinct_dates(market_days, "cal_date")
-    first, last = (date_value(bound(calendar, default=None)) for bound in (min, max))
+    first, last = (date_value(bound(calendar.days, default=None)) for bound in (min, max))
     spans = with_valid_to(quotes.where(F.col("quote_date") <= last), ASSET, "quote_date")
     start = F.unix_date(F.greatest("quote_date", first))
     end = F.coalesce(F.unix_date("valid_to") - 1, F.unix_date(last))
     days = spans.where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
     return days.selectExpr(
         *ASSET, "date_from_unix_date(day) AS cal_date", "price", "quote_date AS quoted_on"
-    ).where(is_among("cal_date", calendar))
+    ).where(is_among("cal_date", calendar.days))
 
 
 def return_series(quotes: DataFrame, length: int = 20) -> DataFrame:
@@ -63,6 +63,17 @@ def monthly_bars(stock_quotes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_prices(quotes: DataFrame, asset: Sequence[str]) -> DataFrame:
+    """The first, last, lowest and highest price per month for quotes keyed by ``asset`` columns."""
+    return quotes.groupBy(*asset, month_start("quote_date").alias("month_start")).agg(
+        F.count("*").alias("n_days"),
+        F.min_by("price", "quote_date").alias("first_price"),
+        F.max_by("price", "quote_date").alias("last_price"),
+        F.min("price").alias("lowest_price"),
+        F.max("price").alias("highest_price"),
+    )
+
+
 def performance(quotes: DataFrame) -> DataFrame:
     """Per asset, its total return, the volatility of its returns and its deepest fall."""
     peak = F.max("price").over(_history().rowsBetween(Window.unboundedPreceding, 0))
@@ -93,8 +104,8 @@ def sector_returns(quotes: DataFrame, stock_listings: DataFrame) -> DataFrame:
     )
     listings = latest_per_key(lines, ["asset_id", "quote_date"], by=["modified_at", "line_id"])
     stocks = quotes.where(F.col("asset_class") == STOCK.name)
-    timeline = Window.partitionBy("asset_id").orderBy("quote_date", F.isnotnull("price"))
-    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    listings_first = timeline(["asset_id"], "quote_date", F.isnotnull("price"))
+    before = listings_first.rowsBetween(Window.unboundedPreceding, -1)
     returns = stocks.unionByName(listings, allowMissingColumns=True).select(
         "quote_date",
         (F.col("price") / F.last("price", True).over(before) - 1).alias("daily_return"),
@@ -113,7 +124,9 @@ def sector_returns(quotes: DataFrame, stock_listings: DataFrame) -> DataFrame:
     )
 
 
-def stock_coin_correlations(quotes: DataFrame, coins: DataFrame, least_returns: int = 20) -> DataFrame:
+def stock_coin_correlations(
+    quotes: DataFrame, coins: DataFrame, least_returns: int = 20
+) -> DataFrame:
     """How closely each stock's returns follow those of each of a few ``coins``.
 
     Returns run between the dates on which both have a quote, so a coin's weekend counts in the
@@ -129,7 +142,7 @@ def stock_coin_correlations(quotes: DataFrame, coins: DataFrame, least_returns:
     )
     # Partitioning by symbol first shuffles each quote once instead of once per coin.
     shared = lookup_join(stocks.repartition("symbol"), benchmarks, ["quote_date"])
-    pair = Window.partitionBy("symbol", "coin_id").orderBy("quote_date")
+    pair = timeline(["coin_id", "symbol"], "quote_date")
     returns = shared.withColumns({side: _return_of(side, pair) for side in ("stock", "coin")})
     correlations = returns.groupBy("symbol", "coin_id").agg(
         F.count("stock").alias("n_returns"),
@@ -139,7 +152,7 @@ def stock_coin_correlations(quotes: DataFrame, coins: DataFrame, least_returns:
 
 
 def _history() -> WindowSpec:
-    return Window.partitionBy(*ASSET).orderBy("quote_date")
+    return timeline(ASSET, "quote_date")
 
 
 def _return_of(price: str, history: WindowSpec) -> Column:

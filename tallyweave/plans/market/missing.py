@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array
 from tallyweave.operators.gaps import day_ranges, with_missing_days
-from tallyweave.plans.market.assets import COIN, STOCK
+from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar
 from tallyweave.plans.market.coin_listings import has_cap, newest_poll
 from tallyweave.plans.market.stock_listings import newest_lines, symbol_lines
 
 
 def missing_stock_days(
-    stock_listings: DataFrame, stock_quotes: DataFrame, market_days: DataFrame
+    stock_listings: DataFrame, stock_quotes: DataFrame, calendar: MarketCalendar
 ) -> DataFrame:
     """Every trading day without a row for a symbol of the newest download, and the kind of gap."""
     symbols = symbol_lines(newest_lines(stock_listings)).select("symbol").distinct()
-    due = date_array(STOCK.due_days(market_days))
+    due = date_array(calendar.due_days(STOCK))
     histories = with_missing_days(symbols, stock_quotes, ["symbol"], "quote_date", due)
     gap_kind = """CASE
         WHEN earliest IS NULL THEN 'never_loaded'
@@ -30,10 +30,10 @@ def missing_stock_days(
 
 
 def missing_coin_ranges(
-    coin_listings: DataFrame, coin_quotes: DataFrame, market_days: DataFrame
+    coin_listings: DataFrame, coin_quotes: DataFrame, calendar: MarketCalendar
 ) -> DataFrame:
     """The fewest date ranges that cover the days without a row for each coin of the newest poll."""
     coins = newest_poll(coin_listings).where(has_cap()).select("coin_id").distinct()
-    due = date_array(COIN.due_days(market_days))
+    due = date_array(calendar.due_days(COIN))
     histories = with_missing_days(coins, coin_quotes, ["coin_id"], "quote_date", due)
     return day_ranges(histories, ["coin_id"], "missing")

@@ -9,7 +9,7 @@ from tallyweave.plans.market import coin_listings as coins
 from tallyweave.plans.market import dashboards, gold, missing, raw, refresh, responses, risk
 from tallyweave.plans.market import stock_listings as stocks
 from tallyweave.plans.market.archive import QuoteArchive
-from tallyweave.plans.market.assets import COIN, STOCK, asset_quotes, class_quotes
+from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar, asset_quotes, class_quotes
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
 from tallyweave.plans.market.scrapes import QUOTE_VALUES, scraped_quotes
 from tallyweave.scratch import scratch_folder
@@ -37,9 +37,10 @@ def coin_listing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and append the scraped quotes that RAW lacks for listed companies; return them."""
-    listings, quotes, scrapes, days = load_all(
-        spark, data_dir, "stock_listings", "stock_quotes", "stock_scrapes", "market_days"
+    listings, quotes, scrapes = load_all(
+        spark, data_dir, "stock_listings", "stock_quotes", "stock_scrapes"
     )
+    days = _calendar(spark, data_dir)
     listed = stocks.symbol_lines(stocks.newest_lines(listings)).where(stocks.Tiers().selects())
     stored = backfill(SCRAPES, scrapes, listed, quotes, days, scratch_folder(spark, "stocks"))
     return stored.appended.read().select(*STOCK.quote_key, *QUOTE_VALUES, "fetched_at")
@@ -47,9 +48,10 @@ def stock_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and append the fetched quotes that RAW lacks for listed coins; return them."""
-    listings, quotes, charts, days = load_all(
-        spark, data_dir, "coin_listings", "coin_quotes", "coin_charts", "market_days"
+    listings, quotes, charts = load_all(
+        spark, data_dir, "coin_listings", "coin_quotes", "coin_charts"
     )
+    days = _calendar(spark, data_dir)
     listed = coins.newest_poll(listings).where(coins.has_cap())
     stored = backfill(RESPONSES, charts, listed, quotes, days, scratch_folder(spark, "coins"))
     return stored.appended.read().select(*COIN.quote_key, *responses.LISTS.values(), "response_id")
@@ -57,8 +59,9 @@ def coin_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_gold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the GOLD table of daily stock and coin prices, with gaps filled forward."""
-    tables = load_all(spark, data_dir, "stock_quotes", "coin_quotes", "market_days")
-    return refresh.publish_prices(*tables, scratch_folder(spark, "gold"))
+    tables = load_all(spark, data_dir, "stock_quotes", "coin_quotes")
+    days = _calendar(spark, data_dir)
+    return refresh.publish_prices(*tables, days, scratch_folder(spark, "gold"))
 
 
 def market_dashboard_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +100,14 @@ def top_coins_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_missing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days to scrape next."""
-    tables = load_all(spark, data_dir, "stock_listings", "stock_quotes", "market_days")
-    return missing.missing_stock_days(*tables)
+    tables = load_all(spark, data_dir, "stock_listings", "stock_quotes")
+    return missing.missing_stock_days(*tables, _calendar(spark, data_dir))
 
 
 def coin_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges to request next."""
-    tables = load_all(spark, data_dir, "coin_listings", "coin_quotes", "market_days")
-    return missing.missing_coin_ranges(*tables)
+    tables = load_all(spark, data_dir, "coin_listings", "coin_quotes")
+    return missing.missing_coin_ranges(*tables, _calendar(spark, data_dir))
 
 
 def coin_chart_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +132,7 @@ def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each symbol's RAW quotes."""
-    return raw.quality_report(*load_all(spark, data_dir, "stock_quotes", "market_days"))
+    return raw.quality_report(load(spark, data_dir, "stock_quotes"), _calendar(spark, data_dir))
 
 
 def gold_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +179,9 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.volatility_forecasts(_quotes(spark, data_dir))
 
 
+def _calendar(spark: SparkSession, data_dir: str) -> MarketCalendar:
+    return MarketCalendar(load(spark, data_dir, "market_days"))
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return asset_quotes(*load_all(spark, data_dir, "stock_quotes", "coin_quotes"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array, is_among
+from tallyweave.operators.bounded import distinct_dates
 from tallyweave.operators.gaps import not_yet_stored
-from tallyweave.operators.merge import pair_up
+from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
-from tallyweave.plans.market.assets import LOAD_ORDER, STOCK, AssetClass
+from tallyweave.plans.market.assets import LOAD_ORDER, STOCK, AssetClass, MarketCalendar
 from tallyweave.plans.market.scrapes import QUOTE_VALUES
+from tallyweave.scratch import materialize
 from tallyweave.sources.monthly import MonthlyTable
 from tallyweave.sources.tables import Table
 
@@ -33,13 +35,18 @@ class RawQuotes:
             return self.initial
         return self.initial.unionByName(self.appended.read(), allowMissingColumns=True)
 
-    def lacking(self, quotes: DataFrame, days: Sequence[date]) -> DataFrame:
+    def lacking(
+        self, quotes: DataFrame, days: Sequence[date], assets: DataFrame | None = None
+    ) -> DataFrame:
         """Those ``quotes`` that fall on ``days`` and for which RAW has no row at all.
 
-        The days are pushed down to RAW's scan, so older history is not read.
+        The days are pushed down to RAW's scan, so older history is not read. If the ids of all
+        ``assets`` in the quotes are given, the rows of others are not shuffled either.
         """
         wanted = is_among("quote_date", days)
         stored = self.read().where(wanted)
+        if assets is not None:
+            stored = lookup_join(stored, assets, assets.columns, "left_semi")
         return not_yet_stored(quotes.where(wanted), stored, self.asset_class.quote_key)
 
     def append(self, quotes: DataFrame, tag: str) -> None:
@@ -61,22 +68,15 @@ class CorrectedQuotes:
 
     def merge(self, quotes: DataFrame) -> "CorrectedQuotes":
         """Upsert one quote per symbol and date. A null value leaves the stored one as it is."""
-        merge_no = f"{self.table.version + 1} AS merge_no"
-        corrects = " OR ".join(
-            f"(new.{name} IS NOT NULL AND NOT new.{name} <=> old.{name})" for name in QUOTE_VALUES
-        )
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return pair_up(stored, new, STOCK.quote_key).selectExpr(
-                *STOCK.quote_key,
-                *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in QUOTE_VALUES),
-                f"""CASE WHEN old IS NULL THEN 'inserted' WHEN {corrects} THEN 'updated'
-                    ELSE 'kept' END AS outcome""",
-                merge_no,
-            )
-
-        rows = quotes.selectExpr(*STOCK.quote_key, *QUOTE_VALUES, "'inserted' AS outcome", merge_no)
-        self.table.merge(rows, combine)
+        quotes, days = quotes.select(*STOCK.quote_key, *QUOTE_VALUES), []
+        if self.table.exists():
+            quotes = materialize(quotes)
+            days = distinct_dates(quotes, "quote_date")
+            merged = _corrected(self.table.read(months_of=days), quotes)
+        else:
+            merged = quotes.withColumn("outcome", F.lit("inserted"))
+        merge_no = F.lit(self.table.version + 1)
+        self.table.replace_months(merged.withColumn("merge_no", merge_no), days)
         return self
 
     def last_changes(self) -> DataFrame:
@@ -85,9 +85,22 @@ class CorrectedQuotes:
         return self.table.read().selectExpr(*STOCK.quote_key, *QUOTE_VALUES, outcome)
 
 
-def quality_report(stock_quotes: DataFrame, market_days: DataFrame) -> DataFrame:
+def _corrected(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+    corrects = " OR ".join(
+        f"(new.{name} IS NOT NULL AND NOT new.{name} <=> old.{name})" for name in QUOTE_VALUES
+    )
+    pairs = stored.alias("old").join(quotes.alias("new"), STOCK.quote_key, "full")
+    return pairs.selectExpr(
+        *STOCK.quote_key,
+        *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in QUOTE_VALUES),
+        f"""CASE WHEN old.merge_no IS NULL THEN 'inserted' WHEN {corrects} THEN 'updated'
+            ELSE 'kept' END AS outcome""",
+    )
+
+
+def quality_report(stock_quotes: DataFrame, calendar: MarketCalendar) -> DataFrame:
     """Per symbol, its repeated, conflicting, impossible and off-calendar rows, and its delay."""
-    trading = STOCK.due_days(market_days)
+    is_trading = is_among("quote_date", calendar.trading_days)
     days = stock_quotes.groupBy(*STOCK.quote_key).agg(
         F.count("*").alias("n"),
         F.expr("min(close_price) < max(close_price) AS conflicting"),
@@ -103,8 +116,8 @@ def quality_report(stock_quotes: DataFrame, market_days: DataFrame) -> DataFrame
         F.count_if("conflicting").alias("conflicting_days"),
         F.sum("bad_close").alias("bad_close"),
         F.sum("bad_range").alias("bad_range"),
-        F.sum(F.when(is_among("quote_date", trading), 0).otherwise(F.col("n"))).alias("off_calendar"),
+        F.sum(F.when(is_trading, 0).otherwise(F.col("n"))).alias("off_calendar"),
         F.max("quote_date").alias("last_date"),
     )
-    later = F.filter(date_array(trading), lambda day: day > F.col("last_date"))
+    later = F.filter(date_array(calendar.trading_days), lambda day: day > F.col("last_date"))
     return symbols.withColumn("days_behind", F.size(later).cast("bigint"))

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tallyweave.errors import step
 from tallyweave.functions.dates import is_among
 from tallyweave.functions.numbers import is_positive
-from tallyweave.plans.market.assets import ASSET, asset_quotes
+from tallyweave.operators.joins import lookup_join
+from tallyweave.plans.market.assets import (
+    ASSET,
+    COIN,
+    STOCK,
+    AssetClass,
+    MarketCalendar,
+    asset_quotes,
+)
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
 from tallyweave.plans.market.coin_listings import load_coin_listing
 from tallyweave.plans.market.gold import daily_prices
@@ -33,14 +41,20 @@ class MarketInputs:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "MarketInputs":
+        """Read the tables of these names from a folder."""
         return cls(*load_all(spark, data_dir, *(table.name for table in fields(cls))))
 
 
+def raw_quotes(asset_class: AssetClass, initial: DataFrame, output: str) -> RawQuotes:
+    """The RAW table that runs of ``refresh_market`` have built up below ``output``."""
+    return RawQuotes(asset_class, initial, f"{output}/{asset_class.name}/raw")
+
+
 def publish_prices(
-    stock_quotes: DataFrame, coin_quotes: DataFrame, market_days: DataFrame, path: str
+    stock_quotes: DataFrame, coin_quotes: DataFrame, calendar: MarketCalendar, path: str
 ) -> DataFrame:
     """Replace the GOLD table of daily prices by what the two RAW tables hold."""
-    prices = daily_prices(asset_quotes(stock_quotes, coin_quotes), market_days)
+    prices = daily_prices(asset_quotes(stock_quotes, coin_quotes), calendar)
     return Table(prices.sparkSession, path).replace(prices).read()
 
 
@@ -50,14 +64,16 @@ def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) ->
     Within a stage the stock and coin branches run side by side. A failure names its step, and no
     later stage starts. Every step can be repeated, so a restart is simply another run.
     """
-    spark, days = inputs.market_days.sparkSession, inputs.market_days
-    stock_dir, coin_dir = f"{output}/stocks", f"{output}/coins"
+    spark, days = inputs.market_days.sparkSession, MarketCalendar(inputs.market_days)
+    stock_dir, coin_dir = f"{output}/{STOCK.name}", f"{output}/{COIN.name}"
     stocks, coins = side_by_side(
         spark,
         lambda: load_stock_listing(
             inputs.stock_listings, f"{stock_dir}/downloads", f"{stock_dir}/listing", tiers
         ),
-        lambda: load_coin_listing(inputs.coin_listings, f"{coin_dir}/rejects", f"{coin_dir}/listing"),
+        lambda: load_coin_listing(
+            inputs.coin_listings, f"{coin_dir}/rejects", f"{coin_dir}/listing"
+        ),
     )
 
     @step("load stock history")
@@ -70,7 +86,7 @@ def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) ->
 
     stock_raw, coin_raw = side_by_side(spark, stock_history, coin_history)
     with step("rebuild GOLD"):
-        gold = publish_prices(stock_raw.read(), coin_raw.read(), days, f"{output}/gold/daily_prices")
+        gold = publish_prices(stock_raw.read(), coin_raw.read(), days, f"{output}/gold")
 
     covered = _coverage(stocks, stock_raw, days).union(_coverage(coins, coin_raw, days))
     gold_days = gold.groupBy(*ASSET).agg(F.count("*").alias("gold_days"))
@@ -81,13 +97,13 @@ def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) ->
     )
 
 
-def _coverage(listed: DataFrame, raw: RawQuotes, market_days: DataFrame) -> DataFrame:
+def _coverage(listed: DataFrame, raw: RawQuotes, calendar: MarketCalendar) -> DataFrame:
     asset_class = raw.asset_class
-    due_days = asset_class.due_days(market_days)
+    due_days = calendar.due_days(asset_class)
     is_due, was_stored = is_among("quote_date", due_days), F.isnotnull("row_id")
-    day = F.col("quote_date")
+    day, assets = F.col("quote_date"), listed.select(asset_class.id_column)
     histories = (
-        raw.read()
+        lookup_join(raw.read(), assets, assets.columns, "left_semi")
         .groupBy(asset_class.id_column)
         .agg(
             F.count_distinct(F.when(is_due & was_stored, day)).alias("stored_days"),
@@ -95,7 +111,7 @@ def _coverage(listed: DataFrame, raw: RawQuotes, market_days: DataFrame) -> Data
             F.max(F.when(is_positive(asset_class.price_column), day)).alias("last_priced"),
         )
     )
-    covered = listed.select(asset_class.id_column).join(histories, asset_class.id_column, "left")
+    covered = assets.join(histories, asset_class.id_column, "left")
     return covered.fillna(0).select(
         *asset_class.identity(),
         "stored_days",

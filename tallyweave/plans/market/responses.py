@@ -77,7 +77,7 @@ def _day_ends(name: str) -> Column:
 
     def first_of_each_day(ordered: Column) -> Column:
         firsts = F.filter(ordered, lambda p, i: ~F.get(ordered, i - 1)["day"].eqNullSafe(p["day"]))
-        return F.transform(firsts, lambda p: F.struct(p["day"].alias("day"), p["value"].alias("value")))
+        return F.transform(firsts, lambda p: F.struct(*(p[f].alias(f) for f in ("day", "value"))))
 
     positive = F.filter(F.transform(name, described), lambda point: is_positive(point["value"]))
     latest_first = F.sort_array(positive, asc=False)

@@ -51,8 +51,8 @@ def risk_clusters(quotes: DataFrame, k: int = 5, least_returns: int = 20) -> Dat
     model = _fit_clusters(points, min(k, scales.n_points))
     volatilities = [centre[1] for centre in model.clusterCenters()]
     calmest_first = sorted(range(len(volatilities)), key=volatilities.__getitem__)
-    cluster_no = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*assets.columns, cluster_no.cast("int").alias("cluster_no"))
+    cluster_no = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select(*assets.columns, cluster_no.alias("cluster_no"))
 
 
 def _fit_clusters(points: DataFrame, k: int) -> KMeansModel:

@@ -21,18 +21,14 @@ def scraped_quotes(scrapes: DataFrame) -> DataFrame:
     def price(name: str) -> Column:
         return number(undecorated(f"{name}_text"), PRICE_TYPE).alias(f"{name}_price")
 
-    lines = (
-        _checked(scrapes)
-        .where("reason IS NULL")
-        .select(
-            *STOCK.quote_key,
-            *map(price, ("open", "high", "low", "close")),
-            whole_number(undecorated("volume_text")).alias("volume"),
-            "fetched_at",
-            "line_id",
-        )
+    usable = _checked(scrapes).where("reason IS NULL").drop("date_text", "has_close", "reason")
+    return latest_per_key(usable, STOCK.quote_key, by=["fetched_at", "line_id"]).select(
+        *STOCK.quote_key,
+        *map(price, ("open", "high", "low", "close")),
+        whole_number(undecorated("volume_text")).alias("volume"),
+        "fetched_at",
+        "line_id",
     )
-    return latest_per_key(lines, STOCK.quote_key, by=["fetched_at", "line_id"])
 
 
 def scraped_dates(scrapes: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ class Tiers:
             raise SettingError(f"tiers must satisfy 0 < large <= mega, not {self}")
 
     def name_of(self, dollars: Column) -> Column:
+        """The tier of a market cap; ``unknown`` for null."""
         return (
             F.when(dollars >= self.mega, "mega")
             .when(dollars >= self.large, "large")

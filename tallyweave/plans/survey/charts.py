@@ -18,7 +18,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def choices(answer: Column | str) -> Column:
     """The distinct, trimmed, non-empty pieces of a semicolon-separated answer."""
-    return F.array_remove(F.array_distinct(F.transform(F.split(answer, ";"), lambda x: F.trim(x))), "")
+    pieces = F.transform(F.split(answer, ";"), lambda piece: F.trim(piece))
+    return F.array_remove(F.array_distinct(pieces), "")
 
 
 def paid_records(files: SurveyFiles, *names: str) -> DataFrame:
@@ -35,7 +36,7 @@ def answer_shares(files: SurveyFiles, questions: Sequence[str] = MULTIPLE_CHOICE
     Free text makes the number of choices unbounded, so they are not sorted. Ranks come from the
     distinct counts, of which n answers can give no more than the square root of 2n.
     """
-    asked = [F.struct(F.lit(name).alias("question"), F.col(name).alias("text")) for name in questions]
+    asked = [F.struct(F.lit(q).alias("question"), F.col(q).alias("text")) for q in questions]
     answers = (
         files.select("survey_year", *questions)
         .select(whole_number("survey_year").alias("survey_year"), F.inline(F.array(*asked)))
@@ -67,6 +68,5 @@ def pay_by_country(files: SurveyFiles) -> DataFrame:
     """Mean pay and exact quartiles per year and country."""
     group = ["survey_year", "country"]
     pay = paid_records(files, "country").select(*group, "annual_pay", F.hash(*RECORD).alias("id"))
-    return exact_quantiles(materialize(pay), group, "annual_pay", "id", QUARTILES).withColumnsRenamed(
-        {"n": "n_answers", "mean": "mean_pay"}
-    )
+    quartiles = exact_quantiles(materialize(pay), group, "annual_pay", "id", QUARTILES)
+    return quartiles.withColumnsRenamed({"n": "n_answers", "mean": "mean_pay"})

@@ -34,10 +34,9 @@ class Settings:
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
         """Read ``spark.tallyweave.survey.source``, ``.prefix``, ``.table`` and ``.jdbc.*``."""
-        ours = spark.sql("SET").where(F.col("key").startswith(SETTING)).select("key").collect()
-        values = {key.removeprefix(SETTING): spark.conf.get(key) for (key,) in ours}
-        jdbc = {key[len("jdbc.") :]: v for key, v in values.items() if key.startswith("jdbc.")}
-        return cls(values.get("source"), values.get("prefix", cls.prefix), values.get("table"), jdbc)
+        ours = _below(SETTING, spark.conf.getAll)
+        prefix = ours.get("prefix", cls.prefix)
+        return cls(ours.get("source"), prefix, ours.get("table"), _below("jdbc.", ours))
 
     def target(self, spark: SparkSession, output: str) -> Table | JdbcTable:
         """The table to replace; it is called ``survey``, and lies in ``output``, unless set."""
@@ -102,6 +101,10 @@ def consolidate(
     return Consolidated(target.read(), names)
 
 
+def _below(start: str, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key.removeprefix(start): v for key, v in settings.items() if key.startswith(start)}
+
+
 def _storage_types(answers: DataFrame, names: list[str], verbatim: Collection[str]) -> list[str]:
     cells = answers.select(F.posexplode("answers").alias("place", "answer")).dropna()
     as_printed = F.col("answer").try_cast("bigint").cast("string")

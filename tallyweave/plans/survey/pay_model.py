@@ -5,7 +5,7 @@ factor, and one that is missing or was never seen leaves it alone.
 """
 
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ LOG_PAY_LIMIT = 40.0
 
 
 def predict_latest_year(files: SurveyFiles) -> DataFrame:
-    """Each paid record of the latest year with its ``predicted_pay``; null without earlier years."""
+    """Each paid record of the latest year and its ``predicted_pay``, null without earlier years."""
     records = paid_records(files, *CATEGORIES, *QUANTITIES, *MULTIPLE_CHOICE)
     experience = F.log1p(F.least(F.greatest(number("years_coding"), F.lit(0)), F.lit(60)))
     records = materialize(
@@ -49,13 +49,18 @@ def predict_latest_year(files: SurveyFiles) -> DataFrame:
     ).fit(records.where(is_earlier))
     assembler = VectorAssembler(inputCols=["answers", "experience"], outputCol="features")
     encoded = assembler.transform(vocabulary.transform(records))
-    model = _fit(encoded.where(is_earlier).withColumn("label", _limited(F.ln("annual_pay"))))
+    label = _limited(F.ln("annual_pay")).alias("label")
+    training = encoded.where(is_earlier).select("features", label).persist()
+    try:
+        model = _fit(training)
+    finally:
+        training.unpersist()
     return model.transform(encoded.where(~is_earlier)).select(
         *RECORD, "annual_pay", F.exp(_limited(F.col("prediction"))).alias("predicted_pay")
     )
 
 
-def _fit(training: DataFrame):
+def _fit(training: DataFrame) -> LinearRegressionModel:
     """Fit twice, the second time with less weight on the records that the first fit missed."""
     regression = LinearRegression(
         solver="normal", standardization=False, regParam=PRIOR_RECORDS / training.count()

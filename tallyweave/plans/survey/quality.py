@@ -41,7 +41,7 @@ def file_report(files: SurveyFiles) -> DataFrame:
 
 
 def header_drift(files: SurveyFiles) -> DataFrame:
-    """Per file and column of any file: whether it is ``missing``, ``moved`` or in its usual place."""
+    """Per file and column of any file: whether it is ``missing``, ``moved`` or ``usual``."""
     usual = (
         files.columns.groupBy("column_name", "column_no")
         .count()
@@ -49,9 +49,8 @@ def header_drift(files: SurveyFiles) -> DataFrame:
         .agg(F.expr("min(struct(-count, column_no)).column_no AS usual_no"))
     )
     expected = files.headers.withColumn("column_name", F.explode(text_array(files.column_names)))
-    found = expected.selectExpr(
-        "object_key", "column_name", "int(nullif(array_position(names, column_name), 0)) AS column_no"
-    )
+    column_no = "int(nullif(array_position(names, column_name), 0)) AS column_no"
+    found = expected.selectExpr("object_key", "column_name", column_no)
     status = "CASE WHEN column_no = usual_no THEN 'usual' WHEN column_no > 0 THEN 'moved' END"
     return lookup_join(found, usual, ["column_name"]).withColumn(
         "status", F.coalesce(F.expr(status), F.lit("missing"))

@@ -1,51 +1,73 @@
-"""Real CSV files as rows of records, whatever their columns."""
+"""Real CSV files as rows of records, whatever their columns and their size.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+A quoted field may hold line breaks, so Spark's multi-line reader gives each file to one task. Here
+files are read as plain lines, which any number of tasks can share, and then regrouped into pieces
+that begin where a record certainly does.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingInput
-from tallyweave.functions.csv_text import split_records
-from tallyweave.functions.text import path_from_uri, without_byte_order_mark
-from tallyweave.operators.ranking import rank_in_groups
+from tallyweave.functions.csv_text import may_end_in_quotes, split_records
+from tallyweave.functions.text import without_byte_order_mark
+from tallyweave.operators.joins import lookup_join
+from tallyweave.operators.ranking import number_runs
 from tallyweave.sources.filesystem import FileSystem, escape_glob
 
+BLOCK_LINES = 10_000
+
 
 def read_csv_records(
-    spark: SparkSession, store: str, prefix: str = "", multiline: bool = True
+    spark: SparkSession, store: str, prefix: str = "", block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """Read the files below ``store`` whose key, their path from there, starts with ``prefix``.
 
-    Returns ``object_key``, ``record_no`` (0 is the header) and ``record_text``. Where a quoted
-    field may hold line breaks, a file can only be read from its start, so it goes to one task and
-    must fit in its memory. Without ``multiline`` every line is a record, and a file of any size is
-    split among tasks.
+    Returns ``object_key``, ``record_no`` (0 is the header) and ``record_text``.
     """
+    lines = _numbered_lines(spark, store, prefix)
+    lines = _with_pieces(lines.withColumn("block", F.expr(f"line_no div {block_lines}")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    pieces = lines.groupBy("object_key", "piece").agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
+    )
+    records = pieces.select(
+        "object_key", "piece", F.explode(split_records(F.col("text"))).alias("record_text")
+    )
+    return number_runs(records, ["object_key"], F.col("piece"), "place").selectExpr(
+        "object_key", "place - 1 AS record_no", "record_text"
+    )
+
+
+def _numbered_lines(spark: SparkSession, store: str, prefix: str) -> DataFrame:
     files = FileSystem(spark, store)
     entries = [e for e in files.find(store, escape_glob(prefix) + "*") if e.name[0] not in "._"]
     if not entries:
         raise MissingInput(f"the prefix {prefix!r} matches no file in {store}")
-    reader = spark.read.option("recursiveFileLookup", True)
     paths = [escape_glob(entry.path) for entry in entries]
-    path = path_from_uri(F.col("_metadata.file_path"))
-    key = F.substr(path, F.lit(len(files.qualified(store)) + 2)).alias("object_key")
-    return (_from_whole_files if multiline else _from_lines)(reader, paths, key)
-
-
-def _from_whole_files(reader: DataFrameReader, paths: list[str], key: Column) -> DataFrame:
-    records = F.posexplode(split_records(without_byte_order_mark("value")))
-    return (
-        reader.text(paths, wholetext=True)
-        .select(key, "value")
-        .select("object_key", records)
-        .selectExpr("object_key", "bigint(pos) AS record_no", "col AS record_text")
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        files.scanned_path_below(store).alias("object_key"), "_metadata.file_block_start", "value"
+    )
+    line = F.when(F.col("line_no") == 1, without_byte_order_mark("value")).otherwise(F.col("value"))
+    return number_runs(lines, ["object_key"], F.col("file_block_start"), "line_no").select(
+        "object_key", "line_no", line.alias("line")
     )
 
 
-def _from_lines(reader: DataFrameReader, paths: list[str], key: Column) -> DataFrame:
-    # Within one split of a file, a task sees the lines in their order.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = reader.text(paths).select(key, place.alias("place"), "value")
-    text = F.when(F.col("line_no") == 1, without_byte_order_mark("value")).otherwise(F.col("value"))
-    return rank_in_groups(lines, ["object_key"], ["place"], "line_no").select(
-        "object_key", (F.col("line_no") - 1).alias("record_no"), text.alias("record_text")
+def _with_pieces(lines: DataFrame) -> DataFrame:
+    """Add ``piece``: a line's block or, until a quote from before it is closed, an earlier one."""
+    marked = lines.withColumn("is_open", may_end_in_quotes(F.col("line")))
+    blocks = marked.groupBy("object_key", "block").agg(
+        F.expr("max_by(is_open, line_no) FILTER (WHERE is_open IS NOT NULL) AS ends_open"),
+        F.expr("min(line_no) FILTER (WHERE NOT is_open) AS first_closed"),
+    )
+    before = (
+        Window.partitionBy("object_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts_open = F.last("ends_open", ignorenulls=True).over(before)
+    cuts = blocks.withColumn("cut", F.when(starts_open, F.col("first_closed")).otherwise(0))
+    earlier_piece = F.max(F.when(F.isnotnull("cut"), F.col("block"))).over(before)
+    cuts = cuts.select("object_key", "block", "cut", earlier_piece.alias("earlier_piece"))
+    return lookup_join(lines, cuts, ["object_key", "block"]).withColumn(
+        "piece", F.expr("if(line_no > cut, block, earlier_piece)")
     )

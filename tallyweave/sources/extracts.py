@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingInput, SchemaMismatch
 from tallyweave.functions.extract_names import HEADERS, OPENING_FILE, SEPARATOR, extract_kind
 from tallyweave.functions.numbers import money
-from tallyweave.functions.text import BYTE_ORDER_MARK, path_from_uri
+from tallyweave.functions.text import BYTE_ORDER_MARK
 from tallyweave.scratch import materialize
 from tallyweave.sources.filesystem import Entry, FileSystem, escape_glob
 
@@ -29,44 +30,61 @@ class Extract:
     entry: Entry
 
 
-def discover(spark: SparkSession, folder: str) -> list[Extract]:
-    """Find the opening and movement extracts among ``folder/*/*.txt``; other files are ignored."""
+def discover(spark: SparkSession, folder: str, complete: bool = True) -> list[Extract]:
+    """Find the opening and movement extracts among ``folder/*/*.txt``; other files are ignored.
+
+    A ``complete`` folder, unlike one that only adds to a stored ledger, needs at least two files,
+    and the opening among them.
+    """
     entries = FileSystem(spark, folder).find(folder, "*/*.txt")
-    if len(entries) < 2:
+    if complete and len(entries) < 2:
         raise MissingInput(f"{folder} holds {len(entries)} */*.txt files; at least two are needed")
-    names = spark.createDataFrame(pa.table({"path": [entry.path for entry in entries]}))
-    kinds = dict(names.select("path", extract_kind(F.substring_index("path", "/", -2))).collect())
-    if "opening" not in kinds.values():
+    paths = pa.table({"path": pa.array([entry.path for entry in entries], pa.string())})
+    kind = extract_kind(F.substring_index("path", "/", -2))
+    kinds = dict(spark.createDataFrame(paths).select("path", kind).collect())
+    if complete and "opening" not in kinds.values():
         raise MissingInput(f"{folder} holds no */{OPENING_FILE}")
-    return [Extract(kinds[entry.path], entry) for entry in entries if kinds[entry.path] in HEADERS]
+    extracts = [Extract(kinds[e.path], e) for e in entries if kinds[e.path] in HEADERS]
+    if not extracts:
+        raise MissingInput(f"{folder} holds no opening or movement extract")
+    return extracts
 
 
-def read_extracts(
+def scan_extracts(
     spark: SparkSession,
     folder: str,
     strict_types: bool = False,
     csv_options: Mapping[str, str] | None = None,
+    complete: bool = True,
 ) -> DataFrame:
-    """Read and check all extracts of a folder; the first misfit stops the job, naming its file.
+    """Check the columns of a folder's extracts, stopping at the first misfit, and read their lines.
 
-    Returns bank lines: ``kind``, ``source_file``, ``nome``, ``cpf``, ``amount`` and ``data_ref``.
-    The text is parsed once and kept as Parquet, so later passes read only the columns they need.
-    With ``strict_types`` the types that Spark infers for each file must also be the declared ones,
+    Returns bank lines: ``kind``, ``source_file``, ``nome``, ``cpf``, ``amount`` and ``data_ref``,
+    with the text of a line that does not fit these in ``malformed``; see ``well_formed``. With
+    ``strict_types`` the types that Spark infers for each file must also be the declared ones,
     which turns away files with only whole amounts, ISO dates or tax ids beyond 32 bits.
     """
     options = {**CSV_OPTIONS, **(csv_options or {})}
-    extracts = discover(spark, folder)
+    extracts = discover(spark, folder, complete)
     files = FileSystem(spark, folder)
     for extract in extracts:
         _check_header(files, extract)
         if strict_types:
             _check_inferred_types(spark, extract, options)
+    source_file = F.substring_index(files.scanned_path_below(folder), "/", 2)
+    kinds = sorted({extract.kind for extract in extracts})
+    scans = [_scan(spark, kind, extracts, options, source_file) for kind in kinds]
+    return reduce(DataFrame.union, scans)
+
+
+def well_formed(scanned: DataFrame) -> DataFrame:
+    """Stop if a scanned line is ``malformed``, naming its file; else return the lines.
 
-    opening, movements = (_scan(spark, kind, extracts, options) for kind in HEADERS)
-    lines = materialize(opening.union(movements))
+    The text is parsed once here and kept as Parquet, so later passes read only what they need.
+    """
+    lines = materialize(scanned)
     malformed = lines.where(F.col("malformed").isNotNull())
-    misfit = malformed.agg(F.min(F.struct("source_file", "malformed"))).first()[0]
-    if misfit:
+    if misfit := malformed.orderBy("source_file", "malformed").first():
         raise SchemaMismatch(f"{misfit.source_file}: {misfit.malformed!r} does not fit the schema")
     return lines.drop("malformed")
 
@@ -81,7 +99,9 @@ def _check_header(files: FileSystem, extract: Extract) -> None:
         raise SchemaMismatch(f"{entry.path} has the columns {header!r}, not {expected!r}")
 
 
-def _check_inferred_types(spark: SparkSession, extract: Extract, options: Mapping[str, str]) -> None:
+def _check_inferred_types(
+    spark: SparkSession, extract: Extract, options: Mapping[str, str]
+) -> None:
     inferred = spark.read.options(**options, inferSchema=True).csv(escape_glob(extract.entry.path))
     types = tuple(data_type for _, data_type in inferred.dtypes)
     if types != DECLARED_TYPES:
@@ -89,21 +109,21 @@ def _check_inferred_types(spark: SparkSession, extract: Extract, options: Mappin
 
 
 def _scan(
-    spark: SparkSession, kind: str, extracts: list[Extract], options: Mapping[str, str]
+    spark: SparkSession,
+    kind: str,
+    extracts: list[Extract],
+    options: Mapping[str, str],
+    source_file: Column,
 ) -> DataFrame:
     names = HEADERS[kind].split(SEPARATOR)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in zip(names, READ_TYPES))
     reader = spark.read.schema(f"{schema}, malformed string").options(**options)
     paths = [escape_glob(extract.entry.path) for extract in extracts if extract.kind == kind]
     rows = reader.csv(paths, columnNameOfCorruptRecord="malformed")
-
-    path = F.col("_metadata.file_path")
-    of_part = F.substring_index(F.substring_index(path, "/", -3), "/", 2)
-    relative = F.when(path.endswith(".txt"), F.substring_index(path, "/", -2)).otherwise(of_part)
     name, cpf, amount, day = map(F.col, names)
     return rows.select(
         F.lit(kind).alias("kind"),
-        path_from_uri(relative).alias("source_file"),
+        source_file.alias("source_file"),
         name.alias("nome"),
         cpf.alias("cpf"),
         money(amount).alias("amount"),

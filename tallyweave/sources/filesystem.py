@@ -4,7 +4,10 @@ import re
 from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tallyweave.functions.text import path_from_uri
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,7 @@ class Entry:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
 
@@ -37,7 +41,13 @@ class FileSystem:
         """The absolute form of a path with its scheme, as listings and Spark report it."""
         return self._store.makeQualified(self._path(path)).toString()
 
+    def scanned_path_below(self, folder: str) -> Column:
+        """For a scan of files in ``folder``, the path from there to the file of each row."""
+        path = path_from_uri(F.col("_metadata.file_path"))
+        return F.substr(path, F.lit(len(self.qualified(folder).rstrip("/")) + 2))
+
     def describe(self, path: str) -> Entry:
+        """Look up one file or folder."""
         return self._entry(self._store.getFileStatus(self._path(path)))
 
     def find(self, folder: str, pattern: str) -> list[Entry]:

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyweave.errors import MissingInput, SchemaMismatch
 from tallyweave.functions.text import path_from_uri, quoted
-from tallyweave.operators.ranking import rank_in_groups
+from tallyweave.operators.ranking import number_runs
 from tallyweave.sources.filesystem import Entry, FileSystem, escape_glob
-from tallyweave.sources.inputs import SCHEMAS
+from tallyweave.sources.inputs import column_names
 
 # The header of each listing column in a screener's CSV download.
 SCREENER_HEADERS = {
@@ -37,19 +36,19 @@ def newest_file(spark: SparkSession, folder: str, pattern: str = "*") -> Entry:
 def read_newest_download(
     spark: SparkSession, folder: str, headers: Mapping[str, str] = SCREENER_HEADERS
 ) -> DataFrame:
-    """The newest ``*.csv`` in a download folder, as ``stock_listings`` lines; no other is opened."""
+    """The newest ``*.csv`` of a download folder as ``stock_listings`` lines; no other is read."""
     download = newest_file(spark, folder, "*.csv")
     lines = spark.read.csv(escape_glob(download.path), header=True, escape='"')
     if absent := [header for header in headers.values() if header not in lines.columns]:
         raise SchemaMismatch(f"{download.path} lacks the columns {absent}")
     lines = lines.select(
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "_metadata.file_block_start",
         F.lit(download.name).alias("file_name"),
         F.timestamp_millis(F.lit(download.modified)).alias("modified_at"),
         *(F.col(quoted(header)).alias(name) for name, header in headers.items()),
     )
-    numbered = rank_in_groups(lines, [], ["place"], "line_id")
-    return numbered.select(StructType.fromDDL(SCHEMAS["stock_listings"]).names)
+    numbered = number_runs(lines, [], F.col("file_block_start"), "line_id")
+    return numbered.select(column_names("stock_listings"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,11 @@ SCHEMAS = {
 NO_FILE_IS_LATE = {"maxFileAge": "36500d"}
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [column.split()[0] for column in SCHEMAS[name].split(", ")]
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, by its declared schema."""
     path = f"{data_dir}/{name}.parquet"

@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweave.errors import WriteConflict
+from tallyweave.scratch import materialize
+
 # A database serves far fewer connections than a cluster has tasks.
 DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
+SPLIT_OPTIONS = ("partitioncolumn", "lowerbound", "upperbound")
+MOST_LOADS = 3
 
 
 class JdbcTable:
@@ -17,13 +22,29 @@ class JdbcTable:
     """
 
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
-        self.spark = spark
+        self.spark, self.name = spark, name
         self._options = {**DEFAULT_OPTIONS, **options, "dbtable": name, "truncate": "false"}
 
     def replace(self, rows: DataFrame) -> "JdbcTable":
-        """Drop the table if it exists, create it with the columns of ``rows`` and fill it."""
-        rows.write.format("jdbc").options(**self._options).mode("overwrite").save()
-        return self
+        """Drop the table if it exists, create it with the columns of ``rows`` and fill it.
+
+        The rows are computed first, so a fault in them leaves the old table alone. A task whose
+        executor is lost just after its commit inserts its rows twice; the load is then repeated.
+        """
+        rows = materialize(rows)
+        expected = rows.count()
+        for _ in range(MOST_LOADS):
+            rows.write.format("jdbc").options(**self._options).mode("overwrite").save()
+            if self.count() == expected:
+                return self
+        raise WriteConflict(f"{self.name} does not hold the {expected} rows written to it")
 
     def read(self) -> DataFrame:
+        """All rows; ``partitionColumn`` and its bounds in the options spread them over tasks."""
         return self.spark.read.format("jdbc").options(**self._options).load()
+
+    def count(self) -> int:
+        """The number of rows, counted by the database."""
+        options = {k: v for k, v in self._options.items() if k.lower() not in SPLIT_OPTIONS}
+        options["dbtable"] = f"(SELECT count(*) AS n FROM {self.name}) counted"
+        return int(self.spark.read.format("jdbc").options(**options).load().first()[0])

@@ -1,14 +1,12 @@
 """A history table in which a change costs the months it touches, not the whole history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import is_among, month_number, month_numbers
-from tallyweave.operators.bounded import distinct_dates
-from tallyweave.scratch import materialize
 from tallyweave.sources.tables import Table
 
 MONTH = "month_no"
@@ -23,14 +21,13 @@ class MonthlyTable:
 
     @property
     def version(self) -> int:
+        """The number of completed writes."""
         return self._table.version
 
     def exists(self) -> bool:
+        """Say whether any write was completed."""
         return self._table.exists()
 
-    def has_taken(self, tag: str) -> bool:
-        return self._table.has_taken(tag)
-
     def read(self, months_of: Sequence[date] | None = None) -> DataFrame:
         """Return all rows, or only those in the months of the given days."""
         rows = self._table.read()
@@ -42,25 +39,9 @@ class MonthlyTable:
         """Make ``rows`` the content of ``days``; a day that no row has becomes empty."""
         if self.exists():
             rows = rows.unionByName(self.read(days).where(~is_among(self.day, days)))
-        self._replace_months(rows, days, tag)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        tag: str | None = None,
-    ) -> None:
-        """Replace the months that ``rows`` touch by ``combine(their stored rows, rows)``.
-
-        A table that does not exist yet is created from ``rows`` as they are.
-        """
-        days = []
-        if self.exists():
-            rows = materialize(rows)
-            days = distinct_dates(rows, self.day)
-            rows = combine(self.read(days), rows)
-        self._replace_months(rows, days, tag)
+        self.replace_months(rows, days, tag)
 
-    def _replace_months(self, rows: DataFrame, days: Sequence[date], tag: str | None) -> None:
+    def replace_months(self, rows: DataFrame, days: Sequence[date], tag: str | None = None) -> None:
+        """Make ``rows`` the content of their own months and of the months of ``days``."""
         rows = rows.withColumn(MONTH, month_number(self.day))
         self._table.replace_partitions(rows, tag, also=month_numbers(days))

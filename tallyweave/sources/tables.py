@@ -28,14 +28,14 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    tags: list[str] = field(default_factory=list)
+    tag: str | None = None
 
 
 class Table:
     """A Parquet table whose writes take effect completely or not at all.
 
-    A write may carry a ``tag``, such as a batch number. It is skipped if the table has already
-    taken a write with that tag, which makes replays harmless.
+    A write may carry a ``tag``, such as a batch number. It is skipped if the last tagged write had
+    the same one, which makes the replay of an interrupted step harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -50,12 +50,9 @@ class Table:
         return self._current().number
 
     def exists(self) -> bool:
+        """Say whether any write was completed."""
         return self.version > 0
 
-    def has_taken(self, tag: str) -> bool:
-        """Say whether a write with this tag was completed."""
-        return tag in self._current().tags
-
     def read(self, added_in: int | None = None) -> DataFrame:
         """Return the current rows, or only those of them that version ``added_in`` wrote.
 
@@ -87,6 +84,10 @@ class Table:
 
         return self._write(rows, tag, keep)
 
+    def folders(self) -> list[str]:
+        """List the Parquet folders that make up the current version, for other engines to read."""
+        return [f"{self.path}/{folder}".rstrip("/") for folder in self._current().folders]
+
     def unused_folders(self) -> list[str]:
         """List the folders of replaced or unfinished writes, for a retention policy to expire."""
         used = {folder.split("/")[0] for folder in self._current().folders}
@@ -108,7 +109,7 @@ class Table:
         self, rows: DataFrame, tag: str | None, keep: Callable[[str, set[str]], bool] | None
     ) -> "Table":
         before = self._current()
-        if tag in before.tags:
+        if tag is not None and tag == before.tag:
             return self
         if keep and before.schema:
             self._require_same_columns(StructType.fromJson(before.schema), rows.schema)
@@ -121,7 +122,7 @@ class Table:
             number=before.number + 1,
             schema=rows.schema.jsonValue(),
             folders=kept + [f"{folder}/{partition}" for partition in sorted(written)],
-            tags=before.tags + ([] if tag is None else [tag]),
+            tag=before.tag if tag is None else tag,
         )
         draft = f"{self.path}/{folder}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(after)))

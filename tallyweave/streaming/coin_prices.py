@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import days_of_months, is_among, month_start
 from tallyweave.functions.numbers import is_positive
-from tallyweave.operators.bounded import distinct_dates
+from tallyweave.operators.bounded import distinct_dates, pin
+from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
 from tallyweave.plans.market.archive import YEAR_MONTH, with_year_month
 from tallyweave.plans.market.assets import COIN
+from tallyweave.plans.market.gold import monthly_prices
 from tallyweave.plans.market.responses import bad_responses, daily_values
 from tallyweave.session import side_by_side
 from tallyweave.sources.tables import KeyedTable
@@ -34,9 +35,10 @@ class MonthlyCoinPrices:
         self.gold = KeyedTable(charts.sparkSession, f"{output}/gold", COIN_MONTH)
 
     def run(self) -> "MonthlyCoinPrices":
+        """Load the responses that have arrived, then archive their days and refresh GOLD."""
         side_by_side(self.gold.spark, lambda: run_stages(self.raw, self.quarantine), self._seed)
         fetched = with_year_month(self.raw.arrivals())
-        touched = self.raw.arrivals().select("coin_id", month_start("quote_date").alias("month_start"))
+        touched = fetched.select("coin_id", month_start("quote_date").alias("month_start"))
         run_stages(
             AppendStage(fetched, self.output, "archive", YEAR_MONTH),
             UpdateStage(touched, self.output, "gold", self._update),
@@ -45,12 +47,14 @@ class MonthlyCoinPrices:
 
     def _seed(self) -> None:
         if not self.gold.exists():
-            self.gold.upsert(_monthly(_daily(self._stored_prices())))
+            self.gold.upsert(_monthly(self._stored_prices()))
 
-    def _update(self, touched: DataFrame, tag: str) -> None:
+    def _update(self, batch: DataFrame, tag: str) -> None:
+        touched = pin(batch.distinct())
         days = days_of_months(distinct_dates(touched, "month_start"))
-        prices = _daily(self._prices_on(days)).join(touched.distinct(), COIN_MONTH)
-        self.gold.upsert(_monthly(prices), tag).compact(COMPACT_BEYOND)
+        prices = self._prices_on(days).withColumn("month_start", month_start("quote_date"))
+        months = _monthly(lookup_join(prices, touched, COIN_MONTH, "left_semi"))
+        self.gold.upsert(months, tag).compact(COMPACT_BEYOND)
 
     def _prices_on(self, days: list[date]) -> DataFrame:
         fetched = self.raw.read().selectExpr(
@@ -64,16 +68,6 @@ class MonthlyCoinPrices:
         )
 
 
-def _daily(prices: DataFrame) -> DataFrame:
+def _monthly(prices: DataFrame) -> DataFrame:
     standing = latest_per_key(prices, COIN.quote_key, by=["was_stored", "known_at", "id"])
-    return standing.withColumn("month_start", month_start("quote_date"))
-
-
-def _monthly(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(*COIN_MONTH).agg(
-        F.count("*").alias("n_days"),
-        F.min_by("price", "quote_date").alias("first_price"),
-        F.max_by("price", "quote_date").alias("last_price"),
-        F.min("price").alias("lowest_price"),
-        F.max("price").alias("highest_price"),
-    )
+    return monthly_prices(standing, ["coin_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array, is_among
 from tallyweave.operators.gaps import with_missing_days
-from tallyweave.plans.market.assets import ASSET, COIN, STOCK
+from tallyweave.plans.market.assets import ASSET, COIN, STOCK, MarketCalendar
 from tallyweave.plans.market.coin_listings import has_cap
 from tallyweave.plans.market.stock_listings import Tiers, symbol_lines
 from tallyweave.sources.tables import KeyedTable
@@ -31,13 +31,14 @@ class HistoryRequests:
         output: str,
         tiers: Tiers = Tiers(),
     ):
-        self.output, self.tiers, self.market_days = output, tiers, market_days
+        self.output, self.tiers, self.calendar = output, tiers, MarketCalendar(market_days)
         self.raw = {STOCK: stock_quotes, COIN: coin_quotes}
         self.stock_listings = AppendStage(stock_listings, output, "stock_listings")
         self.coin_listings = AppendStage(coin_listings, output, "coin_listings")
         self.requests = KeyedTable(market_days.sparkSession, f"{output}/requests", ASSET)
 
     def run(self) -> "HistoryRequests":
+        """Store the listings that have arrived, then update the requests of their assets."""
         run_stages(self.stock_listings, self.coin_listings)
         stocks = symbol_lines(self.stock_listings.arrivals()).where(self.tiers.selects())
         coins = self.coin_listings.arrivals().where(has_cap())
@@ -64,7 +65,7 @@ class HistoryRequests:
         self.requests.compact(COMPACT_BEYOND)
 
     def _with_missing_days(self, assets: DataFrame) -> DataFrame:
-        due = {asset_class: asset_class.due_days(self.market_days) for asset_class in self.raw}
+        due = {asset_class: self.calendar.due_days(asset_class) for asset_class in self.raw}
         stored = [
             raw.where(is_among("quote_date", due[asset_class])).select(
                 *asset_class.identity(), "quote_date"

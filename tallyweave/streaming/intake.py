@@ -27,6 +27,7 @@ class ExtractIntake:
         self._checks = UpdateStage(classified, output, "state", self._update)
 
     def run(self) -> "ExtractIntake":
+        """Check the files that have arrived since the last run."""
         run_stages(self._checks, self.quarantine)
         return self
 

@@ -26,7 +26,11 @@ from tallyweave.streaming.stages import AppendStage, UpdateStage, run_stages
 
 
 class MovementIngest:
-    """Loads arriving movement lines into ``output/raw``, and the unfit into ``output/quarantine``."""
+    """Loads arriving movement lines into RAW, and the unfit ones into a quarantine.
+
+    The two are the partitions ``zone=raw`` and ``zone=quarantine`` of the table ``output/lines``.
+    So each line is parsed once, and a batch lands in both or in neither.
+    """
 
     def __init__(self, movements: DataFrame, output: str):
         lines = with_parsed(
@@ -36,19 +40,28 @@ class MovementIngest:
         )
         undated = F.when(F.isnull("file_date"), "undated_file")
         lines = lines.withColumn("reason", F.coalesce(undated, missing_value(F.col("ledger_day"))))
-        accepted = lines.where("reason IS NULL").drop("reason", "data_ref")
-        self.raw = AppendStage(
-            accepted.withColumn(MONTH, month_number("ledger_day")), output, "raw", [MONTH]
-        )
-        self.quarantine = AppendStage(lines.where("reason IS NOT NULL"), output, "quarantine")
+        folders = {
+            "zone": F.expr("if(reason IS NULL, 'raw', 'quarantine')"),
+            MONTH: month_number("ledger_day"),
+        }
+        self.lines = AppendStage(lines.withColumns(folders), output, "lines", list(folders))
 
     def run(self) -> "MovementIngest":
-        run_stages(self.raw, self.quarantine)
+        """Load the lines that have arrived since the last run."""
+        run_stages(self.lines)
         return self
 
+    def raw(self) -> DataFrame:
+        """The loaded lines."""
+        return self.lines.read().where("zone = 'raw'").drop("zone", "reason")
+
+    def quarantine(self) -> DataFrame:
+        """The other lines, each with a ``reason``."""
+        return self.lines.read().where("zone = 'quarantine'").drop("zone")
+
     def totals(self) -> DataFrame:
         """What RAW holds per file and day."""
-        per_day = self.raw.read().groupBy("source_file", "ledger_day", "file_date")
+        per_day = self.raw().groupBy("source_file", "ledger_day", "file_date")
         return decimals_as_doubles(
             per_day.agg(F.count("*").alias("n_lines"), F.sum("amount").alias("total"))
         )
@@ -75,15 +88,13 @@ class StreamingLedger:
         )
 
     def run(self) -> "StreamingLedger":
+        """Load the lines that have arrived, then bring GOLD up to date with them."""
         if not self.gold.exists():
             self.gold.replace_days(_cells(self._opening), days=[])
         self.ingest.run()
         # A resent file replaces the first even if all its own lines are quarantined.
-        raw, quarantined = (
-            stage.arrivals().select("source_file", "file_date", "ledger_day")
-            for stage in (self.ingest.raw, self.ingest.quarantine)
-        )
-        arrivals = raw.union(quarantined).where("file_date IS NOT NULL")
+        dated = self.ingest.lines.arrivals().where("file_date IS NOT NULL")
+        arrivals = dated.select("source_file", "file_date", "ledger_day")
         run_stages(UpdateStage(arrivals, self.output, "gold", self._update))
         return self
 
@@ -105,7 +116,7 @@ class StreamingLedger:
         self.gold.replace_days(_cells(lines.where(is_among("ledger_day", days))), days, tag)
 
     def _raw_lines(self, days: list[date]) -> DataFrame:
-        return self.ingest.raw.read().where(F.col(MONTH).isin(month_numbers(days)))
+        return self.ingest.raw().where(F.col(MONTH).isin(month_numbers(days)))
 
 
 def _cells(lines: DataFrame) -> DataFrame:

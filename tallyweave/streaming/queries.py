@@ -36,7 +36,8 @@ def stream_extract_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quote_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream scraped share quotes into the days that RAW lacks and return what was appended."""
     scrapes = load_stream(spark, data_dir, "stock_scrapes")
-    job = QuoteAppend(scrapes, load(spark, data_dir, "stock_quotes"), scratch_folder(spark, "stocks"))
+    quotes = load(spark, data_dir, "stock_quotes")
+    job = QuoteAppend(scrapes, quotes, scratch_folder(spark, "stocks"))
     appended = job.run().raw.appended.read()
     return appended.select("symbol", "quote_date", "line_id", "close_price", "volume")
 
@@ -54,5 +55,6 @@ def stream_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_coin_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream API responses through RAW into GOLD and return the monthly coin prices."""
-    charts, quotes = load_stream(spark, data_dir, "coin_charts"), load(spark, data_dir, "coin_quotes")
+    charts = load_stream(spark, data_dir, "coin_charts")
+    quotes = load(spark, data_dir, "coin_quotes")
     return MonthlyCoinPrices(charts, quotes, scratch_folder(spark, "coins")).run().gold.read()

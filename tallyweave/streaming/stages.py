@@ -28,10 +28,12 @@ class AppendStage:
         )
 
     def read(self) -> DataFrame:
+        """The rows of all completed batches."""
         reader = self._rows.sparkSession.read.schema(self._rows.schema)
         return reader.parquet(escape_glob(self.path))
 
     def arrivals(self) -> DataFrame:
+        """The same rows as a stream."""
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
         return reader.options(**NO_FILE_IS_LATE).parquet(escape_glob(self.path))
 

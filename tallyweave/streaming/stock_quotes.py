@@ -21,6 +21,7 @@ class QuoteAppend:
         self._appends = UpdateStage(scrapes, output, "raw", self._update)
 
     def run(self) -> "QuoteAppend":
+        """Take in the lines that have arrived since the last run."""
         run_stages(self._appends, self.quarantine)
         return self
 

@@ -164,7 +164,8 @@ def _survey_records(random: Random) -> list[tuple]:
 
 def _stocks(random: Random) -> dict[str, list[tuple]]:
     def listing() -> tuple:
-        name, time = random.choice([("z.csv", -100), ("b.csv", 23.5), ("a.csv", 600), ("c.csv", 600)])
+        downloads = [("z.csv", -100), ("b.csv", 23.5), ("a.csv", 600), ("c.csv", 600)]
+        name, time = random.choice(downloads)
         return (
             name,
             hour(time + random.randrange(2)),
@@ -222,7 +223,9 @@ def _coins(random: Random) -> dict[str, list[tuple]]:
         start = int(hour(24 * random.randrange(-12, 60)).timestamp() * 1000)
         times = [start - 1, start, start + 1, start + 86_399_999, start + 86_400_000]
         lists = {
-            name: [[random.choice(times), random.choice(values)] for _ in range(random.randrange(8))]
+            name: [
+                [random.choice(times), random.choice(values)] for _ in range(random.randrange(8))
+            ]
             for name in ("prices", "market_caps", "total_volumes", "other")
             if random.random() < 0.9
         }
