@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -186,7 +186,12 @@ def _parser() -> ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def add(job: Callable, files: bool = False, optional: str = "") -> ArgumentParser:
-        command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
+        command = jobs.add_parser(
+            job.__name__.replace("_", "-"),
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--input", required=optional != "input", help="folder to read")
         command.add_argument("--output", required=optional != "output", help="folder to write")
@@ -217,6 +222,8 @@ def _parser() -> ArgumentParser:
     streams = add(stream)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--files-per-batch", type=int)
-    add(query, optional="output").add_argument("name", choices=sorted(QUERIES), metavar="name")
+    queries = add(query, optional="output")
+    queries.add_argument("name", choices=sorted(QUERIES), metavar="name")
+    queries.epilog = "\n".join(f"{name:30}{QUERIES[name].__doc__}" for name in sorted(QUERIES))
     add(folders, optional="output").add_argument("--unused", action="store_true")
     return parser

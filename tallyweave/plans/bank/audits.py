@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.columns import decimals_as_doubles
+from tallyweave.functions.extract_names import file_date
+from tallyweave.operators.columns import decimals_as_doubles, with_parsed
 from tallyweave.operators.fill import running_totals, timeline
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import precedence
-from tallyweave.operators.ranking import number_rows
+from tallyweave.operators.ranking import number_rows, top_per_group
 from tallyweave.plans.bank.ledger import CELL, Ledger, dense_ledger
-from tallyweave.plans.bank.lines import CLIENT, live_files
+from tallyweave.plans.bank.lines import CLIENT, ledger_day, live_files
 
 
 def overwrites(versions: DataFrame) -> DataFrame:
@@ -33,6 +34,33 @@ def restatements(ledger: Ledger) -> DataFrame:
     return decimals_as_doubles(trail)
 
 
+def resent_differences(movement_lines: DataFrame) -> DataFrame:
+    """The amounts that a resent file ``added``, ``changed`` or has ``withdrawn``.
+
+    A resent file replaces the copy before it in full, so these leave no trace among restatements.
+    """
+    names = movement_lines.select("source_file").distinct()
+    dated = with_parsed(names, file_date=file_date("source_file")).dropna()
+    pairs = (
+        top_per_group(dated, ["file_date"], [F.desc("source_file")], 2, "copy")
+        .groupBy("file_date")
+        .agg(F.min("source_file").alias("old_file"), F.max("source_file").alias("new_file"))
+        .where("old_file < new_file")
+    )
+    copies = pairs.withColumn("source_file", F.explode(F.array("old_file", "new_file")))
+    compared = (
+        lookup_join(movement_lines.where("cpf IS NOT NULL"), copies, ["source_file"])
+        .groupBy(*pairs.columns, *CLIENT, ledger_day().alias("ledger_day"))
+        .agg(
+            F.expr("sum(amount) FILTER (WHERE source_file = old_file) AS old_amount"),
+            F.expr("sum(amount) FILTER (WHERE source_file = new_file) AS new_amount"),
+        )
+        .where("ledger_day IS NOT NULL AND NOT old_amount <=> new_amount")
+    )
+    change = F.when(F.isnull("old_amount"), "added").when(F.isnull("new_amount"), "withdrawn")
+    return decimals_as_doubles(compared.withColumn("change", change.otherwise("changed")))
+
+
 def states_after_each_file(ledger: Ledger) -> DataFrame:
     """Per live movement file, the size and closing total of the ledger as it was known then.
 

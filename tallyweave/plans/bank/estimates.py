@@ -61,9 +61,9 @@ def heavy_clients(movement_lines: DataFrame, share: float = 0.001) -> DataFrame:
     cut lies at three quarters of it. Sketches are merged in two levels, so that no task has to
     merge those of all others.
     """
-    tracked = math.ceil(4 * FREQUENT_ITEMS_ERROR / share)
-    if not 0 < tracked <= MOST_TRACKED_ITEMS:
+    if not 4 * FREQUENT_ITEMS_ERROR / MOST_TRACKED_ITEMS <= share <= 1:
         raise SettingError(f"a share of {share} is beyond what a sketch can track")
+    tracked = math.ceil(4 * FREQUENT_ITEMS_ERROR / share)
     lanes = (
         movement_lines.where("cpf IS NOT NULL")
         .select("cpf", (F.spark_partition_id() % MERGE_LANES).alias("lane"))

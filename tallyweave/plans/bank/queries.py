@@ -104,6 +104,11 @@ def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.restatements(_ledger(spark, data_dir))
 
 
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resent movement file changed against the copy that it replaced."""
+    return audits.resent_differences(_movements(spark, data_dir))
+
+
 def fill_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that filling in file order gets wrong."""
     return audits.fill_order_differences(_ledger(spark, data_dir))

@@ -6,11 +6,12 @@ Jobs write their tables to a scratch folder here; call them directly to keep wha
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.plans.market import coin_listings as coins
-from tallyweave.plans.market import dashboards, gold, missing, raw, refresh, responses, risk
+from tallyweave.plans.market import dashboards, gold, missing, quality, refresh, responses, risk
 from tallyweave.plans.market import stock_listings as stocks
 from tallyweave.plans.market.archive import QuoteArchive
 from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar, asset_quotes, class_quotes
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
+from tallyweave.plans.market.raw import CorrectedQuotes
 from tallyweave.plans.market.scrapes import QUOTE_VALUES, scraped_quotes
 from tallyweave.scratch import scratch_folder
 from tallyweave.sources.inputs import load, load_all
@@ -120,7 +121,7 @@ def coin_chart_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one share quote per day, merge the scraped history in, and show the changes."""
     quotes, scrapes = load_all(spark, data_dir, "stock_quotes", "stock_scrapes")
-    table = raw.CorrectedQuotes(spark, scratch_folder(spark, "quotes"))
+    table = CorrectedQuotes(spark, scratch_folder(spark, "quotes"))
     return table.load(quotes).merge(scraped_quotes(scrapes)).last_changes()
 
 
@@ -132,7 +133,12 @@ def quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each symbol's RAW quotes."""
-    return raw.quality_report(load(spark, data_dir, "stock_quotes"), _calendar(spark, data_dir))
+    return quality.stock_quality(load(spark, data_dir, "stock_quotes"), _calendar(spark, data_dir))
+
+
+def coin_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each coin's RAW quotes."""
+    return quality.coin_quality(load(spark, data_dir, "coin_quotes"), _calendar(spark, data_dir))
 
 
 def gold_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

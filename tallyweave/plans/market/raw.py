@@ -1,4 +1,4 @@
-"""RAW quotes: appending missing days, merging corrections, and testing their quality."""
+"""RAW quotes: appending missing days and merging corrections."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.dates import date_array, is_among
+from tallyweave.functions.dates import is_among
 from tallyweave.operators.bounded import distinct_dates
 from tallyweave.operators.gaps import not_yet_stored
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
-from tallyweave.plans.market.assets import LOAD_ORDER, STOCK, AssetClass, MarketCalendar
+from tallyweave.plans.market.assets import LOAD_ORDER, STOCK, AssetClass
 from tallyweave.plans.market.scrapes import QUOTE_VALUES
 from tallyweave.scratch import materialize
 from tallyweave.sources.monthly import MonthlyTable
@@ -96,28 +96,3 @@ def _corrected(stored: DataFrame, quotes: DataFrame) -> DataFrame:
         f"""CASE WHEN old.merge_no IS NULL THEN 'inserted' WHEN {corrects} THEN 'updated'
             ELSE 'kept' END AS outcome""",
     )
-
-
-def quality_report(stock_quotes: DataFrame, calendar: MarketCalendar) -> DataFrame:
-    """Per symbol, its repeated, conflicting, impossible and off-calendar rows, and its delay."""
-    is_trading = is_among("quote_date", calendar.trading_days)
-    days = stock_quotes.groupBy(*STOCK.quote_key).agg(
-        F.count("*").alias("n"),
-        F.expr("min(close_price) < max(close_price) AS conflicting"),
-        F.expr("count_if((close_price > 0) IS NOT TRUE) AS bad_close"),
-        F.expr(
-            """count_if(greatest(open_price, close_price, low_price) > high_price
-                OR least(open_price, close_price) < low_price) AS bad_range"""
-        ),
-    )
-    symbols = days.groupBy("symbol").agg(
-        F.sum("n").alias("n_rows"),
-        F.count("*").alias("n_days"),
-        F.count_if("conflicting").alias("conflicting_days"),
-        F.sum("bad_close").alias("bad_close"),
-        F.sum("bad_range").alias("bad_range"),
-        F.sum(F.when(is_trading, 0).otherwise(F.col("n"))).alias("off_calendar"),
-        F.max("quote_date").alias("last_date"),
-    )
-    later = F.filter(date_array(calendar.trading_days), lambda day: day > F.col("last_date"))
-    return symbols.withColumn("days_behind", F.size(later).cast("bigint"))

@@ -87,25 +87,25 @@ def _day_ends(name: str) -> Column:
 
 def _good(charts: DataFrame) -> DataFrame:
     answered = charts.where("http_status = 200")
-    return _checked(answered).where("reason IS NULL").select(*RESPONSE, "parsed.body.*")
+    return _checked(answered).where("reason IS NULL").select(*RESPONSE, "lists.*")
 
 
 def _checked(charts: DataFrame) -> DataFrame:
-    # Spark's parser stops after the first JSON value. Inside an envelope that must be read to its
-    # end, anything that trails the body is a syntax error.
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
+    # Spark's parser stops after the first JSON value and would overlook text that trails the body.
+    # In this envelope it has to reach the final null.
+    envelope = F.concat(F.lit('{"items":['), "body", F.lit(",null]}"))
     lists = ", ".join(f"{name}: array<array<double>>" for name in LISTS)
-    schema = f"body struct<{lists}>, complete boolean, unreadable string"
+    schema = f"items array<struct<{lists}>>, unreadable string"
     parsed = with_parsed(charts, parsed=F.from_json(envelope, schema, _STRICT_JSON))
 
     is_point = f"""(size(p) = 2 AND p[0] = rint(p[0])
         AND p[0] BETWEEN {_FIRST_TIME} AND {_LAST_TIME}) IS TRUE"""
     all_points = " AND ".join(
-        f"(forall(parsed.body.{name}, p -> {is_point}) IS NOT FALSE)" for name in LISTS
+        f"(forall(lists.{name}, p -> {is_point}) IS NOT FALSE)" for name in LISTS
     )
     reason = f"""CASE
         WHEN NOT http_status <=> 200 THEN 'failed'
-        WHEN parsed.complete AND parsed.unreadable IS NULL AND parsed.body IS NOT NULL
-            AND {all_points} THEN NULL
+        WHEN parsed.unreadable IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1) IS NULL
+            AND lists IS NOT NULL AND {all_points} THEN NULL
         ELSE 'malformed' END"""
-    return parsed.withColumn("reason", F.expr(reason))
+    return parsed.withColumn("lists", F.get("parsed.items", 0)).withColumn("reason", F.expr(reason))

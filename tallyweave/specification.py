@@ -5,7 +5,7 @@ can hold one against the other. They expect the input tables as views under thei
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -15,16 +15,19 @@ _USES = "-- uses:"
 def specification(query: Callable) -> str | None:
     """The SQL for a query function, from ``sql/<its name>.sql`` beside it; None if it has none."""
     path = Path(sys.modules[query.__module__].__file__).with_name("sql") / f"{query.__name__}.sql"
-    return _complete(path.read_text(encoding="utf-8")) if path.exists() else None
-
-
-def _complete(statement: str) -> str:
-    """Prepend the common table expressions of the subjects that a ``-- uses:`` line names."""
+    if not path.exists():
+        return None
+    statement = path.read_text(encoding="utf-8")
     first_line = statement.partition("\n")[0]
     if not first_line.startswith(_USES):
         return statement
+    return with_terms(statement, first_line.removeprefix(_USES).split())
+
+
+def with_terms(statement: str, subjects: Sequence[str]) -> str:
+    """Prepend the common table expressions of some subjects, as a ``-- uses:`` line asks for."""
     terms = [
         (_PACKAGE / "plans" / subject / "sql" / "terms.sql").read_text(encoding="utf-8").strip()
-        for subject in first_line.removeprefix(_USES).split()
+        for subject in subjects
     ]
     return "WITH\n{}\nSELECT * FROM (\n{})".format(",\n".join(terms), statement)

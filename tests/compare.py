@@ -1,6 +1,10 @@
-"""Comparing a Spark result with a SQL statement over the same tables."""
+"""Looking at Spark results and plans, and comparing results with rows or a SQL statement."""
 
+import io
 import math
+from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +34,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
 
+def same_rows(result: DataFrame, expected: Iterable[tuple]) -> bool:
+    """True if the result has exactly these rows, in any order."""
+    return Counter(rows_of(result)) == Counter(expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with the details of every node."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

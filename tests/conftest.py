@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweave.operators.bounded import MAX_ROWS_SETTING
 from tallyweave.operators.joins import HOT_ROWS_SETTING
 from tallyweave.session import build_session
+from tallyweave.sources.inputs import SCHEMAS
 from tests.dirty import dirty_tables
-from tests.tables import arrow_table, write_tables
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    java_options = [
+        # The tests' jobs are too short to pay for the JVM's optimising compiler.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+    ]
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests' jobs are too short to pay for the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -57,6 +60,11 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables(seed=1), files=2)
@@ -70,4 +78,4 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
     """Makes a DataFrame in the schema of the named input table."""
-    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
+    return lambda name, rows: frame(spark, SCHEMAS[name], rows)

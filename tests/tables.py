@@ -1,4 +1,4 @@
-"""Writing rows as input tables, without Spark."""
+"""Turning the rows and texts of a test into DataFrames, input tables and files."""
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.sources.inputs import SCHEMAS
 
@@ -26,19 +27,32 @@ def hour(n: float) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=n)
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    """Rows in the declared schema of an input table."""
-    columns = (column.split() for column in SCHEMAS[name].split(", "))
-    schema = pa.schema((column, _ARROW_TYPES[data_type]) for column, data_type in columns)
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under columns that are given as ``name type, name type``."""
+    fields = (column.split() for column in columns.split(", "))
+    schema = pa.schema((name, _ARROW_TYPES[data_type]) for name, data_type in fields)
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """The same as a DataFrame; going through Arrow spares Spark from starting Python workers."""
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write each text, byte for byte, under its path below ``folder``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def add_file(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
     """Let one more file arrive in an input table's folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"part-{number:03d}.parquet")
 
 
 def write_tables(data_dir: Path, tables: Mapping[str, list[tuple]], files: int = 1) -> str:
