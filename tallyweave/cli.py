@@ -23,10 +23,9 @@ from tallyweave.plans.market.scrapes import scraped_quotes
 from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing
 from tallyweave.plans.survey import consolidate as survey
 from tallyweave.plans.survey.records import SurveyFiles
-from tallyweave.scratch import materialize
 from tallyweave.session import build_session
 from tallyweave.sources.csv_files import read_csv_records
-from tallyweave.sources.extracts import scan_extracts, well_formed
+from tallyweave.sources.extracts import ExtractFolder, well_formed
 from tallyweave.sources.folders import read_deliveries, read_newest_download
 from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.sources.tables import Table
@@ -55,13 +54,13 @@ STREAMS = {
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Reconcile the */*.txt extracts of a folder in file order, into a wide table."""
-    file_order.reconcile_folder(spark, args.input, args.output, args.strict_types)
+    file_order.reconcile_folder(ExtractFolder(spark, args.input), args.output, args.strict_types)
 
 
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Write the calendar-order ledger: dense, as intervals, or merged into stored cells."""
     if args.from_files:
-        lines = well_formed(scan_extracts(spark, args.input, complete=args.form != "cells"))
+        lines = well_formed(ExtractFolder(spark, args.input).scan(complete=args.form != "cells"))
     else:
         lines = bank_lines(*load_all(spark, args.input, "opening_balances", "movements"))
     if args.form == "cells":
@@ -131,8 +130,16 @@ def corrections(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Let a streaming job take in the files that have arrived since its last run."""
     job, streamed, at_rest = STREAMS[args.name]
-    streams = [load_stream(spark, args.input, name, args.files_per_batch) for name in streamed]
-    job(*streams, *load_all(spark, args.input, *at_rest), args.output).run()
+    if not args.from_files:
+        streams = [load_stream(spark, args.input, name, args.files_per_batch) for name in streamed]
+        tables = load_all(spark, args.input, *at_rest)
+    elif streamed == ["movements"]:
+        folder = ExtractFolder(spark, args.input)
+        streams = [folder.arriving_movements(args.files_per_batch)]
+        tables = [folder.opening_balances()] if at_rest else []
+    else:
+        raise SettingError(f"the stream {args.name!r} reads input tables only")
+    job(*streams, *tables, args.output).run()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +180,7 @@ def _input(spark: SparkSession, args: Namespace, table: str, read_files: Callabl
     if not args.from_files:
         return load(spark, args.input, table)
     with step("read files"):
-        return materialize(read_files(spark, args.input))
+        return read_files(spark, args.input)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -219,7 +226,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--large", type=int, default=Tiers.large, metavar="DOLLARS")
     for job in (dashboards, archive, corrections):
         add(job)
-    streams = add(stream)
+    streams = add(stream, files=True)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--files-per-batch", type=int)
     queries = add(query, optional="output")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.joins import hot_key_rows, hot_keys, salted_join
+from tallyweave.operators.joins import hot_keys_by_count, salted_join
 from tallyweave.scratch import materialize
 
 
@@ -13,35 +13,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, the id of some node of the same component, for every node
     with an edge to another one.
 
-    In each pass every node merges into its neighbour, or itself, with the least hash. The graph
-    shrinks by a constant factor on average whatever its shape, so a chain of n nodes takes about
-    log n passes, each cheaper than the last. Every pass is written to the shared folder.
+    In each pass every node merges into its neighbour, or itself, with the least hash. With a fresh
+    hash the graph shrinks by a constant factor on average whatever its shape, so a chain of n nodes
+    takes about log n passes, each cheaper than the last. Each hash serves two passes, the second of
+    which collapses a star of any size. Every pass is written to the shared folder.
     """
     edges = _distinct_edges(edges.toDF("a", "b"))
-    # The graph only shrinks, and neither a node's edges nor a component's nodes outnumber its ends.
-    may_have_hubs = 2 * edges.count() > hot_key_rows(edges.sparkSession)
-
-    def hubs(rows: DataFrame, node: str) -> list[int]:
-        return hot_keys(rows, [node]) if may_have_hubs else []
-
-    merges = []
-    while not merges or not edges.isEmpty():
-        arcs = edges.toDF("node", "other").union(edges.select("b", "a"))
-        merges.append(materialize(_merge_targets(arcs, seed=len(merges))))
-        edges = _contract(edges, merges[-1], hubs(arcs, "node"))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.toDF("component", "final")
-        joined = salted_join(earlier, later, ["component"], "left", hubs(earlier, "component"))
+    passes = []
+    while not passes or not edges.isEmpty():
+        targets = materialize(_merge_targets(edges, seed=len(passes) // 2))
+        merges, hubs = targets.drop("degree"), hot_keys_by_count(targets, ["node"], "degree")
+        passes.append((merges, hubs))
+        edges = _contract(edges, merges, hubs)
+
+    labels, _ = passes.pop()
+    for merges, hubs in reversed(passes):
+        joined = salted_join(merges, labels.toDF("component", "final"), ["component"], "left", hubs)
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     own, theirs = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
     target = F.when(F.min(theirs) < own, F.min_by("other", theirs)).otherwise(F.col("node"))
-    return arcs.groupBy("node").agg(target.alias("component"))
+    return arcs.groupBy("node").agg(target.alias("component"), F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame, hubs: list[int]) -> DataFrame:

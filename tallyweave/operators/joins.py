@@ -5,7 +5,7 @@ Null keys match each other here, as they do in ``groupBy``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.bounded import local_copy
@@ -46,11 +46,6 @@ def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], count: str) -> lis
     return _largest(counts.select(F.xxhash64(*keys), count))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a key is hot."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -76,5 +71,6 @@ def salted_join(
 
 
 def _largest(sizes: DataFrame) -> list[int]:
-    hot = sizes.toDF("key", "size").where(F.col("size") > hot_key_rows(sizes.sparkSession))
+    limit = int(sizes.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot = sizes.toDF("key", "size").where(F.col("size") > limit)
     return [row.key for row in hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)]

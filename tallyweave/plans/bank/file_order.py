@@ -7,9 +7,8 @@ the fill follows that order. A client without a name or tax id gets a row of its
 """
 
 import time
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array, parse_date
@@ -22,7 +21,7 @@ from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import file_amount, latest_wins
 from tallyweave.operators.ranking import number_rows
 from tallyweave.plans.bank.lines import CLIENT, FILE, live_files
-from tallyweave.sources.extracts import scan_extracts, well_formed
+from tallyweave.sources.extracts import ExtractFolder, well_formed
 from tallyweave.sources.tables import Table
 
 NULL_LABEL = "null"
@@ -106,20 +105,14 @@ def wide_to_long(wide: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_folder(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    strict_types: bool = False,
-    csv_options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Reconcile the extracts in ``folder/*/*.txt`` and replace the wide table at ``output``.
+def reconcile_folder(folder: ExtractFolder, output: str, strict_types: bool = False) -> DataFrame:
+    """Check and reconcile the extracts of a folder, and replace the wide table at ``output``.
 
     Prints the first 20 rows and the elapsed time, and returns the written table.
     """
     started = time.monotonic()
-    totals = well_formed(file_totals(scan_extracts(spark, folder, strict_types, csv_options)))
-    wide = Table(spark, output).replace(wide_table(totals)).read()
+    totals = well_formed(file_totals(folder.scan(strict_types)))
+    wide = Table(folder.spark, output).replace(wide_table(totals)).read()
     wide.show(20)
-    print(f"Reconciled {folder} in {time.monotonic() - started:.1f} seconds")
+    print(f"Reconciled {folder.path} in {time.monotonic() - started:.1f} seconds")
     return wide

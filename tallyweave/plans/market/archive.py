@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.numbers import finite
 from tallyweave.plans.market.assets import COIN, STOCK, AssetClass
 from tallyweave.sources.inputs import column_names
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import Table, in_large_files
 
 YEAR_MONTH = ["quote_year", "quote_month"]
 FOLDERS = ["asset_class", *YEAR_MONTH]
@@ -17,11 +17,6 @@ def with_year_month(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns(dict(zip(YEAR_MONTH, (F.year("quote_date"), F.month("quote_date")))))
 
 
-def in_large_files(rows: DataFrame, folders: list[str]) -> DataFrame:
-    """Gather each folder's rows for writing; Spark splits large folders and merges small ones."""
-    return rows.hint("rebalance", *folders)
-
-
 class QuoteArchive:
     """All RAW rows of stocks and coins, by asset class, year and month."""
 

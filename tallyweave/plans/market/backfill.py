@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from tallyweave.operators.bounded import pin
 from tallyweave.operators.joins import lookup_join
 from tallyweave.plans.market import responses, scrapes
-from tallyweave.plans.market.archive import YEAR_MONTH, in_large_files, with_year_month
+from tallyweave.plans.market.archive import YEAR_MONTH, with_year_month
 from tallyweave.plans.market.assets import COIN, STOCK, AssetClass, MarketCalendar
 from tallyweave.plans.market.raw import RawQuotes
 from tallyweave.session import side_by_side
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import Table, in_large_files
 
 
 @dataclass(frozen=True)

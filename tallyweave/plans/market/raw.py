@@ -63,20 +63,16 @@ class CorrectedQuotes:
     def load(self, stock_quotes: DataFrame) -> "CorrectedQuotes":
         """Start from the last loaded RAW row of each day, unless the table exists."""
         if not self.table.exists():
-            self.merge(latest_per_key(stock_quotes, STOCK.quote_key, by=LOAD_ORDER))
+            quotes = latest_per_key(stock_quotes, STOCK.quote_key, by=LOAD_ORDER)
+            rows = quotes.selectExpr(*STOCK.quote_key, *QUOTE_VALUES, "'inserted' AS outcome")
+            self._store(rows, distinct_dates(stock_quotes, "quote_date"))
         return self
 
     def merge(self, quotes: DataFrame) -> "CorrectedQuotes":
         """Upsert one quote per symbol and date. A null value leaves the stored one as it is."""
-        quotes, days = quotes.select(*STOCK.quote_key, *QUOTE_VALUES), []
-        if self.table.exists():
-            quotes = materialize(quotes)
-            days = distinct_dates(quotes, "quote_date")
-            merged = _corrected(self.table.read(months_of=days), quotes)
-        else:
-            merged = quotes.withColumn("outcome", F.lit("inserted"))
-        merge_no = F.lit(self.table.version + 1)
-        self.table.replace_months(merged.withColumn("merge_no", merge_no), days)
+        quotes = materialize(quotes.select(*STOCK.quote_key, *QUOTE_VALUES))
+        days = distinct_dates(quotes, "quote_date")
+        self._store(_corrected(self.table.read(months_of=days), quotes), days)
         return self
 
     def last_changes(self) -> DataFrame:
@@ -84,6 +80,9 @@ class CorrectedQuotes:
         outcome = f"if(merge_no = {self.table.version}, outcome, 'kept') AS outcome"
         return self.table.read().selectExpr(*STOCK.quote_key, *QUOTE_VALUES, outcome)
 
+    def _store(self, rows: DataFrame, days: Sequence[date]) -> None:
+        self.table.replace_months(rows.withColumn("merge_no", F.lit(self.table.version + 1)), days)
+
 
 def _corrected(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     corrects = " OR ".join(

@@ -1,5 +1,7 @@
 """What quote history teaches about risk: groups of similar assets, and next month's volatility."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +15,8 @@ from tallyweave.scratch import materialize
 
 MEASURES = ("mean_return", "volatility")
 MOST_STARTS = 10
+# Centres are at rest when they move by less than this share of the spread within clusters.
+AT_REST = 0.02
 
 # The forecasts to choose from: how many months' worth the last one weighs, and an overall factor.
 RECENT_WEIGHTS = (1.0, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0, 1000.0)
@@ -56,10 +60,19 @@ def risk_clusters(quotes: DataFrame, k: int = 5, least_returns: int = 20) -> Dat
 
 
 def _fit_clusters(points: DataFrame, k: int) -> KMeansModel:
-    """Fit until the centres rest, starting anew in the rare case that a cluster stays empty."""
+    """Fit until the centres rest.
+
+    It starts anew if a cluster stays empty, or if outliers have squeezed the other assets so close
+    together that the tolerance proves too coarse for them.
+    """
+    tolerance = AT_REST / 4
     for seed in range(MOST_STARTS):
-        model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100, tol=tolerance).fit(points)
+        sizes = model.summary.clusterSizes
+        spread = math.sqrt(model.summary.trainingCost / sum(sizes))
+        if tolerance > AT_REST * spread:
+            tolerance = AT_REST * spread / 4
+        elif sum(size > 0 for size in sizes) == k:
             break
     return model
 

@@ -41,7 +41,7 @@ def read_csv_records(
 
 def _numbered_lines(spark: SparkSession, store: str, prefix: str) -> DataFrame:
     files = FileSystem(spark, store)
-    entries = [e for e in files.find(store, escape_glob(prefix) + "*") if e.name[0] not in "._"]
+    entries = [e for e in files.find(store, escape_glob(prefix) + "*") if not e.is_hidden]
     if not entries:
         raise MissingInput(f"the prefix {prefix!r} matches no file in {store}")
     paths = [escape_glob(entry.path) for entry in entries]

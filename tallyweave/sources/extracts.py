@@ -9,11 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingInput, SchemaMismatch
-from tallyweave.functions.extract_names import HEADERS, OPENING_FILE, SEPARATOR, extract_kind
+from tallyweave.functions.extract_names import (
+    HEADERS,
+    MOVEMENT_WORD,
+    OPENING_FILE,
+    SEPARATOR,
+    extract_kind,
+)
 from tallyweave.functions.numbers import money
 from tallyweave.functions.text import BYTE_ORDER_MARK
 from tallyweave.scratch import materialize
 from tallyweave.sources.filesystem import Entry, FileSystem, escape_glob
+from tallyweave.sources.inputs import column_names, stream_reader
 
 # Column types in header order. A tax id has up to eleven digits, so it is read as 64 bits.
 DECLARED_TYPES = ("string", "int", "double", "string")
@@ -30,51 +37,110 @@ class Extract:
     entry: Entry
 
 
-def discover(spark: SparkSession, folder: str, complete: bool = True) -> list[Extract]:
-    """Find the opening and movement extracts among ``folder/*/*.txt``; other files are ignored.
+class ExtractFolder:
+    """The opening and movement extracts among ``path/*/*.txt``; other files are ignored.
 
-    A ``complete`` folder, unlike one that only adds to a stored ledger, needs at least two files,
-    and the opening among them.
+    ``csv_options`` are those of Spark's CSV source, for files with another quoting or encoding.
     """
-    entries = FileSystem(spark, folder).find(folder, "*/*.txt")
-    if complete and len(entries) < 2:
-        raise MissingInput(f"{folder} holds {len(entries)} */*.txt files; at least two are needed")
-    paths = pa.table({"path": pa.array([entry.path for entry in entries], pa.string())})
-    kind = extract_kind(F.substring_index("path", "/", -2))
-    kinds = dict(spark.createDataFrame(paths).select("path", kind).collect())
-    if complete and "opening" not in kinds.values():
-        raise MissingInput(f"{folder} holds no */{OPENING_FILE}")
-    extracts = [Extract(kinds[e.path], e) for e in entries if kinds[e.path] in HEADERS]
-    if not extracts:
-        raise MissingInput(f"{folder} holds no opening or movement extract")
-    return extracts
-
-
-def scan_extracts(
-    spark: SparkSession,
-    folder: str,
-    strict_types: bool = False,
-    csv_options: Mapping[str, str] | None = None,
-    complete: bool = True,
-) -> DataFrame:
-    """Check the columns of a folder's extracts, stopping at the first misfit, and read their lines.
-
-    Returns bank lines: ``kind``, ``source_file``, ``nome``, ``cpf``, ``amount`` and ``data_ref``,
-    with the text of a line that does not fit these in ``malformed``; see ``well_formed``. With
-    ``strict_types`` the types that Spark infers for each file must also be the declared ones,
-    which turns away files with only whole amounts, ISO dates or tax ids beyond 32 bits.
-    """
-    options = {**CSV_OPTIONS, **(csv_options or {})}
-    extracts = discover(spark, folder, complete)
-    files = FileSystem(spark, folder)
-    for extract in extracts:
-        _check_header(files, extract)
-        if strict_types:
-            _check_inferred_types(spark, extract, options)
-    source_file = F.substring_index(files.scanned_path_below(folder), "/", 2)
-    kinds = sorted({extract.kind for extract in extracts})
-    scans = [_scan(spark, kind, extracts, options, source_file) for kind in kinds]
-    return reduce(DataFrame.union, scans)
+
+    def __init__(
+        self, spark: SparkSession, path: str, csv_options: Mapping[str, str] | None = None
+    ):
+        self.spark, self.path = spark, path
+        self._options = {**CSV_OPTIONS, **(csv_options or {})}
+        self._files = FileSystem(spark, path)
+
+    def discover(self, complete: bool = True) -> list[Extract]:
+        """List the extracts in path order.
+
+        A ``complete`` folder, unlike one that only adds to a stored ledger, needs at least two
+        files, and the opening among them.
+        """
+        entries = [e for e in self._files.find(self.path, "*/*.txt") if not e.is_hidden]
+        if complete and len(entries) < 2:
+            raise MissingInput(f"{self.path} needs at least two */*.txt files, not {len(entries)}")
+        paths = pa.table({"path": pa.array([entry.path for entry in entries], pa.string())})
+        kind = extract_kind(F.substring_index("path", "/", -2))
+        kinds = dict(self.spark.createDataFrame(paths).select("path", kind).collect())
+        if complete and "opening" not in kinds.values():
+            raise MissingInput(f"{self.path} holds no */{OPENING_FILE}")
+        extracts = [Extract(kinds[e.path], e) for e in entries if kinds[e.path] in HEADERS]
+        if not extracts:
+            raise MissingInput(f"{self.path} holds no opening or movement extract")
+        return extracts
+
+    def scan(self, strict_types: bool = False, complete: bool = True) -> DataFrame:
+        """Check the columns of all extracts, stopping at the first misfit, and read their lines.
+
+        Returns bank lines, with the text of one that does not fit the schema in ``malformed``; see
+        ``well_formed``. With ``strict_types`` the types that Spark infers for each file must also
+        be the declared ones, which turns away files with only whole amounts, ISO dates or tax ids
+        beyond 32 bits.
+        """
+        extracts = self.discover(complete)
+        for extract in extracts:
+            self._check_header(extract)
+            if strict_types:
+                self._check_inferred_types(extract)
+        kinds = sorted({extract.kind for extract in extracts})
+        return reduce(DataFrame.union, (self._lines(kind, extracts) for kind in kinds))
+
+    def opening_balances(self) -> DataFrame:
+        """The opening file with the greatest path, as the input table of that name."""
+        entry = self._files.find_last(self.path, f"*/{OPENING_FILE}")
+        if entry is None:
+            raise MissingInput(f"{self.path} holds no */{OPENING_FILE}")
+        self._check_header(Extract("opening", entry))
+        reader = self.spark.read.schema(_schema("opening")).options(**self._options)
+        rows = reader.csv(escape_glob(entry.path), mode="FAILFAST")
+        return materialize(rows.toDF(*column_names("opening_balances")))
+
+    def arriving_movements(self, files_per_batch: int | None = None) -> DataFrame:
+        """The movement files as a stream of ``movements`` rows.
+
+        A file that does not fit the schema stops the stream with its name. Once the file has been
+        corrected, the next run takes it in.
+        """
+        reader = stream_reader(self.spark, _schema("movement"), files_per_batch)
+        pattern = f"{escape_glob(self.path)}/*/*{MOVEMENT_WORD}*.txt"
+        rows = reader.options(**self._options).csv(pattern, mode="FAILFAST")
+        return rows.select(self._source_file(), "*").toDF(*column_names("movements"))
+
+    def _check_header(self, extract: Extract) -> None:
+        """Check a file or one of its parts; Spark's reader checks the other parts as it goes."""
+        entry = extract.entry
+        part = entry if entry.is_file else self._files.find_last(entry.path, "[!_.]*")
+        header = self._files.read_line(part.path).removeprefix(BYTE_ORDER_MARK) if part else ""
+        expected = HEADERS[extract.kind]
+        if [name.strip('"') for name in header.split(SEPARATOR)] != expected.split(SEPARATOR):
+            raise SchemaMismatch(f"{entry.path} has the columns {header!r}, not {expected!r}")
+
+    def _check_inferred_types(self, extract: Extract) -> None:
+        path = extract.entry.path
+        inferred = self.spark.read.options(**self._options).csv(escape_glob(path), inferSchema=True)
+        types = tuple(data_type for _, data_type in inferred.dtypes)
+        if types != DECLARED_TYPES:
+            raise SchemaMismatch(f"{path} has the types {types}, not {DECLARED_TYPES}")
+
+    def _lines(self, kind: str, extracts: list[Extract]) -> DataFrame:
+        paths = [escape_glob(extract.entry.path) for extract in extracts if extract.kind == kind]
+        rows = self.spark.read.options(**self._options).csv(
+            paths, f"{_schema(kind)}, malformed string", columnNameOfCorruptRecord="malformed"
+        )
+        name, cpf, amount, day, malformed = map(F.col, rows.columns)
+        return rows.select(
+            F.lit(kind).alias("kind"),
+            self._source_file(),
+            name.alias("nome"),
+            cpf.alias("cpf"),
+            money(amount).alias("amount"),
+            day.alias("data_ref"),
+            malformed,
+        )
+
+    def _source_file(self) -> Column:
+        below = self._files.scanned_path_below(self.path)
+        return F.substring_index(below, "/", 2).alias("source_file")
 
 
 def well_formed(scanned: DataFrame) -> DataFrame:
@@ -89,44 +155,5 @@ def well_formed(scanned: DataFrame) -> DataFrame:
     return lines.drop("malformed")
 
 
-def _check_header(files: FileSystem, extract: Extract) -> None:
-    """Check a file or one of its parts; Spark's reader checks the other parts as it goes."""
-    entry = extract.entry
-    part = entry if entry.is_file else files.find_last(entry.path, "[!_.]*")
-    header = files.read_line(part.path).removeprefix(BYTE_ORDER_MARK) if part else ""
-    expected = HEADERS[extract.kind]
-    if [name.strip('"') for name in header.split(SEPARATOR)] != expected.split(SEPARATOR):
-        raise SchemaMismatch(f"{entry.path} has the columns {header!r}, not {expected!r}")
-
-
-def _check_inferred_types(
-    spark: SparkSession, extract: Extract, options: Mapping[str, str]
-) -> None:
-    inferred = spark.read.options(**options, inferSchema=True).csv(escape_glob(extract.entry.path))
-    types = tuple(data_type for _, data_type in inferred.dtypes)
-    if types != DECLARED_TYPES:
-        raise SchemaMismatch(f"{extract.entry.path} has the types {types}, not {DECLARED_TYPES}")
-
-
-def _scan(
-    spark: SparkSession,
-    kind: str,
-    extracts: list[Extract],
-    options: Mapping[str, str],
-    source_file: Column,
-) -> DataFrame:
-    names = HEADERS[kind].split(SEPARATOR)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in zip(names, READ_TYPES))
-    reader = spark.read.schema(f"{schema}, malformed string").options(**options)
-    paths = [escape_glob(extract.entry.path) for extract in extracts if extract.kind == kind]
-    rows = reader.csv(paths, columnNameOfCorruptRecord="malformed")
-    name, cpf, amount, day = map(F.col, names)
-    return rows.select(
-        F.lit(kind).alias("kind"),
-        source_file.alias("source_file"),
-        name.alias("nome"),
-        cpf.alias("cpf"),
-        money(amount).alias("amount"),
-        day.alias("data_ref"),
-        "malformed",
-    )
+def _schema(kind: str) -> str:
+    return ", ".join(map(" ".join, zip(HEADERS[kind].split(SEPARATOR), READ_TYPES)))

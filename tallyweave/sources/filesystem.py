@@ -23,6 +23,11 @@ class Entry:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def is_hidden(self) -> bool:
+        """True for a name that Spark's file sources pass over."""
+        return self.name.startswith((".", "_"))
+
 
 def escape_glob(path: str) -> str:
     """Return a pattern that matches exactly ``path``; Spark's readers take patterns."""

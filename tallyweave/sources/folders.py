@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyweave.errors import MissingInput, SchemaMismatch
 from tallyweave.functions.text import path_from_uri, quoted
 from tallyweave.operators.ranking import number_runs
+from tallyweave.scratch import materialize
 from tallyweave.sources.filesystem import Entry, FileSystem, escape_glob
 from tallyweave.sources.inputs import column_names
 
@@ -54,7 +55,8 @@ def read_newest_download(
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All files below ``folder/<delivery id>/`` as ``extract_files`` rows, empty ones included.
 
-    Like all of Spark's file sources, this passes over names that start with a dot or underscore.
+    Each file is opened once, and the result kept as Parquet. Like all of Spark's file sources,
+    this passes over names that start with a dot or underscore.
     """
     store = FileSystem(spark, folder)
     root = store.qualified(folder)
@@ -67,7 +69,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
-    return delivered.where("delivery_id IS NOT NULL")
+    return materialize(delivered.where("delivery_id IS NOT NULL"))
 
 
 def _empty_files(filled: DataFrame, store: FileSystem) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallyweave.errors import MissingInput
 from tallyweave.sources.filesystem import escape_glob
@@ -43,9 +45,6 @@ SCHEMAS = {
     "market_days": "cal_date date, is_trading boolean",
 }
 
-# By default a stream ignores a file that is a week older than the newest one it has seen.
-NO_FILE_IS_LATE = {"maxFileAge": "36500d"}
-
 
 def column_names(name: str) -> list[str]:
     """The columns of an input table, in order."""
@@ -72,8 +71,14 @@ def load_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the same table as a stream in which every new Parquet file is an arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**NO_FILE_IS_LATE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, SCHEMAS[name], files_per_batch)
     # A stream's path must be a folder or a pattern; the braces make a single file work as well.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+
+
+def stream_reader(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of arriving files for which, unlike by default, no file is ever too old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

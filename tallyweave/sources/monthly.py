@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import is_among, month_number, month_numbers
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import Table, in_large_files
 
 MONTH = "month_no"
+# Every task writes one file per month. Beyond this many, a shuffle costs less than the small files.
+MOST_MONTHS_PER_TASK = 12
 
 
 class MonthlyTable:
@@ -43,5 +45,7 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame, days: Sequence[date], tag: str | None = None) -> None:
         """Make ``rows`` the content of their own months and of the months of ``days``."""
-        rows = rows.withColumn(MONTH, month_number(self.day))
-        self._table.replace_partitions(rows, tag, also=month_numbers(days))
+        rows, months = rows.withColumn(MONTH, month_number(self.day)), month_numbers(days)
+        if len(months) > MOST_MONTHS_PER_TASK:
+            rows = in_large_files(rows, [MONTH])
+        self._table.replace_partitions(rows, tag, also=months)

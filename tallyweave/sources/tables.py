@@ -185,5 +185,10 @@ class KeyedTable(Table):
             self.replace(self.read().withColumn(self._CLEARED, F.lit(False)))
 
 
+def in_large_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows for writing; Spark splits large ones and merges small ones."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def _folder_prefix(version: int) -> str:
     return f"{_WRITE}={version:010d}-"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyweave.sources.filesystem import escape_glob
-from tallyweave.sources.inputs import NO_FILE_IS_LATE
+from tallyweave.sources.inputs import stream_reader
 
 # A keyed table that a stream upserts into is folded into one write when it has this many.
 COMPACT_BEYOND = 32
@@ -34,8 +34,8 @@ class AppendStage:
 
     def arrivals(self) -> DataFrame:
         """The same rows as a stream."""
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.options(**NO_FILE_IS_LATE).parquet(escape_glob(self.path))
+        reader = stream_reader(self._rows.sparkSession, self._rows.schema)
+        return reader.parquet(escape_glob(self.path))
 
 
 class UpdateStage:

@@ -70,6 +70,19 @@ def test_later_files_alone_are_merged_into_stored_cells(spark, run, tmp_path, ou
     assert rows_of(cells.where("cpf = 3").select("ledger_day", "amount")) == [(date(2022, 4, 3), 8)]
 
 
+def test_arriving_text_files_keep_the_ledger_current(spark, run, tmp_path, output, caplog):
+    folder, late = tmp_path / "in box", "dados/movimentacao_04_04_2022.txt"
+    command = ["stream", "ledger", "--from-files", "--input", write_files(folder, RESTATED)]
+    assert run(*command) == 0
+    write_files(folder, {late: movement("Cid;3;8,0;03/04/2022")})
+    assert run(*command) == 1
+    assert late in caplog.text
+    write_files(folder, {late: movement("Cid;3;8.00;03/04/2022")})
+    assert run(*command) == 0
+    gold = Table(spark, f"{output}/gold").read()
+    assert rows_of(gold.select("amount")) == [(-5,), (8,), (20,), (50,), (100,)]
+
+
 def test_deliveries_from_folders(spark, run, tmp_path, output):
     write_files(tmp_path / "in/7", RESTATED)
     assert run("deliveries", "--from-files", "--input", str(tmp_path / "in")) == 0

@@ -9,7 +9,7 @@ from tallyweave.plans.bank import audits, statements
 from tallyweave.plans.bank.ledger import Ledger, dense_ledger, positions_on
 from tallyweave.plans.bank.lines import bank_lines, movement_lines
 from tallyweave.plans.bank.stored import StoredLedger, enforce_required_values, publish_ledger
-from tallyweave.sources.extracts import scan_extracts, well_formed
+from tallyweave.sources.extracts import ExtractFolder, well_formed
 from tallyweave.sources.tables import Table
 from tests.compare import rows_of
 from tests.extracts import MONTH_END
@@ -43,7 +43,7 @@ def flawed(table):
 
 
 def test_calendar_order_takes_nothing_from_the_future(spark, tmp_path):
-    ledger = Ledger(well_formed(scan_extracts(spark, write_files(tmp_path, MONTH_END))))
+    ledger = Ledger(well_formed(ExtractFolder(spark, write_files(tmp_path, MONTH_END)).scan()))
     assert [amount for *_, amount, _ in rows_of(dense_ledger(ledger))] == [100, 100, 10, 50, 5, 5]
     assert rows_of(audits.fill_order_differences(ledger)) == [
         ("Ana", 1, date(2022, 4, 30), 100.0, 10.0, True),

@@ -25,6 +25,7 @@ from tests.dirty import dirty_tables
 from tests.tables import frame, write_tables
 
 ASSET = ["asset_class", "asset_id"]
+QUOTE_COLUMNS = "asset_class string, asset_id string, quote_date date, price double"
 MODELS = {
     "survey_pay_model": "predicted_pay",
     "asset_risk_clusters": "cluster_no",
@@ -82,12 +83,8 @@ def test_predicted_pay_ignores_the_pay_of_its_own_year(table):
     assert predictions("2021,Low,1") == [None]
 
 
-def test_risk_clusters_are_settled_and_tighter_than_volatility_bands(spark, large_dir, returns):
-    found = QUERIES["asset_risk_clusters"](spark, large_dir).toPandas().sort_values(ASSET)
-    per_asset = returns.groupby(ASSET).daily_return.agg(["mean", "std", "count"])
-    expected = per_asset.query("count >= 20")
+def assert_settled_and_tighter_than_volatility_bands(found: pd.DataFrame) -> None:
     measures = found[["mean_return", "volatility"]].to_numpy()
-    assert measures == pytest.approx(expected[["mean", "std"]].to_numpy())
     points = (measures - measures.mean(axis=0)) / measures.std(axis=0)
 
     def squared_distances(labels: np.ndarray) -> np.ndarray:
@@ -100,11 +97,27 @@ def test_risk_clusters_are_settled_and_tighter_than_volatility_bands(spark, larg
     clusters = found.cluster_no.to_numpy()
     bands = points[:, 1].argsort().argsort() * 5 // len(points)
     assert set(clusters) == set(range(5))
-    assert (squared_distances(clusters).argmin(axis=1) == clusters).mean() >= 0.95
+    assert (squared_distances(clusters).argmin(axis=1) == clusters).mean() >= 0.98
     assert scatter(clusters) <= scatter(bands)
     assert found.groupby("cluster_no").volatility.mean().is_monotonic_increasing
 
 
+def test_risk_clusters_group_the_measures_of_all_assets(spark, large_dir, returns):
+    found = QUERIES["asset_risk_clusters"](spark, large_dir).toPandas().sort_values(ASSET)
+    per_asset = returns.groupby(ASSET).daily_return.agg(["mean", "std", "count"])
+    expected = per_asset.query("count >= 20")[["mean", "std"]].to_numpy()
+    assert found[["mean_return", "volatility"]].to_numpy() == pytest.approx(expected)
+    assert_settled_and_tighter_than_volatility_bands(found)
+
+
+def test_one_absurd_price_does_not_unsettle_the_other_clusters(spark, large_dir):
+    quotes = asset_quotes(*load_all(spark, large_dir, "stock_quotes", "coin_quotes"))
+    prices = enumerate([1e-9] + [1.0] * 20)
+    absurd = [("coin", "made-up", date(2024, 1, 1) + timedelta(n), price) for n, price in prices]
+    found = risk.risk_clusters(quotes.union(frame(spark, QUOTE_COLUMNS, absurd)))
+    assert_settled_and_tighter_than_volatility_bands(found.toPandas())
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_as_many_clusters_are_used_as_there_are_different_assets(spark, kinds):
     swings = [0] * 200 + list(range(kinds))
@@ -113,8 +126,7 @@ def test_as_many_clusters_are_used_as_there_are_different_assets(spark, kinds):
         for asset, swing in enumerate(swings)
         for n in range(21)
     ]
-    columns = "asset_class string, asset_id string, quote_date date, price double"
-    clusters = risk.risk_clusters(frame(spark, columns, quotes))
+    clusters = risk.risk_clusters(frame(spark, QUOTE_COLUMNS, quotes))
     assert {number for *_, number in rows_of(clusters)} == set(range(kinds))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyweave.errors import MissingInput, SchemaMismatch
 from tallyweave.plans.bank.file_order import reconcile_folder, wide_to_long
+from tallyweave.sources.extracts import ExtractFolder
 from tests.compare import rows_of, same_rows
 from tests.extracts import MONTH_END, OPENING, RESTATED, movement, opening
 from tests.tables import write_files
@@ -18,7 +19,7 @@ MOVEMENT = "dados/movimentacao_02_04_2022.txt"
 def reconcile(spark, tmp_path):
     def run(files, session=spark, **options):
         folder = write_files(tmp_path / "in box", files)
-        return reconcile_folder(session, folder, str(tmp_path / "wide"), **options)
+        return reconcile_folder(ExtractFolder(session, folder), str(tmp_path / "wide"), **options)
 
     return run
 
@@ -48,6 +49,7 @@ def test_only_the_last_copy_of_a_dated_file_counts(reconcile):
         "reenvio/movimentacao_02_04_2022.txt": movement("Ana;12345678901;3;d2"),
         "dados/movimentacao_31_04_2022.txt": movement("Misdated;3;4;d4"),
         "movimentacao/notes_03_04_2022.txt": "no extract",
+        "reenvio/._movimentacao_02_04_2022.txt": "no extract",
     }
     assert rows_of(reconcile(files)) == [("Ana", 12345678901, 1.5, 3.0, -1)]
 

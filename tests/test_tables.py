@@ -95,6 +95,13 @@ def test_replacing_days_rewrites_only_their_months(spark, path):
     assert {Path(file).parent.name for file in kept} == {"month_no=202401"}
 
 
+def test_a_long_history_is_not_written_as_a_file_per_task_and_month(spark, path):
+    days = [date(year, month, 1) for year in (2022, 2023) for month in range(1, 13)]
+    table = MonthlyTable(spark, path, "day")
+    table.replace_months(frame(spark, "day date", [(day,) for day in days] * 8), days)
+    assert len(table.read().inputFiles()) == len(days)
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_an_upsert_replaces_all_rows_of_its_keys(request, session, path):
     spark = request.getfixturevalue(session)
