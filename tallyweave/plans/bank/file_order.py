@@ -22,7 +22,7 @@ from tallyweave.operators.merge import file_amount, latest_wins
 from tallyweave.operators.ranking import number_rows
 from tallyweave.plans.bank.lines import CLIENT, FILE, live_files
 from tallyweave.sources.extracts import ExtractFolder, well_formed
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import WRITE_COLUMN, Table
 
 NULL_LABEL = "null"
 WIDE_ROW = [*CLIENT, "lone_rank"]
@@ -83,18 +83,18 @@ def wide_table(totals: DataFrame) -> DataFrame:
     filled = fill_across(cells, ["lone_rank", *CLIENT], "label_no", "amount", len(texts))
 
     def amount(index: int, name: str) -> Column:
-        column = F.expr(f"amount[{index}] AS {quoted(name)}")
-        renamed = name != texts[index]
-        return column.alias(name, metadata={"label": texts[index]}) if renamed else column
+        label = {} if name == texts[index] else {"label": texts[index]}
+        return F.expr(f"amount[{index}]").alias(name, metadata=label)
 
-    amounts = [amount(*column) for column in enumerate(storable_names(texts, taken=WIDE_ROW))]
+    names = storable_names(texts, taken=[*WIDE_ROW, WRITE_COLUMN])
+    amounts = [amount(index, name) for index, name in enumerate(names)]
     return filled.select(F.expr("nome AS Nome"), F.expr("cpf AS CPF"), *amounts, "lone_rank")
 
 
 def wide_to_long(wide: DataFrame) -> DataFrame:
     """Read a wide table as one row per wide row and label, null amounts included."""
     columns = wide.schema.fields[len(CLIENT) : -1]
-    amounts = F.expr(f"array({', '.join(quoted(column.name) for column in columns)})")
+    amounts = F.array(*(quoted(column.name) for column in columns))
     labels = text_array(column.metadata.get("label", column.name) for column in columns)
     cells = wide.select(*WIDE_ROW, F.posexplode(amounts.cast("array<double>")))
     return cells.toDF(*WIDE_ROW, "index", "amount").select(

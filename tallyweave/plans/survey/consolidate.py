@@ -13,7 +13,7 @@ from tallyweave.operators.columns import column_list, storable_names
 from tallyweave.plans.survey.records import SurveyFiles
 from tallyweave.session import side_by_side
 from tallyweave.sources.jdbc import JdbcTable
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import WRITE_COLUMN, Table
 
 SETTING = "spark.tallyweave.survey."
 
@@ -67,7 +67,7 @@ class Consolidated:
 
     def fill_counts(self) -> DataFrame:
         """Per column, the table's row count and the number of its non-null values."""
-        counts = F.expr(f"array({', '.join(f'count({quoted(c)})' for c in self.rows.columns)})")
+        counts = F.array(*(F.count(quoted(column)) for column in self.rows.columns))
         totals = self.rows.agg(F.count("*").alias("n_rows"), counts.alias("counts"))
         filled = F.explode(F.map_from_arrays(text_array(self.names), "counts"))
         return totals.select(filled.alias("column_name", "n_filled"), "n_rows").select(
@@ -91,11 +91,8 @@ def consolidate(
     def load() -> None:
         answers = files.answers(names)
         types = _storage_types(answers, names, verbatim)
-        columns = [
-            f"cast(answers[{index}] AS {data_type}) AS {quoted(name)}"
-            for index, (name, data_type) in enumerate(zip(storable_names(names), types))
-        ]
-        target.replace(answers.selectExpr(*columns))
+        casts = [f"cast(answers[{index}] AS {data_type})" for index, data_type in enumerate(types)]
+        target.replace(answers.selectExpr(*casts).toDF(*storable_names(names, [WRITE_COLUMN])))
 
     side_by_side(spark, load, lambda: quarantine.replace(files.broken()))
     return Consolidated(target.read(), names)

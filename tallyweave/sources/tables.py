@@ -20,7 +20,8 @@ from tallyweave.functions.text import quoted
 from tallyweave.operators.joins import lookup_join
 from tallyweave.sources.filesystem import FileSystem, escape_glob
 
-_WRITE = "_write"
+# The partition column that names the folder of each write.
+WRITE_COLUMN = "_write"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ class Table:
         """
         current = self._current()
         start = "" if added_in is None else _folder_prefix(added_in)
-        return self._scan(current, [f for f in current.folders if f.startswith(start)]).drop(_WRITE)
+        folders = [folder for folder in current.folders if folder.startswith(start)]
+        return self._scan(current, folders).drop(WRITE_COLUMN)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Replace all rows and the schema."""
@@ -91,7 +93,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """List the folders of replaced or unfinished writes, for a retention policy to expire."""
         used = {folder.split("/")[0] for folder in self._current().folders}
-        return [e.path for e in self._files.find(self.path, f"{_WRITE}=*") if e.name not in used]
+        found = self._files.find(self.path, f"{WRITE_COLUMN}=*")
+        return [entry.path for entry in found if entry.name not in used]
 
     def _current(self) -> _Version:
         marker = self._files.find_last(self.path, "_version-*.json")
@@ -100,7 +103,7 @@ class Table:
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         if version.schema is None:
             raise MissingInput(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema).add(_WRITE, "string")
+        schema = StructType.fromJson(version.schema).add(WRITE_COLUMN, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
         return rows.select(*map(quoted, schema.names)) if self.partition_by else rows
@@ -111,6 +114,8 @@ class Table:
         before = self._current()
         if tag is not None and tag == before.tag:
             return self
+        if WRITE_COLUMN in map(str.lower, rows.columns):
+            raise SchemaMismatch(f"{self.path} cannot hold a column named {WRITE_COLUMN}")
         if keep and before.schema:
             self._require_same_columns(StructType.fromJson(before.schema), rows.schema)
 
@@ -174,10 +179,10 @@ class KeyedTable(Table):
         rows = self._scan(current, current.folders)
         if len(current.folders) > 1:
             later = self._scan(current, current.folders[1:])
-            newest = later.groupBy(*self.keys).agg(F.max(_WRITE).alias("_newest"))
+            newest = later.groupBy(*self.keys).agg(F.max(WRITE_COLUMN).alias("_newest"))
             rows = lookup_join(rows, newest, self.keys, "left")
-            rows = rows.where(F.col(_WRITE) == F.coalesce("_newest", _WRITE)).drop("_newest")
-        return rows.where(~F.col(self._CLEARED)).drop(self._CLEARED, _WRITE)
+            rows = rows.where(f"_newest IS NULL OR _newest = {WRITE_COLUMN}").drop("_newest")
+        return rows.where(~F.col(self._CLEARED)).drop(self._CLEARED, WRITE_COLUMN)
 
     def compact(self, beyond: int = 1) -> None:
         """Rewrite the table as one folder if it has more than ``beyond``."""
@@ -191,4 +196,4 @@ def in_large_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _folder_prefix(version: int) -> str:
-    return f"{_WRITE}={version:010d}-"
+    return f"{WRITE_COLUMN}={version:010d}-"

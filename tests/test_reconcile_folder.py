@@ -42,6 +42,13 @@ def test_dates_of_one_file_are_ordered_as_text(reconcile):
     assert rows_of(wide) == [("Ana", 1, 100.0, 10.0, 10.0), ("Bob", 2, 50.0, 50.0, 5.0)]
 
 
+def test_any_text_can_be_a_label(reconcile):
+    labels = ["${x}", "CPF", "_write", "`", "a.b", "lone_rank"]
+    files = {OPENING: opening(*(f"Ana;1;1;{label}" for label in labels)), MOVEMENT: movement()}
+    cells = wide_to_long(reconcile(files))
+    assert rows_of(cells.select("label_no", "label")) == list(enumerate(labels, start=1))
+
+
 def test_only_the_last_copy_of_a_dated_file_counts(reconcile):
     files = {
         OPENING: opening("Ana;12345678901;1.5;d1"),
@@ -119,7 +126,7 @@ def merged_file_by_file(files: list[list[tuple]]) -> list[tuple]:
 @pytest.mark.parametrize(("seed", "session"), [(0, "spark"), (1, "spark"), (2, "strained")])
 def test_random_files_match_a_merge_file_by_file(request, reconcile, seed, session):
     random = Random(seed)
-    labels = ["30/04/2022", "01/05/2022", "1.5.2022", "cpf", "`", "null", "NULL", None, "2", "3"]
+    labels = ["30/04/2022", "01/05/2022", "1.5.2022", "null", "NULL", None, "2", "3"]
 
     def lines() -> list[tuple]:
         amounts = [-2.5, 2.5, 7.0, None]

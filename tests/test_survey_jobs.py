@@ -39,6 +39,11 @@ def test_one_word_in_any_file_keeps_a_column_as_text(run):
     assert rows_of(run({"1.csv": ["a", "01"], "2.csv": ["a", "many"]})) == [("01",), ("many",)]
 
 
+def test_header_names_never_pass_through_sql_text(run):
+    names = ["${env:HOME}", "a.`b`", "x; DROP"]
+    assert run({"1.csv": [",".join(names), "1,2,3"]}).columns == names
+
+
 def test_a_second_load_leaves_no_old_row_or_column(run):
     files = {"old/1.csv": ["a,b", "1,2"], "new/1.csv": ["c,a", "x,y"]}
     run(files, "old/")
