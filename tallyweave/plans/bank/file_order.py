@@ -8,7 +8,7 @@ the fill follows that order. A client without a name or tax id gets a row of its
 
 import time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array, parse_date
@@ -30,8 +30,9 @@ WIDE_ROW = [*CLIENT, "lone_rank"]
 
 def labelled_lines(lines: DataFrame) -> DataFrame:
     """The lines of live files with their ``label`` and ``file_rank``: 0 for the opening, then 1…"""
-    rank = F.count("file_date").over(Window.orderBy("file_date")).cast("int")
-    files = live_files(lines).withColumn("file_rank", rank)
+    files = pin(live_files(lines))
+    place = F.array_position(date_array(distinct_dates(files, "file_date")), F.col("file_date"))
+    files = files.withColumn("file_rank", F.coalesce(place.cast("int"), F.lit(0)))
     return lookup_join(lines, files, FILE).withColumn(
         "label", F.coalesce("data_ref", F.lit(NULL_LABEL))
     )

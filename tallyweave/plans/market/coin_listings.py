@@ -32,7 +32,7 @@ def newest_poll(listings: DataFrame) -> DataFrame:
 def ranked_coins(poll: DataFrame) -> DataFrame:
     """One row per coin of a poll, from its last entry with a market cap, ranked by that."""
     coins = latest_per_key(poll.where(has_cap()), ["coin_id"], by=["entry_id"])
-    return rank_in_groups(coins, [], by_value(), "cap_rank").select(
+    return rank_in_groups(coins, ["polled_at"], by_value(), "cap_rank").select(
         "coin_id",
         "cap_rank",
         "ticker",

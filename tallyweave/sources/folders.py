@@ -48,7 +48,7 @@ def read_newest_download(
         F.timestamp_millis(F.lit(download.modified)).alias("modified_at"),
         *(F.col(quoted(header)).alias(name) for name, header in headers.items()),
     )
-    numbered = number_runs(lines, [], F.col("file_block_start"), "line_id")
+    numbered = number_runs(lines, ["file_name"], F.col("file_block_start"), "line_id")
     return numbered.select(column_names("stock_listings"))
 
 

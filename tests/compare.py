@@ -1,10 +1,8 @@
 """Looking at Spark results and plans, and comparing results with rows or a SQL statement."""
 
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,10 +38,10 @@ def same_rows(result: DataFrame, expected: Iterable[tuple]) -> bool:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan with the details of every node."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints; capturing that would not be safe among threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

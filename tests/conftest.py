@@ -15,17 +15,13 @@ from tests.tables import frame, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    java_options = [
-        # The tests' jobs are too short to pay for the JVM's optimising compiler.
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
-    ]
+    java_options = f"-XX:+UseParallelGC -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.driver.extraJavaOptions": java_options,
         }
     )
     session.sparkContext.setLogLevel("OFF")

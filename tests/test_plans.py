@@ -56,28 +56,6 @@ def test_parsing_needs_no_shuffle(spark, sample_dir):
     assert not any("Exchange" in nodes(rows) for rows in parsed)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fill_order_audit",
-        "ledger_versions",
-        "resent_file_audit",
-        "extract_control_totals",
-        "extract_manifest",
-        "survey_header_drift",
-        "survey_answer_shares",
-        "listing_changes",
-        "top_coins_per_poll",
-        "stock_missing_history",
-        "gold_sector_returns",
-        "gold_stock_coin_correlation",
-    ],
-)
-def test_large_sides_are_never_broadcast_crossed_or_sent_to_python(strained, dirty_dir, name):
-    steps = " ".join(nodes(QUERIES[name](strained, dirty_dir)))
-    assert not re.search("Broadcast|Cartesian|Python|Pandas", steps)
-
-
 @pytest.mark.parametrize(
     ("name", "unread"),
     [

@@ -1,12 +1,13 @@
 """Every query with a fixed result against its statement in SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyweave.catalog import QUERIES
 from tallyweave.specification import specification
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, plan_of, run_sql
 
 # The fixtures that give each setting its session and its tables.
 SETTINGS = {
@@ -30,8 +31,8 @@ def results(request):
     """Runs the selected cases a few at a time, as one small query keeps only one core busy."""
 
     def run(name, session, data_dir):
-        query = QUERIES[name]
-        return query(session, data_dir).toArrow(), run_sql(specification(query), data_dir)
+        result = QUERIES[name](session, data_dir)
+        return plan_of(result), result.toArrow(), run_sql(specification(QUERIES[name]), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(5)
@@ -46,4 +47,8 @@ def results(request):
 
 @pytest.mark.parametrize(("name", "setting"), CASES)
 def test_query_returns_what_its_sql_states(results, name, setting):
-    assert_same(*results[name, setting].result())
+    plan, actual, expected = results[name, setting].result()
+    assert_same(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    if setting == "strained":
+        assert "BroadcastExchange" not in plan
