@@ -49,3 +49,22 @@ def step(name: str) -> Iterator[None]:
         raise
     except Exception as cause:
         raise StepFailed(name, cause) from cause
+
+
+class Stages:
+    """The steps of a job whose branches run side by side."""
+
+    def __init__(self) -> None:
+        self._failure: StepFailed | None = None
+
+    @contextmanager
+    def run(self, name: str) -> Iterator[None]:
+        """Run a block as a ``step``, unless one has failed in any branch; then repeat its error."""
+        if self._failure:
+            raise self._failure
+        try:
+            with step(name):
+                yield
+        except StepFailed as failure:
+            self._failure = failure
+            raise

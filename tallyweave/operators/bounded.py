@@ -1,9 +1,10 @@
 """Taking small results out of the cluster, only ever behind a check of their size."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -14,10 +15,14 @@ DEFAULT_MAX_ROWS = 250_000
 MAX_BYTES = 32 * 1024 * 1024
 
 
-def fetch_if_small(rows: DataFrame) -> pa.Table | None:
-    """Return all rows, in their order, if they are few enough to broadcast; else None."""
+def fetch_if_small(rows: DataFrame, order: Sequence[Column | str] = ()) -> pa.Table | None:
+    """Return all rows if they are few enough to broadcast; else None.
+
+    The limit comes before any ``order``, so one task never sorts more rows than it allows.
+    """
     most = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    fetched = rows.limit(most + 1).toArrow()
+    probe = rows.limit(most + 1)
+    fetched = (probe.orderBy(*order) if order else probe).toArrow()
     return fetched if fetched.num_rows <= most and fetched.nbytes <= MAX_BYTES else None
 
 

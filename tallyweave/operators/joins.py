@@ -19,7 +19,10 @@ MOST_HOT_KEYS = 1000
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null equals null."""
+    """An inner, left, semi or anti equi-join in which null equals null.
+
+    A key that ``other`` declares free of nulls is compared plainly, which is cheaper.
+    """
     theirs = {key: f"_other_{key}" for key in keys}
     equals = {key: "<=>" if other.schema[key].nullable else "=" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} {equals[key]} {theirs[key]}" for key in keys))

@@ -82,7 +82,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
     The result is cheap to use repeatedly: a constant table if it proves small, else a written one.
     """
-    listed = fetch_if_small(rows.orderBy(*order))
+    listed = fetch_if_small(rows, order)
     if listed is None:
         return rank_in_groups(rows, [], order, name)
     listed = listed.append_column(name, pa.array(range(1, listed.num_rows + 1), pa.int64()))

@@ -22,12 +22,12 @@ MERGE_LANES = 256
 
 def active_clients(movement_lines: DataFrame) -> DataFrame:
     """Estimated distinct tax ids per day, per month and overall, beside exact line counts."""
-    lines = with_parsed(movement_lines.where("cpf IS NOT NULL"), day=ledger_day())
-    days = (
-        lines.where("day IS NOT NULL")
-        .groupBy("day")
+    texts = (
+        movement_lines.where("cpf IS NOT NULL")
+        .groupBy("data_ref")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("cpf", DISTINCT_SKETCH_BITS).alias("ids"))
     )
+    days = with_parsed(texts, day=ledger_day()).where("day IS NOT NULL")
     periods = days.withColumn("month", month_start("day")).selectExpr(
         "*", "stack(3, 'day', day, 'month', month, 'all', NULL) AS (grain, period)"
     )

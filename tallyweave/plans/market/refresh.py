@@ -5,7 +5,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.errors import step
+from tallyweave.errors import Stages
 from tallyweave.functions.dates import is_among
 from tallyweave.functions.numbers import is_positive
 from tallyweave.operators.joins import lookup_join
@@ -61,31 +61,34 @@ def publish_prices(
 def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) -> DataFrame:
     """Run all stages below ``output`` and report how well each listed asset is covered.
 
-    Within a stage the stock and coin branches run side by side. A failure names its step, and no
-    later stage starts. Every step can be repeated, so a restart is simply another run.
+    The stock and coin branches run side by side, and in each the finished listing starts the
+    history load. A failure names its step, and no further stage starts in either branch. Every
+    step can be repeated, so a restart is simply another run.
     """
     spark, days = inputs.market_days.sparkSession, MarketCalendar(inputs.market_days)
     stock_dir, coin_dir = f"{output}/{STOCK.name}", f"{output}/{COIN.name}"
-    stocks, coins = side_by_side(
-        spark,
-        lambda: load_stock_listing(
-            inputs.stock_listings, f"{stock_dir}/downloads", f"{stock_dir}/listing", tiers
-        ),
-        lambda: load_coin_listing(
-            inputs.coin_listings, f"{coin_dir}/rejects", f"{coin_dir}/listing"
-        ),
-    )
-
-    @step("load stock history")
-    def stock_history() -> RawQuotes:
-        return backfill(SCRAPES, inputs.stock_scrapes, stocks, inputs.stock_quotes, days, stock_dir)
-
-    @step("load coin history")
-    def coin_history() -> RawQuotes:
-        return backfill(RESPONSES, inputs.coin_charts, coins, inputs.coin_quotes, days, coin_dir)
-
-    stock_raw, coin_raw = side_by_side(spark, stock_history, coin_history)
-    with step("rebuild GOLD"):
+    stages = Stages()
+
+    def stock_branch() -> tuple[DataFrame, RawQuotes]:
+        with stages.run("load stock listing"):
+            listed = load_stock_listing(
+                inputs.stock_listings, f"{stock_dir}/downloads", f"{stock_dir}/listing", tiers
+            )
+        with stages.run("load stock history"):
+            fetched, stored = inputs.stock_scrapes, inputs.stock_quotes
+            return listed, backfill(SCRAPES, fetched, listed, stored, days, stock_dir)
+
+    def coin_branch() -> tuple[DataFrame, RawQuotes]:
+        with stages.run("load coin listing"):
+            listed = load_coin_listing(
+                inputs.coin_listings, f"{coin_dir}/rejects", f"{coin_dir}/listing"
+            )
+        with stages.run("load coin history"):
+            fetched, stored = inputs.coin_charts, inputs.coin_quotes
+            return listed, backfill(RESPONSES, fetched, listed, stored, days, coin_dir)
+
+    (stocks, stock_raw), (coins, coin_raw) = side_by_side(spark, stock_branch, coin_branch)
+    with stages.run("rebuild GOLD"):
         gold = publish_prices(stock_raw.read(), coin_raw.read(), days, f"{output}/gold")
 
     covered = _coverage(stocks, stock_raw, days).union(_coverage(coins, coin_raw, days))
