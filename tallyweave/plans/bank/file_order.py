@@ -97,7 +97,7 @@ def wide_to_long(wide: DataFrame) -> DataFrame:
     columns = wide.schema.fields[len(CLIENT) : -1]
     amounts = F.array(*(quoted(column.name) for column in columns))
     labels = text_array(column.metadata.get("label", column.name) for column in columns)
-    cells = wide.select(*WIDE_ROW, F.posexplode(amounts.cast("array<double>")))
+    cells = wide.select("Nome", "CPF", "lone_rank", F.posexplode(amounts.cast("array<double>")))
     return cells.toDF(*WIDE_ROW, "index", "amount").select(
         *WIDE_ROW,
         F.get(labels, "index").alias("label"),

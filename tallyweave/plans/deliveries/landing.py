@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import step
-from tallyweave.sources.tables import KeyedTable
+from tallyweave.sources.keyed import KeyedTable
 
 KEY_PREFIX = "raw"
 

@@ -12,7 +12,7 @@ from tallyweave.plans.deliveries.files import FILE, HAS_SCHEMA, SLOT, classify
 from tallyweave.plans.deliveries.scan import rejected, scan_lines
 from tallyweave.scratch import materialize
 from tallyweave.session import side_by_side
-from tallyweave.sources.tables import KeyedTable
+from tallyweave.sources.keyed import KeyedTable
 
 DELIVERY = ["delivery_id"]
 CLIENT = [*DELIVERY, "nome", "cpf"]

@@ -47,8 +47,9 @@ def backfill(
     archive = Table(spark, f"{output}/archive", partition_by=YEAR_MONTH)
 
     def append_last_archived() -> None:
-        if version := archive.version:
-            raw.append(archive.read(added_in=version).drop(*YEAR_MONTH), tag=f"archive {version}")
+        last = archive.snapshot().last_write()
+        if last.version:
+            raw.append(archive.read(last).drop(*YEAR_MONTH), tag=f"archive {last.version}")
 
     def fill() -> None:
         append_last_archived()

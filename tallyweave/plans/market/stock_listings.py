@@ -11,7 +11,8 @@ from tallyweave.functions.text import matches
 from tallyweave.operators.columns import with_parsed
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key, top_per_group, with_predecessor
-from tallyweave.sources.tables import KeyedTable, Table
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.sources.tables import Table
 
 LISTING = ["file_name", "symbol"]
 

@@ -9,15 +9,13 @@ Nothing is ever deleted, and each table expects one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.errors import MissingInput, SchemaMismatch, WriteConflict
 from tallyweave.functions.text import quoted
-from tallyweave.operators.joins import lookup_join
 from tallyweave.sources.filesystem import FileSystem, escape_glob
 
 # The partition column that names the folder of each write.
@@ -25,12 +23,19 @@ WRITE_COLUMN = "_write"
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class Snapshot:
+    """What a table holds after ``version`` writes, and the last tag among them."""
+
+    version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     tag: str | None = None
 
+    def last_write(self) -> "Snapshot":
+        """Only the part that the last write added."""
+        start = _folder_prefix(self.version)
+        return replace(self, folders=[name for name in self.folders if name.startswith(start)])
+
 
 class Table:
     """A Parquet table whose writes take effect completely or not at all.
@@ -45,24 +50,31 @@ class Table:
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark, self.path)
 
+    def snapshot(self) -> Snapshot:
+        """Look up what the table holds now."""
+        marker = self._files.find_last(self.path, "_version-*.json")
+        return Snapshot(**json.loads(self._files.read_line(marker.path))) if marker else Snapshot()
+
     @property
     def version(self) -> int:
         """The number of completed writes."""
-        return self._current().number
+        return self.snapshot().version
 
     def exists(self) -> bool:
         """Say whether any write was completed."""
         return self.version > 0
 
-    def read(self, added_in: int | None = None) -> DataFrame:
-        """Return the current rows, or only those of them that version ``added_in`` wrote.
-
-        Later writes do not change the returned DataFrame.
-        """
-        current = self._current()
-        start = "" if added_in is None else _folder_prefix(added_in)
-        folders = [folder for folder in current.folders if folder.startswith(start)]
-        return self._scan(current, folders).drop(WRITE_COLUMN)
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """Return the rows of a snapshot, by default the current; later writes leave them alone."""
+        snapshot = snapshot or self.snapshot()
+        if snapshot.schema is None:
+            raise MissingInput(f"no table has been written to {self.path}")
+        columns = StructType.fromJson(snapshot.schema)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        rows = reader.parquet(*(escape_glob(f"{self.path}/{name}") for name in snapshot.folders))
+        if self.partition_by:
+            return rows.select(*map(quoted, columns.names))
+        return rows.drop(WRITE_COLUMN)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Replace all rows and the schema."""
@@ -88,30 +100,19 @@ class Table:
 
     def folders(self) -> list[str]:
         """List the Parquet folders that make up the current version, for other engines to read."""
-        return [f"{self.path}/{folder}".rstrip("/") for folder in self._current().folders]
+        return [f"{self.path}/{folder}".rstrip("/") for folder in self.snapshot().folders]
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced or unfinished writes, for a retention policy to expire."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
+        used = {folder.split("/")[0] for folder in self.snapshot().folders}
         found = self._files.find(self.path, f"{WRITE_COLUMN}=*")
         return [entry.path for entry in found if entry.name not in used]
 
-    def _current(self) -> _Version:
-        marker = self._files.find_last(self.path, "_version-*.json")
-        return _Version(**json.loads(self._files.read_line(marker.path))) if marker else _Version()
-
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        if version.schema is None:
-            raise MissingInput(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema).add(WRITE_COLUMN, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(escape_glob(f"{self.path}/{folder}") for folder in folders))
-        return rows.select(*map(quoted, schema.names)) if self.partition_by else rows
-
     def _write(
         self, rows: DataFrame, tag: str | None, keep: Callable[[str, set[str]], bool] | None
     ) -> "Table":
-        before = self._current()
+        """Write a new version; ``keep`` says of each stored partition whether it stays."""
+        before = self.snapshot()
         if tag is not None and tag == before.tag:
             return self
         if WRITE_COLUMN in map(str.lower, rows.columns):
@@ -119,20 +120,20 @@ class Table:
         if keep and before.schema:
             self._require_same_columns(StructType.fromJson(before.schema), rows.schema)
 
-        folder = _folder_prefix(before.number + 1) + uuid.uuid4().hex[:12]
+        folder = _folder_prefix(before.version + 1) + uuid.uuid4().hex[:12]
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
         written = self._partitions_in(folder)
         kept = [old for old in before.folders if keep and keep(old.partition("/")[2], written)]
-        after = _Version(
-            number=before.number + 1,
+        after = Snapshot(
+            version=before.version + 1,
             schema=rows.schema.jsonValue(),
             folders=kept + [f"{folder}/{partition}" for partition in sorted(written)],
             tag=before.tag if tag is None else tag,
         )
         draft = f"{self.path}/{folder}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(after)))
-        if not self._files.move(draft, f"{self.path}/_version-{after.number:010d}.json"):
-            raise WriteConflict(f"another job wrote version {after.number} of {self.path} first")
+        if not self._files.move(draft, f"{self.path}/_version-{after.version:010d}.json"):
+            raise WriteConflict(f"another job wrote version {after.version} of {self.path} first")
         return self
 
     def _partitions_in(self, folder: str) -> set[str]:
@@ -149,47 +150,6 @@ class Table:
             )
 
 
-class KeyedTable(Table):
-    """A table in which the rows written for a key replace all earlier rows of that key.
-
-    An upsert writes only the new rows, however large the table is, and ``read`` leaves out what
-    they replaced. ``compact`` folds the writes into one when there are many.
-    """
-
-    _CLEARED = "_cleared"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def upsert(
-        self, rows: DataFrame, tag: str | None = None, also: DataFrame | None = None
-    ) -> "KeyedTable":
-        """Replace the rows of every key in ``rows``; keys found only in ``also`` lose theirs."""
-        rows = rows.withColumn(self._CLEARED, F.lit(False))
-        if also is not None and self.exists():
-            cleared = also.select(*self.keys, F.lit(True).alias(self._CLEARED))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        self.append(rows, tag)
-        return self
-
-    def read(self) -> DataFrame:
-        """Return the rows last written for each key."""
-        current = self._current()
-        rows = self._scan(current, current.folders)
-        if len(current.folders) > 1:
-            later = self._scan(current, current.folders[1:])
-            newest = later.groupBy(*self.keys).agg(F.max(WRITE_COLUMN).alias("_newest"))
-            rows = lookup_join(rows, newest, self.keys, "left")
-            rows = rows.where(f"_newest IS NULL OR _newest = {WRITE_COLUMN}").drop("_newest")
-        return rows.where(~F.col(self._CLEARED)).drop(self._CLEARED, WRITE_COLUMN)
-
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the table as one folder if it has more than ``beyond``."""
-        if len(self._current().folders) > beyond:
-            self.replace(self.read().withColumn(self._CLEARED, F.lit(False)))
-
-
 def in_large_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each partition's rows for writing; Spark splits large ones and merges small ones."""
     return rows.hint("rebalance", *partition_by)

@@ -14,8 +14,8 @@ from tallyweave.plans.market.assets import COIN
 from tallyweave.plans.market.gold import monthly_prices
 from tallyweave.plans.market.responses import bad_responses, daily_values
 from tallyweave.session import side_by_side
-from tallyweave.sources.tables import KeyedTable
-from tallyweave.streaming.stages import COMPACT_BEYOND, AppendStage, UpdateStage, run_stages
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.streaming.stages import MOST_WRITES, AppendStage, UpdateStage, run_stages
 
 COIN_MONTH = ["coin_id", "month_start"]
 
@@ -32,11 +32,12 @@ class MonthlyCoinPrices:
         self.output, self.coin_quotes = output, coin_quotes
         self.raw = AppendStage(daily_values(charts), output, "raw")
         self.quarantine = AppendStage(bad_responses(charts), output, "quarantine")
-        self.gold = KeyedTable(charts.sparkSession, f"{output}/gold", COIN_MONTH)
+        self.gold = KeyedTable(charts.sparkSession, f"{output}/gold", COIN_MONTH, MOST_WRITES)
 
     def run(self) -> "MonthlyCoinPrices":
         """Load the responses that have arrived, then archive their days and refresh GOLD."""
-        side_by_side(self.gold.spark, lambda: run_stages(self.raw, self.quarantine), self._seed)
+        spark = self.coin_quotes.sparkSession
+        side_by_side(spark, lambda: run_stages(self.raw, self.quarantine), self._seed)
         fetched = with_year_month(self.raw.arrivals())
         touched = fetched.select("coin_id", month_start("quote_date").alias("month_start"))
         run_stages(
@@ -54,7 +55,7 @@ class MonthlyCoinPrices:
         days = days_of_months(distinct_dates(touched, "month_start"))
         prices = self._prices_on(days).withColumn("month_start", month_start("quote_date"))
         months = _monthly(lookup_join(prices, touched, COIN_MONTH, "left_semi"))
-        self.gold.upsert(months, tag).compact(COMPACT_BEYOND)
+        self.gold.upsert(months, tag)
 
     def _prices_on(self, days: list[date]) -> DataFrame:
         fetched = self.raw.read().selectExpr(

@@ -10,8 +10,8 @@ from tallyweave.operators.gaps import with_missing_days
 from tallyweave.plans.market.assets import ASSET, COIN, STOCK, MarketCalendar
 from tallyweave.plans.market.coin_listings import has_cap
 from tallyweave.plans.market.stock_listings import Tiers, symbol_lines
-from tallyweave.sources.tables import KeyedTable
-from tallyweave.streaming.stages import COMPACT_BEYOND, AppendStage, UpdateStage, run_stages
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.streaming.stages import MOST_WRITES, AppendStage, UpdateStage, run_stages
 
 
 class HistoryRequests:
@@ -31,11 +31,12 @@ class HistoryRequests:
         output: str,
         tiers: Tiers = Tiers(),
     ):
+        spark = market_days.sparkSession
         self.output, self.tiers, self.calendar = output, tiers, MarketCalendar(market_days)
         self.raw = {STOCK: stock_quotes, COIN: coin_quotes}
         self.stock_listings = AppendStage(stock_listings, output, "stock_listings")
         self.coin_listings = AppendStage(coin_listings, output, "coin_listings")
-        self.requests = KeyedTable(market_days.sparkSession, f"{output}/requests", ASSET)
+        self.requests = KeyedTable(spark, f"{output}/requests", ASSET, MOST_WRITES)
 
     def run(self) -> "HistoryRequests":
         """Store the listings that have arrived, then update the requests of their assets."""
@@ -62,7 +63,6 @@ class HistoryRequests:
             "listed_at",
         )
         self.requests.upsert(requests.where("n_missing > 0"), tag, also=assets)
-        self.requests.compact(COMPACT_BEYOND)
 
     def _with_missing_days(self, assets: DataFrame) -> DataFrame:
         due = {asset_class: self.calendar.due_days(asset_class) for asset_class in self.raw}

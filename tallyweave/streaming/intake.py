@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyweave.plans.deliveries.files import classify
 from tallyweave.plans.deliveries.scan import scan_lines
 from tallyweave.scratch import materialize
-from tallyweave.sources.tables import KeyedTable
-from tallyweave.streaming.stages import COMPACT_BEYOND, AppendStage, UpdateStage, run_stages
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.streaming.stages import MOST_WRITES, AppendStage, UpdateStage, run_stages
 
 COUNTS = ["n_files", "n_accepted", "n_refused", "good_lines", "bad_lines"]
 
@@ -22,7 +22,7 @@ class ExtractIntake:
     def __init__(self, files: DataFrame, output: str):
         classified = classify(files)
         refused = classified.where("NOT has_header").select(*files.columns, "kind")
-        self.state = KeyedTable(files.sparkSession, f"{output}/state", ["delivery_id"])
+        self.state = KeyedTable(files.sparkSession, f"{output}/state", ["delivery_id"], MOST_WRITES)
         self.quarantine = AppendStage(refused, output, "quarantine")
         self._checks = UpdateStage(classified, output, "state", self._update)
 
@@ -42,7 +42,7 @@ class ExtractIntake:
             states = materialize(states)
             earlier = self.state.read().join(states, "delivery_id", "left_semi")
             states = _add_up(states.unionByName(earlier))
-        self.state.upsert(states, tag).compact(COMPACT_BEYOND)
+        self.state.upsert(states, tag)
 
 
 def _tallies(files: DataFrame) -> DataFrame:

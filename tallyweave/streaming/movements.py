@@ -1,7 +1,5 @@
 """Movement lines from arrival to RAW, and from RAW to the GOLD ledger."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +68,9 @@ class MovementIngest:
 class StreamingLedger:
     """Keeps the ledger's cells in ``output/gold`` current as movement lines arrive.
 
-    New RAW rows trigger the recomputation of the days that their file date speaks of. That covers
-    late files, files that span batches and resent files alike, and it costs those days, not the
-    whole history. The small table ``output/file_days`` remembers which days each file has.
+    New RAW rows trigger a merge: their files are totalled afresh, as a file may span batches, and
+    compete with the stored cells. Earlier files are read again only for the days from which a
+    resent file has withdrawn lines. The small table ``output/file_days`` says which days those are.
     """
 
     def __init__(self, movements: DataFrame, opening_balances: DataFrame, output: str):
@@ -90,7 +88,7 @@ class StreamingLedger:
     def run(self) -> "StreamingLedger":
         """Load the lines that have arrived, then bring GOLD up to date with them."""
         if not self.gold.exists():
-            self.gold.replace_days(_cells(self._opening), days=[])
+            self.gold.replace_days(latest_wins(_versions(self._opening), CELL), days=[])
         self.ingest.run()
         # A resent file replaces the first even if all its own lines are quarantined.
         dated = self.ingest.lines.arrivals().where("file_date IS NOT NULL")
@@ -108,17 +106,22 @@ class StreamingLedger:
 
     def _update(self, batch: DataFrame, tag: str) -> None:
         arrived = pin(batch.distinct())
+        in_batch = is_among("file_date", distinct_dates(arrived, "file_date")).eqNullSafe(True)
         file_days = self._file_days.append(arrived, tag).read()
-        days = distinct_dates(file_days.join(arrived, "file_date", "left_semi"), "ledger_day")
         live = file_days.groupBy("file_date").agg(F.max("source_file").alias("source_file"))
-        movements = lookup_join(self._raw_lines(days), live.drop("file_date"), ["source_file"])
-        lines = movements.select(*CELL, "file_date", "amount").union(self._opening)
-        self.gold.replace_days(_cells(lines.where(is_among("ledger_day", days))), days, tag)
-
-    def _raw_lines(self, days: list[date]) -> DataFrame:
-        return self.ingest.raw().where(F.col(MONTH).isin(month_numbers(days)))
-
-
-def _cells(lines: DataFrame) -> DataFrame:
-    versions = file_versions(lines.where("amount IS NOT NULL"), CELL)
-    return latest_wins(decimals_as_doubles(versions), CELL)
+        live = pin(live.drop("file_date"))
+        touched = pin(file_days.where(in_batch))
+        days = distinct_dates(touched, "ledger_day")
+        replaced = lookup_join(touched, live, ["source_file"], "left_anti")
+        is_stale = in_batch | is_among("ledger_day", distinct_dates(replaced, "ledger_day"))
+
+        on_days = is_among("ledger_day", days)
+        raw = self.ingest.raw().where(F.col(MONTH).isin(month_numbers(days)))
+        lines = lookup_join(raw, live, ["source_file"]).select(self._opening.columns)
+        fresh = _versions(lines.union(self._opening).where(on_days & is_stale))
+        stored = self.gold.read(months_of=days).where(on_days & ~is_stale)
+        self.gold.replace_days(latest_wins(fresh.unionByName(stored), CELL), days, tag)
+
+
+def _versions(lines: DataFrame) -> DataFrame:
+    return decimals_as_doubles(file_versions(lines.where("amount IS NOT NULL"), CELL))

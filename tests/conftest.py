@@ -42,6 +42,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     session.conf.set("spark.sql.ansi.enabled", "false")
+    session.conf.set("spark.sql.caseSensitive", "true")
     return session
 
 

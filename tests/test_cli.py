@@ -11,7 +11,8 @@ import tallyweave
 from tallyweave import cli
 from tallyweave.plans.survey.consolidate import SETTING
 from tallyweave.sources.folders import SCREENER_HEADERS
-from tallyweave.sources.tables import KeyedTable, Table
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.sources.tables import Table
 from tests.compare import rows_of
 from tests.extracts import OPENING, RESTATED, movement
 from tests.tables import write_files

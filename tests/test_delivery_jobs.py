@@ -9,7 +9,8 @@ from tallyweave.errors import StepFailed
 from tallyweave.plans.deliveries.landing import RawZone
 from tallyweave.plans.deliveries.reconcile import DELIVERY, reconcile_all
 from tallyweave.plans.deliveries.scan import load_lines
-from tallyweave.sources.tables import KeyedTable, Table
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.sources.tables import Table
 from tests.compare import rows_of
 from tests.extracts import OPENING, movement, opening
 from tests.stops import stop_at

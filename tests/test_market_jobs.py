@@ -18,7 +18,8 @@ from tallyweave.plans.market.refresh import MarketInputs, publish_prices, refres
 from tallyweave.plans.market.responses import bad_responses
 from tallyweave.plans.market.scrapes import scraped_quotes, unusable_lines
 from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing, newest_lines
-from tallyweave.sources.tables import KeyedTable, Table
+from tallyweave.sources.keyed import KeyedTable
+from tallyweave.sources.tables import Table
 from tallyweave.specification import specification
 from tests.compare import assert_same, rows_of, run_sql
 from tests.stops import stop_at
@@ -34,7 +35,7 @@ def test_a_download_is_landed_unchanged_and_once(spark, inputs, tmp_path):
     for _ in range(2):
         load_stock_listing(inputs.stock_listings, f"{tmp_path}/raw", f"{tmp_path}/listing")
     landed = KeyedTable(spark, f"{tmp_path}/raw", ["file_name"])
-    assert landed.version == 1
+    assert Table(spark, f"{tmp_path}/raw").version == 1
     assert_same(landed.read(), newest_lines(inputs.stock_listings))
 
 

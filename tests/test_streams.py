@@ -17,7 +17,7 @@ from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.specification import specification, with_terms
 from tallyweave.streaming import queries
 from tests.compare import assert_same, rows_of, run_sql
-from tests.dirty import dirty_tables
+from tests.dirty import MOVEMENT_FILES, dirty_tables
 from tests.stops import stop_at
 from tests.tables import add_file, hour, write_tables
 
@@ -112,6 +112,13 @@ def test_the_streamed_ledger_equals_the_rebuilt_one(feed_of):
     assert_same(feed.run_with_stops("/gold").read(), feed.expected(queries.stream_ledger))
 
 
+def test_whole_files_merge_into_the_stored_cells_in_any_order(feed_of):
+    feed = feed_of("ledger")
+    for paths in (MOVEMENT_FILES[3:5], MOVEMENT_FILES[:2], MOVEMENT_FILES[5:], MOVEMENT_FILES[2:3]):
+        feed.add("movements", *(row for row in feed.tables["movements"] if row[0] in paths))
+        assert_same(feed.run().read(), feed.expected(queries.stream_ledger))
+
+
 def test_a_late_file_loses_and_a_resent_one_withdraws_the_first(feed_of):
     feed = feed_of("ledger", opening_balances=[("Ana", 1, 100.0, "01/01/2024")])
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.errors import MissingInput, SchemaMismatch, SettingError, WriteConflict
 from tallyweave.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tallyweave.sources.keyed import KeyedTable
 from tallyweave.sources.monthly import MonthlyTable
-from tallyweave.sources.tables import KeyedTable, Table
+from tallyweave.sources.tables import Table
 from tests.compare import rows_of
 from tests.tables import frame
 
@@ -54,7 +55,7 @@ def test_a_replayed_write_is_skipped(spark, path):
     for number in (0, 0, 1, 1):
         table.append(spark.range(number, number + 1), tag=f"batch {number}")
     assert rows_of(table.read()) == [(0,), (1,)]
-    assert rows_of(table.read(added_in=2)) == [(1,)]
+    assert rows_of(table.read(table.snapshot().last_write())) == [(1,)]
 
 
 def test_an_append_must_have_the_stored_columns(spark, path):
@@ -65,9 +66,9 @@ def test_an_append_must_have_the_stored_columns(spark, path):
 
 def test_the_slower_of_two_writers_fails(spark, path, monkeypatch):
     slower = Table(spark, path).replace(spark.range(1))
-    seen_at_its_start = slower._current()
+    seen_at_its_start = slower.snapshot()
     Table(spark, path).replace(spark.range(2))
-    monkeypatch.setattr(slower, "_current", lambda: seen_at_its_start)
+    monkeypatch.setattr(slower, "snapshot", lambda: seen_at_its_start)
     with pytest.raises(WriteConflict):
         slower.replace(spark.range(3))
     assert Table(spark, path).read().count() == 2
@@ -105,17 +106,17 @@ def test_a_long_history_is_not_written_as_a_file_per_task_and_month(spark, path)
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_an_upsert_replaces_all_rows_of_its_keys(request, session, path):
     spark = request.getfixturevalue(session)
-    schema, table = "key string, n int", KeyedTable(spark, path, ["key"])
+    schema, table = "key string, n int", KeyedTable(spark, path, ["key"], most_writes=2)
     table.upsert(frame(spark, schema, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]))
     later = frame(spark, schema, [("a", 6), (None, 7)])
     table.upsert(later, tag="second", also=frame(spark, "key string", [("a",), ("c",)]))
-    expected = [(None, 7), ("a", 6), ("b", 3)]
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.read()) == [(None, 7), ("a", 6), ("b", 3)]
 
-    table.compact()
-    table.upsert(later, tag="second")
-    assert len(table.folders()) == 1
-    assert rows_of(table.read()) == expected
+    table.upsert(frame(spark, schema, [("b", 8)]), tag="third")
+    table.upsert(frame(spark, schema, [("b", -1)]), tag="third")
+    assert len(Table(spark, path).folders()) == 1
+    table.upsert(frame(spark, schema, [("a", 9)]))
+    assert rows_of(table.read()) == [(None, 7), ("a", 9), ("b", 8)]
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
