@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +122,13 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     QuoteArchive(spark, args.output).store(*quotes)
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Copy one month of stock or coin quotes out of the archive at --input."""
+    asset_class = {STOCK.name: STOCK, COIN.name: COIN}[args.asset_class]
+    quotes = QuoteArchive(spark, args.input).restore(asset_class, args.month.year, args.month.month)
+    Table(spark, args.output).replace(quotes)
+
+
 def corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge scraped share history into the table of corrected quotes."""
     quotes, scrapes = load_all(spark, args.input, "stock_quotes", "stock_scrapes")
@@ -188,6 +196,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyweave")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -226,6 +238,9 @@ def _parser() -> ArgumentParser:
         command.add_argument("--large", type=int, default=Tiers.large, metavar="DOLLARS")
     for job in (dashboards, archive, corrections):
         add(job)
+    restoring = add(restore)
+    restoring.add_argument("asset_class", choices=[STOCK.name, COIN.name])
+    restoring.add_argument("month", type=_month, metavar="YYYY-MM")
     streams = add(stream, files=True)
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--files-per-batch", type=int)

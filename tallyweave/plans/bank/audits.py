@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.extract_names import file_date
+from tallyweave.operators.bounded import pin
 from tallyweave.operators.columns import decimals_as_doubles, with_parsed
 from tallyweave.operators.fill import running_totals, timeline
 from tallyweave.operators.joins import lookup_join
@@ -47,9 +48,11 @@ def resent_differences(movement_lines: DataFrame) -> DataFrame:
         .agg(F.min("source_file").alias("old_file"), F.max("source_file").alias("new_file"))
         .where("old_file < new_file")
     )
-    copies = pairs.withColumn("source_file", F.explode(F.array("old_file", "new_file")))
+    copies = pin(pairs.withColumn("source_file", F.explode(F.array("old_file", "new_file"))))
+    # At most two names per calendar date; as a filter they let the scan skip all other files.
+    in_copy = F.col("source_file").isin([copy.source_file for copy in copies.collect()])
     compared = (
-        lookup_join(movement_lines.where("cpf IS NOT NULL"), copies, ["source_file"])
+        lookup_join(movement_lines.where(in_copy & F.isnotnull("cpf")), copies, ["source_file"])
         .groupBy(*pairs.columns, *CLIENT, ledger_day().alias("ledger_day"))
         .agg(
             F.expr("sum(amount) FILTER (WHERE source_file = old_file) AS old_amount"),

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import finite
+from tallyweave.operators.bounded import distinct_dates
 from tallyweave.plans.market.assets import COIN, STOCK, AssetClass
 from tallyweave.sources.inputs import column_names
-from tallyweave.sources.tables import Table, in_large_files
+from tallyweave.sources.monthly import for_monthly_folders
+from tallyweave.sources.tables import Table
 
 YEAR_MONTH = ["quote_year", "quote_month"]
 FOLDERS = ["asset_class", *YEAR_MONTH]
@@ -28,7 +30,8 @@ class QuoteArchive:
         stocks = stock_quotes.withColumn("asset_class", F.lit(STOCK.name))
         coins = coin_quotes.withColumn("asset_class", F.lit(COIN.name))
         rows = with_year_month(stocks.unionByName(coins, allowMissingColumns=True))
-        self.table.replace_partitions(in_large_files(rows, FOLDERS))
+        days = distinct_dates(rows, "quote_date")
+        self.table.replace_partitions(for_monthly_folders(rows, FOLDERS, days))
         return self
 
     def restore(self, asset_class: AssetClass, year: int, month: int) -> DataFrame:

@@ -45,7 +45,13 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame, days: Sequence[date], tag: str | None = None) -> None:
         """Make ``rows`` the content of their own months and of the months of ``days``."""
-        rows, months = rows.withColumn(MONTH, month_number(self.day)), month_numbers(days)
-        if len(months) > MOST_MONTHS_PER_TASK:
-            rows = in_large_files(rows, [MONTH])
-        self._table.replace_partitions(rows, tag, also=months)
+        rows = for_monthly_folders(rows.withColumn(MONTH, month_number(self.day)), [MONTH], days)
+        self._table.replace_partitions(rows, tag, also=month_numbers(days))
+
+
+def for_monthly_folders(
+    rows: DataFrame, partition_by: Sequence[str], days: Sequence[date]
+) -> DataFrame:
+    """Prepare the rows of some ``days`` for writing by month; only a long history is shuffled."""
+    is_long = len(month_numbers(days)) > MOST_MONTHS_PER_TASK
+    return in_large_files(rows, partition_by) if is_long else rows

@@ -71,6 +71,7 @@ class StreamingLedger:
     New RAW rows trigger a merge: their files are totalled afresh, as a file may span batches, and
     compete with the stored cells. Earlier files are read again only for the days from which a
     resent file has withdrawn lines. The small table ``output/file_days`` says which days those are.
+    The opening balances must be the same in every run.
     """
 
     def __init__(self, movements: DataFrame, opening_balances: DataFrame, output: str):

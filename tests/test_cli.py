@@ -11,6 +11,7 @@ import tallyweave
 from tallyweave import cli
 from tallyweave.plans.survey.consolidate import SETTING
 from tallyweave.sources.folders import SCREENER_HEADERS
+from tallyweave.sources.inputs import load
 from tallyweave.sources.keyed import KeyedTable
 from tallyweave.sources.tables import Table
 from tests.compare import rows_of
@@ -121,12 +122,18 @@ def test_dashboards_show_the_history_that_the_market_job_appended(spark, run, di
     assert shown.count() == only_appended.count() > 0
 
 
+def test_an_archived_month_can_be_restored(spark, run, dirty_dir, tmp_path, output):
+    assert cli.main(["archive", "--input", dirty_dir, "--output", f"{tmp_path}/archive"]) == 0
+    assert run("restore", "stock", "2024-02", "--input", f"{tmp_path}/archive") == 0
+    february = load(spark, dirty_dir, "stock_quotes").where("month(quote_date) = 2")
+    assert rows_of(Table(spark, output).read()) == rows_of(february)
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [
         ("ledger", "ledger"),
         ("ledger --form intervals", "intervals"),
-        ("archive", ""),
         ("corrections", ""),
         ("stream quotes --files-per-batch 1", "raw"),
         ("query opening_max", ""),
