@@ -40,7 +40,8 @@ def backfill(
 
     Writes ``archive``, ``raw`` and ``quarantine`` below ``output``; RAW starts as ``stored``. New
     quotes go to the archive first and from there to RAW. A run begins by finishing that second
-    step for its predecessor, so a stop at any point neither loses nor repeats a quote.
+    step for its predecessor, so a stop at any point neither loses nor repeats a quote. The
+    quarantine holds the unusable rows of the last run.
     """
     spark, asset_class = fetched.sparkSession, feed.asset_class
     raw = RawQuotes(asset_class, stored, f"{output}/raw")

@@ -50,7 +50,7 @@ class RawQuotes:
         return not_yet_stored(quotes.where(wanted), stored, self.asset_class.quote_key)
 
     def append(self, quotes: DataFrame, tag: str) -> None:
-        """Store quotes with the time of this load, unless a load with that tag is already in."""
+        """Store quotes with the time of this load, unless the last load had that tag."""
         self.appended.append(quotes.withColumn("loaded_at", F.current_timestamp()), tag)
 
 

@@ -1,6 +1,8 @@
 """Movement lines from arrival to RAW, and from RAW to the GOLD ledger."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import is_among, month_number, month_numbers
@@ -107,21 +109,24 @@ class StreamingLedger:
 
     def _update(self, batch: DataFrame, tag: str) -> None:
         arrived = pin(batch.distinct())
-        in_batch = is_among("file_date", distinct_dates(arrived, "file_date")).eqNullSafe(True)
+        file_dates = distinct_dates(arrived, "file_date")
+        in_batch = F.isnotnull("file_date") & is_among("file_date", file_dates)
         file_days = self._file_days.append(arrived, tag).read()
         live = file_days.groupBy("file_date").agg(F.max("source_file").alias("source_file"))
-        live = pin(live.drop("file_date"))
-        touched = pin(file_days.where(in_batch))
-        days = distinct_dates(touched, "ledger_day")
+        live, touched = pin(live.drop("file_date")), pin(file_days.where(in_batch))
         replaced = lookup_join(touched, live, ["source_file"], "left_anti")
         is_stale = in_batch | is_among("ledger_day", distinct_dates(replaced, "ledger_day"))
+        self._merge(distinct_dates(touched, "ledger_day"), is_stale, live, tag)
 
+    def _merge(self, days: list[date], is_stale: Column, live: DataFrame, tag: str) -> None:
+        """On ``days``, take the stale versions from the ``live`` files and the rest from GOLD."""
         on_days = is_among("ledger_day", days)
         raw = self.ingest.raw().where(F.col(MONTH).isin(month_numbers(days)))
-        lines = lookup_join(raw, live, ["source_file"]).select(self._opening.columns)
-        fresh = _versions(lines.union(self._opening).where(on_days & is_stale))
+        movements, opening = (lines.where(on_days & is_stale) for lines in (raw, self._opening))
+        movements = lookup_join(movements, live, ["source_file"]).select(opening.columns)
         stored = self.gold.read(months_of=days).where(on_days & ~is_stale)
-        self.gold.replace_days(latest_wins(fresh.unionByName(stored), CELL), days, tag)
+        versions = _versions(movements.union(opening)).unionByName(stored)
+        self.gold.replace_days(latest_wins(versions, CELL), days, tag)
 
 
 def _versions(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     java_options = f"-XX:+UseParallelGC -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
