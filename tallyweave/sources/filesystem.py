@@ -72,9 +72,13 @@ class FileSystem:
             return reader.readLine() or ""
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         with closing(self._store.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move(self, source: str, target: str) -> bool:
         """Give ``source`` a name that is still free, and say whether that worked."""
