@@ -1,0 +1,9 @@
+from pathlib import Path
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def corpus_dir(data_root: Path) -> str:
+    """The sample tables with nulls and repeats if they are there, else the plain ones."""
+    return str(data_root / ("odd" if (data_root / "odd").exists() else "sf0.01"))
