@@ -1,29 +1,67 @@
-"""Taking small results out of the cluster, only ever behind a check of their size."""
+"""Taking small results out of the cluster, only ever after the executors have measured them."""
 
-from collections.abc import Sequence
 from datetime import date
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DateType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from tallyweave.functions.text import quoted
 from tallyweave.scratch import materialize
 
 MAX_ROWS_SETTING = "spark.tallyweave.smallTableRows"
 DEFAULT_MAX_ROWS = 250_000
 MAX_BYTES = 32 * 1024 * 1024
 
+_found_large: WeakSet = WeakSet()
 
-def fetch_if_small(rows: DataFrame, order: Sequence[Column | str] = ()) -> pa.Table | None:
-    """Return all rows if they are few enough to broadcast; else None.
 
-    The limit comes before any ``order``, so one task never sorts more rows than it allows.
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once for repeated use; ``isLocal()`` says if they are fit to broadcast.
+
+    They are written to a scratch table while their rows and bytes are counted. Only if both prove
+    few are they fetched, as a constant table.
     """
+    if rows.isLocal() or rows in _found_large:
+        return rows
+    row_bytes = "+".join(_bytes_in(quoted(field.name), field.dataType) for field in rows.schema)
+    sizes = Observation()
+    stored = materialize(
+        rows.observe(sizes, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
+    )
     most = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    probe = rows.limit(most + 1)
-    fetched = (probe.orderBy(*order) if order else probe).toArrow()
-    return fetched if fetched.num_rows <= most and fetched.nbytes <= MAX_BYTES else None
+    measured = sizes.get
+    if measured["rows"] <= most and (measured["bytes"] or 0) <= MAX_BYTES:
+        return constant_table(rows.sparkSession, stored.toArrow(), rows.schema)
+    _found_large.add(stored)
+    return stored
+
+
+def _bytes_in(value: str, data_type: DataType) -> str:
+    """SQL for the memory that a value takes: eight bytes, and whatever it holds beyond them."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        parts = [_bytes_in(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type]
+        return "+".join(["8L", *parts])
+    if isinstance(data_type, ArrayType):
+        each = _bytes_in("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {each}), 8L)"
+    if isinstance(data_type, MapType):
+        keys = _bytes_in(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_bytes_in(f'map_values({value})', ArrayType(data_type.valueType))}"
+    return "8L"
 
 
 def constant_table(spark: SparkSession, rows: pa.Table, schema: StructType) -> DataFrame:
@@ -32,20 +70,6 @@ def constant_table(spark: SparkSession, rows: pa.Table, schema: StructType) -> D
     return spark.createDataFrame(rows, StructType(fields))
 
 
-def local_copy(rows: DataFrame) -> DataFrame | None:
-    """Return ``rows`` as a constant table if they are few enough to broadcast; else None."""
-    if rows.isLocal():
-        return rows
-    fetched = fetch_if_small(rows)
-    return None if fetched is None else constant_table(rows.sparkSession, fetched, rows.schema)
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute a summary once for repeated use: as a constant if small, else as a scratch table."""
-    small = local_copy(rows)
-    return materialize(rows) if small is None else small
-
-
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The sorted dates in a column. The calendar bounds their number, whatever the row count."""
     if not isinstance(rows.schema[column].dataType, DateType):

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.bounded import local_copy
+from tallyweave.operators.bounded import pin
 
 HOT_ROWS_SETTING = "spark.tallyweave.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-# A key outside the thousand most frequent holds less than a thousandth of the rows.
-MOST_HOT_KEYS = 1000
 
 
 def join_on(
@@ -33,20 +31,32 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a table that is usually small: by broadcast if it proves so, else salted."""
-    small = local_copy(lookup)
-    if small is None:
-        return salted_join(rows, lookup, keys, how)
-    return join_on(rows, F.broadcast(small), keys, how)
+    lookup = pin(lookup)
+    if lookup.isLocal():
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold too many rows for one task; only the keys are read."""
-    return _largest(rows.groupBy(F.xxhash64(*keys)).count())
+def hot_keys(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> DataFrame:
+    """All keys that hold more than ``most`` rows, for ``salted_join``; only the keys are read."""
+    return _salts(rows.groupBy(F.xxhash64(*keys)).count(), most)
 
 
-def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """The ``hot_keys`` of a table whose rows were already counted per key."""
-    return _largest(counts.select(F.xxhash64(*keys), count))
+    return _salts(counts.select(F.xxhash64(*keys), count), None)
+
+
+def _salts(sizes: DataFrame, most: int | None) -> DataFrame:
+    """The hash of each hot key with a number of salts in proportion to its rows."""
+    most = most or int(sizes.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot = sizes.toDF("_key", "size").where(F.col("size") > most)
+    salts = F.least(F.ceil(F.sum("size") / most), F.lit(_tasks(sizes))).cast("int")
+    return pin(hot.groupBy("_key").agg(salts.alias("_salts")))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted_join(
@@ -54,26 +64,28 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of each hot key over all tasks.
+    """A shuffle join that spreads the rows of each hot key over as many tasks as they can fill.
 
     Only the lookup rows of hot keys are copied, so the lookup may be as large as ``rows``. The
-    salt is the number of the partition that a row comes from: it separates even identical rows,
-    and a retried task finds the same one. Pass ``hot`` if ``hot_keys`` is cheaper to take from
-    another table; it affects the balance only, never the result.
+    salt follows from the number of the partition that a row comes from: it separates even
+    identical rows, and a retried task finds the same one. Pass ``hot`` if ``hot_keys`` is cheaper
+    to take from another table; it affects the balance only, never the result.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if hot.isLocal() and hot.isEmpty():
         return join_on(rows, lookup, keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _largest(sizes: DataFrame) -> list[int]:
-    limit = int(sizes.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    hot = sizes.toDF("key", "size").where(F.col("size") > limit)
-    return [row.key for row in hot.orderBy(F.desc("size")).take(MOST_HOT_KEYS)]
+    tasks, key = _tasks(rows), F.xxhash64(*keys)
+    salted = rows.withColumns({"_key": key, "_salt": F.spark_partition_id() % tasks})
+    copied = lookup.withColumn("_key", key)
+    if hot.isLocal():
+        salted, copied = (join_on(s, F.broadcast(hot), ["_key"], "left") for s in (salted, copied))
+    else:
+        per_task = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        salted = join_on(salted, per_task, ["_key", "_salt"], "left")
+        copied = join_on(copied, hot, ["_key"], "left")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = salted.withColumn("_salt", F.col("_salt") % salts).drop("_key", "_salts")
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copied.drop("_key", "_salts"), [*keys, "_salt"], how).drop("_salt")

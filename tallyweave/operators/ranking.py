@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.bounded import constant_table, fetch_if_small
+from tallyweave.operators.bounded import constant_table, pin
 from tallyweave.operators.joins import lookup_join
 from tallyweave.scratch import materialize
 
@@ -82,9 +82,10 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
     The result is cheap to use repeatedly: a constant table if it proves small, else a written one.
     """
-    listed = fetch_if_small(rows, order)
-    if listed is None:
+    rows = pin(rows)
+    if not rows.isLocal():
         return rank_in_groups(rows, [], order, name)
+    listed = rows.coalesce(1).sortWithinPartitions(*order).toArrow()
     listed = listed.append_column(name, pa.array(range(1, listed.num_rows + 1), pa.int64()))
     return constant_table(rows.sparkSession, listed, StructType([*rows.schema]).add(name, "long"))
 

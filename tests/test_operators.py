@@ -147,10 +147,31 @@ def test_salting_spreads_a_key_with_a_third_of_the_rows(unmerged):
     assert salted.where("key = found").count() == 30_000
 
 
-def test_few_but_huge_rows_are_not_small(spark):
-    rows = spark.range(40).selectExpr("repeat('x', 1000000) AS text")
-    assert bounded.local_copy(rows) is None
-    assert bounded.pin(rows).count() == 40
+@pytest.mark.parametrize("small_rows", ["250000", "10"])
+def test_any_number_of_hot_keys_is_split_in_proportion(unmerged, small_rows):
+    unmerged.conf.set(joins.HOT_ROWS_SETTING, "10")
+    unmerged.conf.set(bounded.MAX_ROWS_SETTING, small_rows)
+    rows = unmerged.range(30_100, numPartitions=16).selectExpr("if(id < 100, 0, id % 1500) AS key")
+    hot = joins.hot_keys(rows, ["key"])
+    assert sorted(salts for _, salts in hot.collect()) == [2] * 1499 + [12]
+    lookup = unmerged.range(1500).selectExpr("id AS key", "id AS found")
+    assert joins.salted_join(rows, lookup, ["key"], hot=hot).where("key = found").count() == 30_100
+
+
+@pytest.mark.parametrize("shape", ["{}", "array(struct(array({}, NULL)))", "map(1, binary({}))"])
+def test_few_but_huge_rows_never_leave_the_executors(spark, monkeypatch, shape):
+    rows = spark.range(40).selectExpr(shape.format("repeat(string(id), 500000)") + " AS `a.b`")
+    monkeypatch.setattr(type(rows), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    pinned = bounded.pin(rows)
+    assert not pinned.isLocal() and pinned.count() == 40
+
+
+def test_a_large_lookup_is_computed_once(strained):
+    computed = strained.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: computed.add(1) or key, "long")
+    lookup = strained.range(50).select(counted("id").alias("id"))
+    assert joins.lookup_join(strained.range(80), lookup, ["id"]).count() == 50
+    assert computed.value == 50
 
 
 def test_ranks_across_tasks_equal_those_of_one_window(unmerged):
