@@ -19,6 +19,8 @@ from tallyweave.sources.filesystem import FileSystem
 
 # The arrays made from so much text still fit a processor's cache.
 PIECE_BYTES = 1 << 20
+# What a row weighs besides its text; this bounds the rows of a piece as well.
+ROW_BYTES = 64
 
 _shipped: WeakSet = WeakSet()
 _shipping = Lock()
@@ -52,7 +54,7 @@ def cuts(sizes: np.ndarray, most: int) -> Iterator[slice]:
 def pieces(values: pa.Array, most: int = PIECE_BYTES) -> Iterator[slice]:
     """Slices of an array of texts or lists with about ``most`` bytes or elements each."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return cuts(measure(values).fill_null(0).to_numpy() + 1, most)
+    return cuts(measure(values).fill_null(0).to_numpy() + ROW_BYTES, most)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +98,6 @@ def array_function(
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
-def text_bytes(rows: DataFrame) -> int:
-    """The size of all texts, counting one more byte for each."""
-    return rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-
-
 def unpack(packets: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers packed in the values of a binary column, one value after another."""
     return np.frombuffer(b"".join(packets.to_pylist()), dtype)

@@ -78,5 +78,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def stable_sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by their hash and so the same for any partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+    """At most ``most`` distinct rows, chosen by their hash and so the same for any partitioning.
+
+    Only about twice as many reach the task that makes the final choice.
+    """
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 62))
+    drawn = rows.where(lot / (1 << 62) <= 2 * most / max(rows.count(), 1))
+    return drawn.distinct().orderBy(lot).limit(most)

@@ -4,13 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.sources.filesystem import escape_glob
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
-}
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its own types and any further columns."""
