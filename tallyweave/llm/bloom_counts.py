@@ -10,7 +10,7 @@ n-grams before it sends them, packed per shard, so frequent ones load no shard m
 Single words are also counted exactly, by their 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyweave.llm.batches import gathered, map_batches, pack, text_pieces, unpack
-from tallyweave.llm.words import Words, extend, mix, run_starts, share_of
+from tallyweave.llm.words import Words, bounds_of, extend, mix, run_starts, share_of
 
 # Stands for the end of a text, and as a history for its start.
 END = np.uint64(0x5BD1E9955BD1E995)
@@ -75,15 +75,27 @@ def _entries(keys: np.ndarray, level: int, cells: int | np.ndarray) -> tuple[np.
 
 @dataclass(frozen=True)
 class Counts:
-    """Consecutive shards in memory; shard ``first + i`` has the cells from ``cell_bounds[i]``."""
+    """Some of the ``shards`` in memory; shard ``held[i]`` has the cells from ``cell_bounds[i]``."""
 
     shards: int
-    first: int
+    held: np.ndarray
     cell_bounds: np.ndarray
     cells: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
 
+    @classmethod
+    def of(cls, rows: Iterable[Mapping], shards: int) -> "Counts":
+        """Join rows of ``SHARD_SCHEMA``. Only keys of their shards may be looked up."""
+        rows = sorted(rows, key=lambda row: row["shard"])
+        columns = {"cells": np.uint64, "words": np.uint64, "word_counts": np.int64}
+        return cls(
+            shards,
+            np.array([row["shard"] for row in rows]),
+            bounds_of([len(row["cells"]) // 8 for row in rows]),
+            *(np.frombuffer(b"".join(row[c] for row in rows), t) for c, t in columns.items()),
+        )
+
     def of_words(self, words: np.ndarray) -> np.ndarray:
         """The exact count of each word."""
         if not len(self.words):
@@ -93,7 +105,7 @@ class Counts:
 
     def levels(self, ngrams: np.ndarray) -> np.ndarray:
         """The level of each n-gram, 0 if it is absent, by probing until a level is missing."""
-        shard = share_of(ngrams, self.shards) - self.first
+        shard = np.searchsorted(self.held, share_of(ngrams, self.shards))
         starts, sizes = self.cell_bounds[shard], np.diff(self.cell_bounds)[shard]
         levels, asked = np.zeros(len(ngrams), np.uint8), np.flatnonzero(sizes)
         for level in range(1, 64):

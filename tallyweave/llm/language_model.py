@@ -12,6 +12,7 @@ in its shards, and blocks of texts send their distinct probes there. The scores
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,15 +22,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
 from tallyweave.llm import bloom_counts
-from tallyweave.llm.batches import map_batches, pack, pieces, text_pieces, unpack
+from tallyweave.llm.batches import gathered, map_batches, pack, pieces, text_pieces, unpack
 from tallyweave.llm.bloom_counts import Counts, ngrams_of, previous, tokens_of
-from tallyweave.llm.words import bounds_of, run_starts
+from tallyweave.llm.words import run_starts, share_of
 from tallyweave.scratch import materialize
 
 BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20
 
 _FEWEST_SHARDS = 32
+_PART_BYTES = 16 << 20
 _BLOCK_BYTES = 8 << 20
 _HEAPS_FACTOR, _HEAPS_POWER = 6.0, 0.8
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -96,31 +98,33 @@ class LanguageModel:
         id_type = texts.schema["doc_id"].dataType.simpleString()
         if self.size > broadcast_bytes:
             return self._score_at_shards(texts, id_type)
-        shared, statistics = docs.sparkSession.sparkContext.broadcast(self._load()), self.statistics
+        return self._score_by_broadcast(texts, id_type)
+
+    def _score_by_broadcast(self, texts: DataFrame, id_type: str) -> DataFrame:
+        """The shards go out in parts, so the submitting process never holds the whole filter."""
+        statistics, context, parts = self.statistics, texts.sparkSession.sparkContext, []
+        part_of_shard = np.full(statistics.shards, -1, np.int16)
+        shards = self.table.toLocalIterator()
+        for rows in gathered(shards, lambda row: len(row.cells) + 2 * len(row.words), _PART_BYTES):
+            part_of_shard[[row.shard for row in rows]] = len(parts)
+            parts.append(context.broadcast(Counts.of(rows, statistics.shards)))
+            rows.clear()
+
+        def routed(ask: Callable[[Counts, np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
+            owners = part_of_shard[share_of(keys, statistics.shards)]
+            answers = np.zeros(len(keys), np.int64)
+            for number, part in enumerate(parts):
+                own = np.flatnonzero(owners == number)
+                answers[own] = ask(part.value, keys[own])
+            return answers
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lookups = partial(routed, Counts.of_words), partial(routed, Counts.levels)
             for piece in text_pieces(batches):
-                yield statistics.score(*piece.columns, shared.value.of_words, shared.value.levels)
+                yield statistics.score(*piece.columns, *lookups)
 
         return map_batches(texts, score, f"doc_id {id_type}, {_SCORES}")
 
-    def _load(self) -> Counts:
-        """All shards in one piece of memory, filled a partition at a time."""
-        sizes = np.zeros((self.statistics.shards, 2), np.int64)
-        for shard, *lengths in self.table.select(
-            "shard", F.length("cells"), F.length("words")
-        ).collect():
-            sizes[shard] = lengths
-        cell_bounds, word_bounds = bounds_of(sizes[:, 0] // 8), bounds_of(sizes[:, 1] // 8)
-        cells, words = np.empty(cell_bounds[-1], np.uint64), np.empty(word_bounds[-1], np.uint64)
-        word_counts = np.empty(word_bounds[-1], np.int64)
-        for row in self.table.toLocalIterator():
-            own_words = slice(*word_bounds[row.shard : row.shard + 2])
-            cells[slice(*cell_bounds[row.shard : row.shard + 2])] = np.frombuffer(row.cells, "u8")
-            words[own_words] = np.frombuffer(row.words, np.uint64)
-            word_counts[own_words] = np.frombuffer(row.word_counts, np.int64)
-        return Counts(self.statistics.shards, 0, cell_bounds, cells, words, word_counts)
-
     def _score_at_shards(self, texts: DataFrame, id_type: str) -> DataFrame:
         statistics = self.statistics
         blocks = map_batches(texts, _blocks, f"ids array<{id_type}>, texts array<string>")
@@ -175,19 +179,15 @@ def _questions(batches: Iterable[pa.RecordBatch], model: Statistics) -> Iterator
 
 
 def _answers(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    def one_shard(shard: int, cells: bytes = b"", words: bytes = b"", counts: bytes = b""):
-        arrays = map(np.frombuffer, (cells, words, counts), (np.uint64, np.uint64, np.int64))
-        return Counts(shards, shard, np.array([0, len(cells) // 8]), *arrays)
-
-    held = one_shard(-1)
+    held = Counts.of([], shards)
     for batch in batches:
         answers = []
         for row in batch.to_pylist():
             if row["block"] is None:
-                held = one_shard(row["shard"], row["cells"], row["words"], row["word_counts"])
+                held = Counts.of([row], shards)
                 continue
-            if held.first != row["shard"]:
-                held = one_shard(row["shard"])
+            if row["shard"] not in held.held:
+                held = Counts.of([row | {"cells": b"", "words": b"", "word_counts": b""}], shards)
             answers.append(
                 {
                     "block": row["block"],
