@@ -3,17 +3,45 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.llm.archive_reader import locate_records, read_records, resolve_revisits
+from tallyweave.llm.archive_writer import PAGE_ID_HEADER, write_archives
 from tallyweave.llm.decontamination import find_contamination
+from tallyweave.llm.jaccard import similarity_classes
 from tallyweave.llm.language_model import train_language_model
+from tallyweave.llm.license_texts import UNKNOWN, labelled_paragraphs
+from tallyweave.llm.licenses import scan_licenses, train_license_model
+from tallyweave.llm.main_text import extract_main_text, train_extractor
+from tallyweave.llm.page_layouts import labelled_pages
 from tallyweave.llm.quality import assess_quality
+from tallyweave.llm.repeated_spans import remove_repeated_spans
+from tallyweave.llm.secret_samples import labelled_samples
+from tallyweave.llm.secrets import KINDS, PATTERN_KINDS, find_secrets, train_randomness_model
 from tallyweave.llm.tables import load
 from tallyweave.llm.tokenizer import Tokenizer, tokenize
+from tallyweave.scratch import materialize, scratch_folder
 
 
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def web_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, each payload once, and report what reading the archives back gives."""
+    archives = write_archives(load(spark, sf_dir, "pages"), scratch_folder(spark, "web-archives"))
+    records = materialize(read_records(locate_records(archives), with_payloads=False))
+
+    def page_id(headers: str) -> Column:
+        return F.try_element_at(headers, F.lit(PAGE_ID_HEADER.lower())).cast("long")
+
+    return resolve_revisits(records).select(
+        page_id("headers").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id("original_headers").alias("refers_to"),
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good, and whether it is kept."""
     assessed = assess_quality(
@@ -50,6 +78,19 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of direct links."""
+    return similarity_classes(load(spark, sf_dir, "documents"))
+
+
+def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without the clutter around it."""
+    model = train_extractor(labelled_pages(spark))
+    return extract_main_text(load(spark, sf_dir, "pages"), model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of how many items."""
     found = find_contamination(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
@@ -61,3 +102,39 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         _list_digest(F.col("items")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def sentence_span_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that occurred before it, and how much it lost."""
+    return remove_repeated_spans(load(spark, sf_dir, "documents")).select(
+        "doc_id", "text", F.size("removed").cast("long").alias("n_removed_spans"), "n_removed_words"
+    )
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The places of secrets in each document, with a checksum of those that patterns found."""
+    docs = load(spark, sf_dir, "documents")
+
+    def listed(*kinds: str) -> Column:
+        chosen = F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    return find_secrets(docs, train_randomness_model(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(listed(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _list_digest(listed(*PATTERN_KINDS)).alias("base_sha256"),
+        F.array_join(listed(*KINDS), ",").alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The confirmed licence families of each document, and all notices found in it as JSON."""
+    model = train_license_model(labelled_paragraphs(spark))
+    unknown = F.filter("notices", lambda notice: notice["family"] == UNKNOWN)
+    return scan_licenses(load(spark, sf_dir, "documents"), model).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.size(unknown).cast("long").alias("n_unknown"),
+        F.to_json("notices").alias("notices"),
+    )
