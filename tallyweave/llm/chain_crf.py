@@ -71,7 +71,7 @@ def fit_chain_crf(chains: Sequence[tuple], ridge: float = 0.3) -> ChainCrf:
         for layer in reversed(layers):
             backward[layer - 1] += _message(backward[layer], bonus[layer])
         before = np.roll(forward, 1)
-        value = np.logaddexp(bonus, before).sum() - own @ label - bonus @ agrees
+        value = (np.logaddexp(bonus, before) - own * label - bonus * agrees).sum()
         is_true = _logistic(forward + backward - own)
         same = _logistic(bonus + np.logaddexp(0, before + backward) - np.logaddexp(before, backward))
         by_feature = np.bincount(which, (is_true - label)[where], len(names))

@@ -39,8 +39,13 @@ class _Element:
     first: int
     end: int = 0
     inherited: frozenset = frozenset()
-    # How many levels lie between the headline and the nearest ancestor that they have in common.
-    remoteness: int = 0
+    # The levels up from the headline to the nearest common ancestor, and from there down to here.
+    up: int = 4
+    down: int = 0
+
+    def level(self) -> int:
+        """1, or 0 if the parent holds nothing else and so merely wraps this element."""
+        return int((self.first, self.end) != (self.parent.first, self.parent.end))
 
 
 @dataclass(frozen=True)
@@ -151,17 +156,18 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
     def share(element: _Element) -> float:
         return (prose[element.end] - prose[element.first]) / (prose[-1] or 1)
 
-    around_headline = {}
-    element = None if headline is None else leaves[headline][2]
-    while element:
-        around_headline[element], element = len(around_headline), element.parent
+    around_headline, element, up = set(), elements[0] if headline is None else leaves[headline][2], 0
+    while element.parent:
+        around_headline.add(element)
+        element.up, up, element = up, up + element.level(), element.parent
     for element in elements[1:]:
         # A name such as "with-sidebar" means something else on an element that wraps the article.
         prefix = "around " if element in around_headline and share(element) > 0.5 else "in "
         own = _own_features(element.tag, element.attributes, prefix)
         own, above = own if vocabulary is None else own & vocabulary, element.parent.inherited
         element.inherited = above if own <= above else above | own
-        element.remoteness = around_headline.get(element, element.parent.remoteness or 4)
+        if element not in around_headline:
+            element.up, element.down = element.parent.up, element.parent.down + 1
 
     landmarks = [e for e in elements if e.tag in ("article", "main") and e in around_headline][-1:]
     features, joints, previous = [], [], None
@@ -174,7 +180,8 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
             f"length {min(len(text).bit_length(), 10)}",
             f"links {round(3 * linked)}",
             f"stop {text[-1] in '.!?。'}",
-            f"headline {side} {min(element.remoteness, 4)}",
+            f"headline {side} {min(element.up, 3)}",
+            f"path {side} {min(element.up, 3)} {min(element.down, 3)}",
             f"siblings {round(4 * share(parent))} {parent.tag in ('', 'body')}",
             f"page {5 * place // len(leaves)}",
             *(f"inside {e.tag} {e.first <= place < e.end}" for e in landmarks),
