@@ -51,11 +51,12 @@ def _salts(sizes: DataFrame, most: int | None) -> DataFrame:
     """The hash of each hot key with a number of salts in proportion to its rows."""
     most = most or int(sizes.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     hot = sizes.toDF("_key", "size").where(F.col("size") > most)
-    salts = F.least(F.ceil(F.sum("size") / most), F.lit(_tasks(sizes))).cast("int")
+    salts = F.least(F.ceil(F.sum("size") / most), F.lit(shuffle_tasks(sizes))).cast("int")
     return pin(hot.groupBy("_key").agg(salts.alias("_salts")))
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` starts out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -76,7 +77,7 @@ def salted_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if hot.isLocal() and hot.isEmpty():
         return join_on(rows, lookup, keys, how)
-    tasks, key = _tasks(rows), F.xxhash64(*keys)
+    tasks, key = shuffle_tasks(rows), F.xxhash64(*keys)
     salted = rows.withColumns({"_key": key, "_salt": F.spark_partition_id() % tasks})
     copied = lookup.withColumn("_key", key)
     if hot.isLocal():
