@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # As on a cluster, a failed task gets another attempt.
             "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
         }
@@ -50,6 +51,8 @@ def strained(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +61,12 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root: Path) -> str:
+    """The sample tables with added nulls and repeats if they are there, else the smallest ones."""
+    return str(data_root / ("odd" if (data_root / "odd").exists() else "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def large_dir(data_root: Path) -> str:
     return str(data_root / "sf0.1")

@@ -12,6 +12,7 @@ from tests.compare import assert_same, plan_of, run_sql
 # The fixtures that give each setting its session and its tables.
 SETTINGS = {
     "sample": ("spark", "sample_dir"),
+    "odd": ("spark", "odd_dir"),
     "dirty": ("spark", "dirty_dir"),
     "strained": ("strained", "dirty_dir"),
     "empty": ("spark", "empty_dir"),
