@@ -13,18 +13,16 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyweave.llm.batches import gathered, map_batches
 from tallyweave.llm.warc_records import parse_records, payload_digest
 from tallyweave.llm.zip_directory import STORED, DamagedArchive, Member, inflated, members
-from tallyweave.operators.joins import lookup_join
+from tallyweave.operators.joins import lookup_join, shuffle_tasks
+from tallyweave.workers import gathered, map_batches, open_store
 
 GZIP = 16 + zlib.MAX_WBITS
 RANGE_BYTES = 4 << 20
@@ -56,13 +54,6 @@ _RECORD = pa.schema(
 )
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, and the path within it."""
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 @contextmanager
 def _opened(path: str) -> Iterator[pa.NativeFile]:
     store, name = open_store(path)
@@ -90,8 +81,8 @@ def locate_records(archives: DataFrame) -> DataFrame:
 
     paths = archives.select("archive").dropna().distinct()
     # A path is a few bytes but much work, so Spark must not merge these partitions by size.
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(paths.repartition(tasks, "archive"), locate, from_arrow_schema(_LOCATION))
+    dealt = paths.repartition(shuffle_tasks(paths), "archive")
+    return map_batches(dealt, locate, from_arrow_schema(_LOCATION))
 
 
 def _locations(path: str) -> Iterator[tuple]:
@@ -109,7 +100,8 @@ def _locations(path: str) -> Iterator[tuple]:
                 if not member or min(offset, length) < 0 or offset + length > member.stored_size:
                     raise DamagedArchive(f"{index.name} points outside the archive: {entry}")
                 unindexed.pop(member, None)
-                yield path, member.name, holders[member] + offset, length, entry.get("url"), timestamp
+                start = holders[member] + offset
+                yield path, member.name, start, length, entry.get("url"), timestamp
         for member, start in unindexed.items():
             yield path, member.name, start, member.stored_size, None, None
 
@@ -148,8 +140,8 @@ def read_records(locations: DataFrame, with_payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(some, _RECORD)
 
     ranges = locations.select("archive", "offset", "length", "member")
-    tasks = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = ranges.repartition(tasks, "archive", F.expr(f"offset div {RANGE_BYTES}"))
+    stretch = F.expr(f"offset div {RANGE_BYTES}")
+    dealt = ranges.repartition(shuffle_tasks(ranges), "archive", stretch)
     ordered = dealt.sortWithinPartitions("archive", "offset", "length")
     return map_batches(ordered, read, from_arrow_schema(_RECORD))
 

@@ -14,19 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.archive_reader import GZIP, open_store
-from tallyweave.llm.batches import map_batches, pieces
+from tallyweave.llm.archive_reader import GZIP
+from tallyweave.llm.batches import pieces
 from tallyweave.llm.expressions import text_or_empty
 from tallyweave.llm.warc_records import format_record, payload_digest
 from tallyweave.operators.joins import lookup_join
 from tallyweave.scratch import materialize
 from tallyweave.sources.filesystem import FileSystem
+from tallyweave.workers import map_batches, open_store
 
 ARCHIVE_BYTES = 256 << 20
 PAGE_ID_HEADER = "Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _RECORDS, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 
 
@@ -37,7 +40,7 @@ def write_archives(
     captured_at: datetime | None = None,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a record per row of (page_id, url, html); return each file's ``archive`` and ``records``.
+    """Write a record per row of (page_id, url, html); list each ``archive`` with its ``records``.
 
     Of pages with one payload of at least ``least_revisit_bytes``, that with the greatest id is the
     response and the others are revisits of it; rows that tie for it are all responses. Null html is
@@ -50,7 +53,8 @@ def write_archives(
     folder = FileSystem(pages.sparkSession, folder).qualified(folder)
     captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
     payload = text_or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256)
+    rows = pages.select("page_id", "url", payload.alias("payload"), key.alias("key"))
     originals = (
         rows.where(F.length("payload") >= least_revisit_bytes)
         .groupBy("key")
@@ -96,7 +100,7 @@ def _record(page: dict, date: str) -> tuple[bytes, dict]:
     }
     block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
     mime = "warc/revisit" if is_revisit else "text/html"
-    return format_record(headers, block), {"url": url, "mime": mime, "status": 200, "digest": digest}
+    return format_record(headers, block), dict(url=url, mime=mime, status=200, digest=digest)
 
 
 def _sort_key(url: str) -> str:

@@ -1,48 +1,20 @@
 """Running array code over texts in Python workers, in pieces of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import tallyweave
-from tallyweave.scratch import scratch_folder
-from tallyweave.sources.filesystem import FileSystem
+from tallyweave.workers import ship_library
 
 # The arrays made from so much text still fit a processor's cache.
 PIECE_BYTES = 1 << 20
 # What a row weighs besides its text; this bounds the rows of a piece as well.
 ROW_BYTES = 64
 
-_shipped: WeakSet = WeakSet()
-_shipping = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, present and future, once per application."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package, content = Path(tallyweave.__file__).parent, io.BytesIO()
-        # A library that was itself imported from an archive came by --py-files.
-        if package.is_dir():
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            folder = scratch_folder(spark, "library")
-            path = f"{folder}/{folder.rsplit('/', 1)[-1]}.zip"
-            FileSystem(spark, path).write_bytes(path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _shipped.add(spark.sparkContext)
-
 
 def cuts(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``most`` plus their last element."""
@@ -64,25 +36,6 @@ def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[piece]
 
 
-def gathered(items: Iterable, weigh: Callable, most: int) -> Iterator[list]:
-    """Lists of consecutive items, each closed as soon as it weighs ``most``."""
-    held, weight = [], 0
-    for item in items:
-        held.append(item)
-        weight += weigh(item)
-        if weight >= most:
-            yield held
-            held, weight = [], 0
-    if held:
-        yield held
-
-
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
 def array_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:

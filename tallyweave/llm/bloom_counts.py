@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyweave.llm.batches import gathered, map_batches, pack, text_pieces, unpack
+from tallyweave.llm.batches import pack, text_pieces, unpack
 from tallyweave.llm.words import Words, bounds_of, extend, mix, run_starts, share_of
+from tallyweave.workers import gathered, map_batches
 
 # Stands for the end of a text, and as a history for its start.
 END = np.uint64(0x5BD1E9955BD1E995)

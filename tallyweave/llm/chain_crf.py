@@ -73,7 +73,8 @@ def fit_chain_crf(chains: Sequence[tuple], ridge: float = 0.3) -> ChainCrf:
         before = np.roll(forward, 1)
         value = (np.logaddexp(bonus, before) - own * label - bonus * agrees).sum()
         is_true = _logistic(forward + backward - own)
-        same = _logistic(bonus + np.logaddexp(0, before + backward) - np.logaddexp(before, backward))
+        agreeing = np.logaddexp(0, before + backward) - np.logaddexp(before, backward)
+        same = _logistic(bonus + agreeing)
         by_feature = np.bincount(which, (is_true - label)[where], len(names))
         by_joint = np.bincount(kind, (same - agrees) * (place > 0), len(kinds))
         return value, np.concatenate([by_feature, by_joint])

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import array_function, cuts, gathered, lists
+from tallyweave.llm.batches import array_function, cuts, lists
 from tallyweave.llm.expressions import spare_name, with_fields
 from tallyweave.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, extend, ranges, share_of
 from tallyweave.scratch import materialize
+from tallyweave.workers import gathered
 
 WINDOW = 10
 PART_BYTES = 16 << 20

@@ -13,7 +13,9 @@ _BLOCKS = frozenset(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_UNSHOWN = frozenset("audio canvas datalist iframe noscript object select svg template video".split())
+_UNSHOWN = frozenset(
+    "audio canvas datalist iframe noscript object select svg template video".split()
+)
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("td", "th", "tr")}
 _CLOSES |= dict.fromkeys(("td", "th"), ("td", "th"))
 
@@ -148,7 +150,7 @@ def _headline(leaves: list[tuple], title: str) -> int | None:
 
 
 def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks:
-    """The leaf blocks of a page. Ancestors' features outside a given ``vocabulary`` are left out."""
+    """The leaf blocks of a page; ancestors' features outside ``vocabulary`` are left out."""
     leaves, elements, title = _parse(html or "")
     headline = _headline(leaves, title)
     prose = [0.0, *accumulate(len(text) * (1 - linked) for text, linked, _ in leaves)]
@@ -156,7 +158,8 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
     def share(element: _Element) -> float:
         return (prose[element.end] - prose[element.first]) / (prose[-1] or 1)
 
-    around_headline, element, up = set(), elements[0] if headline is None else leaves[headline][2], 0
+    around_headline, up = set(), 0
+    element = elements[0] if headline is None else leaves[headline][2]
     while element.parent:
         around_headline.add(element)
         element.up, up, element = up, up + element.level(), element.parent

@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
-from tallyweave.llm.batches import gathered, map_batches, text_pieces
+from tallyweave.llm.batches import text_pieces
 from tallyweave.llm.expressions import spare_name, text_or_empty
 from tallyweave.llm.shingles import screen, shingle_sets
 from tallyweave.llm.token_groups import MOST_CELLS, MOST_MEMBERS, Group
 from tallyweave.operators.components import connected_components
 from tallyweave.operators.joins import hot_keys, lookup_join, salted_join
 from tallyweave.scratch import materialize
+from tallyweave.workers import gathered, map_batches
 
 WIDTH = 5
 PERCENT = 75
@@ -107,7 +108,8 @@ def _groups(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     )
     distinct = lookup_join(texts.drop("doc_id"), wanted, ["digest"]).dropDuplicates(["digest"])
-    ordered = distinct.repartitionByRange("anchor", "digest").sortWithinPartitions("anchor", "digest")
+    order = ["anchor", "digest"]
+    ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_group_row(members) for members in _runs(batches, width))
@@ -128,7 +130,8 @@ def _runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[list[tuple]
         rows = piece.drop_columns("text").to_struct_array()
         for row, shingles in zip(rows, np.split(hashes, bounds[1:-1])):
             too_large = (len(run) + 1) * (tokens + len(shingles)) > MOST_CELLS
-            if run and (too_large or len(run) == MOST_MEMBERS or row["anchor"] != run[0][0]["anchor"]):
+            is_full = too_large or len(run) == MOST_MEMBERS
+            if run and (is_full or row["anchor"] != run[0][0]["anchor"]):
                 yield run
                 run, tokens = [], 0
             run.append((row, shingles))
@@ -158,7 +161,8 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
                 group, shared = Group.read(row), row["shared"].values
                 n_groups, sizes = np.ones(len(group.tokens), np.int64), group.sizes
                 n_groups[shared.field("place").to_numpy()] = shared.field("count").to_numpy()
-                rows.append((group.number, sizes.min(), sizes.max(), group.probes(n_groups, percent)))
+                probes = group.probes(n_groups, percent)
+                rows.append((group.number, sizes.min(), sizes.max(), probes))
             yield pa.record_batch(list(map(list, zip(*rows))), ["a", "least", "most", "probes"])
 
     matrix = groups.select("group", F.posexplode("tokens").alias("place", "token"))
@@ -166,7 +170,8 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
     counted = lookup_join(matrix, common, ["token"]).groupBy("group")
     shared = counted.agg(F.collect_list(F.struct("place", "count")).alias("shared"))
     probing = groups.select(_STORED).join(shared, "group")
-    probes = materialize(map_batches(probing, probe, "a long, least long, most long, probes array<long>"))
+    schema = "a long, least long, most long, probes array<long>"
+    probes = materialize(map_batches(probing, probe, schema))
     probes = probes.select("a", "least", "most", F.explode("probes").alias("token"))
 
     others = probes.toDF("b", "other_least", "other_most", "token")

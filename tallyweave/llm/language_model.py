@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
 from tallyweave.llm import bloom_counts
-from tallyweave.llm.batches import gathered, map_batches, pack, pieces, text_pieces, unpack
+from tallyweave.llm.batches import pack, pieces, text_pieces, unpack
 from tallyweave.llm.bloom_counts import Counts, ngrams_of, previous, tokens_of
 from tallyweave.llm.words import run_starts, share_of
 from tallyweave.scratch import materialize
+from tallyweave.workers import gathered, map_batches
 
 BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20

@@ -20,7 +20,12 @@ NAMES = {
     "MPL": ["Mozilla Public License", "MPL-2.0", "MPL 1.1"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "CC BY license", "Creative Commons Attribution 4.0"],
     "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
-    "CC-BY-NC": ["CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+    ],
     "CC-BY-ND": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
     "public-domain": ["CC0 1.0", "CC0 license", "Creative Commons Zero", "The Unlicense"],
 }
@@ -123,13 +128,17 @@ def labelled_paragraphs(spark: SparkSession, per_family: int = 150) -> DataFrame
         return f"{random.choice(['', '', holder, f'{holder} All rights reserved.'])} {text}"
 
     def ordinary() -> str:
-        scattered = (f"{word} {invented(1)}" for word in random.sample(words, random.randint(0, 12)))
+        chosen = random.sample(words, random.randint(0, 12))
+        scattered = (f"{word} {invented(1)}" for word in chosen)
         return random.choice(_LOOKALIKES) if random.random() < 0.3 else " ".join(scattered)
 
     labelled = [(notice(f), f) for f in [*TEMPLATES, UNKNOWN, UNKNOWN] for _ in range(per_family)]
     labelled += [(ordinary(), NO_LICENSE) for _ in range(5 * per_family)]
     rows = [
-        {"paragraph": f"{text} {invented(1)} {ordinary() * (random.random() < 0.2)}", "family": family}
+        {
+            "paragraph": f"{text} {invented(1)} {ordinary() * (random.random() < 0.2)}",
+            "family": family,
+        }
         for text, family in labelled
     ]
     return constant_rows(spark, rows, "paragraph string, family string")

@@ -123,7 +123,8 @@ class _Examples:
     """Labelled paragraphs as a sparse matrix; the last feature, which all have, is the bias."""
 
     def __init__(self, rows: Sequence, features: Mapping[str, int], classes: list[str]):
-        known = [[features[g] for g in row.ngrams if g in features] + [len(features)] for row in rows]
+        bias = len(features)
+        known = [[features[g] for g in row.ngrams if g in features] + [bias] for row in rows]
         self.rows = np.repeat(np.arange(len(rows)), [len(some) for some in known])
         self.features = np.array([number for some in known for number in some], int)
         self.truth = np.eye(len(classes))[[classes.index(row.family) for row in rows]].T
@@ -166,7 +167,8 @@ def train_license_model(
     rows is held out to choose the temperature, and the threshold that reaches ``precision``.
     """
     sample = stable_sample(labelled.select("paragraph", "family").dropna(), most_paragraphs)
-    rows = sample.select(let(_words(F.col("paragraph")), _ngrams).alias("ngrams"), "family").collect()
+    ngrams = let(_words(F.col("paragraph")), _ngrams)
+    rows = sample.select(ngrams.alias("ngrams"), "family").collect()
     fitting = [row for place, row in enumerate(rows) if place % 5 != 4]
     classes = [NO_LICENSE, UNKNOWN, *sorted({row.family for row in rows} - {NO_LICENSE, UNKNOWN})]
     seen = Counter(gram for row in fitting if row.family != NO_LICENSE for gram in row.ngrams)
@@ -182,7 +184,8 @@ def train_license_model(
 
     listed = [{"family": family, "text": t} for family, some in templates.items() for t in some]
     texts = constant_rows(labelled.sparkSession, listed, "family string, text string")
-    parsed = texts.select("family", F.array_distinct(let(_words(F.col("text")), _bigrams))).collect()
+    bigrams = F.array_distinct(let(_words(F.col("text")), _bigrams))
+    parsed = texts.select("family", bigrams).collect()
     return LicenseModel(
         classes,
         bias,

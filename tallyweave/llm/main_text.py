@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import array_function, map_batches
+from tallyweave.llm.batches import array_function
 from tallyweave.llm.chain_crf import ChainCrf, fit_chain_crf
 from tallyweave.llm.expressions import stable_sample, text_or_empty
 from tallyweave.llm.html_blocks import page_blocks
+from tallyweave.workers import map_batches
 
 TRAINING_PAGES = 5000
 

@@ -37,7 +37,8 @@ class _Page:
 
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.style = self.random.choice(["semantic"] * 4 + ["named"] * 4 + ["unnamed", "tabular"])
+        self.pick = self.random.choice
+        self.style = self.pick(["semantic"] * 4 + ["named"] * 4 + ["unnamed", "tabular"])
         self.main_text: list[str] = []
 
     def maybe(self, chance: float) -> bool:
@@ -49,29 +50,33 @@ class _Page:
         return " ".join(words).capitalize()
 
     def prose(self, most: int = 60) -> str:
-        return self.words(self.random.choice([1, 8, 8]), most) + "." * self.maybe(0.85)
+        return self.words(self.pick([1, 8, 8]), most) + "." * self.maybe(0.85)
 
     def several(self, make, least: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
     def part(self, kind: str, content: str) -> str:
         tag, names = PARTS[kind]
-        naming = f' {self.random.choice(["class", "id"])}="{self.random.choice(names.split())}"'
+        naming = f' {self.pick(["class", "id"])}="{self.pick(names.split())}"'
         if tag and (kind == "form" or self.style == "semantic" and kind != "notice"):
             if self.maybe(0.85):
                 return f"<{tag}{naming * self.maybe(0.3)}>{content}</{tag}>"
         if self.style in ("unnamed", "tabular") and kind not in ("advert", "notice", "extras"):
             naming = f' class="{self.words(1, 1)}"' * self.maybe(0.5)
-        tag = self.random.choice(["div"] * 6 + ["section"])
+        tag = self.pick(["div"] * 6 + ["section"])
         return f"<{tag}{naming}>{content}</{tag}>"
 
     def links(self, most_words: int = 2) -> str:
-        item = self.random.choice(["<li>{}</li>", "<li>{}</li>", "<li>{}", "{} | ", "<p>{}</p>"])
-        links = self.several(lambda: item.format(f'<a href="/">{self.words(1, most_words)}</a>'), 2, 7)
+        item = self.pick(["<li>{}</li>", "<li>{}</li>", "<li>{}", "{} | ", "<p>{}</p>"])
+        link = item.format('<a href="/">{}</a>')
+        links = self.several(lambda: link.format(self.words(1, most_words)), 2, 7)
         return f"<ul>{links}</ul>" if "<li>" in item else links
 
     def blurb(self, most: int = 40) -> str:
-        return self.random.choice(["{}", "<p>{}</p>"]).format(self.prose(most))
+        return self.pick(["{}", "<p>{}</p>"]).format(self.prose(most))
+
+    def teasers(self, chance_of_links: float, most: int) -> str:
+        return self.links(8) if self.maybe(chance_of_links) else self.blurb(most)
 
     def heading(self) -> str:
         level = self.random.randint(2, 4)
@@ -82,27 +87,27 @@ class _Page:
         content = author + self.several(lambda: f"<p>{self.prose(120)}</p>", 1, 2)
         content += '<a href="#">Reply</a>' * self.maybe(0.3)
         forms = [self.part("comment", content), f"<article>{content}</article>", content]
-        return self.random.choice([forms[0], *forms])
+        return self.pick([forms[0], *forms])
 
     def clutter(self, kind: str) -> str:
-        logo = self.random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"])
+        logo = self.pick(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"])
         makers = {
             "header": lambda: logo.format(self.words(1, 3)) + self.blurb(12) * self.maybe(0.5),
             "menu": self.links,
             "notice": lambda: self.blurb() + "<button>OK</button>" * self.maybe(0.5),
             "advert": lambda: self.blurb(70),
-            "sidebar": lambda: self.several(
-                lambda: self.heading() + (self.links(8) if self.maybe(0.5) else self.blurb(90)), 1, 3
-            ),
-            "extras": lambda: self.heading() + (self.links(8) if self.maybe(0.7) else self.blurb(15)),
+            "sidebar": lambda: self.several(lambda: self.heading() + self.teasers(0.5, 90), 1, 3),
+            "extras": lambda: self.heading() + self.teasers(0.7, 15),
             "comments": lambda: self.heading() + self.several(self.comment, 1, 6),
-            "form": lambda: self.blurb(20) + f"<label>{self.words(1, 3)}</label><button>Go</button>",
-            "footer": lambda: "&copy; " * self.maybe(0.5) + self.blurb(70) + self.links() * self.maybe(0.4),
+            "form": lambda: f"{self.blurb(20)}<label>{self.words(1, 3)}</label><button>Go</button>",
+            "footer": lambda: (
+                "&copy; " * self.maybe(0.5) + self.blurb(70) + self.links() * self.maybe(0.4)
+            ),
         }
         if kind == "hidden":
             return f'<div style="display:none">{self.blurb()}</div>'
         if kind in ("advert", "notice") and self.maybe(0.15):
-            return f'<p class="{self.random.choice(PARTS[kind][1].split())}">{self.prose()}</p>'
+            return f'<p class="{self.pick(PARTS[kind][1].split())}">{self.prose()}</p>'
         return self.part(kind, makers[kind]())
 
     def some(self, **chances: float) -> str:
@@ -111,7 +116,7 @@ class _Page:
     def content(self, form: str, text: str) -> str:
         self.main_text.append(text)
         first, space, rest = text.partition(" ")
-        mark = self.random.choice(["{}"] * 5 + ["<b>{}</b>", '<a href="/">{}</a>' if rest else "{}"])
+        mark = self.pick(["{}"] * 5 + ["<b>{}</b>", '<a href="/">{}</a>' if rest else "{}"])
         return form.format(mark.format(first) + space + rest)
 
     def passage(self, paragraph: str) -> str:
@@ -119,27 +124,28 @@ class _Page:
             return self.several(lambda: self.content(form, self.words(1, most)), 2, 4)
 
         makers = [
-            lambda: self.content(self.random.choice(["<h2>{}</h2>", "<h3>{}</h3>"]), self.words(1, 8)),
-            lambda: self.random.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items("<li>{}</li>", 25)),
+            lambda: self.content(self.pick(["<h2>{}</h2>", "<h3>{}</h3>"]), self.words(1, 8)),
+            lambda: self.pick(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items("<li>{}</li>", 25)),
             lambda: self.content("<blockquote><p>{}</p></blockquote>", self.prose()),
-            lambda: self.content(self.random.choice(["<pre>{}</pre>", "<h4>{}</h4>"]), self.words(2, 20)),
-            lambda: self.content("<figure><img><figcaption>{}</figcaption></figure>", self.prose(15)),
+            lambda: self.content(self.pick(["<pre>{}</pre>", "<h4>{}</h4>"]), self.words(2, 20)),
+            lambda: self.content("<figure><img><figcaption>{}</figure>", self.prose(15)),
             lambda: f"<table><tr>{items('<th>{}', 3)}<tr>{items('<td>{}', 9)}</table>",
-            lambda: self.clutter(self.random.choice(["advert", "advert", "notice", "hidden"])),
-            lambda: self.clutter(self.random.choice(["advert", "extras", "form"])),
+            lambda: self.clutter(self.pick(["advert", "advert", "notice", "hidden"])),
+            lambda: self.clutter(self.pick(["advert", "extras", "form"])),
         ]
         if self.maybe(0.3):
-            return self.random.choice(makers)()
+            return self.pick(makers)()
         return self.content(paragraph, self.prose(200))
 
     def article(self, title: str) -> str:
         forms = ["<h1>{}</h1>"] * 5 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>"]
-        headline = self.content(self.random.choice(forms), title) if self.maybe(0.88) else ""
-        paragraph = self.random.choice(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>"])
-        body = self.several(lambda: self.passage(paragraph), 1, self.random.choice([1, 3, 8, 16]))
+        headline = self.content(self.pick(forms), title) if self.maybe(0.88) else ""
+        paragraph = self.pick(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>"])
+        body = self.several(lambda: self.passage(paragraph), 1, self.pick([1, 3, 8, 16]))
         body = self.part("body", body) if self.maybe(0.3) else body
         is_marked = self.style in ("semantic", "named")
-        body += self.some(extras=0.25, footer=0.1, comments=0.15, menu=0.05, sidebar=0.05) * is_marked
+        trailer = self.some(extras=0.25, footer=0.1, comments=0.15, menu=0.05, sidebar=0.05)
+        body += trailer * is_marked
         if self.maybe(0.1):
             return headline + self.part("article", body)
         return self.part("article", self.some(menu=0.05) + headline + self.some(extras=0.1) + body)
@@ -156,7 +162,7 @@ class _Page:
         body = top + "".join(columns) + self.some(footer=0.9, notice=0.2)
         body = self.part("wrapper", body) if self.maybe(0.3) else body
         body = f"<form>{body}</form>" if self.maybe(0.02) else body
-        shown = self.random.choice([title, title, f"{title} | {self.words(1, 2)}", self.words(1, 5)])
+        shown = self.pick([title, title, f"{title} | {self.words(1, 2)}", self.words(1, 5)])
         return f"<html><head><title>{shown}</title></head><body>{body}</body></html>"
 
 

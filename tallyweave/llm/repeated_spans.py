@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import gathered, map_batches, ship_library, text_pieces
+from tallyweave.llm.batches import text_pieces
 from tallyweave.llm.expressions import spare_name, with_fields
 from tallyweave.llm.words import Words, bounds_of, extend, ranges, run_starts
 from tallyweave.operators.joins import lookup_join
+from tallyweave.workers import gathered, map_batches, ship_library
 
 _SPANS_PER_BLOCK = 1_000_000
 _STOPS, _CLOSERS = np.frombuffer(b".!?", np.uint8), np.frombuffer(b"\"')]", np.uint8)
@@ -91,7 +92,7 @@ def _spans(texts: pa.Array, size: SpanSize) -> dict[str, np.ndarray]:
 
 
 def _span_rows(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa.RecordBatch]:
-    """The spans of texts that arrive in order; ``check`` is null where a repeat is already known."""
+    """The spans of texts that arrive in order; ``check`` is null for a known repeat."""
 
     def of_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
         spans = _spans(piece["text"], size)
@@ -148,7 +149,7 @@ def _cut_all(texts: pa.Array, places: pa.Array) -> pa.Array:
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text, ...) with its later copies of passages cut from ``text``.
+    """Every row of ``docs`` (doc_id, text, ...) with later copies of passages cut from ``text``.
 
     Spans are equal if their words are, with A-Z in lower case. The first occurrence is the earliest
     in the document with the least id; null ids come last, and a hash orders different texts with
@@ -164,7 +165,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     order = [F.col("doc_id").asc_nulls_last(), "key"]
     id_type = docs.select("doc_id").schema[0].dataType.simpleString()
     spans = map_batches(
-        keyed.select("doc_id", F.col(key).alias("key"), text.alias("text")).sortWithinPartitions(order),
+        keyed.select("doc_id", key, text).toDF("doc_id", "key", "text").sortWithinPartitions(order),
         lambda batches: _span_rows(batches, size),
         f"doc_id {id_type}, key long, place long, hash long, check int",
     )

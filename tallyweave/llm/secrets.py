@@ -36,11 +36,11 @@ _SPANS = "array<struct<start: int, rank: int, end: int, match: string>>"
 def _steps(token: Column) -> Column:
     """For each character a number that names it together with the one before."""
     table = constant(_STATES, "array<int>")
-    states = F.transform(F.split(token, ""), lambda c: F.coalesce(F.get(table, F.ascii(c)), F.lit(0)))
+    states = F.transform(F.split(token, ""), lambda c: F.zeroifnull(F.get(table, F.ascii(c))))
     return let(
         states,
         lambda known: F.transform(
-            known, lambda state, i: F.coalesce(F.get(known, i - 1), F.lit(0)) * len(_ALPHABET) + state
+            known, lambda state, i: F.zeroifnull(F.get(known, i - 1)) * len(_ALPHABET) + state
         ),
     )
 
@@ -121,7 +121,10 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     )
     random = F.filter(_matches(text, CANDIDATE, "random"), lambda s: model.is_random(s["match"]))
     found = F.concat(
-        assignments, _matches(text, ACCESS_KEY, "access"), _matches(text, HEXADECIMAL, "hex"), random
+        assignments,
+        _matches(text, ACCESS_KEY, "access"),
+        _matches(text, HEXADECIMAL, "hex"),
+        random,
     )
 
     def informative(spans: Column) -> Column:
@@ -148,7 +151,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[REDACTED]") -> DataFrame:
-    """Replace each stretch of ``text`` that secrets cover by ``mask``; all else stays, nulls too."""
+    """Replace each stretch of ``text`` that secrets cover by ``mask``; nulls and the rest stay."""
     text = F.make_valid_utf8(text_or_empty())
 
     def masked(spans: Column, reach: Column, wide: Column) -> Column:

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import ROW_BYTES, gathered, lists, map_batches, pack, text_pieces, unpack
+from tallyweave.llm.batches import ROW_BYTES, lists, pack, text_pieces, unpack
 from tallyweave.llm.words import Words, bounds_of, extend, ranges, run_starts, share_of
+from tallyweave.workers import gathered, map_batches
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 # With the weight of each row, this keeps a block within the 65,535 texts that 16 bits can name.
@@ -55,7 +56,8 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * spark.sparkContext.defaultParallelism)
+    fewest = 4 * spark.sparkContext.defaultParallelism
+    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), fewest)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     facts = f"doc_id {id_type}, digest binary, n_shingles long, anchor long"
     packet = "bucket long, block long, shingles binary, owners binary, "
@@ -66,7 +68,8 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
             (piece.drop_columns("text"), *shingle_sets(piece["text"], width))
             for piece in text_pieces(batches)
         )
-        for block in gathered(sets, lambda s: ROW_BYTES * len(s[0]) + len(s[1]), _SHINGLES_PER_BLOCK):
+        blocks = gathered(sets, lambda s: ROW_BYTES * len(s[0]) + len(s[1]), _SHINGLES_PER_BLOCK)
+        for block in blocks:
             yield _packets(block, buckets, sent_share=min(1, 2 * (100 - percent) / 100))
 
     def judge(packets: pa.Table) -> pa.Table:

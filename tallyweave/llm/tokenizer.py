@@ -36,7 +36,7 @@ _LONGEST_REMEMBERED = 64
 _REMEMBERED_PAIRS = 1 << 18
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 # Tells the supported models from those that normalise text or segment it in another way.
-_PROBE = "  Unbelievably ﬁne\tＡ́  tokenizations,\n12 345 \U0001faff <s> "
+_PROBE = "  Unbelievably ﬁne\tＡ\u0301  tokenizations,\n12 345 \U0001faff <s> "
 
 
 class Vocabulary:
@@ -185,7 +185,7 @@ def _text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 _loaded: dict[bytes, Vocabulary] = {}

@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "\n\n\t\r\x0b\x0c",
     "one",
     "Two  words",
-    "İstanbul ÉCOLE ǅ K K straße",
-    "no break wide\u0085next\x1cfield",
-    "nul\x00inside ﻿mark 😀😀 漢字かな ▁low ▁▁line",
+    "İstanbul ÉCOLE ǅ K \u212a straße",
+    "no\u00a0break\u2003wide\u0085next\x1cfield",
+    "nul\x00inside \ufeffmark 😀😀 漢字かな ▁low ▁▁line",
     "x" * 5000,
     "same line\nsame line\n \nsame line\r\nsame line",
     "a a a a a a a a a a a a",

@@ -79,7 +79,7 @@ def test_dropping_keeps_columns_and_repeats_and_either_table_may_be_empty(spark)
     assert find_contamination(docs.limit(0), items).collect() == []
 
 
-def test_the_query_equals_its_sql_and_shuffles_nothing(spark, corpus_dir):
-    result = queries.benchmark_contamination(spark, corpus_dir)
+def test_the_query_equals_its_sql_and_shuffles_nothing(spark, odd_dir):
+    result = queries.benchmark_contamination(spark, odd_dir)
     assert "Exchange" not in plan_of(result)
-    assert_same(result, run_sql(specification(queries.benchmark_contamination), corpus_dir))
+    assert_same(result, run_sql(specification(queries.benchmark_contamination), odd_dir))

@@ -46,9 +46,9 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def test_the_query_on_the_sample_corpus(spark, corpus_dir):
-    pairs = [(doc["doc_id"], doc["text"]) for doc in stored(corpus_dir, "documents")]
-    assert same_rows(queries.jaccard_components(spark, corpus_dir), joined_by_hand(pairs))
+def test_the_query_on_the_sample_corpus(spark, odd_dir):
+    pairs = [(doc["doc_id"], doc["text"]) for doc in stored(odd_dir, "documents")]
+    assert same_rows(queries.jaccard_components(spark, odd_dir), joined_by_hand(pairs))
 
 
 def test_huge_families_chains_boilerplate_ties_and_odd_rows(strained):
@@ -69,7 +69,8 @@ def test_huge_families_chains_boilerplate_ties_and_odd_rows(strained):
 @pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 40)])
 def test_texts_of_few_words_of_which_every_shingle_is_frequent(spark, width, percent):
     random = Random(width)
-    texts = [" ".join(random.choices("abcdefghijklmnop", k=random.randint(1, 9))) for _ in range(400)]
+    words = "abcdefghijklmnop"
+    texts = [" ".join(random.choices(words, k=random.randint(1, 9))) for _ in range(400)]
     found = similarity_classes(documents(spark, texts), width, percent)
     assert same_rows(found, joined_by_hand(list(enumerate(texts)), width, percent))
 
@@ -94,7 +95,8 @@ def test_the_screen_sets_aside_texts_that_share_only_boilerplate(spark):
     boilerplate = prose(random, 20)
     texts = [f"{boilerplate} {prose(random, 200)}" for _ in range(50)]
     docs = documents(spark, [*texts, texts[7]]).withColumn("digest", F.unhex(F.md5("text")))
-    assert same_rows(screen(docs, 5, 75).where("anchor IS NOT NULL").select("doc_id"), [(7,), (50,)])
+    passed = screen(docs, 5, 75).where("anchor IS NOT NULL")
+    assert same_rows(passed.select("doc_id"), [(7,), (50,)])
 
 
 def test_a_group_stays_closed_to_queries_whose_bound_is_too_low():

@@ -68,11 +68,11 @@ def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(spark):
         assert found[doc_id] == pytest.approx({"doc_id": doc_id, **exact.scores(text)})
 
 
-def test_the_query_has_exact_base_scores_and_few_filter_errors(spark, corpus_dir):
-    texts = {doc["doc_id"]: doc["text"] for doc in stored(corpus_dir, "documents")}
+def test_the_query_has_exact_base_scores_and_few_filter_errors(spark, odd_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in stored(odd_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     exact = ExactModel([text for doc_id, text in texts.items() if doc_id not in held_out])
-    result = queries.bloom_lm_scores(spark, corpus_dir)
+    result = queries.bloom_lm_scores(spark, odd_dir)
     found, error, total = by_id(result), 0, 0
     for doc_id, text in texts.items():
         expected = exact.scores(text)

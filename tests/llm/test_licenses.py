@@ -74,11 +74,11 @@ def test_odd_rows_and_notices_deep_in_a_very_long_text(spark, model):
     assert scan_licenses(docs, untrained).where("size(notices) > 0").isEmpty()
 
 
-def test_the_query_is_native_and_finds_the_notices_of_the_sample_corpus(spark, corpus_dir):
-    result = queries.license_scan(spark, corpus_dir)
+def test_the_query_is_native_and_finds_the_notices_of_the_sample_corpus(spark, odd_dir):
+    result = queries.license_scan(spark, odd_dir)
     assert not re.search("Exchange|Python|Arrow", plan_of(result))
     found = by_id(result)
-    for doc in stored(corpus_dir, "documents"):
+    for doc in stored(odd_dir, "documents"):
         text = doc["text"] or ""
         expected = [family for notice, family in SAMPLE_NOTICES.items() if notice in text]
         if expected or not re.search("Licens|reserved|rights|Released", text):

@@ -41,7 +41,8 @@ def test_markup_is_cut_into_tidy_blocks():
     html = """<!DOCTYPE html><head><title>T</title><style>p{}</style><script>x="</p><p>no"</script>
     <p title="a>b">one <b>bo</b>ld<br>line &amp;lt; &#233;&nbsp;&eacute 1 < 2<!-- <p>no --><p> two
     \t<svg><text>no</text></svg><svg/>words<ul><li>a<li>b</ul></i></div>tail<select><option>no"""
-    assert page_blocks(html).texts == ["one bold line &lt; é é 1 < 2", "two words", "a", "b", "tail"]
+    expected = ["one bold line &lt; é é 1 < 2", "two words", "a", "b", "tail"]
+    assert page_blocks(html).texts == expected
 
 
 @pytest.mark.parametrize("unit", ["<div>a", "<", "<a b='", "<!--", "</p>", "<script>", "&#1", "1"])
@@ -65,7 +66,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 
 def test_training_learns_to_label_a_mute_position_by_its_neighbours():
-    chains = [([[name], ["mute"], [name]], ["x"] * 3, [name == "yes"] * 3) for name in ("yes", "no")]
+    chains = [([[end], ["mute"], [end]], ["x"] * 3, [end == "yes"] * 3) for end in ("yes", "no")]
     crf = fit_chain_crf(chains * 20)
     assert [crf.decode(*chain[:2]) for chain in chains] == [[True] * 3, [False] * 3]
 
@@ -92,12 +93,13 @@ def test_odd_rows_and_a_very_long_page(spark, model):
     assert main_texts(train_extractor(labelled_pages(spark, 1).limit(0)), [long]) == [""]
 
 
-def test_the_query_finds_the_articles_of_the_sample_pages(spark, corpus_dir):
-    result = queries.html_main_text(spark, corpus_dir)
+def test_the_query_finds_the_articles_of_the_sample_pages(spark, odd_dir):
+    result = queries.html_main_text(spark, odd_dir)
     assert "Exchange" not in plan_of(result)
     found = by_id(result, "page_id")
-    for page in stored(corpus_dir, "pages"):
+    for page in stored(odd_dir, "pages"):
         article = "".join(re.findall("<article>(.*)</article>", page["html"] or "", re.DOTALL))
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
-        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+        expected = [page["page_id"], page["url"], text, len(text)]
+        assert list(found[page["page_id"]].values()) == expected

@@ -27,7 +27,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     random = Random(1)
     clean, item = [prose(random, 150) for _ in range(29)] + [prose(random, 3000)], prose(random, 20)
     # The password is made up.
-    secret, junk = f"{prose(random, 90)} password=hunter22 é", prose(random, 90).replace(" ", "### ")
+    secret = f"{prose(random, 90)} password=hunter22 é"
+    junk = prose(random, 90).replace(" ", "### ")
     copies = [clean[3], clean[4] + " One more."]
     texts = [*clean, secret, f"{prose(random, 90)} {item}", *copies, junk, *ODD_TEXTS]
     folder = write_corpus(tmp_path, texts, [item])
@@ -43,7 +44,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
     for doc_id, text in enumerate([*clean, secret.replace("password=hunter22", "[REDACTED]")]):
         row = encoded[doc_id]
-        assert (row["ids"], row["n_chars"], row["lossless"]) == (library.encode(text), len(text), True)
+        assert row["lossless"] and (row["ids"], row["n_chars"]) == (library.encode(text), len(text))
 
 
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path):

@@ -38,13 +38,13 @@ def test_the_counts_of_odd_and_very_long_texts(spark):
         assert not (found[doc_id]["base_failed"] and found[doc_id]["kept"])
 
 
-def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, corpus_dir):
-    found = by_id(queries.quality_rules(spark, corpus_dir))
-    for doc in stored(corpus_dir, "documents"):
+def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, odd_dir):
+    found = by_id(queries.quality_rules(spark, odd_dir))
+    for doc in stored(odd_dir, "documents"):
         assert counted_by_hand(doc["text"]).items() <= found[doc["doc_id"]].items()
     verdicts = Counter(
         (label["quality"], found[label["doc_id"]]["kept"])
-        for label in stored(corpus_dir, "labels")
+        for label in stored(odd_dir, "labels")
         if not found[label["doc_id"]]["base_failed"]
     )
     assert verdicts[1, True] > 99 * verdicts[1, False]
@@ -79,6 +79,6 @@ def test_filtering_keeps_columns_repeats_and_a_corpus_without_junk(spark):
         assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 
-def test_measuring_needs_no_shuffle_and_no_python(spark, corpus_dir):
-    plan = plan_of(quality.measure(spark.read.parquet(f"{corpus_dir}/documents.parquet")))
+def test_measuring_needs_no_shuffle_and_no_python(spark, odd_dir):
+    plan = plan_of(quality.measure(spark.read.parquet(f"{odd_dir}/documents.parquet")))
     assert not re.search("Exchange|Python|Arrow", plan)

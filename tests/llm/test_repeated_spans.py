@@ -1,13 +1,23 @@
 """Span deduplication against a loop over all sentences in order."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tallyweave.llm import queries
 from tallyweave.llm.repeated_spans import SpanSize, remove_repeated_spans
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows, stored, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    rows,
+    stored,
+    with_clashes,
+    words_of,
+)
 
 
 def sentences_of(text: str) -> list[tuple[int, int]]:
@@ -40,9 +50,9 @@ def kept_by_hand(texts: list, size: SpanSize = SpanSize()) -> list[list[str]]:
     return kept
 
 
-def test_the_query_on_the_sample_corpus(spark, corpus_dir):
-    docs = sorted(stored(corpus_dir, "documents"), key=lambda doc: doc["doc_id"])
-    found = by_id(queries.sentence_span_dedup(spark, corpus_dir))
+def test_the_query_on_the_sample_corpus(spark, odd_dir):
+    docs = sorted(stored(odd_dir, "documents"), key=lambda doc: doc["doc_id"])
+    found = by_id(queries.sentence_span_dedup(spark, odd_dir))
     for doc, kept in zip(docs, kept_by_hand([doc["text"] for doc in docs]), strict=True):
         row = found[doc["doc_id"]]
         assert words_of(row["text"]) == kept
@@ -80,5 +90,5 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     docs = with_clashes(rows(spark, pairs, partitions=2), "removed", "key", "place")
     found = remove_repeated_spans(docs).select("doc_id", "text", "n_removed_words", "key").collect()
     expected = [*[(1, text, 0)] * 3, (2, "", 60), (None, "", 60), (2, "other", 0)]
-    assert sorted(map(tuple, found), key=str) == sorted([(*row, "mine") for row in expected], key=str)
+    assert Counter(map(tuple, found)) == Counter((*row, "mine") for row in expected)
     assert remove_repeated_spans(docs.limit(0)).collect() == []

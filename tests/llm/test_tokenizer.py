@@ -34,7 +34,7 @@ def assert_like_the_library(vocabulary: Vocabulary, texts: list) -> None:
 
 def test_odd_texts_and_every_run_of_equal_characters(vocabulary):
     runs = [f"{c * n}{end}" for c in " ▁=-a.\n" for n in range(70) for end in ("", "x")]
-    assert_like_the_library(vocabulary, [*ODD_TEXTS, *runs, "<s> </s> <unk> <0x41>", "�"])
+    assert_like_the_library(vocabulary, [*ODD_TEXTS, *runs, "<s> </s> <unk> <0x41>", "\ufffd"])
 
 
 def test_every_piece_and_random_strings_of_pieces(vocabulary):
@@ -80,9 +80,9 @@ def test_rows_pass_through_whatever_they_hold(spark):
     assert tokenize(invalid, tokenizer).first().ids == LIBRARY.encode(b"a\xffb")
 
 
-def test_the_round_trip_query(spark, corpus_dir):
-    found = by_id(queries.sentencepiece_round_trip(spark, corpus_dir))
-    for doc in stored(corpus_dir, "documents"):
+def test_the_round_trip_query(spark, odd_dir):
+    found = by_id(queries.sentencepiece_round_trip(spark, odd_dir))
+    for doc in stored(odd_dir, "documents"):
         ids = LIBRARY.encode(doc["text"] or "")
         assert found.pop(doc["doc_id"]) == {
             "doc_id": doc["doc_id"],

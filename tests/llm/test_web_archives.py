@@ -12,7 +12,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyweave.llm import queries
-from tallyweave.llm.archive_reader import RANGE_BYTES, locate_records, read_records, resolve_revisits
+from tallyweave.llm.archive_reader import (
+    RANGE_BYTES,
+    locate_records,
+    read_records,
+    resolve_revisits,
+)
 from tallyweave.llm.archive_writer import write_archives
 from tallyweave.llm.zip_directory import DamagedArchive, members
 from tallyweave.scratch import materialize
@@ -35,15 +40,16 @@ def response(url: str, body: bytes, head: bytes = b"") -> bytes:
     ).encode() + block + b"\r\n\r\n"
 
 
-def test_the_query_reports_each_page_and_revisits_equal_payloads(spark, corpus_dir):
-    payloads = {page["page_id"]: (page["html"] or "").encode() for page in stored(corpus_dir, "pages")}
+def test_the_query_reports_each_page_and_revisits_equal_payloads(spark, odd_dir):
+    pages = stored(odd_dir, "pages")
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
     greatest = {payload: page_id for page_id, payload in sorted(payloads.items())}
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         + (("response", None) if greatest[payload] == page_id else ("revisit", greatest[payload]))
         for page_id, payload in payloads.items()
     ]
-    assert same_rows(queries.web_archive_round_trip(spark, corpus_dir), expected)
+    assert same_rows(queries.web_archive_round_trip(spark, odd_dir), expected)
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
@@ -76,7 +82,7 @@ def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
 
 
 @pytest.mark.parametrize("zip64", [False, True])
-def test_a_foreign_archive_is_read_by_its_index_or_else_in_full(spark, tmp_path, monkeypatch, zip64):
+def test_a_foreign_archive_is_read_by_its_index_or_in_full(spark, tmp_path, monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
         monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
