@@ -16,12 +16,20 @@ from pyspark.sql.types import StructType
 from tallyweave.scratch import scratch_folder
 from tallyweave.sources.filesystem import FileSystem
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 7 << 20
+
 _shipped: WeakSet = WeakSet()
 _shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, present and future, once per application."""
+    """Make this library importable on all executors, present and future, once per application.
+
+    Unless the session says otherwise, its batches are also kept small enough for long texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped:
             return
