@@ -102,7 +102,10 @@ class LanguageModel:
         return self._score_by_broadcast(texts, id_type)
 
     def _score_by_broadcast(self, texts: DataFrame, id_type: str) -> DataFrame:
-        """The shards go out in parts, so the submitting process never holds the whole filter."""
+        """The shards go out in parts, so the submitting process never holds the whole filter.
+
+        The scores are written at once, so that the executors can give the memory back.
+        """
         statistics, context, parts = self.statistics, texts.sparkSession.sparkContext, []
         part_of_shard = np.full(statistics.shards, -1, np.int16)
         shards = self.table.toLocalIterator()
@@ -124,7 +127,11 @@ class LanguageModel:
             for piece in text_pieces(batches):
                 yield statistics.score(*piece.columns, *lookups)
 
-        return map_batches(texts, score, f"doc_id {id_type}, {_SCORES}")
+        try:
+            return materialize(map_batches(texts, score, f"doc_id {id_type}, {_SCORES}"))
+        finally:
+            for part in parts:
+                part.destroy()
 
     def _score_at_shards(self, texts: DataFrame, id_type: str) -> DataFrame:
         statistics = self.statistics

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from tallyweave.llm import queries
+from tallyweave.llm import language_model, queries
 from tallyweave.llm.language_model import train_language_model
 from tests.compare import assert_same, plan_of
 from tests.llm.corpus import (
@@ -72,8 +72,7 @@ def test_the_query_has_exact_base_scores_and_few_filter_errors(spark, odd_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(odd_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     exact = ExactModel([text for doc_id, text in texts.items() if doc_id not in held_out])
-    result = queries.bloom_lm_scores(spark, odd_dir)
-    found, error, total = by_id(result), 0, 0
+    found, error, total = by_id(queries.bloom_lm_scores(spark, odd_dir)), 0, 0
     for doc_id, text in texts.items():
         expected = exact.scores(text)
         total += abs(expected["score"])
@@ -81,7 +80,6 @@ def test_the_query_has_exact_base_scores_and_few_filter_errors(spark, odd_dir):
         expected |= {"doc_id": doc_id, "held_out": doc_id in held_out, "train_tokens": exact.total}
         assert found[doc_id] == pytest.approx(expected, rel=1e-9)
     assert error < 0.01 * total
-    assert "Exchange" not in plan_of(result)
 
 
 def test_unseen_text_in_the_learned_order_beats_the_same_words_shuffled(spark):
@@ -111,3 +109,10 @@ def test_empty_tables(spark):
     for limit in (1 << 20, -1):
         assert [tuple(row) for row in model.score(docs, limit).collect()] == [(0, 3, 0, 0.0, 0.0)]
         assert model.score(docs.limit(0), limit).collect() == []
+
+
+def test_scoring_with_a_broadcast_filter_shuffles_nothing(spark, odd_dir, monkeypatch):
+    model, plans = train_language_model(documents(spark, ["some words"])), []
+    monkeypatch.setattr(language_model, "materialize", lambda scores: plans.append(plan_of(scores)))
+    model.score(spark.read.parquet(f"{odd_dir}/documents.parquet"))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
