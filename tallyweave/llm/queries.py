@@ -69,12 +69,11 @@ def bloom_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoded text."""
-    tokenizer = Tokenizer(spark)
-    return tokenize(load(spark, sf_dir, "documents"), tokenizer).select(
+    return tokenize(load(spark, sf_dir, "documents"), Tokenizer(spark), decode=True).select(
         "doc_id",
         "n_tokens",
         _list_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

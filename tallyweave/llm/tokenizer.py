@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
 from tallyweave.llm.batches import array_function, lists
-from tallyweave.llm.expressions import text_or_empty
+from tallyweave.llm.expressions import text_or_empty, with_fields
 from tallyweave.llm.words import binaries, bounds_of, buffers_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_CHUNKS = 300_000
 _LONGEST_REMEMBERED = 64
 _REMEMBERED_PAIRS = 1 << 18
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -218,6 +218,18 @@ class Tokenizer:
         )
         return encode(F.make_valid_utf8(text))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, in one worker call."""
+        model = self._model
+
+        def both(texts: pa.Array) -> pa.Array:
+            vocabulary = _vocabulary(model.value)
+            ids = vocabulary.encode(texts)
+            return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+        result_type = "struct<ids: array<int>, decoded: string>"
+        return array_function(self._spark, both, result_type)(F.make_valid_utf8(text))
+
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; empty for a null list. An id that names no piece fails."""
         model = self._model
@@ -227,11 +239,14 @@ class Tokenizer:
         return decode(ids)
 
 
-def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``ids`` and ``n_tokens`` for every whole ``text``, replacing columns of those names.
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
+    """Add ``ids``, ``n_tokens`` and on request ``decoded`` for every whole ``text``.
 
-    Null and empty texts have no ids. Rows are independent of each other, so repeated rows, nulls in
-    other columns and empty tables pass through.
+    They replace columns of those names. Null and empty texts have no ids. Rows are independent of
+    each other, so repeated rows, nulls in other columns and empty tables pass through.
     """
-    encoded = docs.withColumn("ids", tokenizer.encode(text_or_empty()))
+    if decode:
+        encoded = with_fields(docs, tokenizer.round_trip(text_or_empty()))
+    else:
+        encoded = docs.withColumn("ids", tokenizer.encode(text_or_empty()))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))

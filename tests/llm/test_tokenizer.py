@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
 from tallyweave.llm import queries
@@ -76,6 +77,8 @@ def test_rows_pass_through_whatever_they_hold(spark):
         assert row["ids"] == LIBRARY.encode(row["text"] or "")
         assert (row["n_tokens"], row["a.b"]) == (len(row["ids"]), "mine")
     assert tokenize(docs.limit(0), tokenizer).collect() == []
+    decoded = tokenize(docs.where("doc_id = 5"), tokenizer).select(tokenizer.decode(F.col("ids")))
+    assert decoded.first()[0] == ODD_TEXTS[5]
     invalid = spark.sql("SELECT string(x'61ff62') AS text")
     assert tokenize(invalid, tokenizer).first().ids == LIBRARY.encode(b"a\xffb")
 
