@@ -43,9 +43,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, ``n_tokens`` and whether decoding is ``lossless``."""
-    tokenizer = Tokenizer(spark)
-    lossless = tokenizer.decode(F.col("ids")) == text_or_empty()
-    return tokenize(docs, tokenizer).withColumn("lossless", lossless).drop("text")
+    encoded = tokenize(docs, Tokenizer(spark), decode=True)
+    lossless = F.col("decoded") == text_or_empty()
+    return encoded.withColumn("lossless", lossless).drop("text", "decoded")
 
 
 STAGES = [
