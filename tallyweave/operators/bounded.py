@@ -4,7 +4,7 @@ from datetime import date
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,6 +23,8 @@ from tallyweave.scratch import materialize
 MAX_ROWS_SETTING = "spark.tallyweave.smallTableRows"
 DEFAULT_MAX_ROWS = 250_000
 MAX_BYTES = 32 * 1024 * 1024
+TINY_INPUT_BYTES = 8 * 1024 * 1024
+GLANCE_ROWS = 10_000
 
 _found_large: WeakSet = WeakSet()
 
@@ -30,22 +32,39 @@ _found_large: WeakSet = WeakSet()
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for repeated use; ``isLocal()`` says if they are fit to broadcast.
 
-    They are written to a scratch table while their rows and bytes are counted. Only if both prove
+    They are written to a scratch table, where their rows and bytes are counted. Only if both prove
     few are they fetched, as a constant table.
     """
     if rows.isLocal() or rows in _found_large:
         return rows
+    spark = rows.sparkSession
+    most = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     row_bytes = "+".join(_bytes_in(quoted(field.name), field.dataType) for field in rows.schema)
-    sizes = Observation()
-    stored = materialize(
-        rows.observe(sizes, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
-    )
-    most = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    measured = sizes.get
-    if measured["rows"] <= most and (measured["bytes"] or 0) <= MAX_BYTES:
-        return constant_table(rows.sparkSession, stored.toArrow(), rows.schema)
-    _found_large.add(stored)
-    return stored
+    fetched = _glance(rows, row_bytes) if most >= GLANCE_ROWS else None
+    if fetched is None:
+        stored = materialize(rows)
+        if stored.selectExpr(f"count(*) > {most} OR sum({row_bytes}) > {MAX_BYTES}").first()[0]:
+            _found_large.add(stored)
+            return stored
+        fetched = stored.toArrow()
+    return constant_table(spark, fetched, rows.schema)
+
+
+def _glance(rows: DataFrame, row_bytes: str) -> pa.Table | None:
+    """Spare a short result of tiny inputs the scratch table, which would cost more than they do.
+
+    The executors blank out wide rows and stop after a few, so no more than ``MAX_BYTES`` can
+    arrive. Returns None if the inputs are not tiny or that cut anything.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size())) > TINY_INPUT_BYTES:
+        return None
+    is_narrow = F.expr(f"{row_bytes} <= {MAX_BYTES // GLANCE_ROWS}")
+    narrow = F.when(is_narrow, F.struct("*").cast(rows.schema.toNullable()))
+    fetched = rows.select(narrow).limit(GLANCE_ROWS).toArrow()[0]
+    if fetched.null_count or len(fetched) == GLANCE_ROWS:
+        return None
+    return pa.table(fetched.flatten(), rows.columns)
 
 
 def _bytes_in(value: str, data_type: DataType) -> str:

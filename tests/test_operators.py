@@ -161,7 +161,14 @@ def test_any_number_of_hot_keys_is_split_in_proportion(unmerged, small_rows):
 @pytest.mark.parametrize("shape", ["{}", "array(struct(array({}, NULL)))", "map(1, binary({}))"])
 def test_few_but_huge_rows_never_leave_the_executors(spark, monkeypatch, shape):
     rows = spark.range(40).selectExpr(shape.format("repeat(string(id), 500000)") + " AS `a.b`")
-    monkeypatch.setattr(type(rows), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    fetch = type(rows).toArrow
+
+    def checked_fetch(some: DataFrame):
+        fetched = fetch(some)
+        assert fetched.nbytes < 10_000
+        return fetched
+
+    monkeypatch.setattr(type(rows), "toArrow", checked_fetch)
     pinned = bounded.pin(rows)
     assert not pinned.isLocal() and pinned.count() == 40
 
