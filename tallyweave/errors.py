@@ -31,6 +31,14 @@ class WriteConflict(JobError):
     """Another writer changed a table while this one was writing to it."""
 
 
+class ReplacedFile(JobError):
+    """A resent file would withdraw lines that a stored table can no longer take back."""
+
+
+class FailedCheck(JobError):
+    """A result does not have the properties that its readers rely on."""
+
+
 class StepFailed(JobError):
     """A named step of a job failed; the steps after it did not run."""
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyweave.operators.joins import lookup_join
 from tallyweave.sources.tables import Table
 
+# A table that is upserted into again and again is folded into one write beyond this many.
+MOST_WRITES = 32
+
 
 class KeyedTable:
     """A table in which the rows written for a key replace all earlier rows of that key.
@@ -26,6 +29,16 @@ class KeyedTable:
         """Say whether any write was completed."""
         return self._table.exists()
 
+    @property
+    def tag(self) -> str | None:
+        """The tag of the last tagged write."""
+        return self._table.snapshot().tag
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> "KeyedTable":
+        """Replace the rows of all keys."""
+        self._table.replace(_marked(rows, 0, cleared=False), tag)
+        return self
+
     def upsert(
         self, rows: DataFrame, tag: str | None = None, also: DataFrame | None = None
     ) -> "KeyedTable":
@@ -53,7 +66,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one write, which reads without a join."""
-        self._table.replace(_marked(self.read(), 0, cleared=False))
+        self.replace(self.read())
 
 
 def _marked(rows: DataFrame, upsert: int, cleared: bool) -> DataFrame:

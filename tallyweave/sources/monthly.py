@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyweave.functions.dates import is_among, month_number, month_numbers
+from tallyweave.functions.dates import month_number, month_numbers
 from tallyweave.sources.tables import Table, in_large_files
 
 MONTH = "month_no"
@@ -30,6 +31,10 @@ class MonthlyTable:
         """Say whether any write was completed."""
         return self._table.exists()
 
+    def columns(self) -> StructType:
+        """The columns as last written, with their metadata."""
+        return StructType.fromJson(self._table.snapshot().schema)
+
     def read(self, months_of: Sequence[date] | None = None) -> DataFrame:
         """Return all rows, or only those in the months of the given days."""
         rows = self._table.read()
@@ -37,12 +42,6 @@ class MonthlyTable:
             rows = rows.where(F.col(MONTH).isin(month_numbers(months_of)))
         return rows.drop(MONTH)
 
-    def replace_days(self, rows: DataFrame, days: Sequence[date], tag: str | None = None) -> None:
-        """Make ``rows`` the content of ``days``; a day that no row has becomes empty."""
-        if self.exists():
-            rows = rows.unionByName(self.read(days).where(~is_among(self.day, days)))
-        self.replace_months(rows, days, tag)
-
     def replace_months(self, rows: DataFrame, days: Sequence[date], tag: str | None = None) -> None:
         """Make ``rows`` the content of their own months and of the months of ``days``."""
         rows = for_monthly_folders(rows.withColumn(MONTH, month_number(self.day)), [MONTH], days)

@@ -21,6 +21,8 @@ from tallyweave.sources.filesystem import FileSystem, escape_glob
 # The partition column that names the folder of each write.
 WRITE_COLUMN = "_write"
 
+Check = Callable[[DataFrame], None] | None
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -31,10 +33,16 @@ class Snapshot:
     folders: list[str] = field(default_factory=list)
     tag: str | None = None
 
-    def last_write(self) -> "Snapshot":
-        """Only the part that the last write added."""
-        start = _folder_prefix(self.version)
-        return replace(self, folders=[name for name in self.folders if name.startswith(start)])
+    def since(self, version: int) -> "Snapshot":
+        """Only the part that was added after that version."""
+        start = _folder_prefix(version + 1)
+        return replace(self, folders=[name for name in self.folders if name >= start])
+
+    def within(self, values: Iterable) -> "Snapshot":
+        """Only the folders for some values of the last partition column."""
+        wanted = set(map(str, values))
+        folders = [name for name in self.folders if name.rpartition("=")[2] in wanted]
+        return replace(self, folders=folders)
 
 
 class Table:
@@ -76,16 +84,16 @@ class Table:
             return rows.select(*map(quoted, columns.names))
         return rows.drop(WRITE_COLUMN)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "Table":
-        """Replace all rows and the schema."""
-        return self._write(rows, tag, keep=None)
+    def replace(self, rows: DataFrame, tag: str | None = None, check: Check = None) -> "Table":
+        """Replace all rows and the schema, unless ``check`` raises an error on the written rows."""
+        return self._write(rows, tag, keep=None, check=check)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "Table":
         """Add rows."""
         return self._write(rows, tag, keep=lambda partition, written: True)
 
     def replace_partitions(
-        self, rows: DataFrame, tag: str | None = None, also: Iterable[int] = ()
+        self, rows: DataFrame, tag: str | None = None, also: Iterable = ()
     ) -> "Table":
         """Replace the partitions that ``rows`` fall into and leave the others untouched.
 
@@ -102,6 +110,21 @@ class Table:
         """List the Parquet folders that make up the current version, for other engines to read."""
         return [f"{self.path}/{folder}".rstrip("/") for folder in self.snapshot().folders]
 
+    def publish(self, name: str) -> "Table":
+        """Point a view in the session's catalog at the current version, for readers of any kind.
+
+        ``name`` may be qualified by a database. The view changes in one step, and a query that has
+        begun keeps its version. Only a table that is one unpartitioned write can be published.
+        """
+        folders = self.folders()
+        if self.partition_by or len(folders) != 1:
+            raise SchemaMismatch(f"{self.path} is not a single write and cannot be published")
+        view = ".".join(map(quoted, name.split(".")))
+        source = quoted(escape_glob(self._files.qualified(folders[0])))
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{source}")
+        return self
+
     def unused_folders(self) -> list[str]:
         """List the folders of replaced or unfinished writes, for a retention policy to expire."""
         used = {folder.split("/")[0] for folder in self.snapshot().folders}
@@ -109,7 +132,11 @@ class Table:
         return [entry.path for entry in found if entry.name not in used]
 
     def _write(
-        self, rows: DataFrame, tag: str | None, keep: Callable[[str, set[str]], bool] | None
+        self,
+        rows: DataFrame,
+        tag: str | None,
+        keep: Callable[[str, set[str]], bool] | None,
+        check: Check = None,
     ) -> "Table":
         """Write a new version; ``keep`` says of each stored partition whether it stays."""
         before = self.snapshot()
@@ -130,6 +157,8 @@ class Table:
             folders=kept + [f"{folder}/{partition}" for partition in sorted(written)],
             tag=before.tag if tag is None else tag,
         )
+        if check:
+            check(self.read(after))
         draft = f"{self.path}/{folder}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(after)))
         if not self._files.move(draft, f"{self.path}/_version-{after.version:010d}.json"):

@@ -86,12 +86,12 @@ def test_replacing_days_rewrites_only_their_months(spark, path):
     neighbour = date(2024, 2, 6)
     table = MonthlyTable(spark, path, "day")
     first_rows = [(day, 1) for day in (january, february, neighbour, march)]
-    table.replace_days(frame(spark, "day date, n int", first_rows), days=[])
+    table.replace_months(frame(spark, "day date, n int", first_rows), days=[])
     files_before = set(table.read().inputFiles())
 
-    table.replace_days(frame(spark, "day date, n int", [(february, 2)]), [february, march])
+    table.replace_months(frame(spark, "day date, n int", [(february, 2)]), [february, march])
 
-    assert rows_of(table.read()) == [(january, 1), (february, 2), (neighbour, 1)]
+    assert rows_of(table.read()) == [(january, 1), (february, 2)]
     kept = files_before & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in kept} == {"month_no=202401"}
 
@@ -132,3 +132,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     settings[SHARED_FOLDER_SETTING] = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_published_name_follows_completed_writes_only(spark, path):
+    table = Table(spark, path).replace(spark.range(2)).publish("default.published")
+    reader = spark.newSession()
+    first = reader.sql("SELECT * FROM published")
+    with pytest.raises(Exception, match="boom"):
+        table.replace(failing_rows(spark)).publish("published")
+    assert rows_of(reader.table("published")) == [(0,), (1,)]
+
+    table.replace(spark.sql("SELECT 'x' AS `a.b`")).publish("published")
+    assert reader.table("published").first().asDict() == {"a.b": "x"}
+    assert rows_of(first) == [(0,), (1,)]
