@@ -1,6 +1,6 @@
 """The consolidation job: stack the files under a prefix and replace one table with the result."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,23 @@ from tallyweave.sources.tables import WRITE_COLUMN, Table
 
 SETTING = "spark.tallyweave.survey."
 
+# The columns that consumers of the consolidated table get, each with its header name and type.
+PUBLISHED_COLUMNS = {
+    "respondent": ("respondent", "bigint"),
+    "survey_year": ("survey_year", "bigint"),
+    "country": ("country", "string"),
+    "job_role": ("job_role", "string"),
+    "org_size": ("org_size", "string"),
+    "work_mode": ("work_mode", "string"),
+    "years_coding": ("years_coding", "string"),
+    "languages": ("languages", "string"),
+    "data_stores": ("data_stores", "string"),
+    "annual_pay": ("annual_pay", "double"),
+    "hours_per_week": ("hours/week", "double"),
+    "job_sat": ("job sat. (0-10)", "double"),
+    "remarks": ("remarks", "string"),
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -47,21 +64,27 @@ class Settings:
 
 @dataclass(frozen=True)
 class Consolidated:
-    """The replaced table as read back, and the header name behind each of its columns."""
+    """The replaced table as read back. A renamed column has its ``header`` in its metadata."""
 
     rows: DataFrame
-    names: list[str]
 
-    def typed(self, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-        """Fixed columns for a consumer, each given as ``alias: (header name, type)``."""
+    @property
+    def names(self) -> list[str]:
+        """The header name behind each column."""
+        return [column.metadata.get("header", column.name) for column in self.rows.schema]
+
+    def published(self) -> DataFrame:
+        """The ``PUBLISHED_COLUMNS``; null where the table lacks one or a value has another type."""
         stored = dict(zip(self.names, self.rows.dtypes))
         parsers = {"bigint": whole_number, "double": number}
         selected = []
-        for alias, (name, wanted_type) in columns.items():
+        for alias, (name, wanted_type) in PUBLISHED_COLUMNS.items():
             column, stored_type = stored.get(name, (None, None))
             value = F.lit(None) if column is None else F.col(quoted(column))
             if stored_type == "string" and wanted_type in parsers:
                 value = parsers[wanted_type](value)
+            elif (stored_type, wanted_type) == ("double", "bigint"):
+                value = F.when(value == F.rint(value), value)
             selected.append(value.cast(wanted_type).alias(alias))
         return self.rows.select(*selected)
 
@@ -75,13 +98,11 @@ class Consolidated:
         )
 
 
-def consolidate(
-    files: SurveyFiles, target: Table | JdbcTable, quarantine: Table, verbatim: Collection[str] = ()
-) -> Consolidated:
+def consolidate(files: SurveyFiles, target: Table | JdbcTable, quarantine: Table) -> Consolidated:
     """Replace ``target``, schema included, by the loaded records and every column seen.
 
-    A column whose answers are all numbers is stored as numbers. One named in ``verbatim`` is
-    converted only if that loses nothing of the text, such as leading zeros.
+    A column whose answers are all numbers is stored as numbers, unless that would change what is
+    published: the spelling of a text column, or that ``1.0`` is not written as a whole number.
     """
     spark, names = files.records.sparkSession, files.column_names
     if not names:
@@ -90,24 +111,29 @@ def consolidate(
 
     def load() -> None:
         answers = files.answers(names)
-        types = _storage_types(answers, names, verbatim)
-        casts = [f"cast(answers[{index}] AS {data_type})" for index, data_type in enumerate(types)]
-        target.replace(answers.selectExpr(*casts).toDF(*storable_names(names, [WRITE_COLUMN])))
-
+        columns = [
+            F.col("answers")[index].cast(data_type).alias(stored[name], metadata={"header": name})
+            for index, (name, data_type) in enumerate(zip(names, _storage_types(answers, names)))
+        ]
+        target.replace(answers.select(*columns))
+
+    # A database keeps no metadata, so of two clashing names the published one stays as it is.
+    favoured = sorted(names, key=lambda name: name not in dict(PUBLISHED_COLUMNS.values()))
+    stored = dict(zip(favoured, storable_names(favoured, [WRITE_COLUMN])))
     side_by_side(spark, load, lambda: quarantine.replace(files.broken()))
-    return Consolidated(target.read(), names)
+    return Consolidated(target.read())
 
 
 def _below(start: str, settings: Mapping[str, str]) -> dict[str, str]:
     return {key.removeprefix(start): v for key, v in settings.items() if key.startswith(start)}
 
 
-def _storage_types(answers: DataFrame, names: list[str], verbatim: Collection[str]) -> list[str]:
+def _storage_types(answers: DataFrame, names: list[str]) -> list[str]:
     cells = answers.select(F.posexplode("answers").alias("place", "answer")).dropna()
     as_printed = F.col("answer").try_cast("bigint").cast("string")
     form = (
         F.when(~matches("answer", NUMBER), "text")
-        .when(~matches("answer", WHOLE), "fraction")
+        .when(~matches("answer", WHOLE), F.expr("if(double(answer) % 1 = 0, 'dotted', 'fraction')"))
         .when(F.col("answer") != as_printed, "padded")
         .otherwise("whole")
     )
@@ -115,8 +141,10 @@ def _storage_types(answers: DataFrame, names: list[str], verbatim: Collection[st
     forms = dict(column_list(seen.groupBy("place").agg(F.collect_set("form")), "column names"))
 
     def storage_type(name: str, found: set[str]) -> str:
-        if not found or "text" in found or (name in verbatim and found != {"whole"}):
+        lossy = {"string": {"padded", "dotted", "fraction"}, "bigint": {"dotted"}}
+        published_type = dict(PUBLISHED_COLUMNS.values()).get(name)
+        if not found or found & {"text", *lossy.get(published_type, ())}:
             return "string"
-        return "double" if "fraction" in found else "bigint"
+        return "double" if found & {"dotted", "fraction"} else "bigint"
 
     return [storage_type(name, set(forms.get(place, ()))) for place, name in enumerate(names)]

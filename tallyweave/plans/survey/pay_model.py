@@ -17,19 +17,22 @@ from tallyweave.scratch import materialize
 
 CATEGORIES = ("country", "job_role", "org_size", "work_mode")
 QUANTITIES = ("years_coding", "hours/week", "job sat. (0-10)")
-# Few enough factors for the normal equations, which need a single pass over the records.
-MOST_FACTORS = 1024
+# Up to this many factors are solved for in one pass; more by iteration, with the same optimum.
+FACTORS_IN_ONE_PASS = 512
 # Every factor is pulled towards 1 as if by this many more records, which tames rare answers.
 PRIOR_RECORDS = 2
 # Absurd pay is weighed down from this many robust standard deviations on (Huber's constant).
 OUTLIER_FROM = 1.345
-LOG_PAY_LIMIT = 40.0
+# The range within which the exponential of a double is finite and positive.
+LOG_PAY_LIMIT = 700.0
 
 
 def predict_latest_year(files: SurveyFiles) -> DataFrame:
     """Each paid record of the latest year and its ``predicted_pay``, null without earlier years."""
     records = paid_records(files, *CATEGORIES, *QUANTITIES, *MULTIPLE_CHOICE)
-    experience = F.log1p(F.least(F.greatest(number("years_coding"), F.lit(0)), F.lit(60)))
+    # Experience has diminishing returns, which also keeps an absurd figure from steering the fit.
+    years = F.greatest(number("years_coding"), F.lit(0))
+    experience = years / (years + 10)
     records = materialize(
         records.select(
             *RECORD,
@@ -45,14 +48,14 @@ def predict_latest_year(files: SurveyFiles) -> DataFrame:
 
     is_earlier = F.col("survey_year") < last_year
     vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="answers", binary=True, vocabSize=MOST_FACTORS
+        inputCol="tokens", outputCol="answers", binary=True, vocabSize=2**31 - 2
     ).fit(records.where(is_earlier))
     assembler = VectorAssembler(inputCols=["answers", "experience"], outputCol="features")
     encoded = assembler.transform(vocabulary.transform(records))
-    label = _limited(F.ln("annual_pay")).alias("label")
-    training = encoded.where(is_earlier).select("features", label).persist()
+    label = F.ln("annual_pay").alias("label")
+    training = encoded.where(is_earlier).select("features", label).dropna().persist()
     try:
-        model = _fit(training)
+        model = _fit(training, len(vocabulary.vocabulary))
     finally:
         training.unpersist()
     return model.transform(encoded.where(~is_earlier)).select(
@@ -60,10 +63,12 @@ def predict_latest_year(files: SurveyFiles) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> LinearRegressionModel:
+def _fit(training: DataFrame, n_factors: int) -> LinearRegressionModel:
     """Fit twice, the second time with less weight on the records that the first fit missed."""
     regression = LinearRegression(
-        solver="normal", standardization=False, regParam=PRIOR_RECORDS / training.count()
+        solver="normal" if n_factors <= FACTORS_IN_ONE_PASS else "l-bfgs",
+        standardization=False,
+        regParam=PRIOR_RECORDS / training.count(),
     )
     misses = (
         regression.fit(training)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import NUMBER, WHOLE
-from tallyweave.functions.text import matches, text_array
-from tallyweave.operators.joins import lookup_join
+from tallyweave.functions.text import matches
+from tallyweave.operators.bounded import pin
+from tallyweave.operators.joins import lookup_join, shuffle_tasks
 from tallyweave.plans.survey.records import SurveyFiles
 
 RESPONSE = ["survey_year", "respondent"]
@@ -48,13 +49,17 @@ def header_drift(files: SurveyFiles) -> DataFrame:
         .groupBy("column_name")
         .agg(F.expr("min(struct(-count, column_no)).column_no AS usual_no"))
     )
-    expected = files.headers.withColumn("column_name", F.explode(text_array(files.column_names)))
+    # Every file needs every name. Few names are broadcast; many are copied once per task.
+    usual = pin(usual)
+    tasks = 1 if usual.isLocal() else shuffle_tasks(usual)
+    names = usual.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    headers = files.headers.withColumn("task", F.pmod(F.hash("object_key"), F.lit(tasks)))
     column_no = "int(nullif(array_position(names, column_name), 0)) AS column_no"
-    found = expected.selectExpr("object_key", "column_name", column_no)
-    status = "CASE WHEN column_no = usual_no THEN 'usual' WHEN column_no > 0 THEN 'moved' END"
-    return lookup_join(found, usual, ["column_name"]).withColumn(
-        "status", F.coalesce(F.expr(status), F.lit("missing"))
+    found = lookup_join(headers, names, ["task"]).selectExpr(
+        "object_key", "column_name", column_no, "usual_no"
     )
+    status = "CASE WHEN column_no = usual_no THEN 'usual' WHEN column_no > 0 THEN 'moved' END"
+    return found.withColumn("status", F.coalesce(F.expr(status), F.lit("missing")))
 
 
 def column_profile(files: SurveyFiles) -> DataFrame:
@@ -62,21 +67,23 @@ def column_profile(files: SurveyFiles) -> DataFrame:
 
     As in pandas, a column of whole numbers with gaps is a ``double``.
     """
-    names = files.column_names
-    cells = files.answers(names).select(F.posexplode("answers").alias("place", "answer"))
-    profiles = (
-        cells.groupBy("place", "answer")
+    # An entry without a name in every record counts the records in the same pass.
+    entries = F.concat("answers", F.array(F.lit(None)))
+    profiles = pin(
+        files.named_answers()
+        .select(F.inline(entries))
+        .groupBy("column_name", "answer")
         .agg(F.count("*").alias("n"))
-        .groupBy(F.get(text_array(names), "place").alias("column_name"))
+        .groupBy("column_name")
         .agg(
-            F.expr("sum(if(answer IS NULL, 0, n)) AS n_filled"),
-            F.expr("sum(if(answer IS NULL, n, 0)) AS n_null"),
+            F.sum("n").alias("n_filled"),
             F.count("answer").alias("n_distinct"),
             F.max(F.length("answer")).alias("max_length"),
             F.bool_and(matches("answer", NUMBER)).alias("all_numbers"),
             F.bool_and(matches("answer", WHOLE)).alias("all_whole"),
         )
     )
+    n_records = sum(row.n_filled for row in profiles.where("column_name IS NULL").collect())
     columns = files.columns.groupBy("column_name").agg(F.count("*").alias("n_files"))
     counts = ["n_filled", "n_null", "n_distinct"]
     column_type = """CASE
@@ -85,7 +92,8 @@ def column_profile(files: SurveyFiles) -> DataFrame:
         ELSE 'double' END AS column_type"""
     return (
         columns.join(profiles, "column_name", "left")
-        .fillna(0, counts)
+        .fillna(0, ["n_filled", "n_distinct"])
+        .withColumn("n_null", n_records - F.col("n_filled"))
         .selectExpr("column_name", column_type, "n_files", *counts, "max_length")
     )
 
@@ -96,10 +104,8 @@ def repeated_responses(files: SurveyFiles) -> DataFrame:
     Records are compared by a digest of all their answers in one column order, so neither layout
     nor quoting makes a new version, and long remarks are not shuffled.
     """
-    names = RESPONSE + [name for name in files.column_names if name not in RESPONSE]
-    records = files.answers(names).selectExpr(
-        "answers[0] AS survey_year",
-        "answers[1] AS respondent",
+    records = files.named_answers().selectExpr(
+        *(f"map_from_entries(answers)['{name}'] AS {name}" for name in RESPONSE),
         "object_key",
         "unhex(sha2(to_json(answers), 256)) AS version",
     )

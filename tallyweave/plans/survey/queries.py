@@ -14,31 +14,12 @@ from tallyweave.sources.tables import Table
 
 PILOT_PREFIX = "survey_pilot/"
 
-# The columns that consumers of the consolidated table get, each with its header name and type.
-PUBLISHED_COLUMNS = {
-    "respondent": ("respondent", "bigint"),
-    "survey_year": ("survey_year", "bigint"),
-    "country": ("country", "string"),
-    "job_role": ("job_role", "string"),
-    "org_size": ("org_size", "string"),
-    "work_mode": ("work_mode", "string"),
-    "years_coding": ("years_coding", "string"),
-    "languages": ("languages", "string"),
-    "data_stores": ("data_stores", "string"),
-    "annual_pay": ("annual_pay", "double"),
-    "hours_per_week": ("hours/week", "double"),
-    "job_sat": ("job sat. (0-10)", "double"),
-    "remarks": ("remarks", "string"),
-}
-
 
 def consolidate_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the survey table by all files under the prefix, and return its published columns."""
     output = scratch_folder(spark, "survey")
     target, quarantine = Settings.of(spark).target(spark, output), Table(spark, f"{output}/broken")
-    verbatim = [name for name, data_type in PUBLISHED_COLUMNS.values() if data_type != "double"]
-    table = consolidate(_files(spark, data_dir), target, quarantine, verbatim)
-    return table.typed(PUBLISHED_COLUMNS)
+    return consolidate(_files(spark, data_dir), target, quarantine).published()
 
 
 def survey_table_replace(

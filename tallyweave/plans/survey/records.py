@@ -64,12 +64,11 @@ class SurveyFiles:
         A record is ``blank`` if empty and ``broken`` if it is invalid CSV, is longer than its
         header or has none; else it is ``loaded``. ``places`` locates ``names`` in the fields.
         """
+        return self._checked(F.transform(text_array(names), _place))
+
+    def _checked(self, places: Column) -> DataFrame:
         layouts = self.headers.select(
-            "object_key",
-            F.size("names").alias("n_columns"),
-            F.transform(
-                text_array(names), lambda name: F.array_position("names", name).cast("int") - 1
-            ).alias("places"),
+            "object_key", F.size("names").alias("n_columns"), places.alias("places")
         )
         records = lookup_join(self.records.where("record_no <> 0"), layouts, ["object_key"], "left")
         status = """CASE
@@ -89,16 +88,38 @@ class SurveyFiles:
 
     def answers(self, names: Sequence[str]) -> DataFrame:
         """Each loaded record with an array of its ``answers`` to ``names``; null for no answer."""
-        marks = self.no_answer + ['"' + mark.replace('"', '""') + '"' for mark in self.no_answer]
+        loaded = self.checked(names).where("status = 'loaded'")
+        answers = F.transform("places", self._answer)
+        return with_parsed(loaded, answers=answers).select(*RECORD, "answers")
 
-        def answer(place: Column) -> Column:
-            field = F.get("fields", place)
-            return F.when(~field.isin(marks), unquote(field))
+    def named_answers(self) -> DataFrame:
+        """Each loaded record with its non-null ``answers`` as (column_name, answer), by name.
 
-        loaded = self.checked(names).where("status = 'loaded'")
-        return with_parsed(loaded, answers=F.transform("places", answer)).select(*RECORD, "answers")
+        The names stay data here, so there may be any number of them.
+        """
+
+        def answered(column: Column) -> Column:
+            name, answer = column["name"], self._answer(column["place"])
+            return F.struct(name.alias("column_name"), answer.alias("answer"))
+
+        places = F.transform(
+            F.sort_array(F.array_distinct("names")),
+            lambda name: F.struct(name.alias("name"), _place(name).alias("place")),
+        )
+        given = F.filter(F.transform("places", answered), lambda entry: entry["answer"].isNotNull())
+        loaded = self._checked(places).where("status = 'loaded'")
+        return with_parsed(loaded, answers=given).select(*RECORD, "answers")
 
     def select(self, *names: str) -> DataFrame:
         """Each loaded record with one text column per name."""
         answers = [F.col("answers")[index].alias(name) for index, name in enumerate(names)]
         return self.answers(names).select(*RECORD, *answers)
+
+    def _answer(self, place: Column) -> Column:
+        marks = self.no_answer + ['"' + mark.replace('"', '""') + '"' for mark in self.no_answer]
+        field = F.get("fields", place)
+        return F.when(~field.isin(marks), unquote(field))
+
+
+def _place(name: Column) -> Column:
+    return F.array_position("names", name).cast("int") - 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyweave.errors import MissingInput, WriteConflict
 from tallyweave.plans.survey import queries
-from tallyweave.plans.survey.consolidate import SETTING, Settings, consolidate
+from tallyweave.plans.survey.consolidate import SETTING, Consolidated, Settings, consolidate
 from tallyweave.plans.survey.records import SurveyFiles
 from tallyweave.sources.jdbc import JdbcTable
 from tallyweave.sources.tables import Table
@@ -39,6 +39,31 @@ def test_one_word_in_any_file_keeps_a_column_as_text(run):
     assert rows_of(run({"1.csv": ["a", "01"], "2.csv": ["a", "many"]})) == [("01",), ("many",)]
 
 
+def test_numbers_are_stored_as_numbers_unless_that_changes_what_is_published(spark, run, tmp_path):
+    lines = ["respondent,survey_year,years_coding,other", "007,2020.5,05,05", "8,2021,6,6"]
+    rows = run({"1.csv": lines})
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "bigint"]
+    published = Consolidated(rows).published().select("respondent", "survey_year", "years_coding")
+    assert rows_of(published) == [(7, None, "05"), (8, 2021, "6")]
+
+
+def test_the_table_itself_knows_the_headers_of_renamed_columns(spark, run, tmp_path):
+    run({"1.csv": ["Country,country", "a,"]})
+    stored = Consolidated(Table(spark, f"{tmp_path}/survey").read())
+    assert stored.rows.columns == ["Country_2", "country"]
+    assert rows_of(stored.fill_counts()) == [("Country", 1, 1), ("country", 1, 0)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.survey_header_drift, queries.survey_column_profile, queries.survey_repeated_responses],
+)
+def test_the_reports_take_more_names_than_a_table_can_have_columns(spark, dirty_dir, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "5")
+    assert_same(query(session, dirty_dir), run_sql(specification(query), dirty_dir))
+
+
 def test_header_names_never_pass_through_sql_text(run):
     names = ["${env:HOME}", "a.`b`", "x; DROP"]
     assert run({"1.csv": [",".join(names), "1,2,3"]}).columns == names
