@@ -1,9 +1,9 @@
 """Scoring movement lines and restatements against what is usual for their client.
 
 Sizes of movements vary by factors, so the model is a normal distribution of their logarithms, one
-per client. It is learned from the files *before* the one being scored: a wrong file cannot vouch
-for itself, however many lines it has. With little history a client's distribution leans on that
-of all clients with a similar opening balance.
+per client. It is learned from the client's files *before* the one being scored: a wrong file cannot
+vouch for itself, however many lines it has. With little history it leans on five figures of the
+whole population, which are taken over all files. Only excess counts: small movements are ordinary.
 """
 
 from dataclasses import dataclass

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.functions.dates import date_array
 from tallyweave.functions.extract_names import file_date
 from tallyweave.operators.bounded import pin
 from tallyweave.operators.columns import decimals_as_doubles, with_parsed
 from tallyweave.operators.fill import running_totals, timeline
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import precedence
-from tallyweave.operators.ranking import number_rows, top_per_group
-from tallyweave.plans.bank.ledger import CELL, Ledger, dense_ledger
+from tallyweave.plans.bank.ledger import CELL, Ledger
 from tallyweave.plans.bank.lines import CLIENT, ledger_day, live_files
 
 
@@ -36,23 +36,23 @@ def restatements(ledger: Ledger) -> DataFrame:
 
 
 def resent_differences(movement_lines: DataFrame) -> DataFrame:
-    """The amounts that a resent file ``added``, ``changed`` or has ``withdrawn``.
+    """The amounts that each resent file ``added``, ``changed`` or has ``withdrawn``.
 
     A resent file replaces the copy before it in full, so these leave no trace among restatements.
     """
     names = movement_lines.select("source_file").distinct()
     dated = with_parsed(names, file_date=file_date("source_file")).dropna()
-    pairs = (
-        top_per_group(dated, ["file_date"], [F.desc("source_file")], 2, "copy")
-        .groupBy("file_date")
-        .agg(F.min("source_file").alias("old_file"), F.max("source_file").alias("new_file"))
-        .where("old_file < new_file")
-    )
+    replaced = F.lag("source_file").over(Window.partitionBy("file_date").orderBy("source_file"))
+    pairs = dated.select("file_date", replaced, "source_file").dropna()
+    pairs = pairs.toDF("file_date", "old_file", "new_file")
     copies = pin(pairs.withColumn("source_file", F.explode(F.array("old_file", "new_file"))))
-    # At most two names per calendar date; as a filter they let the scan skip all other files.
-    in_copy = F.col("source_file").isin([copy.source_file for copy in copies.collect()])
+    lines = movement_lines.where("cpf IS NOT NULL")
+    if copies.isLocal():
+        # As a filter the names let the scan skip all other files.
+        paths = {copy.source_file for copy in copies.collect()}
+        lines = lines.where(F.col("source_file").isin(paths))
     compared = (
-        lookup_join(movement_lines.where(in_copy & F.isnotnull("cpf")), copies, ["source_file"])
+        lookup_join(lines, copies, ["source_file"])
         .groupBy(*pairs.columns, *CLIENT, ledger_day().alias("ledger_day"))
         .agg(
             F.expr("sum(amount) FILTER (WHERE source_file = old_file) AS old_amount"),
@@ -113,19 +113,44 @@ def fill_order_differences(ledger: Ledger) -> DataFrame:
 
     File order is by the first file that mentions a day, then by the day's text. Since
     ``dd/MM/yyyy`` sorts by day of month, it can pull an amount back ``from_future``.
+
+    Each cell reaches over a stretch of days in either order. Only the days that lie in its stretch
+    by files but not in that by the calendar can differ, and only those become rows.
     """
     days = ledger.file_days.groupBy("ledger_day", "data_ref").agg(F.min(precedence()).alias("file"))
-    places = number_rows(days, ["file", "data_ref"], "place")
-    so_far = timeline(CLIENT, "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_cell = F.expr("amount IS NOT NULL AND NOT carried")
-    amount, day = (
-        F.last(F.when(has_cell, F.col(name)), ignorenulls=True).over(so_far)
-        for name in ("amount", "ledger_day")
+    in_file_order = sorted(days.collect(), key=lambda day: (day.file, day.data_ref))
+    order = date_array(day.ledger_day for day in in_file_order)
+    cell = F.struct(
+        F.col("ledger_day").alias("start"),
+        F.array_position(order, F.col("ledger_day")).cast("int").alias("place"),
+        F.col("amount").cast("double").alias("amount"),
     )
-    both = lookup_join(dense_ledger(ledger), places, ["ledger_day"]).select(
-        *CELL,
-        F.col("amount").alias("calendar_amount"),
-        amount.alias("file_order_amount"),
-        F.coalesce(day > F.col("ledger_day"), F.lit(False)).alias("from_future"),
+    clients = ledger.cells().groupBy(*CLIENT).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    # The first stretch is that before the client has any cell.
+    stretches = F.expr(
+        """concat(
+            array(named_struct(
+                'place', 1, 'start', date(NULL), 'end', cells[0].start, 'amount', double(NULL))),
+            sort_array(transform(cells, (c, i) -> named_struct(
+                'place', c.place, 'start', c.start, 'end', get(cells, i + 1).start,
+                'amount', c.amount))))"""
     )
+
+    def doubtful(stretch: Column, i: Column) -> Column:
+        following = F.coalesce(F.get("stretches", i + 1)["place"], F.lit(len(in_file_order) + 1))
+        covered = F.slice(order, stretch["place"], following - stretch["place"])
+        outside = F.filter(covered, lambda day: (day < stretch["start"]) | (day >= stretch["end"]))
+        return F.transform(outside, lambda day: position(day, stretch))
+
+    def position(day: Column, stretch: Column) -> Column:
+        so_far = F.filter("cells", lambda earlier: earlier["start"] <= day)
+        return F.struct(
+            day.alias("ledger_day"),
+            F.try_element_at(so_far, F.lit(-1))["amount"].alias("calendar_amount"),
+            stretch["amount"].alias("file_order_amount"),
+            F.coalesce(stretch["start"] > day, F.lit(False)).alias("from_future"),
+        )
+
+    positions = F.inline(F.flatten(F.transform("stretches", doubtful)))
+    both = with_parsed(clients, stretches=stretches).select(*CLIENT, positions)
     return both.where("NOT calendar_amount <=> file_order_amount")

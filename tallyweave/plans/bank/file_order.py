@@ -114,6 +114,6 @@ def reconcile_folder(folder: ExtractFolder, output: str, strict_types: bool = Fa
     started = time.monotonic()
     totals = well_formed(file_totals(folder.scan(strict_types)))
     wide = Table(folder.spark, output).replace(wide_table(totals)).read()
-    wide.show(20)
+    wide.drop("lone_rank").show(20)
     print(f"Reconciled {folder.path} in {time.monotonic() - started:.1f} seconds")
     return wide

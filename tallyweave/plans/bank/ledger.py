@@ -14,7 +14,7 @@ from tallyweave.operators.columns import decimals_as_doubles
 from tallyweave.operators.fill import carry_forward, spread_over, validity_intervals
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import file_versions, latest_wins
-from tallyweave.plans.bank.lines import CLIENT, FILE, keep_live, ledger_day, missing_value
+from tallyweave.plans.bank.lines import CLIENT, FILE, fault, keep_live, ledger_day
 
 CELL = [*CLIENT, "ledger_day"]
 
@@ -61,7 +61,7 @@ class Ledger:
         """All other lines, each with a ``reason``."""
         lines = lookup_join(self.lines, self.file_days, [*FILE, "data_ref"], "left")
         bad_file = F.when(F.isnull(file_date("source_file")), "undated_file")
-        reason = F.coalesce(missing_value(ledger_day()), bad_file, F.lit("replaced_file"))
+        reason = F.coalesce(fault(lines, ledger_day()), bad_file, F.lit("replaced_file"))
         return lines.where("cpf IS NULL OR ledger_day IS NULL").select(
             *self.lines.columns, reason.alias("reason")
         )

@@ -1,7 +1,8 @@
 """Bank lines, the one shape in which opening balances and movements enter every job.
 
 A line has ``kind``, ``source_file``, ``nome`` (the holder's name), ``cpf`` (the tax id), an exact
-``amount`` and ``data_ref``, its day as written in the file.
+``amount`` and ``data_ref``, its day as written in the file. Lines read from text files may also
+have ``malformed``, the text of one that does not fit the schema.
 """
 
 from datetime import date
@@ -48,6 +49,13 @@ def missing_value(day: Column) -> Column:
     )
 
 
+def fault(lines: DataFrame, day: Column) -> Column:
+    """Like ``missing_value``, but ``malformed_line`` for a line that could not be read."""
+    if "malformed" not in lines.columns:
+        return missing_value(day)
+    return F.when(F.isnotnull("malformed"), "malformed_line").otherwise(missing_value(day))
+
+
 def keep_live(files: DataFrame) -> DataFrame:
     """From one row per file keep the files that count, adding their ``file_date``.
 
@@ -84,4 +92,5 @@ def _lines(rows: DataFrame, kind: str, source_file: Column, amount: str) -> Data
         *CLIENT,
         money(amount).alias("amount"),
         "data_ref",
+        *({"malformed"} & set(rows.columns)),
     )

@@ -1,7 +1,8 @@
 -- uses: bank
 WITH resent AS (
     SELECT f.file_date, max(l.source_file) AS old_file, f.source_file AS new_file
-    FROM live_file f JOIN bank_line l ON l.file_date = f.file_date AND l.source_file < f.source_file
+    FROM (SELECT DISTINCT file_date, source_file FROM bank_line) f
+    JOIN bank_line l ON l.file_date = f.file_date AND l.source_file < f.source_file
     GROUP BY f.file_date, f.source_file
 ),
 compared AS (

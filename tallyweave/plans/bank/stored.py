@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.errors import ReplacedFile
 from tallyweave.operators.columns import decimals_as_doubles
 from tallyweave.operators.merge import file_versions, precedence
 from tallyweave.plans.bank.controls import incomplete_lines, required_value_counts
 from tallyweave.plans.bank.ledger import CELL, Ledger, dense_ledger, sparse_ledger
+from tallyweave.plans.bank.lines import live_files
+from tallyweave.scratch import materialize
 from tallyweave.session import side_by_side
+from tallyweave.sources.extracts import without_malformed_values
+from tallyweave.sources.keyed import KeyedTable
 from tallyweave.sources.monthly import MonthlyTable
 from tallyweave.sources.tables import Table
 
@@ -36,23 +41,52 @@ def enforce_required_values(lines: DataFrame, output: str) -> DataFrame:
     return required_value_counts(lines)
 
 
+def quarantine_malformed(scanned: DataFrame, path: str) -> DataFrame:
+    """Store the file and text of scanned lines that do not fit the schema, and return all lines.
+
+    Such a line stays without its values, so that its file still replaces earlier copies. A file
+    that is scanned again replaces what is stored about it.
+    """
+    lines = materialize(without_malformed_values(scanned))
+    misfits = lines.where("malformed IS NOT NULL").select("source_file", "malformed")
+    files = lines.select("source_file").distinct()
+    KeyedTable(lines.sparkSession, path, files.columns).upsert(misfits, also=files)
+    return lines
+
+
 class StoredLedger:
     """The ledger's cells as a table that new files are merged into.
 
     Each cell remembers the date of its file, so earlier files are never read again, and files may
-    come in any order or twice. A merge never removes a cell; ``streaming.movements`` also handles
-    resent files that withdraw lines.
+    come in any order or twice. The table also records which copy of each date it holds. A merge
+    never removes a cell, so it refuses a copy that would replace one of those;
+    ``streaming.movements`` keeps the lines and can withdraw them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = MonthlyTable(spark, path, "ledger_day")
 
+    def merged_files(self) -> dict[str, str]:
+        """The path that was merged for the opening and for each file date."""
+        return self.table.columns()["file_date"].metadata if self.table.exists() else {}
+
     def merge(self, lines: DataFrame) -> "StoredLedger":
         """Merge whole files in, rewriting only the months that they speak of.
 
-        A stored cell competes as one more version, and yields to a file of the same date.
+        A stored cell competes as one more version, and yields to a file of the same date. A copy
+        that a merged one has replaced is passed over.
         """
-        delivered = Ledger(lines)
+        merged, replaced = self.merged_files(), []
+        for file in live_files(lines).collect():
+            standing = merged.setdefault(str(file.file_date or "opening"), file.source_file)
+            if standing < file.source_file:
+                raise ReplacedFile(
+                    f"{file.source_file} replaces the merged {standing}; "
+                    "build the cells anew from all files"
+                )
+            if standing > file.source_file:
+                replaced.append(file.source_file)
+        delivered = Ledger(lines.where(~F.col("source_file").isin(replaced)))
         versions = file_versions(delivered.kept, CELL).where("amount IS NOT NULL")
         versions = versions.withColumn("stored", F.lit(0))
         if self.table.exists():
@@ -60,7 +94,7 @@ class StoredLedger:
             versions = versions.union(stored.select(*versions.columns))
         cells = versions.groupBy(*CELL).agg(
             F.max_by("amount", precedence().cast("bigint") * 2 - F.col("stored")).alias("amount"),
-            F.max("file_date").alias("file_date"),
+            F.max("file_date").alias("file_date", metadata=merged),
             F.expr("max(amount) FILTER (WHERE stored = 1) AS previous_amount"),
             F.lit(self.table.version + 1).alias("merge_no"),
         )

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyweave.errors import MissingInput, SchemaMismatch
 from tallyweave.functions.extract_names import (
@@ -86,25 +87,28 @@ class ExtractFolder:
         return reduce(DataFrame.union, (self._lines(kind, extracts) for kind in kinds))
 
     def opening_balances(self) -> DataFrame:
-        """The opening file with the greatest path, as the input table of that name."""
+        """The opening file with the greatest path, as that input table plus ``malformed``."""
         entry = self._files.find_last(self.path, f"*/{OPENING_FILE}")
         if entry is None:
             raise MissingInput(f"{self.path} holds no */{OPENING_FILE}")
         self._check_header(Extract("opening", entry))
-        reader = self.spark.read.schema(_schema("opening")).options(**self._options)
-        rows = reader.csv(escape_glob(entry.path), mode="FAILFAST")
-        return materialize(rows.toDF(*column_names("opening_balances")))
+        rows = self._csv(self.spark.read.schema(_schema("opening")), escape_glob(entry.path))
+        named = rows.toDF(*column_names("opening_balances"), "malformed")
+        return materialize(without_malformed_values(named))
 
     def arriving_movements(self, files_per_batch: int | None = None) -> DataFrame:
-        """The movement files as a stream of ``movements`` rows.
+        """The movement files as a stream of ``movements`` rows, plus ``malformed`` as in ``scan``.
 
-        A file that does not fit the schema stops the stream with its name. Once the file has been
-        corrected, the next run takes it in.
+        A file with other columns stops the stream with its name. Once the file has been corrected,
+        the next run takes it in.
         """
         reader = stream_reader(self.spark, _schema("movement"), files_per_batch)
-        pattern = f"{escape_glob(self.path)}/*/*{MOVEMENT_WORD}*.txt"
-        rows = reader.options(**self._options).csv(pattern, mode="FAILFAST")
-        return rows.select(self._source_file(), "*").toDF(*column_names("movements"))
+        rows = self._csv(reader, f"{escape_glob(self.path)}/*/*{MOVEMENT_WORD}*.txt")
+        named = rows.select(self._source_file(), "*").toDF(*column_names("movements"), "malformed")
+        return without_malformed_values(named)
+
+    def _csv(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        return reader.options(**self._options).csv(paths, columnNameOfCorruptRecord="malformed")
 
     def _check_header(self, extract: Extract) -> None:
         """Check a file or one of its parts; Spark's reader checks the other parts as it goes."""
@@ -124,9 +128,7 @@ class ExtractFolder:
 
     def _lines(self, kind: str, extracts: list[Extract]) -> DataFrame:
         paths = [escape_glob(extract.entry.path) for extract in extracts if extract.kind == kind]
-        rows = self.spark.read.options(**self._options).csv(
-            paths, f"{_schema(kind)}, malformed string", columnNameOfCorruptRecord="malformed"
-        )
+        rows = self._csv(self.spark.read.schema(_schema(kind)), paths)
         name, cpf, amount, day, malformed = map(F.col, rows.columns)
         return rows.select(
             F.lit(kind).alias("kind"),
@@ -155,5 +157,12 @@ def well_formed(scanned: DataFrame) -> DataFrame:
     return lines.drop("malformed")
 
 
+def without_malformed_values(rows: DataFrame) -> DataFrame:
+    """Clear the tax id and day of ``malformed`` lines, so that no half-read line can count."""
+    fits = F.isnull("malformed")
+    return rows.withColumns({name: F.when(fits, F.col(name)) for name in ("cpf", "data_ref")})
+
+
 def _schema(kind: str) -> str:
-    return ", ".join(map(" ".join, zip(HEADERS[kind].split(SEPARATOR), READ_TYPES)))
+    columns = map(" ".join, zip(HEADERS[kind].split(SEPARATOR), READ_TYPES))
+    return ", ".join([*columns, "malformed string"])

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 
+from tallyweave.errors import ReplacedFile
 from tallyweave.plans.bank import audits, statements
 from tallyweave.plans.bank.ledger import Ledger, dense_ledger, positions_on
 from tallyweave.plans.bank.lines import bank_lines, movement_lines
@@ -119,3 +120,25 @@ def test_a_merge_is_all_or_nothing_and_may_be_repeated(spark, tmp_path, lines):
     assert changes() == [(1, 1, "kept"), (3, 2, "updated"), (4, None, "inserted")]
     ledger.merge(later)
     assert changes() == [(1, 1, "kept"), (3, 3, "kept"), (4, 4, "kept")]
+
+
+def test_a_replaced_copy_never_wins_in_any_order_of_merges(spark, tmp_path, lines):
+    first = lines(line(MARCH, JANUARY, 1.0), line(MARCH, FEBRUARY, 5.0))
+    resent = lines(line(MARCH, JANUARY, 2.0, "reenvio"))
+
+    def amounts(ledger: StoredLedger) -> list[tuple]:
+        return rows_of(ledger.last_changes().select("amount"))
+
+    ledger = StoredLedger(spark, f"{tmp_path}/resent first").merge(resent)
+    assert amounts(ledger.merge(first)) == amounts(ledger.merge(first.union(resent))) == [(2.0,)]
+    ledger = StoredLedger(spark, f"{tmp_path}/resent last").merge(first)
+    with pytest.raises(ReplacedFile, match="reenvio/.* replaces the merged dados/"):
+        ledger.merge(resent)
+    assert amounts(ledger) == [(1.0,), (5.0,)]
+
+
+def test_every_copy_is_audited_against_the_one_before_it(lines):
+    copies = lines(*(line(MARCH, MARCH, amount, f) for f, amount in zip("abcd", (1, 2, 2, 3))))
+    audit = audits.resent_differences(copies)
+    found = audit.selectExpr("left(old_file, 1)", "left(new_file, 1)", "old_amount", "new_amount")
+    assert rows_of(found) == [("a", "b", 1.0, 2.0), ("c", "d", 2.0, 3.0)]

@@ -33,7 +33,7 @@ def test_the_latest_file_wins_and_gaps_fill_from_the_left(reconcile, capsys):
         ("Cid", 3, None, None, 7.0, -1),
     ]
     printed = capsys.readouterr().out
-    assert "| Cid|" in printed and "seconds" in printed
+    assert "| Cid|" in printed and "seconds" in printed and "lone_rank" not in printed
 
 
 def test_dates_of_one_file_are_ordered_as_text(reconcile):
