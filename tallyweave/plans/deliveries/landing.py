@@ -1,12 +1,35 @@
 """The raw zone: delivered files, byte for byte, under their keys."""
 
+import hashlib
+import uuid
+from collections.abc import Iterable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyweave.errors import step
+from tallyweave.errors import FailedCheck, MissingInput, step
+from tallyweave.operators.joins import lookup_join
+from tallyweave.scratch import materialize
+from tallyweave.sources.filesystem import FileSystem
 from tallyweave.sources.keyed import KeyedTable
+from tallyweave.workers import map_batches, open_store
 
 KEY_PREFIX = "raw"
+LONGEST_NAME = 255
+
+_REPORT = pa.schema(
+    {
+        "object_key": pa.string(),
+        "outcome": pa.string(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "error": pa.string(),
+    }
+)
 
 
 class RawZone:
@@ -32,3 +55,69 @@ class RawZone:
         return self.objects.read().selectExpr(
             "object_key", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
         )
+
+    def restore(self, target: str, keys: DataFrame | None = None) -> DataFrame:
+        """Write all objects, or those in the column ``object_key`` of ``keys``, below ``target``.
+
+        Each becomes a file named by its key, in place of an earlier copy. The report has the size
+        and checksum of each file as read back. A key is ``refused`` if it is no plain relative path
+        or is also a folder of another key. An unknown key or a failed write stops the job.
+        """
+        objects = self.objects.read()
+        stored = objects.select("object_key")
+        if keys is not None:
+            keys = keys.select("object_key").distinct()
+            if unknown := keys.subtract(stored).orderBy("object_key").first():
+                raise MissingInput(f"the raw zone holds no object {unknown.object_key!r}")
+            objects = lookup_join(objects, keys, keys.columns, "left_semi")
+        root = FileSystem(objects.sparkSession, target).qualified(target)
+
+        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, top = open_store(root)
+            for batch in batches:
+                reports = [_restored(store, top, **landed) for landed in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(reports, _REPORT)
+
+        judged = lookup_join(objects, _refused(stored), stored.columns, "left")
+        report = materialize(map_batches(judged, write, from_arrow_schema(_REPORT)))
+        if failed := report.where("error IS NOT NULL").orderBy("object_key").first():
+            raise FailedCheck(f"{failed.object_key} was not restored: {failed.error}")
+        return report.drop("error")
+
+
+def _refused(keys: DataFrame) -> DataFrame:
+    parts = keys.withColumn("parts", F.split("object_key", "/"))
+    unfit = parts.where(
+        f"""exists(parts, part -> part IN ('', '.', '..')
+            OR octet_length(part) > {LONGEST_NAME} OR contains(part, char(0)))"""
+    )
+    above = "explode(transform(parts, (_, n) -> substring_index(object_key, '/', n)))"
+    also_folders = keys.intersect(parts.selectExpr(above).distinct())
+    return unfit.drop("parts").union(also_folders).distinct().withColumn("refused", F.lit(True))
+
+
+def _restored(
+    store: fs.FileSystem, top: str, object_key: str, content: bytes, refused: bool | None
+) -> dict:
+    """Write under a new name and then rename, so that a retried task never leaves half a file."""
+    if refused:
+        return {"object_key": object_key, "outcome": "refused"}
+    path = f"{top}/{object_key}"
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    try:
+        is_local = isinstance(store, fs.LocalFileSystem)
+        if is_local and not Path(folder).resolve().is_relative_to(Path(top).resolve()):
+            raise OSError("a link leads out of the target folder")
+        store.create_dir(folder)
+        with store.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        store.move(draft, path)
+        with store.open_input_stream(path, compression=None) as file:
+            found = file.read()
+        if found != content:
+            raise OSError("the file differs from the landed object")
+    except OSError as error:
+        return {"object_key": object_key, "error": str(error)}
+    checksum = hashlib.sha256(found).hexdigest()
+    return dict(object_key=object_key, outcome="restored", n_bytes=len(found), sha256=checksum)

@@ -26,6 +26,13 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.land(_files(spark, data_dir)).manifest()
 
 
+def restore_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all delivered files, get them back as real files, and report what those hold."""
+    output = scratch_folder(spark, "raw-zone")
+    zone = landing.RawZone(spark, f"{output}/zone").land(_files(spark, data_dir))
+    return zone.restore(f"{output}/files")
+
+
 def extract_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's kind, date and place in its delivery's merge order."""
     return files.manifest(_files(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.columns import decimals_as_doubles
 from tallyweave.operators.fill import carry_forward, spread_over
-from tallyweave.operators.joins import hot_keys, salted_join
+from tallyweave.operators.joins import hot_keys, lookup_join, salted_join
 from tallyweave.operators.merge import file_versions, latest_wins
 from tallyweave.operators.ranking import latest_per_key
 from tallyweave.plans.deliveries.files import FILE, HAS_SCHEMA, SLOT, classify
@@ -18,9 +18,8 @@ DELIVERY = ["delivery_id"]
 CLIENT = [*DELIVERY, "nome", "cpf"]
 
 
-def counted_files(files: DataFrame) -> DataFrame:
-    """The file that counts in each slot, with the ``skip_reason`` of its delivery, if any."""
-    named = classify(files).select(*SLOT, "file_path", "has_header")
+def counted_files(named: DataFrame) -> DataFrame:
+    """The classified file that counts in each slot, with its delivery's ``skip_reason``, if any."""
 
     def any_file(condition: str) -> Column:
         return F.bool_or(F.expr(condition)).over(Window.partitionBy(*DELIVERY))
@@ -55,11 +54,19 @@ def reconcile_all(files: DataFrame, output: str) -> DataFrame:
     Writes ``output/ledgers``, ``output/skipped`` (deliveries and why) and ``output/quarantine``
     (bad lines). In all three, a run replaces what earlier runs stored about its deliveries and
     leaves other deliveries alone.
+
+    Texts are parsed where they are read and never shuffled. The lines of the few files that do not
+    count are taken out afterwards.
     """
-    spark = files.sparkSession
-    counted = materialize(counted_files(files))
-    used = files.join(counted.where(f"skip_reason IS NULL AND {HAS_SCHEMA}"), FILE, "left_semi")
-    lines = materialize(scan_lines(classify(used)))
+    spark, classified = files.sparkSession, classify(files)
+    named, lines = side_by_side(
+        spark,
+        lambda: materialize(classified.select(*SLOT, "file_path", "has_header")),
+        lambda: materialize(scan_lines(classified)),
+    )
+    counted = materialize(counted_files(named))
+    unused = named.where(HAS_SCHEMA).join(counted.where("skip_reason IS NULL"), FILE, "left_anti")
+    lines = lookup_join(lines, unused.select(FILE), FILE, "left_anti")
     deliveries = counted.select(*DELIVERY, "skip_reason").distinct()
 
     def store(name: str, rows: DataFrame) -> KeyedTable:

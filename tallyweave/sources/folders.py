@@ -1,17 +1,20 @@
 """Folders of delivered or downloaded files, read into the shape of the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingInput, SchemaMismatch
-from tallyweave.functions.text import path_from_uri, quoted
+from tallyweave.functions.text import matches, quoted
+from tallyweave.operators.joins import shuffle_tasks
 from tallyweave.operators.ranking import number_runs
 from tallyweave.scratch import materialize
 from tallyweave.sources.filesystem import Entry, FileSystem, escape_glob
 from tallyweave.sources.inputs import column_names
+from tallyweave.workers import gathered, map_batches, open_store
 
 # The header of each listing column in a screener's CSV download.
 SCREENER_HEADERS = {
@@ -55,30 +58,40 @@ def read_newest_download(
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All files below ``folder/<delivery id>/`` as ``extract_files`` rows, empty ones included.
 
-    Each file is opened once, and the result kept as Parquet. Like all of Spark's file sources,
-    this passes over names that start with a dot or underscore.
+    One task lists the deliveries, and all of them list and read their files. Each file is opened
+    once, and the result kept as Parquet. Like Spark's file sources, which would leave out the empty
+    files, this passes over names that start with a dot or underscore.
     """
-    store = FileSystem(spark, folder)
-    root = store.qualified(folder)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    filled = reader.load(escape_glob(root)).select("path", "modificationTime", "content")
-    below_root = F.substr("path", F.lit(len(root) + 2))
-    delivered = filled.union(_empty_files(filled, store)).select(
-        F.regexp_extract(below_root, r"\A([0-9]+)/", 1).try_cast("bigint").alias("delivery_id"),
-        F.regexp_replace(below_root, r"\A[0-9]+/", "").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-    return materialize(delivered.where("delivery_id IS NOT NULL"))
-
-
-def _empty_files(filled: DataFrame, store: FileSystem) -> DataFrame:
-    """Spark lists empty files but yields no row for them; these are the rows it leaves out."""
-    spark = filled.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
-    paths = listed.select(F.regexp_replace(path_from_uri(F.col("uri")), ":///", ":/"))
-    empty = [store.describe(path) for (path,) in paths.subtract(filled.select("path")).collect()]
-    rows = {"path": [entry.path for entry in empty], "time": [entry.modified for entry in empty]}
-    return spark.createDataFrame(pa.table(rows), "path string, time bigint").selectExpr(
-        "path", "timestamp_millis(time)", "binary('')"
+    root = FileSystem(spark, folder).qualified(folder)
+
+    def list_deliveries(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = open_store(root)
+        folders = [f for f in store.get_file_info(fs.FileSelector(top)) if not f.is_file]
+        yield pa.record_batch({"name": pa.array([f.base_name for f in folders], pa.string())})
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = open_store(root)
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        files = (file for name in names for file in _delivered(store, top, name))
+        for some in gathered(files, lambda file: 256 + len(file["file_text"]), 16 << 20):
+            yield pa.RecordBatch.from_pylist(some)
+
+    names = map_batches(spark.range(0, 1, 1, 1), list_deliveries, "name string")
+    numbered = names.where(matches("name", "[0-9]+") & F.col("name").try_cast("long").isNotNull())
+    schema = "delivery_id long, file_path string, millis long, file_text binary"
+    delivered = map_batches(numbered.repartition(shuffle_tasks(names), "name"), read, schema)
+    return materialize(
+        delivered.selectExpr(
+            "delivery_id", "file_path", "timestamp_millis(millis)", "string(file_text)"
+        ).toDF(*column_names("extract_files"))
     )
+
+
+def _delivered(store: fs.FileSystem, top: str, name: str) -> Iterator[dict]:
+    for entry in store.get_file_info(fs.FileSelector(f"{top}/{name}", recursive=True)):
+        path = entry.path.removeprefix(f"{top}/{name}/")
+        if entry.is_file and not any(part.startswith((".", "_")) for part in path.split("/")):
+            with store.open_input_stream(entry.path, compression=None) as file:
+                content = file.read()
+            millis = entry.mtime_ns // 1_000_000
+            yield dict(delivery_id=int(name), file_path=path, millis=millis, file_text=content)

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tallyweave.errors import StepFailed
+from tallyweave.errors import FailedCheck, MissingInput, StepFailed
 from tallyweave.plans.deliveries.landing import RawZone
 from tallyweave.plans.deliveries.reconcile import DELIVERY, reconcile_all
 from tallyweave.plans.deliveries.scan import load_lines
@@ -14,7 +14,7 @@ from tallyweave.sources.tables import Table
 from tests.compare import rows_of
 from tests.extracts import OPENING, movement, opening
 from tests.stops import stop_at
-from tests.tables import hour
+from tests.tables import frame, hour
 
 MOVEMENT = "dados/movimentacao_02_01_2024.txt"
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -83,3 +83,36 @@ def test_a_failed_landing_ends_the_job(spark, files, tmp_path):
     with stop_at(str(tmp_path)) as stopped:
         RawZone(spark, str(tmp_path)).land(files({1: GOOD}))
     assert stopped.type is StepFailed
+
+
+def test_landed_objects_come_back_as_files_and_stay_inside_the_target(spark, table, tmp_path):
+    good = {"d/é x%.gz": "a\r\n", "_empty": "", ".d/both/x": "b", "a:b": "c"}
+    refused = ["../../../up", "d//x", "d/./x", ".d/both", "nul\0", "é" * 128, "d/"]
+    texts = good | dict.fromkeys(refused, "x")
+    files = [(1, path, hour(0), text) for path, text in texts.items()]
+    zone = RawZone(spark, f"{tmp_path}/zone").land(table("extract_files", files))
+    target = tmp_path / "out/files"
+    for _ in range(2):
+        outcomes = dict(rows_of(zone.restore(str(target)).select("object_key", "outcome")))
+        assert {key[6:] for key in outcomes if outcomes[key] == "refused"} == set(refused)
+        written = {path for path in (tmp_path / "out").rglob("*") if path.is_file()}
+        assert {path: path.read_bytes().decode() for path in written} == {
+            target / "raw/1" / name: text for name, text in good.items()
+        }
+        (target / "raw/1/_empty").write_text("an earlier copy")
+
+
+def test_restoring_names_the_key_that_is_unknown_or_cannot_be_written(spark, table, tmp_path):
+    files = table("extract_files", [(n, "a", hour(0), "x") for n in (1, 2)])
+    zone, target = RawZone(spark, f"{tmp_path}/zone").land(files), tmp_path / "files"
+
+    def restore(key: str):
+        return zone.restore(str(target), frame(spark, "object_key string", [(key,)]))
+
+    assert restore("raw/1/a").count() == 1 and not (target / "raw/2").exists()
+    with pytest.raises(MissingInput, match="raw/3/a"):
+        restore("raw/3/a")
+    (target / "raw/2").symlink_to(tmp_path)
+    with pytest.raises(FailedCheck, match="raw/2/a was not restored"):
+        restore("raw/2/a")
+    assert not (tmp_path / "a").exists()

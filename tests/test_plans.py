@@ -3,13 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyweave.catalog import QUERIES
-from tallyweave.plans.bank import statements
+from tallyweave.plans.bank import audits, statements
 from tallyweave.plans.bank.ledger import Ledger, dense_ledger, sparse_ledger
 from tallyweave.plans.bank.lines import bank_lines
 from tallyweave.plans.deliveries.files import classify
+from tallyweave.plans.deliveries.reconcile import reconcile_all
 from tallyweave.plans.deliveries.scan import scan_lines
 from tallyweave.plans.market.coin_listings import newest_poll
 from tallyweave.plans.market.responses import daily_values
@@ -48,6 +49,24 @@ def test_the_ledger_takes_two_shuffles_for_any_number_of_files(spark, sample_dir
     assert {step for step in steps if step.endswith("Join")} == {"BroadcastHashJoin"}
 
 
+def test_the_fill_order_audit_sorts_and_shuffles_nothing_after_expanding(spark, sample_dir):
+    steps = nodes(audits.fill_order_differences(ledger_of(spark, sample_dir)))
+    assert not {"Sort", "Exchange", "Window"} & set(steps[steps.index("Generate") :])
+
+
+def test_no_shuffle_carries_the_text_of_delivered_files(strained, dirty_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    reconcile_all(load(strained, dirty_dir, "extract_files"), str(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and "file_text" not in "".join(shuffled)
+
+
 def test_parsing_needs_no_shuffle(spark, sample_dir):
     files, records, charts = load_all(
         spark, sample_dir, "extract_files", "survey_records", "coin_charts"
