@@ -4,11 +4,15 @@ import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyweave.errors import FailedCheck
 from tallyweave.functions.dates import date_value, month_start
 from tallyweave.functions.numbers import finite
+from tallyweave.operators.bounded import pin
+from tallyweave.operators.joins import lookup_join
+from tallyweave.operators.ranking import rank_in_groups
 from tallyweave.plans.market.assets import ASSET
 from tallyweave.plans.market.gold import with_returns
 from tallyweave.scratch import materialize
@@ -17,11 +21,15 @@ MEASURES = ("mean_return", "volatility")
 MOST_STARTS = 10
 # Centres are at rest when they move by less than this share of the spread within clusters.
 AT_REST = 0.02
+SETTLED = 0.97
+LEAST_ASSETS_FOR_BANDS = 100
 
 # The forecasts to choose from: how many months' worth the last one weighs, and an overall factor.
 RECENT_WEIGHTS = (1.0, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0, 1000.0)
 FACTORS = (0.9, 0.925, 0.95, 0.975, 1.0, 1.025, 1.05)
 UNTRAINED = (2.0, 1.0)
+# How far half a month's volatility may be pulled towards the level of its asset class.
+PULLS = tuple(step / 20 for step in range(1, 20))
 
 
 def risk_clusters(quotes: DataFrame, k: int = 5, least_returns: int = 20) -> DataFrame:
@@ -51,7 +59,8 @@ def risk_clusters(quotes: DataFrame, k: int = 5, least_returns: int = 20) -> Dat
         mean, deviation = scales[name]
         return F.coalesce(finite((F.col(name) - mean) / (deviation or 1.0)), F.lit(0.0))
 
-    points = assets.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
+    points = assets.withColumns(dict(zip("xy", map(standardised, MEASURES))))
+    points = points.withColumn("features", array_to_vector(F.array("x", "y")))
     model = _fit_clusters(points, min(k, scales.n_points))
     volatilities = [centre[1] for centre in model.clusterCenters()]
     calmest_first = sorted(range(len(volatilities)), key=volatilities.__getitem__)
@@ -60,35 +69,65 @@ def risk_clusters(quotes: DataFrame, k: int = 5, least_returns: int = 20) -> Dat
 
 
 def _fit_clusters(points: DataFrame, k: int) -> KMeansModel:
-    """Fit until the centres rest.
+    """Fit until all clusters are used, settled, and tighter than equal bands by volatility.
 
-    It starts anew if a cluster stays empty, or if outliers have squeezed the other assets so close
-    together that the tolerance proves too coarse for them.
+    It starts anew otherwise, or if outliers have squeezed the other assets so close together that
+    the tolerance proves too coarse for them. If no start succeeds, it fails rather than settle.
     """
+    ranked = rank_in_groups(points.select("x", "y", *ASSET), [], ["y", *ASSET], "place", size="n")
+    bands = _groups(ranked, F.expr(f"(place - 1) * {k} div n"))
+    n_assets, band_scatter = sum(band.n for band in bands), sum(band.scatter for band in bands)
     tolerance = AT_REST / 4
     for seed in range(MOST_STARTS):
-        model = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100, tol=tolerance).fit(points)
-        sizes = model.summary.clusterSizes
-        spread = math.sqrt(model.summary.trainingCost / sum(sizes))
-        if tolerance > AT_REST * spread:
+        kmeans = KMeans(k=k, seed=seed, initSteps=2 + seed, maxIter=100 << seed, tol=tolerance)
+        model = kmeans.fit(points)
+        assigned = model.transform(points)
+        clusters = _groups(assigned, F.col("prediction"))
+        scatter = sum(cluster.scatter for cluster in clusters)
+        spread = math.sqrt(scatter / n_assets)
+        is_tight = n_assets < LEAST_ASSETS_FOR_BANDS or scatter <= band_scatter * (1 + 1e-9)
+        if tolerance > AT_REST * spread > 0:
             tolerance = AT_REST * spread / 4
-        elif sum(size > 0 for size in sizes) == k:
-            break
-    return model
+        elif len(clusters) == k and is_tight and _share_at_home(assigned, clusters) >= SETTLED:
+            return model
+    raise FailedCheck(f"{MOST_STARTS} starts of k-means gave no {k} settled clusters")
+
+
+def _groups(points: DataFrame, label: Column) -> list[Row]:
+    """Per label, in order: the number of points, their mean and their summed squared distance."""
+    figures = ["count(*) n", "avg(x) x", "avg(y) y", "count(*) * (var_pop(x) + var_pop(y)) scatter"]
+    return sorted(points.groupBy(label).agg(*map(F.expr, figures)).collect())
+
+
+def _share_at_home(assigned: DataFrame, clusters: list[Row]) -> float:
+    """The share of points that are nearest to the mean of their own cluster."""
+    distances = F.array(*(F.hypot(F.col("x") - mean.x, F.col("y") - mean.y) for mean in clusters))
+    at_home = F.get(distances, "prediction") <= F.array_min(distances)
+    return assigned.agg(F.avg(at_home.cast("int"))).first()[0]
 
 
 def volatility_forecasts(quotes: DataFrame, least_returns: int = 10) -> DataFrame:
     """Forecast each asset's volatility in the latest month from the months before it.
 
     One month's volatility is a noisy measure that reverts to the asset's own level. So the forecast
-    is a weighted mean of last month and all earlier ones, times a factor. Weight and factor are
-    those that would have had the least absolute error over all assets in the earlier months.
+    is a weighted mean of last month and all earlier ones, pulled towards the level of the asset's
+    class the more the shorter its history is, times a factor. The pull is learned from how the two
+    halves of last month predict each other, so one month of history is enough. Weight and factor
+    are those that would have had the least absolute error over all assets in the earlier months.
     """
-    enough = F.count("daily_return") >= least_returns
+
+    def volatility(returns: Column, least: int) -> Column:
+        return F.when(F.count(returns) >= least, finite(F.stddev(returns)))
+
+    returns, is_early = F.col("daily_return"), F.day("quote_date") <= 15
     months = (
         with_returns(quotes)
         .groupBy(*ASSET, month_start("quote_date").alias("month"))
-        .agg(F.when(enough, finite(F.stddev("daily_return"))).alias("actual"))
+        .agg(
+            volatility(returns, least_returns).alias("actual"),
+            volatility(F.when(is_early, returns), least_returns // 2).alias("early"),
+            volatility(F.when(~is_early, returns), least_returns // 2).alias("late"),
+        )
     )
     history = Window.partitionBy(*ASSET).orderBy("month")
     older = history.rowsBetween(Window.unboundedPreceding, -2)
@@ -103,13 +142,36 @@ def volatility_forecasts(quotes: DataFrame, least_returns: int = 10) -> DataFram
         )
     )
     target = date_value(months.agg(F.max("month")).first()[0])
-    cases = months.dropna(subset=["previous", "actual"])
+    # The logarithm of 0 is null, so assets with a constant price do not drag the level down.
+    level = F.coalesce(F.exp(F.avg(F.ln("actual"))), F.lit(0.0)).alias("level")
+    class_month = ["asset_class", "month"]
+    levels = pin(months.groupBy(*class_month).agg(level))
+    last_month = months.where(F.add_months("month", 1) == target)
+    pull = _fit_pull(lookup_join(last_month, levels, class_month))
+
+    levels_before = levels.withColumn("month", F.add_months("month", 1))
+    cases = lookup_join(months.dropna(subset=["previous", "actual"]), levels_before, class_month)
+    halves = 2 * (1 + F.col("older_count"))
+    cases = cases.withColumn("pull", pull / (pull + halves * (1 - pull)))
     weight, factor = map(F.lit, _fit_forecast(cases.where(F.col("month") < target)))
     return cases.where(F.col("month") == target).select(
         *ASSET, "previous", "actual", _forecast(weight, factor).alias("predicted")
     )
 
 
+def _pulled(own: Column, pull: Column) -> Column:
+    return F.pow(own, 1 - pull) * F.pow("level", pull)
+
+
+def _fit_pull(last_month: DataFrame) -> float:
+    """The pull with which either half of the month predicts the other best."""
+    early, late, pull = F.col("early"), F.col("late"), F.col("pull")
+    miss = F.abs(_pulled(early, pull) - late) + F.abs(_pulled(late, pull) - early)
+    tried = last_month.withColumn("pull", F.explode(F.lit(list(PULLS))))
+    best = tried.groupBy(pull).agg(F.avg(miss).alias("error")).orderBy("error", pull).first()
+    return best.pull if best else PULLS[0]
+
+
 def _fit_forecast(training: DataFrame) -> tuple[float, float]:
     """Try all weights and factors in one pass and return the best pair."""
     weight, factor = F.col("weight"), F.col("factor")
@@ -125,4 +187,4 @@ def _fit_forecast(training: DataFrame) -> tuple[float, float]:
 
 def _forecast(weight: Column, factor: Column) -> Column:
     weighted_sum = weight * F.col("previous") + F.col("older_sum")
-    return factor * weighted_sum / (weight + F.col("older_count"))
+    return factor * _pulled(weighted_sum / (weight + F.col("older_count")), F.col("pull"))

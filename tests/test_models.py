@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.catalog import QUERIES
+from tallyweave.errors import FailedCheck
 from tallyweave.plans.bank.anomalies import anomaly_scores
 from tallyweave.plans.bank.ledger import Ledger
 from tallyweave.plans.bank.lines import bank_lines, movement_lines
@@ -68,6 +69,21 @@ def test_predicted_pay_beats_the_country_mean_by_a_tenth(spark, sample_dir):
     assert error(np.log(tested.predicted_pay)) < 0.9 * baseline
 
 
+def test_each_of_thousands_of_countries_gets_its_factor(table):
+    random = Random(5)
+    levels, roles = [random.gauss(10, 1) for _ in range(5000)], [0.0, 0.5, 1.0]
+    people = [(n % 5000, random.randrange(3)) for n in range(42_000)]
+    log_pay = np.array([levels[c] + roles[role] + random.gauss(0, 0.1) for c, role in people])
+    texts = ["survey_year,country,job_role,annual_pay"] + [
+        f"{2020 + (n >= 40_000)},c{country},r{role},{math.exp(log_pay[n]):.2f}"
+        for n, (country, role) in enumerate(people)
+    ]
+    files = SurveyFiles(table("survey_records", [("a.csv", *text) for text in enumerate(texts)]))
+    predicted = np.log([pay for *_, pay in rows_of(predict_latest_year(files))])
+    country_means, actual = log_pay[:40_000].reshape(8, 5000).mean(axis=0), log_pay[40_000:]
+    assert abs(predicted - actual).mean() < 0.9 * abs(country_means[:2000] - actual).mean()
+
+
 def test_predicted_pay_ignores_the_pay_of_its_own_year(table):
     def predictions(*records: str) -> list[float | None]:
         texts = enumerate(["survey_year,country,annual_pay", *records])
@@ -130,6 +146,21 @@ def test_as_many_clusters_are_used_as_there_are_different_assets(spark, kinds):
     assert {number for *_, number in rows_of(clusters)} == set(range(kinds))
 
 
+def test_clusters_that_never_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(risk, "MOST_STARTS", 1)
+    monkeypatch.setattr(risk, "_share_at_home", lambda *_: 0.5)
+    with pytest.raises(FailedCheck, match="no 5 settled clusters"):
+        QUERIES["asset_risk_clusters"](spark, sample_dir)
+
+
+@pytest.mark.parametrize("first_day", [date(2024, 1, 1), date(2023, 12, 1)])
+def test_two_or_three_months_of_history_suffice_to_beat_last_month(spark, large_dir, first_day):
+    quotes = asset_quotes(*load_all(spark, large_dir, "stock_quotes", "coin_quotes"))
+    found = risk.volatility_forecasts(quotes.where(F.col("quote_date") >= first_day)).toPandas()
+    errors = found[["predicted", "previous"]].sub(found.actual, axis=0).abs().mean()
+    assert len(found) >= 500 and errors.predicted < 0.97 * errors.previous
+
+
 def test_the_volatility_forecast_beats_last_month(spark, large_dir, returns):
     found = QUERIES["volatility_forecast"](spark, large_dir).toPandas().sort_values(ASSET)
     month = pd.to_datetime(returns.quote_date).dt.to_period("M")
