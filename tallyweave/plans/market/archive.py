@@ -27,8 +27,10 @@ class QuoteArchive:
 
     def store(self, stock_quotes: DataFrame, coin_quotes: DataFrame) -> "QuoteArchive":
         """Archive whole months. A month that is there already is replaced; no other is touched."""
-        stocks = stock_quotes.withColumn("asset_class", F.lit(STOCK.name))
-        coins = coin_quotes.withColumn("asset_class", F.lit(COIN.name))
+        stocks, coins = (
+            quotes.select(*column_names(kind.raw_table), F.lit(kind.name).alias("asset_class"))
+            for kind, quotes in ((STOCK, stock_quotes), (COIN, coin_quotes))
+        )
         rows = with_year_month(stocks.unionByName(coins, allowMissingColumns=True))
         days = distinct_dates(rows, "quote_date")
         self.table.replace_partitions(for_monthly_folders(rows, FOLDERS, days))

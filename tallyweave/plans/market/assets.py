@@ -22,6 +22,8 @@ class AssetClass:
     raw_table: str
     id_column: str
     price_column: str
+    # In an appended row, the id of the scraped line or the response that it came from.
+    source_column: str
     trades_every_day: bool
 
     @property
@@ -38,8 +40,10 @@ class AssetClass:
         return F.col(self.price_column).cast("double")
 
 
-STOCK = AssetClass("stock", "stock_quotes", "symbol", "close_price", trades_every_day=False)
-COIN = AssetClass("coin", "coin_quotes", "coin_id", "price", trades_every_day=True)
+STOCK = AssetClass(
+    "stock", "stock_quotes", "symbol", "close_price", "line_id", trades_every_day=False
+)
+COIN = AssetClass("coin", "coin_quotes", "coin_id", "price", "response_id", trades_every_day=True)
 
 
 class MarketCalendar:
@@ -55,9 +59,9 @@ class MarketCalendar:
         return self.days if asset_class.trades_every_day else self.trading_days
 
 
-def class_quotes(asset_class: AssetClass, raw: DataFrame) -> DataFrame:
+def class_quotes(asset_class: AssetClass, raw: DataFrame, *more: str) -> DataFrame:
     """One ``price`` per asset and ``quote_date``: the last loaded of those that are positive."""
-    return _standing(_priced(asset_class, raw))
+    return _standing(_priced(asset_class, raw, *more))
 
 
 def asset_quotes(stock_quotes: DataFrame, coin_quotes: DataFrame) -> DataFrame:
@@ -65,9 +69,10 @@ def asset_quotes(stock_quotes: DataFrame, coin_quotes: DataFrame) -> DataFrame:
     return _standing(_priced(STOCK, stock_quotes).union(_priced(COIN, coin_quotes)))
 
 
-def _priced(asset_class: AssetClass, raw: DataFrame) -> DataFrame:
+def _priced(asset_class: AssetClass, raw: DataFrame, *more: str) -> DataFrame:
+    price = asset_class.price().alias("price")
     return raw.where(is_positive(asset_class.price_column)).select(
-        *asset_class.identity(), "quote_date", asset_class.price().alias("price"), *LOAD_ORDER
+        *asset_class.identity(), "quote_date", price, *LOAD_ORDER, *more
     )
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from tallyweave.operators.bounded import pin
 from tallyweave.operators.joins import lookup_join
 from tallyweave.plans.market import responses, scrapes
-from tallyweave.plans.market.archive import YEAR_MONTH, with_year_month
 from tallyweave.plans.market.assets import COIN, STOCK, AssetClass, MarketCalendar
 from tallyweave.plans.market.raw import RawQuotes
 from tallyweave.session import side_by_side
-from tallyweave.sources.tables import Table, in_large_files
+from tallyweave.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -35,31 +34,26 @@ def backfill(
     stored: DataFrame,
     calendar: MarketCalendar,
     output: str,
+    job: str = "backfill",
 ) -> RawQuotes:
     """Archive and append the fetched quotes of ``listed`` assets for the due days that RAW lacks.
 
-    Writes ``archive``, ``raw`` and ``quarantine`` below ``output``; RAW starts as ``stored``. New
-    quotes go to the archive first and from there to RAW. A run begins by finishing that second
-    step for its predecessor, so a stop at any point neither loses nor repeats a quote. The
-    quarantine holds the unusable rows of the last run.
+    Writes ``archive``, ``raw`` and ``quarantine`` below ``output/<class>``; RAW starts as
+    ``stored``. The quarantine gains the unusable rows that it does not hold yet.
     """
     spark, asset_class = fetched.sparkSession, feed.asset_class
-    raw = RawQuotes(asset_class, stored, f"{output}/raw")
-    archive = Table(spark, f"{output}/archive", partition_by=YEAR_MONTH)
-
-    def append_last_archived() -> None:
-        last = archive.snapshot().last_write()
-        if last.version:
-            raw.append(archive.read(last).drop(*YEAR_MONTH), tag=f"archive {last.version}")
+    raw = RawQuotes(asset_class, stored, output)
 
     def fill() -> None:
-        append_last_archived()
         assets = pin(listed.select(asset_class.id_column).distinct())
         wanted = feed.quotes(lookup_join(fetched, assets, assets.columns, "left_semi"))
-        new = raw.lacking(wanted, calendar.due_days(asset_class), assets)
-        archive.append(in_large_files(with_year_month(new), YEAR_MONTH))
-        append_last_archived()
+        raw.fill(wanted, calendar.due_days(asset_class), job, assets)
+
+    def set_aside() -> None:
+        quarantine, unusable = Table(spark, f"{raw.folder}/quarantine"), feed.unusable(fetched)
+        if quarantine.exists():
+            unusable = unusable.exceptAll(quarantine.read())
+        quarantine.append(unusable)
 
-    quarantine = Table(spark, f"{output}/quarantine")
-    side_by_side(spark, fill, lambda: quarantine.replace(feed.unusable(fetched)))
+    side_by_side(spark, fill, set_aside)
     return raw

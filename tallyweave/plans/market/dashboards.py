@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.errors import step
+from tallyweave.errors import FailedCheck, step
 from tallyweave.functions.numbers import finite
 from tallyweave.operators.ranking import latest_per_key
 from tallyweave.plans.market import coin_listings as coins
@@ -73,23 +74,37 @@ def refresh_models(
 ) -> DataFrame:
     """Replace every model's table below ``output``, and return one row of test results for each.
 
-    RAW is reduced to ``quotes`` once. The other models then build side by side, and each stays
-    readable in its old version until its new one is complete.
+    RAW is reduced to ``quotes`` once. The other models then build side by side. Each stays readable
+    in its old version until the new one is complete and tested; a repeated key stops the job.
     """
     spark = stock_quotes.sparkSession
-
-    def publish(model: Model) -> Table:
-        with step(f"build {model.name}"):
-            return Table(spark, f"{output}/{model.name}").replace(model.build())
-
     base = Model("quotes", [*ASSET, "quote_date"], lambda: asset_quotes(stock_quotes, coin_quotes))
-    base_table = publish(base)
+    results = [publish_model(spark, base, output)]
+    quotes = Table(spark, f"{output}/{base.name}").read()
     models = [
-        *_price_models(base_table.read(), stock_quotes),
-        *_listing_models(base_table.read(), stock_listings, coin_listings),
+        *_price_models(quotes, stock_quotes),
+        *_listing_models(quotes, stock_listings, coin_listings),
     ]
-    tables = side_by_side(spark, *(partial(publish, model) for model in models))
-    return reduce(DataFrame.union, map(_test, [base, *models], [base_table, *tables]))
+    results += side_by_side(spark, *(partial(publish_model, spark, m, output) for m in models))
+    return spark.createDataFrame(pa.Table.from_pylist(results))
+
+
+def publish_model(spark: SparkSession, model: Model, output: str) -> dict:
+    """Write a model's table, test it, and only then make it the current version."""
+    table, counts = Table(spark, f"{output}/{model.name}"), {}
+
+    def test(written: DataFrame) -> None:
+        per_key = written.groupBy(*model.key).count()
+        found = per_key.selectExpr(
+            "coalesce(sum(count), 0) AS n_rows", "count_if(count > 1) AS repeated_keys"
+        )
+        counts.update(found.first().asDict())
+        if counts["repeated_keys"]:
+            raise FailedCheck(f"{counts['repeated_keys']} values of {model.key} are repeated")
+
+    with step(f"build {model.name}"):
+        table.replace(model.build(), check=test)
+    return {"model": model.name, "key": ", ".join(model.key), "version": table.version, **counts}
 
 
 def _price_models(quotes: DataFrame, stock_quotes: DataFrame) -> list[Model]:
@@ -117,15 +132,3 @@ def _listing_models(quotes: DataFrame, downloads: DataFrame, polls: DataFrame) -
         Model("top_stocks", stocks.LISTING, partial(stocks.most_valuable_per_sector, downloads)),
         Model("top_coins", coins.ENTRY, partial(coins.top_of_each_poll, polls)),
     ]
-
-
-def _test(model: Model, table: Table) -> DataFrame:
-    """Count a written table's rows, and the keys that it holds more than once."""
-    per_key = table.read().groupBy(*model.key).count()
-    return per_key.agg(
-        F.lit(model.name).alias("model"),
-        F.lit(", ".join(model.key)).alias("key"),
-        F.lit(table.version).alias("version"),
-        F.expr("coalesce(sum(count), 0) AS n_rows"),
-        F.expr("count_if(count > 1) AS repeated_keys"),
-    )

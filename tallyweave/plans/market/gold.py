@@ -22,7 +22,7 @@ def with_returns(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("daily_return", _return_of("price", _history()))
 
 
-def daily_prices(quotes: DataFrame, calendar: MarketCalendar) -> DataFrame:
+def daily_prices(quotes: DataFrame, calendar: MarketCalendar, *more: str) -> DataFrame:
     """Each asset's price on every market day from its first quote on, filled forward."""
     first, last = (date_value(bound(calendar.days, default=None)) for bound in (min, max))
     spans = with_valid_to(quotes.where(F.col("quote_date") <= last), ASSET, "quote_date")
@@ -30,7 +30,7 @@ def daily_prices(quotes: DataFrame, calendar: MarketCalendar) -> DataFrame:
     end = F.coalesce(F.unix_date("valid_to") - 1, F.unix_date(last))
     days = spans.where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
     return days.selectExpr(
-        *ASSET, "date_from_unix_date(day) AS cal_date", "price", "quote_date AS quoted_on"
+        *ASSET, "date_from_unix_date(day) AS cal_date", "price", "quote_date AS quoted_on", *more
     ).where(is_among("cal_date", calendar.days))
 
 

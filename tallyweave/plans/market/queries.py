@@ -3,20 +3,35 @@
 Jobs write their tables to a scratch folder here; call them directly to keep what they write.
 """
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweave.plans.market import coin_listings as coins
 from tallyweave.plans.market import dashboards, gold, missing, quality, refresh, responses, risk
 from tallyweave.plans.market import stock_listings as stocks
 from tallyweave.plans.market.archive import QuoteArchive
-from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar, asset_quotes, class_quotes
+from tallyweave.plans.market.assets import (
+    ASSET,
+    COIN,
+    STOCK,
+    MarketCalendar,
+    asset_quotes,
+    class_quotes,
+)
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
+from tallyweave.plans.market.company_history import CompanyHistory
+from tallyweave.plans.market.price_check import check_listed_prices
 from tallyweave.plans.market.raw import CorrectedQuotes
 from tallyweave.plans.market.scrapes import QUOTE_VALUES, scraped_quotes
 from tallyweave.scratch import scratch_folder
 from tallyweave.sources.inputs import load, load_all
 from tallyweave.sources.tables import Table
 
+FIRST_PUBLICATION_UNTIL = datetime(2024, 2, 1, tzinfo=UTC)
+
 
 def market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole market job and report how well each listed asset is covered."""
@@ -65,6 +80,24 @@ def market_gold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.publish_prices(*tables, days, scratch_folder(spark, "gold"))
 
 
+def publish_gold_catalog(
+    spark: SparkSession, data_dir: str, first_until: datetime = FIRST_PUBLICATION_UNTIL
+) -> DataFrame:
+    """Publish GOLD twice under one catalog name, and compare what a reader of the name sees."""
+    tables = load_all(spark, data_dir, "stock_quotes", "coin_quotes")
+    days, output = _calendar(spark, data_dir), scratch_folder(spark, "gold")
+    # Like the scratch folder behind it, the name belongs to this run alone.
+    name, readings = f"daily_prices_{uuid.uuid4().hex}", []
+    try:
+        for is_known in (F.col("loaded_at") < first_until, F.lit(True)):
+            refresh.publish_prices(*(rows.where(is_known) for rows in tables), days, output, name)
+            readings.append(spark.table(name))
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+    day = [*ASSET, "cal_date"]
+    return readings[1].join(readings[0].selectExpr(*day, "price AS previous_price"), day, "left")
+
+
 def market_dashboard_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all GOLD tables that the dashboards read, and return their sizes and key tests."""
     tables = load_all(
@@ -79,6 +112,20 @@ def listing_latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(stocks.companies(load(spark, data_dir, "stock_listings"))).read()
 
 
+def company_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the companies' history up to the last download but one, then merge the newest in."""
+    listings = load(spark, data_dir, "stock_listings")
+    is_newest = F.col("file_name") == stocks.newest_download(listings).file_name
+    history = CompanyHistory(spark, scratch_folder(spark, "companies"))
+    return history.merge(listings.where(~is_newest)).merge(listings.where(is_newest)).read()
+
+
+def listing_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed stock and coin price beside the latest quote that RAW has for that day."""
+    listings = load_all(spark, data_dir, "stock_listings", "coin_listings")
+    return check_listed_prices(*listings, _quotes(spark, data_dir))
+
+
 def listing_size_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the market each size tier holds in each download."""
     return stocks.size_tiers(load(spark, data_dir, "stock_listings"))

@@ -1,5 +1,6 @@
-"""RAW quotes: appending missing days and merging corrections."""
+"""RAW quotes, and the tables that follow them: daily prices and corrected quotes."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,29 +12,58 @@ from tallyweave.operators.bounded import distinct_dates
 from tallyweave.operators.gaps import not_yet_stored
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
-from tallyweave.plans.market.assets import LOAD_ORDER, STOCK, AssetClass
+from tallyweave.plans.market.archive import YEAR_MONTH, with_year_month
+from tallyweave.plans.market.assets import (
+    ASSET,
+    LOAD_ORDER,
+    STOCK,
+    AssetClass,
+    MarketCalendar,
+    class_quotes,
+)
+from tallyweave.plans.market.gold import daily_prices
 from tallyweave.plans.market.scrapes import QUOTE_VALUES
 from tallyweave.scratch import materialize
+from tallyweave.sources.keyed import MOST_WRITES, KeyedTable
 from tallyweave.sources.monthly import MonthlyTable
-from tallyweave.sources.tables import Table
+from tallyweave.sources.tables import Table, in_large_files
 
 
 class RawQuotes:
     """The RAW table of one asset class. It starts as the quotes already stored and only grows.
 
-    The ``initial`` rows stay where they are, never copied or changed; later ones go to ``path``.
+    The ``initial`` rows stay where they are, never copied or changed. All jobs that are given the
+    same ``output`` append to ``output/<class>/raw``, one at a time, and so see each other's loads.
     """
 
-    def __init__(self, asset_class: AssetClass, initial: DataFrame, path: str):
-        self.asset_class = asset_class
-        self.initial = initial
-        self.appended = Table(initial.sparkSession, path)
+    def __init__(self, asset_class: AssetClass, initial: DataFrame, output: str):
+        self.asset_class, self.initial = asset_class, initial
+        self.folder = f"{output}/{asset_class.name}"
+        self.appended = Table(initial.sparkSession, f"{self.folder}/raw")
+        self.archive = Table(initial.sparkSession, f"{self.folder}/archive", YEAR_MONTH)
 
     def read(self) -> DataFrame:
-        """All rows. Appended ones have no ``row_id``: being alone on their day, they need none."""
-        if not self.appended.exists():
-            return self.initial
-        return self.initial.unionByName(self.appended.read(), allowMissingColumns=True)
+        """All rows. Appended ones name their source and the job that they were ``loaded_by``.
+
+        They have no ``row_id``: being alone on their day, they need none.
+        """
+        if self.appended.exists():
+            return self.initial.unionByName(self.appended.read(), allowMissingColumns=True)
+        source = f"bigint(NULL) AS {self.asset_class.source_column}"
+        return self.initial.selectExpr("*", source, "string(NULL) AS loaded_by")
+
+    def fill(
+        self, quotes: DataFrame, days: Sequence[date], job: str, assets: DataFrame | None = None
+    ) -> None:
+        """Archive and append the ``lacking`` ones of ``quotes``, which has one per asset and day.
+
+        New quotes go to the archive first and from there to RAW. A load begins by finishing that
+        second step for its predecessor, so a stop at any point neither loses nor repeats a quote.
+        """
+        self._append_last_archived()
+        new = self.lacking(quotes, days, assets).withColumn("loaded_by", F.lit(job))
+        self.archive.append(in_large_files(with_year_month(new), YEAR_MONTH))
+        self._append_last_archived()
 
     def lacking(
         self, quotes: DataFrame, days: Sequence[date], assets: DataFrame | None = None
@@ -49,9 +79,48 @@ class RawQuotes:
             stored = lookup_join(stored, assets, assets.columns, "left_semi")
         return not_yet_stored(quotes.where(wanted), stored, self.asset_class.quote_key)
 
-    def append(self, quotes: DataFrame, tag: str) -> None:
-        """Store quotes with the time of this load, unless the last load had that tag."""
-        self.appended.append(quotes.withColumn("loaded_at", F.current_timestamp()), tag)
+    def _append_last_archived(self) -> None:
+        archived = self.archive.snapshot()
+        tag = f"archive {archived.version}"
+        if archived.version and self.appended.snapshot().tag != tag:
+            last = self.archive.read(archived.since(archived.version - 1)).drop(*YEAR_MONTH)
+            self.appended.append(last.withColumn("loaded_at", F.current_timestamp()), tag)
+
+
+class DailyPrices:
+    """The GOLD daily prices of one asset class, in the folder ``gold`` beside its RAW."""
+
+    def __init__(self, raw: RawQuotes, calendar: MarketCalendar):
+        self.raw, self.calendar = raw, calendar
+        self.table = KeyedTable(raw.initial.sparkSession, f"{raw.folder}/gold", ASSET, MOST_WRITES)
+
+    def rebuild(self) -> "DailyPrices":
+        """Price all assets afresh, as a new calendar or new initial rows require."""
+        version = self.raw.appended.version
+        self.table.replace(self._prices(self.raw.read()), _built_from(version))
+        return self
+
+    def catch_up(self) -> "DailyPrices":
+        """Price afresh only the assets to which any job has appended since the last update."""
+        if not self.table.exists():
+            return self.rebuild()
+        appended = self.raw.appended.snapshot()
+        unseen = appended.since(int(self.table.tag.split()[0]))
+        if unseen.folders:
+            added = self.raw.appended.read(unseen)
+            assets = added.select(self.raw.asset_class.id_column).distinct()
+            histories = lookup_join(self.raw.read(), assets, assets.columns, "left_semi")
+            self.table.upsert(self._prices(histories), _built_from(appended.version))
+        return self
+
+    def _prices(self, rows: DataFrame) -> DataFrame:
+        source = self.raw.asset_class.source_column
+        return daily_prices(class_quotes(self.raw.asset_class, rows, source), self.calendar, source)
+
+
+def _built_from(raw_version: int) -> str:
+    """A tag that records a version of RAW, yet never makes a rebuild look like a replay."""
+    return f"{raw_version} {uuid.uuid4().hex}"
 
 
 class CorrectedQuotes:
@@ -61,12 +130,15 @@ class CorrectedQuotes:
         self.table = MonthlyTable(spark, path, "quote_date")
 
     def load(self, stock_quotes: DataFrame) -> "CorrectedQuotes":
-        """Start from the last loaded RAW row of each day, unless the table exists."""
+        """Start from the last loaded RAW row of each day; later, add the days appended since."""
         if not self.table.exists():
             quotes = latest_per_key(stock_quotes, STOCK.quote_key, by=LOAD_ORDER)
             rows = quotes.selectExpr(*STOCK.quote_key, *QUOTE_VALUES, "'inserted' AS outcome")
             self._store(rows, distinct_dates(stock_quotes, "quote_date"))
-        return self
+            return self
+        appended = stock_quotes.where("row_id IS NULL")
+        stored = self.table.read(months_of=distinct_dates(appended, "quote_date"))
+        return self.merge(not_yet_stored(appended, stored, STOCK.quote_key))
 
     def merge(self, quotes: DataFrame) -> "CorrectedQuotes":
         """Upsert one quote per symbol and date. A null value leaves the stored one as it is."""

@@ -1,31 +1,28 @@
 """The whole market job: listings, then missing history, then GOLD."""
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.errors import Stages
-from tallyweave.functions.dates import is_among
+from tallyweave.functions.dates import date_array, is_among
 from tallyweave.functions.numbers import is_positive
 from tallyweave.operators.joins import lookup_join
-from tallyweave.plans.market.assets import (
-    ASSET,
-    COIN,
-    STOCK,
-    AssetClass,
-    MarketCalendar,
-    asset_quotes,
-)
+from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar, asset_quotes
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
 from tallyweave.plans.market.coin_listings import load_coin_listing
 from tallyweave.plans.market.gold import daily_prices
-from tallyweave.plans.market.raw import RawQuotes
+from tallyweave.plans.market.raw import DailyPrices, RawQuotes
 from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing
 from tallyweave.session import side_by_side
 from tallyweave.sources.inputs import load_all
 from tallyweave.sources.tables import Table
 
+# RAW rows that this job appended are ``loaded_by`` this name and the number of the run.
+BATCH_JOB = "market"
+
 
 @dataclass(frozen=True)
 class MarketInputs:
@@ -45,29 +42,31 @@ class MarketInputs:
         return cls(*load_all(spark, data_dir, *(table.name for table in fields(cls))))
 
 
-def raw_quotes(asset_class: AssetClass, initial: DataFrame, output: str) -> RawQuotes:
-    """The RAW table that runs of ``refresh_market`` have built up below ``output``."""
-    return RawQuotes(asset_class, initial, f"{output}/{asset_class.name}/raw")
-
-
 def publish_prices(
-    stock_quotes: DataFrame, coin_quotes: DataFrame, calendar: MarketCalendar, path: str
+    stock_quotes: DataFrame,
+    coin_quotes: DataFrame,
+    calendar: MarketCalendar,
+    path: str,
+    name: str | None = None,
 ) -> DataFrame:
-    """Replace the GOLD table of daily prices by what the two RAW tables hold."""
+    """Replace one table by the daily prices of both classes; then point the view ``name`` at it."""
     prices = daily_prices(asset_quotes(stock_quotes, coin_quotes), calendar)
-    return Table(prices.sparkSession, path).replace(prices).read()
+    table = Table(prices.sparkSession, path).replace(prices)
+    return (table.publish(name) if name else table).read()
 
 
 def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) -> DataFrame:
-    """Run all stages below ``output`` and report how well each listed asset is covered.
+    """Run all stages below ``output``, and write how well each listed asset is covered.
 
     The stock and coin branches run side by side, and in each the finished listing starts the
     history load. A failure names its step, and no further stage starts in either branch. Every
-    step can be repeated, so a restart is simply another run.
+    step can be repeated, so a restart is simply another run. The report ``output/coverage`` ends a
+    run, and counts as added what that run appended, before a restart too.
     """
     spark, days = inputs.market_days.sparkSession, MarketCalendar(inputs.market_days)
     stock_dir, coin_dir = f"{output}/{STOCK.name}", f"{output}/{COIN.name}"
-    stages = Stages()
+    stages, report = Stages(), Table(spark, f"{output}/coverage")
+    run = f"{BATCH_JOB} {report.version + 1}"
 
     def stock_branch() -> tuple[DataFrame, RawQuotes]:
         with stages.run("load stock listing"):
@@ -76,7 +75,7 @@ def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) ->
             )
         with stages.run("load stock history"):
             fetched, stored = inputs.stock_scrapes, inputs.stock_quotes
-            return listed, backfill(SCRAPES, fetched, listed, stored, days, stock_dir)
+            return listed, backfill(SCRAPES, fetched, listed, stored, days, output, run)
 
     def coin_branch() -> tuple[DataFrame, RawQuotes]:
         with stages.run("load coin listing"):
@@ -85,40 +84,42 @@ def refresh_market(inputs: MarketInputs, output: str, tiers: Tiers = Tiers()) ->
             )
         with stages.run("load coin history"):
             fetched, stored = inputs.coin_charts, inputs.coin_quotes
-            return listed, backfill(RESPONSES, fetched, listed, stored, days, coin_dir)
-
-    (stocks, stock_raw), (coins, coin_raw) = side_by_side(spark, stock_branch, coin_branch)
-    with stages.run("rebuild GOLD"):
-        gold = publish_prices(stock_raw.read(), coin_raw.read(), days, f"{output}/gold")
-
-    covered = _coverage(stocks, stock_raw, days).union(_coverage(coins, coin_raw, days))
-    gold_days = gold.groupBy(*ASSET).agg(F.count("*").alias("gold_days"))
-    return (
-        covered.join(gold_days, ASSET, "left")
-        .fillna(0)
-        .select(*ASSET, "stored_days", "added_days", "missing_days", "gold_days", "last_priced")
-    )
+            return listed, backfill(RESPONSES, fetched, listed, stored, days, output, run)
+
+    def finish(listed: DataFrame, raw: RawQuotes) -> DataFrame:
+        with stages.run(f"rebuild {raw.asset_class.name} GOLD"):
+            DailyPrices(raw, days).rebuild()
+        return _coverage(listed, raw, days, run)
+
+    loaded = side_by_side(spark, stock_branch, coin_branch)
+    stocks, coins = side_by_side(spark, *(partial(finish, *branch) for branch in loaded))
+    with stages.run("write coverage"):
+        return report.replace(stocks.union(coins)).read()
 
 
-def _coverage(listed: DataFrame, raw: RawQuotes, calendar: MarketCalendar) -> DataFrame:
+def _coverage(listed: DataFrame, raw: RawQuotes, calendar: MarketCalendar, run: str) -> DataFrame:
     asset_class = raw.asset_class
     due_days = calendar.due_days(asset_class)
-    is_due, was_stored = is_among("quote_date", due_days), F.isnotnull("row_id")
+    is_due, is_added = is_among("quote_date", due_days), F.col("loaded_by").eqNullSafe(run)
     day, assets = F.col("quote_date"), listed.select(asset_class.id_column)
+    priced_day = F.when(is_positive(asset_class.price_column), day)
     histories = (
         lookup_join(raw.read(), assets, assets.columns, "left_semi")
         .groupBy(asset_class.id_column)
         .agg(
-            F.count_distinct(F.when(is_due & was_stored, day)).alias("stored_days"),
-            F.count_if(is_due & ~was_stored).alias("added_days"),
-            F.max(F.when(is_positive(asset_class.price_column), day)).alias("last_priced"),
+            F.count_distinct(F.when(is_due & ~is_added, day)).alias("stored_days"),
+            F.count_if(is_due & is_added).alias("added_days"),
+            F.min(priced_day).alias("first_priced"),
+            F.max(priced_day).alias("last_priced"),
         )
     )
+    in_gold = F.filter(date_array(calendar.days), lambda each: each >= F.col("first_priced"))
     covered = assets.join(histories, asset_class.id_column, "left")
     return covered.fillna(0).select(
         *asset_class.identity(),
         "stored_days",
         "added_days",
         F.expr(f"{len(due_days)} - stored_days - added_days AS missing_days"),
+        F.size(in_gold).cast("long").alias("gold_days"),
         "last_priced",
     )

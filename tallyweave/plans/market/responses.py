@@ -13,7 +13,9 @@ from tallyweave.plans.market.assets import COIN
 LISTS = {"prices": "price", "market_caps": "market_cap", "total_volumes": "total_volume"}
 RESPONSE = ["response_id", "coin_id", "fetched_at"]
 FETCH_ORDER = ["fetched_at", "response_id"]
+DAY = [*COIN.quote_key, *LISTS.values(), "response_id", "fetched_at"]
 
+_EVIDENCE = ["http_status", "body"]
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,13 +48,29 @@ def daily_values(charts: DataFrame) -> DataFrame:
     A response is one value of bounded size, so this is done within its row. It needs no shuffle
     and no state, and serves batches and streams alike.
     """
-    closing = with_parsed(_good(charts), **{LISTS[name]: _day_ends(name) for name in LISTS})
+    return _days(_good(charts), "inline(price)")
+
+
+def days_and_rejects(charts: DataFrame) -> DataFrame:
+    """The ``daily_values`` and the ``bad_responses`` in one table, from one parse of each body."""
+    checked = _checked(charts).select(
+        *RESPONSE,
+        "reason",
+        *(F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in _EVIDENCE),
+        *(F.when(F.isnull("reason"), F.col(f"lists.{name}")).alias(name) for name in LISTS),
+    )
+    rows = _days(checked, "inline_outer(price)", *_EVIDENCE, "reason")
+    return rows.where("reason IS NOT NULL OR quote_date IS NOT NULL")
+
+
+def _days(responses: DataFrame, expansion: str, *more: str) -> DataFrame:
+    closing = with_parsed(responses, **{LISTS[name]: _day_ends(name) for name in LISTS})
     closing = with_parsed(
         closing,
         caps=F.map_from_entries("market_cap"),
         volumes=F.map_from_entries("total_volume"),
     )
-    return closing.selectExpr(*RESPONSE, "caps", "volumes", "inline(price)").selectExpr(
+    return closing.selectExpr(*RESPONSE, *more, "caps", "volumes", expansion).selectExpr(
         "coin_id",
         "date_from_unix_date(day) AS quote_date",
         "value AS price",
@@ -60,6 +78,7 @@ def daily_values(charts: DataFrame) -> DataFrame:
         "try_element_at(volumes, day) AS total_volume",
         "response_id",
         "fetched_at",
+        *more,
     )
 
 

@@ -42,14 +42,18 @@ class Tiers:
         return F.coalesce(F.col("dollars") >= self.large, F.lit(False))
 
 
+def with_symbol(listings: DataFrame) -> DataFrame:
+    """The lines that have a symbol, which is trimmed."""
+    return listings.withColumn("symbol", F.trim("symbol")).where("symbol <> ''")
+
+
 def symbol_lines(listings: DataFrame) -> DataFrame:
-    """The lines that have a symbol, which is trimmed.
+    """The lines ``with_symbol``, and their market caps.
 
     A positive market cap is added as exact text (``cap_text``), to the cent (``cap``) and in whole
     ``dollars``. Tiers go by the last, so that rounding never lifts a company over a threshold.
     """
-    lines = listings.withColumn("symbol", F.trim("symbol")).where("symbol <> ''")
-    figure = undecorated("market_cap")
+    lines, figure = with_symbol(listings), undecorated("market_cap")
     return with_parsed(lines, cap_text=F.when(matches(figure, POSITIVE), figure)).selectExpr(
         "*",
         "cast(cap_text AS decimal(18,2)) AS cap",
@@ -60,7 +64,7 @@ def symbol_lines(listings: DataFrame) -> DataFrame:
 def newest_download(listings: DataFrame) -> Row:
     """The ``file_name`` and time (``micros``) of the last modified download; nulls if none."""
     newest = F.max(F.struct(F.unix_micros("modified_at").alias("micros"), "file_name"))
-    return _downloads(listings).agg(newest.alias("newest")).select("newest.*").first()
+    return download_times(listings).agg(newest.alias("newest")).select("newest.*").first()
 
 
 def newest_lines(listings: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def selection_changes(listings: DataFrame, tiers: Tiers = Tiers()) -> DataFrame:
     one aggregate compares all neighbouring downloads.
     """
     order = ["modified_at", "file_name"]
-    pairs = with_predecessor(_downloads(listings), order, "file_name", "previous_file")
+    pairs = with_predecessor(download_times(listings), order, "file_name", "previous_file")
     sides = pairs.where("previous_file IS NOT NULL").selectExpr(
         "file_name", "previous_file", "explode(array(file_name, previous_file)) AS side"
     )
@@ -176,5 +180,6 @@ def most_valuable_per_sector(listings: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def _downloads(listings: DataFrame) -> DataFrame:
+def download_times(listings: DataFrame) -> DataFrame:
+    """Each download with the time at which it was last modified."""
     return listings.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))

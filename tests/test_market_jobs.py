@@ -1,26 +1,31 @@
 """What the market jobs write, and how they behave when stopped and run again."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.errors import SettingError
+from tallyweave.errors import SettingError, StepFailed
 from tallyweave.plans.market import queries
 from tallyweave.plans.market.archive import YEAR_MONTH, QuoteArchive
 from tallyweave.plans.market.assets import COIN, STOCK, MarketCalendar
 from tallyweave.plans.market.backfill import RESPONSES, SCRAPES, backfill
 from tallyweave.plans.market.coin_listings import load_coin_listing
-from tallyweave.plans.market.dashboards import refresh_models
+from tallyweave.plans.market.company_history import CompanyHistory
+from tallyweave.plans.market.dashboards import Model, publish_model, refresh_models
 from tallyweave.plans.market.raw import CorrectedQuotes
 from tallyweave.plans.market.refresh import MarketInputs, publish_prices, refresh_market
 from tallyweave.plans.market.responses import bad_responses
 from tallyweave.plans.market.scrapes import scraped_quotes, unusable_lines
-from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing, newest_lines
+from tallyweave.plans.market.stock_listings import (
+    Tiers,
+    download_times,
+    load_stock_listing,
+    newest_lines,
+)
 from tallyweave.sources.keyed import KeyedTable
 from tallyweave.sources.tables import Table
-from tallyweave.specification import specification
+from tallyweave.specification import specification, with_terms
 from tests.compare import assert_same, rows_of, run_sql
 from tests.stops import stop_at
 from tests.tables import hour
@@ -108,10 +113,12 @@ def test_a_stop_between_archive_and_raw_adds_nothing_twice(spark, inputs, tmp_pa
         run("stopped")
     assert undisturbed and run("stopped") == run("stopped") == undisturbed
 
-    archive = Table(spark, f"{tmp_path}/stopped/archive", YEAR_MONTH)
+    output = f"{tmp_path}/stopped/{feed.asset_class.name}"
+    archive = Table(spark, f"{output}/archive", YEAR_MONTH)
     assert rows_of(archive.read().select(key)) == undisturbed
     assert any(folder.endswith("quote_year=2024/quote_month=1") for folder in archive.folders())
-    quarantine = Table(spark, f"{tmp_path}/stopped/quarantine")
+    backfill(feed, fetched.limit(0), fetched, stored, calendar, f"{tmp_path}/stopped")
+    quarantine = Table(spark, f"{output}/quarantine")
     assert quarantine.read().count() == feed.unusable(fetched).count() > 0
 
 
@@ -130,12 +137,22 @@ def test_a_stopped_refresh_names_its_stage_and_a_restart_finishes(inputs, dirty_
     with stop_at("/coin/raw") as stopped:
         refresh_market(inputs, str(tmp_path))
     assert stopped.value.name == "load coin history"
-    assert not (tmp_path / "gold").exists()
+    assert not list(tmp_path.glob("*/gold"))
 
     expected = run_sql(specification(queries.market_refresh), dirty_dir)
-    assert_same(refresh_market(inputs, str(tmp_path)), expected)
-    nothing_fetched = replace(inputs, stock_scrapes=inputs.stock_scrapes.limit(0))
-    assert_same(refresh_market(nothing_fetched, str(tmp_path)), expected)
+    finished = refresh_market(inputs, str(tmp_path))
+    assert_same(finished, expected)
+    all_stored = {"stored_days": F.expr("stored_days + added_days"), "added_days": F.expr("0L")}
+    assert_same(refresh_market(inputs, str(tmp_path)), finished.withColumns(all_stored))
+
+
+def test_company_history_may_grow_one_download_at_a_time(spark, inputs, dirty_dir, tmp_path):
+    history, listings = CompanyHistory(spark, str(tmp_path)), inputs.stock_listings
+    for download in download_times(listings).orderBy("modified_at", "file_name").collect():
+        history.merge(listings.where(F.col("file_name") == download.file_name))
+    files = history.read().inputFiles()
+    assert sorted(history.merge(listings).read().inputFiles()) == sorted(files)
+    assert_same(history.read(), run_sql(specification(queries.company_history_snapshot), dirty_dir))
 
 
 def test_a_stopped_gold_build_leaves_the_previous_table(spark, inputs, tmp_path):
@@ -191,3 +208,17 @@ def test_dashboard_models_hold_what_the_single_queries_return(spark, inputs, dir
         expected = run_sql(specification(query), dirty_dir)
         assert_same(Table(spark, f"{tmp_path}/{model}").read(), expected)
         assert report[model].n_rows == expected.num_rows
+    monthly = """SELECT asset_class, asset_id, date_trunc('month', quote_date)::DATE AS month_start,
+        count(*) AS n_days, arg_min(price, quote_date) AS first_price,
+        arg_max(price, quote_date) AS last_price, min(price) AS lowest_price,
+        max(price) AS highest_price FROM asset_quote GROUP BY ALL"""
+    expected = run_sql(with_terms(monthly, ["market"]), dirty_dir)
+    assert_same(Table(spark, f"{tmp_path}/monthly_prices").read(), expected)
+
+
+def test_a_model_with_a_repeated_key_is_not_published(spark, tmp_path):
+    rows = spark.range(2)
+    publish_model(spark, Model("ids", ["id"], lambda: rows), str(tmp_path))
+    with pytest.raises(StepFailed, match="'build ids' failed: 2 values"):
+        publish_model(spark, Model("ids", ["id"], lambda: rows.union(rows)), str(tmp_path))
+    assert_same(Table(spark, f"{tmp_path}/ids").read(), rows)
