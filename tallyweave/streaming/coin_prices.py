@@ -3,63 +3,93 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyweave.functions.dates import days_of_months, is_among, month_start
+from tallyweave.functions.dates import (
+    days_of_months,
+    is_among,
+    month_number,
+    month_numbers,
+    month_start,
+)
 from tallyweave.functions.numbers import is_positive
 from tallyweave.operators.bounded import distinct_dates, pin
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.ranking import latest_per_key
-from tallyweave.plans.market.archive import YEAR_MONTH, with_year_month
 from tallyweave.plans.market.assets import COIN
 from tallyweave.plans.market.gold import monthly_prices
-from tallyweave.plans.market.responses import bad_responses, daily_values
+from tallyweave.plans.market.raw import RawQuotes
+from tallyweave.plans.market.responses import DAY, FETCH_ORDER, days_and_rejects
+from tallyweave.scratch import materialize
 from tallyweave.session import side_by_side
-from tallyweave.sources.keyed import KeyedTable
-from tallyweave.streaming.stages import MOST_WRITES, AppendStage, UpdateStage, run_stages
+from tallyweave.sources.keyed import MOST_WRITES, KeyedTable
+from tallyweave.sources.monthly import MONTH
+from tallyweave.streaming.stages import STREAM_JOB, AppendStage, UpdateStage, run_stages
 
 COIN_MONTH = ["coin_id", "month_start"]
 
 
 class MonthlyCoinPrices:
-    """Keeps each coin's monthly prices in ``output/gold`` current as responses arrive.
+    """Keeps each coin's monthly prices in ``output/coin/monthly`` current as responses arrive.
 
-    Fetched days are appended to ``output/raw`` and copied to ``output/archive``; failed and
-    malformed responses go to ``output/quarantine``. A price in ``coin_quotes`` always beats a
-    fetched one. A touched month is recomputed instead of added to, so no replay counts twice.
+    Each response is parsed once into ``output/coin/responses``: its days by month in the partition
+    ``zone=fetched``, or itself in ``zone=quarantine``. The days that RAW lacks are appended there.
+    For the months, a price in ``coin_quotes`` beats any fetched one, and a later fetch an earlier.
+    A touched month is recomputed instead of added to, so no replay counts twice.
     """
 
     def __init__(self, charts: DataFrame, coin_quotes: DataFrame, output: str):
-        self.output, self.coin_quotes = output, coin_quotes
-        self.raw = AppendStage(daily_values(charts), output, "raw")
-        self.quarantine = AppendStage(bad_responses(charts), output, "quarantine")
-        self.gold = KeyedTable(charts.sparkSession, f"{output}/gold", COIN_MONTH, MOST_WRITES)
+        self.coin_quotes, self._chart_columns = coin_quotes, charts.columns
+        self.raw = RawQuotes(COIN, coin_quotes, output)
+        folders = {
+            "zone": F.expr("if(reason IS NULL, 'fetched', 'quarantine')"),
+            MONTH: month_number("quote_date"),
+        }
+        parsed = days_and_rejects(charts).withColumns(folders)
+        self.responses = AppendStage(parsed, self.raw.folder, "responses", list(folders))
+        path = f"{self.raw.folder}/monthly"
+        self.gold = KeyedTable(charts.sparkSession, path, COIN_MONTH, MOST_WRITES)
 
     def run(self) -> "MonthlyCoinPrices":
-        """Load the responses that have arrived, then archive their days and refresh GOLD."""
+        """Load the responses that have arrived, then extend RAW and refresh GOLD."""
         spark = self.coin_quotes.sparkSession
-        side_by_side(spark, lambda: run_stages(self.raw, self.quarantine), self._seed)
-        fetched = with_year_month(self.raw.arrivals())
-        touched = fetched.select("coin_id", month_start("quote_date").alias("month_start"))
-        run_stages(
-            AppendStage(fetched, self.output, "archive", YEAR_MONTH),
-            UpdateStage(touched, self.output, "gold", self._update),
-        )
+        side_by_side(spark, lambda: run_stages(self.responses), self._seed)
+        fetched = self.responses.arrivals().where("zone = 'fetched'").select(DAY)
+        run_stages(UpdateStage(fetched, self.raw.folder, "monthly", self._update))
         return self
 
+    def fetched(self) -> DataFrame:
+        """Every day of every good response."""
+        return self.responses.read().where("zone = 'fetched'").select(*DAY, MONTH)
+
+    def quarantine(self) -> DataFrame:
+        """The failed and malformed responses."""
+        rejected = self.responses.read().where("zone = 'quarantine'")
+        return rejected.select(*self._chart_columns, "reason")
+
     def _seed(self) -> None:
         if not self.gold.exists():
-            self.gold.upsert(_monthly(self._stored_prices()))
+            self.gold.upsert(_monthly(self._stored_prices()), tag="0")
+
+    def _update(self, batch: DataFrame, _: str) -> None:
+        """Refresh the months of the batch, and those to which other jobs have appended."""
+        quotes = materialize(latest_per_key(batch, COIN.quote_key, by=FETCH_ORDER))
+        coins = quotes.select("coin_id").distinct()
+        self.raw.fill(quotes, distinct_dates(quotes, "quote_date"), STREAM_JOB, coins)
 
-    def _update(self, batch: DataFrame, tag: str) -> None:
-        touched = pin(batch.distinct())
+        appended = self.raw.appended.snapshot()
+        unseen = self.raw.appended.read(appended.since(int(self.gold.tag)))
+        changed = quotes.union(unseen.select(DAY)).select("coin_id", month_start("quote_date"))
+        touched = pin(changed.toDF(*COIN_MONTH).distinct())
         days = days_of_months(distinct_dates(touched, "month_start"))
         prices = self._prices_on(days).withColumn("month_start", month_start("quote_date"))
         months = _monthly(lookup_join(prices, touched, COIN_MONTH, "left_semi"))
-        self.gold.upsert(months, tag)
+        self.gold.upsert(months, str(appended.version))
 
     def _prices_on(self, days: list[date]) -> DataFrame:
-        fetched = self.raw.read().selectExpr(
-            *COIN.quote_key, "price", "false", "fetched_at", "response_id"
+        streamed = self.fetched().where(F.col(MONTH).isin(month_numbers(days))).drop(MONTH)
+        fetched = streamed.union(self.raw.appended.read().select(DAY)).selectExpr(
+            *COIN.quote_key, "price", "false", *FETCH_ORDER
         )
         return self._stored_prices().union(fetched).where(is_among("quote_date", days))
 

@@ -1,24 +1,25 @@
 """Asking for missing history whenever new listings arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.dates import date_array, is_among
+from tallyweave.operators.bounded import pin
 from tallyweave.operators.gaps import with_missing_days
+from tallyweave.operators.joins import lookup_join
 from tallyweave.plans.market.assets import ASSET, COIN, STOCK, MarketCalendar
 from tallyweave.plans.market.coin_listings import has_cap
+from tallyweave.plans.market.raw import RawQuotes
 from tallyweave.plans.market.stock_listings import Tiers, symbol_lines
-from tallyweave.sources.keyed import KeyedTable
-from tallyweave.streaming.stages import MOST_WRITES, AppendStage, UpdateStage, run_stages
+from tallyweave.sources.keyed import MOST_WRITES, KeyedTable
+from tallyweave.streaming.stages import AppendStage, UpdateStage, run_stages
 
 
 class HistoryRequests:
     """Stores arriving listings and keeps one request per asset in ``output/requests``.
 
-    Each stored batch triggers a look at RAW for the assets that it lists. Their requests are
-    replaced, or withdrawn if nothing is missing any more; those of other assets stay.
+    Each stored batch triggers a look at the shared RAW for only the assets that it lists. Their
+    requests are replaced, or withdrawn if nothing is missing any more; those of others stay.
     """
 
     def __init__(
@@ -33,9 +34,9 @@ class HistoryRequests:
     ):
         spark = market_days.sparkSession
         self.output, self.tiers, self.calendar = output, tiers, MarketCalendar(market_days)
-        self.raw = {STOCK: stock_quotes, COIN: coin_quotes}
-        self.stock_listings = AppendStage(stock_listings, output, "stock_listings")
-        self.coin_listings = AppendStage(coin_listings, output, "coin_listings")
+        self.raw = [RawQuotes(STOCK, stock_quotes, output), RawQuotes(COIN, coin_quotes, output)]
+        self.stock_listings = AppendStage(stock_listings, self.raw[0].folder, "arrived_listings")
+        self.coin_listings = AppendStage(coin_listings, self.raw[1].folder, "arrived_listings")
         self.requests = KeyedTable(spark, f"{output}/requests", ASSET, MOST_WRITES)
 
     def run(self) -> "HistoryRequests":
@@ -50,12 +51,12 @@ class HistoryRequests:
         return self
 
     def _update(self, listed: DataFrame, tag: str) -> None:
-        assets = listed.select(*ASSET).distinct()
+        assets = pin(listed.select(*ASSET).distinct())
         if self.requests.exists():
-            earlier = self.requests.read().join(assets, ASSET, "left_semi")
+            earlier = lookup_join(self.requests.read(), assets, ASSET, "left_semi")
             listed = listed.union(earlier.select(*listed.columns))
         latest = listed.groupBy(*ASSET).agg(F.max("listed_at").alias("listed_at"))
-        requests = self._with_missing_days(latest).selectExpr(
+        requests = self._with_missing_days(latest, assets).selectExpr(
             *ASSET,
             "bigint(size(missing)) AS n_missing",
             "array_min(missing) AS from_date",
@@ -64,14 +65,15 @@ class HistoryRequests:
         )
         self.requests.upsert(requests.where("n_missing > 0"), tag, also=assets)
 
-    def _with_missing_days(self, assets: DataFrame) -> DataFrame:
-        due = {asset_class: self.calendar.due_days(asset_class) for asset_class in self.raw}
-        stored = [
-            raw.where(is_among("quote_date", due[asset_class])).select(
-                *asset_class.identity(), "quote_date"
-            )
-            for asset_class, raw in self.raw.items()
-        ]
+    def _with_missing_days(self, listed: DataFrame, assets: DataFrame) -> DataFrame:
+        due = {kind: self.calendar.due_days(kind) for kind in (STOCK, COIN)}
+        stocks, coins = (
+            raw.read()
+            .where(is_among("quote_date", due[raw.asset_class]))
+            .select(*raw.asset_class.identity(), "quote_date")
+            for raw in self.raw
+        )
+        stored = lookup_join(stocks.union(coins), assets, ASSET, "left_semi")
         is_stock = F.col("asset_class") == STOCK.name
         days = F.when(is_stock, date_array(due[STOCK])).otherwise(date_array(due[COIN]))
-        return with_missing_days(assets, reduce(DataFrame.union, stored), ASSET, "quote_date", days)
+        return with_missing_days(listed, stored, ASSET, "quote_date", days)

@@ -15,13 +15,14 @@ from tallyweave.operators.merge import file_versions, latest_wins
 from tallyweave.plans.bank.ledger import CELL
 from tallyweave.plans.bank.lines import (
     CLIENT,
+    fault,
     ledger_day,
-    missing_value,
     movement_lines,
     opening_lines,
 )
-from tallyweave.sources.monthly import MONTH, MonthlyTable
-from tallyweave.sources.tables import Table
+from tallyweave.session import side_by_side
+from tallyweave.sources.monthly import MONTH
+from tallyweave.sources.tables import Table, in_large_files
 from tallyweave.streaming.stages import AppendStage, UpdateStage, run_stages
 
 
@@ -39,7 +40,7 @@ class MovementIngest:
             ledger_day=ledger_day(),
         )
         undated = F.when(F.isnull("file_date"), "undated_file")
-        lines = lines.withColumn("reason", F.coalesce(undated, missing_value(F.col("ledger_day"))))
+        lines = lines.withColumn("reason", F.coalesce(undated, fault(lines, F.col("ledger_day"))))
         folders = {
             "zone": F.expr("if(reason IS NULL, 'raw', 'quarantine')"),
             MONTH: month_number("ledger_day"),
@@ -73,26 +74,25 @@ class StreamingLedger:
     New RAW rows trigger a merge: their files are totalled afresh, as a file may span batches, and
     compete with the stored cells. Earlier files are read again only for the days from which a
     resent file has withdrawn lines. The small table ``output/file_days`` says which days those are.
-    The opening balances must be the same in every run.
+    GOLD has a folder per day, and a batch rewrites only the days of its files. The opening balances
+    must be the same in every run; their unfit lines go to ``output/opening_quarantine``.
     """
 
     def __init__(self, movements: DataFrame, opening_balances: DataFrame, output: str):
         spark = movements.sparkSession
         self.output = output
         self.ingest = MovementIngest(movements, output)
-        self.gold = MonthlyTable(spark, f"{output}/gold", "ledger_day")
+        self.gold = Table(spark, f"{output}/gold", partition_by=["ledger_day"])
         self._file_days = Table(spark, f"{output}/file_days")
-        self._opening = (
-            with_parsed(opening_lines(opening_balances), ledger_day=ledger_day())
-            .where("cpf IS NOT NULL AND ledger_day IS NOT NULL")
-            .selectExpr(*CELL, "date(NULL) AS file_date", "amount")
+        opening = with_parsed(opening_lines(opening_balances), ledger_day=ledger_day())
+        self._opening_lines = opening.withColumn("reason", fault(opening, F.col("ledger_day")))
+        self._opening = self._opening_lines.where("reason IS NULL").selectExpr(
+            *CELL, "date(NULL) AS file_date", "amount"
         )
 
     def run(self) -> "StreamingLedger":
         """Load the lines that have arrived, then bring GOLD up to date with them."""
-        if not self.gold.exists():
-            self.gold.replace_days(latest_wins(_versions(self._opening), CELL), days=[])
-        self.ingest.run()
+        side_by_side(self.gold.spark, self._seed, self.ingest.run)
         # A resent file replaces the first even if all its own lines are quarantined.
         dated = self.ingest.lines.arrivals().where("file_date IS NOT NULL")
         arrivals = dated.select("source_file", "file_date", "ledger_day")
@@ -102,16 +102,27 @@ class StreamingLedger:
     def read(self) -> DataFrame:
         """Each cell with the span for which it holds.
 
-        Only the start is stored, so that a new day never rewrites the months before it.
+        Only the start is stored, so that a new day never rewrites the days before it.
         """
         spans = with_valid_to(self.gold.read(), CLIENT, "ledger_day")
         return spans.selectExpr(*CLIENT, "ledger_day AS valid_from", "valid_to", "amount")
 
+    def _seed(self) -> None:
+        if not self.gold.exists():
+            unfit = self._opening_lines.where("reason IS NOT NULL")
+            Table(self.gold.spark, f"{self.output}/opening_quarantine").replace(unfit)
+            self._store(latest_wins(_versions(self._opening), CELL), days=[])
+
+    def _store(self, cells: DataFrame, days: list[date], tag: str | None = None) -> None:
+        self.gold.replace_partitions(in_large_files(cells, ["ledger_day"]), tag, also=days)
+
     def _update(self, batch: DataFrame, tag: str) -> None:
         arrived = pin(batch.distinct())
         file_dates = distinct_dates(arrived, "file_date")
         in_batch = F.isnotnull("file_date") & is_among("file_date", file_dates)
-        file_days = self._file_days.append(arrived, tag).read()
+        if self._file_days.exists():
+            arrived = arrived.union(self._file_days.read()).distinct()
+        file_days = self._file_days.replace(arrived, tag).read()
         live = file_days.groupBy("file_date").agg(F.max("source_file").alias("source_file"))
         live, touched = pin(live.drop("file_date")), pin(file_days.where(in_batch))
         replaced = lookup_join(touched, live, ["source_file"], "left_anti")
@@ -124,9 +135,9 @@ class StreamingLedger:
         raw = self.ingest.raw().where(F.col(MONTH).isin(month_numbers(days)))
         movements, opening = (lines.where(on_days & is_stale) for lines in (raw, self._opening))
         movements = lookup_join(movements, live, ["source_file"]).select(opening.columns)
-        stored = self.gold.read(months_of=days).where(on_days & ~is_stale)
+        stored = self.gold.read(self.gold.snapshot().within(days)).where(~is_stale)
         versions = _versions(movements.union(opening)).unionByName(stored)
-        self.gold.replace_days(latest_wins(versions, CELL), days, tag)
+        self._store(latest_wins(versions, CELL), days, tag)
 
 
 def _versions(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.streaming.coin_prices import MonthlyCoinPrices
 from tallyweave.streaming.history_requests import HistoryRequests
 from tallyweave.streaming.intake import ExtractIntake
+from tallyweave.streaming.market import run_market_jobs
 from tallyweave.streaming.movements import MovementIngest, StreamingLedger
-from tallyweave.streaming.stock_quotes import QuoteAppend
+from tallyweave.streaming.stock_quotes import QuoteAppend, StockChain
 
 
 def stream_movement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,19 @@ def stream_coin_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     charts = load_stream(spark, data_dir, "coin_charts")
     quotes = load(spark, data_dir, "coin_quotes")
     return MonthlyCoinPrices(charts, quotes, scratch_folder(spark, "coins")).run().gold.read()
+
+
+def stream_stock_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream stock listings, load their companies' missing history and return the daily prices."""
+    job = StockChain(
+        load_stream(spark, data_dir, "stock_listings"),
+        *load_all(spark, data_dir, "stock_scrapes", "stock_quotes", "market_days"),
+        scratch_folder(spark, "stocks"),
+    )
+    prices = job.run().prices.table.read()
+    return prices.drop("asset_class").withColumnRenamed("asset_id", "symbol")
+
+
+def market_shared_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch load, the streams and the archive on shared tables; show what each did."""
+    return run_market_jobs(spark, data_dir, scratch_folder(spark, "market"))

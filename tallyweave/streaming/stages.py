@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyweave.sources.filesystem import escape_glob
 from tallyweave.sources.inputs import stream_reader
 
-# A keyed table that a stream upserts into is folded into one write beyond this many.
-MOST_WRITES = 32
+# What the RAW quotes that a stream appended are ``loaded_by``.
+STREAM_JOB = "stream"
 
 
 class AppendStage:

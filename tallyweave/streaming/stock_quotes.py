@@ -1,30 +1,69 @@
-"""Appending scraped share quotes to RAW as they arrive."""
+"""Share history on its way to RAW and GOLD, triggered by arriving scrapes or listings."""
 
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.bounded import distinct_dates
-from tallyweave.plans.market.assets import STOCK
-from tallyweave.plans.market.raw import RawQuotes
+from tallyweave.plans.market.assets import STOCK, MarketCalendar
+from tallyweave.plans.market.backfill import SCRAPES, backfill
+from tallyweave.plans.market.raw import DailyPrices, RawQuotes
 from tallyweave.plans.market.scrapes import scraped_dates, scraped_quotes, unusable_lines
-from tallyweave.streaming.stages import AppendStage, UpdateStage, run_stages
+from tallyweave.plans.market.stock_listings import Tiers, symbol_lines
+from tallyweave.streaming.stages import STREAM_JOB, AppendStage, UpdateStage, run_stages
 
 
 class QuoteAppend:
-    """Appends to ``output/raw`` the days that it lacks; unusable lines go to ``output/quarantine``.
+    """Archives and appends the days that the stock RAW below ``output`` lacks.
 
-    RAW itself says which days are taken, so the stream keeps no state that grows with the history.
+    Unusable lines go to ``output/stock/stream_quarantine``. RAW itself says which days are taken,
+    so the stream keeps no state that grows with the history, and a replayed batch adds nothing.
     """
 
     def __init__(self, scrapes: DataFrame, stock_quotes: DataFrame, output: str):
-        self.raw = RawQuotes(STOCK, stock_quotes, f"{output}/raw")
-        self.quarantine = AppendStage(unusable_lines(scrapes), output, "quarantine")
-        self._appends = UpdateStage(scrapes, output, "raw", self._update)
+        self.raw = RawQuotes(STOCK, stock_quotes, output)
+        self.quarantine = AppendStage(unusable_lines(scrapes), self.raw.folder, "stream_quarantine")
+        self._appends = UpdateStage(scrapes, self.raw.folder, "raw", self._update)
 
     def run(self) -> "QuoteAppend":
         """Take in the lines that have arrived since the last run."""
         run_stages(self._appends, self.quarantine)
         return self
 
-    def _update(self, lines: DataFrame, tag: str) -> None:
+    def _update(self, lines: DataFrame, _: str) -> None:
         days = distinct_dates(scraped_dates(lines), "quote_date")
-        self.raw.append(self.raw.lacking(scraped_quotes(lines), days), tag)
+        self.raw.fill(scraped_quotes(lines), days, STREAM_JOB)
+
+
+class StockChain:
+    """Stores arriving listings; each stored batch triggers the load of its companies' history.
+
+    The missing days go to the archive and RAW below ``output/stock``, and from there to the daily
+    prices of just those companies. Every step finds its own work from the tables, so a run that
+    follows a stop finishes whatever was left.
+    """
+
+    def __init__(
+        self,
+        listings: DataFrame,
+        scrapes: DataFrame,
+        stock_quotes: DataFrame,
+        market_days: DataFrame,
+        output: str,
+        tiers: Tiers = Tiers(),
+    ):
+        self.scrapes, self.output, self.tiers = scrapes, output, tiers
+        self.raw = RawQuotes(STOCK, stock_quotes, output)
+        self.prices = DailyPrices(self.raw, MarketCalendar(market_days))
+        self.listings = AppendStage(listings, self.raw.folder, "arrived_listings")
+
+    def run(self) -> "StockChain":
+        """Take in the listings that have arrived since the last run."""
+        run_stages(self.listings)
+        listed = symbol_lines(self.listings.arrivals()).where(self.tiers.selects()).select("symbol")
+        run_stages(UpdateStage(listed, self.raw.folder, "history", self._update))
+        self.prices.catch_up()
+        return self
+
+    def _update(self, listed: DataFrame, _: str) -> None:
+        stored, days = self.raw.initial, self.prices.calendar
+        backfill(SCRAPES, self.scrapes, listed, stored, days, self.output, STREAM_JOB)
+        self.prices.catch_up()

@@ -1,5 +1,6 @@
 """The streaming jobs, fed file by file and stopped on the way. All their input is made up."""
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,12 +11,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.cli import STREAMS
+from tallyweave.operators.gaps import with_missing_days
 from tallyweave.plans.deliveries.files import classify
 from tallyweave.plans.market.responses import bad_responses, daily_values
 from tallyweave.plans.market.scrapes import unusable_lines
 from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.specification import specification, with_terms
-from tallyweave.streaming import queries
+from tallyweave.streaming import history_requests, queries
 from tests.compare import assert_same, rows_of, run_sql
 from tests.dirty import MOVEMENT_FILES, dirty_tables
 from tests.stops import stop_at
@@ -171,9 +173,63 @@ def test_a_request_is_withdrawn_once_its_history_is_there(feed_of):
 
 def test_monthly_coin_prices_follow_raw(feed_of):
     feed = feed_of("coins")
-    job = feed.run_with_stops("/gold")
+    job = feed.run_with_stops("/monthly")
     charts = feed.whole("coin_charts")
     assert_same(job.gold.read(), feed.expected(queries.stream_coin_gold))
-    assert_same(job.quarantine.read(), bad_responses(charts))
-    archive = feed.spark.read.parquet(f"{job.output}/archive").drop("quote_year", "quote_month")
-    assert_same(archive, daily_values(charts))
+    assert_same(job.quarantine(), bad_responses(charts))
+    assert_same(job.fetched().drop("month_no"), daily_values(charts))
+    key = ["coin_id", "quote_date"]
+    new_days = daily_values(charts).select(key).subtract(feed.whole("coin_quotes").select(key))
+    assert_same(job.raw.appended.read().select(key), new_days)
+
+
+def test_listings_lead_through_archive_and_raw_to_daily_prices(feed_of):
+    feed = feed_of("stocks")
+    for part, table in enumerate(["/archive", "/raw", "/gold"]):
+        feed.arrive(part)
+        with stop_at(table):
+            feed.run()
+        job = feed.run()
+    prices = job.prices.table.read().drop("asset_class").withColumnRenamed("asset_id", "symbol")
+    assert_same(prices, feed.expected(queries.stream_stock_gold))
+    tables = job.raw.archive, job.raw.appended
+    archived, appended = (rows_of(table.read().select("line_id")) for table in tables)
+    assert archived == appended == sorted(set(appended)) != []
+
+
+def test_a_back_dated_line_rewrites_only_its_own_day(feed_of):
+    feed = feed_of("ledger", opening_balances=[])
+    feed.add("movements", *(line("dados", 3, day, 1.0) for day in (1, 2, 3)))
+    before = set(feed.run().gold.folders())
+    feed.add("movements", line("dados", 4, 2, 5.0))
+    rewritten = before - set(feed.run().gold.folders())
+    assert [Path(folder).name for folder in rewritten] == ["ledger_day=2024-01-02"]
+
+
+def test_a_listing_aggregates_the_history_of_no_other_asset(feed_of, monkeypatch):
+    day, aggregated = date(2024, 1, 1), []
+    quotes = [(n, coin, day, 1.0, None, None, hour(0)) for n, coin in enumerate("abc")]
+    feed = feed_of("requests", market_days=[(day, False)], coin_quotes=quotes)
+
+    def recording(wanted: DataFrame, stored: DataFrame, *rest) -> DataFrame:
+        aggregated.extend(rows_of(stored))
+        return with_missing_days(wanted, stored, *rest)
+
+    monkeypatch.setattr(history_requests, "with_missing_days", recording)
+    feed.add("coin_listings", (1, hour(0), "b", None, None, 1.0, 1.0, 1.0))
+    feed.run()
+    assert aggregated == [("coin", "b", day)]
+
+
+def test_a_response_opens_no_other_month_and_a_later_fetch_wins(feed_of):
+    feed = feed_of("coins", coin_quotes=[])
+
+    def prices_after(number: int, *points: tuple) -> list[tuple]:
+        body = json.dumps({"prices": [[hour(24 * day).timestamp() * 1000, p] for day, p in points]})
+        feed.add("coin_charts", (number, "a", hour(number), 200, body))
+        return rows_of(feed.run().gold.read().selectExpr("month(month_start)", "last_price"))
+
+    assert prices_after(1, (0, 1.0), (40, 2.0)) == [(1, 1.0), (2, 2.0)]
+    (january,) = feed.folder.glob("output/coin/responses/*/month_no=202401/*.parquet")
+    january.write_text("unreadable")
+    assert prices_after(2, (40, 3.0)) == [(1, 1.0), (2, 3.0)]
