@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.catalog import QUERIES
@@ -16,17 +17,18 @@ from tallyweave.plans.bank.lines import bank_lines
 from tallyweave.plans.deliveries.landing import RawZone
 from tallyweave.plans.deliveries.reconcile import reconcile_all
 from tallyweave.plans.market.archive import QuoteArchive
-from tallyweave.plans.market.assets import COIN, STOCK
+from tallyweave.plans.market.assets import COIN, STOCK, AssetClass, MarketCalendar
+from tallyweave.plans.market.company_history import CompanyHistory
 from tallyweave.plans.market.dashboards import refresh_models
-from tallyweave.plans.market.raw import CorrectedQuotes
-from tallyweave.plans.market.refresh import MarketInputs, raw_quotes, refresh_market
+from tallyweave.plans.market.raw import CorrectedQuotes, DailyPrices, RawQuotes
+from tallyweave.plans.market.refresh import MarketInputs, publish_prices, refresh_market
 from tallyweave.plans.market.scrapes import scraped_quotes
 from tallyweave.plans.market.stock_listings import Tiers, load_stock_listing
 from tallyweave.plans.survey import consolidate as survey
 from tallyweave.plans.survey.records import SurveyFiles
 from tallyweave.session import build_session
 from tallyweave.sources.csv_files import read_csv_records
-from tallyweave.sources.extracts import ExtractFolder, well_formed
+from tallyweave.sources.extracts import ExtractFolder
 from tallyweave.sources.folders import read_deliveries, read_newest_download
 from tallyweave.sources.inputs import load, load_all, load_stream
 from tallyweave.sources.tables import Table
@@ -34,7 +36,7 @@ from tallyweave.streaming.coin_prices import MonthlyCoinPrices
 from tallyweave.streaming.history_requests import HistoryRequests
 from tallyweave.streaming.intake import ExtractIntake
 from tallyweave.streaming.movements import MovementIngest, StreamingLedger
-from tallyweave.streaming.stock_quotes import QuoteAppend
+from tallyweave.streaming.stock_quotes import QuoteAppend, StockChain
 
 log = logging.getLogger("tallyweave")
 
@@ -49,6 +51,7 @@ STREAMS = {
         ["stock_listings", "coin_listings"],
         ["stock_quotes", "coin_quotes", "market_days"],
     ),
+    "stocks": (StockChain, ["stock_listings"], ["stock_scrapes", "stock_quotes", "market_days"]),
     "coins": (MonthlyCoinPrices, ["coin_charts"], ["coin_quotes"]),
 }
 
@@ -61,7 +64,8 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def ledger(spark: SparkSession, args: Namespace) -> None:
     """Write the calendar-order ledger: dense, as intervals, or merged into stored cells."""
     if args.from_files:
-        lines = well_formed(ExtractFolder(spark, args.input).scan(complete=args.form != "cells"))
+        scanned = ExtractFolder(spark, args.input).scan(complete=args.form != "cells")
+        lines = stored.quarantine_malformed(scanned, f"{args.output}/malformed")
     else:
         lines = bank_lines(*load_all(spark, args.input, "opening_balances", "movements"))
     if args.form == "cells":
@@ -80,6 +84,12 @@ def deliveries(spark: SparkSession, args: Namespace) -> None:
         reconcile_all(files, args.output)
 
 
+def restore_files(spark: SparkSession, args: Namespace) -> None:
+    """Write the objects of the raw zone at --input, or those given by --key, as real files."""
+    keys = spark.createDataFrame(pa.table({"object_key": args.key})) if args.key else None
+    RawZone(spark, args.input).restore(args.output, keys).groupBy("outcome").count().show()
+
+
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Replace one table by the CSV files under a prefix; see spark.tallyweave.survey.*."""
     settings = survey.Settings.of(spark)
@@ -89,7 +99,12 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
     read_files = partial(read_csv_records, prefix=settings.prefix)
     files = SurveyFiles(_input(spark, args, "survey_records", read_files), settings.prefix)
     quarantine = Table(spark, f"{args.output}/quarantine")
-    survey.consolidate(files, settings.target(spark, args.output), quarantine)
+    target = settings.target(spark, args.output)
+    if args.name and not isinstance(target, Table):
+        raise SettingError("a database table has its name already; leave out --name")
+    survey.consolidate(files, target, quarantine)
+    if args.name:
+        target.publish(args.name)
 
 
 def stock_listing(spark: SparkSession, args: Namespace) -> None:
@@ -99,27 +114,34 @@ def stock_listing(spark: SparkSession, args: Namespace) -> None:
     load_stock_listing(listings, raw_zone, f"{args.output}/listing", Tiers(args.mega, args.large))
 
 
+def companies(spark: SparkSession, args: Namespace) -> None:
+    """Merge new screener downloads into the history of company names, countries and sectors."""
+    listings = _input(spark, args, "stock_listings", read_newest_download)
+    CompanyHistory(spark, f"{args.output}/companies").merge(listings)
+
+
 def market(spark: SparkSession, args: Namespace) -> None:
     """Load both listings, fill in missing history and rebuild the GOLD prices."""
-    inputs = MarketInputs.load(spark, args.input)
-    coverage = refresh_market(inputs, args.output, Tiers(args.mega, args.large))
-    Table(spark, f"{args.output}/coverage").replace(coverage)
+    refresh_market(MarketInputs.load(spark, args.input), args.output, Tiers(args.mega, args.large))
 
 
 def dashboards(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboards' GOLD models, with what the market job appended in --output."""
+    """Refresh the dashboards' GOLD models from the RAW quotes below --output."""
     listings = load_all(spark, args.input, "stock_listings", "coin_listings")
-    quotes = [
-        raw_quotes(kind, load(spark, args.input, kind.raw_table), args.output).read()
-        for kind in (STOCK, COIN)
-    ]
+    quotes = [_raw(spark, args, kind).read() for kind in (STOCK, COIN)]
     refresh_models(*listings, *quotes, f"{args.output}/dashboards").show(truncate=False)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily prices of all assets and point the catalog view --name at them."""
+    quotes = [_raw(spark, args, kind).read() for kind in (STOCK, COIN)]
+    publish_prices(*quotes, _calendar(spark, args), f"{args.output}/published", args.name)
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Archive the RAW quotes by month."""
-    quotes = load_all(spark, args.input, "stock_quotes", "coin_quotes")
-    QuoteArchive(spark, args.output).store(*quotes)
+    """Archive all RAW quotes by month, those appended below --output included."""
+    quotes = [_raw(spark, args, kind).read() for kind in (STOCK, COIN)]
+    QuoteArchive(spark, f"{args.output}/archive").store(*quotes)
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
@@ -131,8 +153,9 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 def corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge scraped share history into the table of corrected quotes."""
-    quotes, scrapes = load_all(spark, args.input, "stock_quotes", "stock_scrapes")
-    CorrectedQuotes(spark, args.output).load(quotes).merge(scraped_quotes(scrapes))
+    raw, scrapes = _raw(spark, args, STOCK), load(spark, args.input, "stock_scrapes")
+    corrected = CorrectedQuotes(spark, f"{raw.folder}/corrected")
+    corrected.load(raw.read()).merge(scraped_quotes(scrapes))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +170,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         tables = [folder.opening_balances()] if at_rest else []
     else:
         raise SettingError(f"the stream {args.name!r} reads input tables only")
-    job(*streams, *tables, args.output).run()
+    finished = job(*streams, *tables, args.output).run()
+    if isinstance(finished, QuoteAppend | MonthlyCoinPrices):
+        DailyPrices(finished.raw, _calendar(spark, args)).catch_up()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -191,6 +216,14 @@ def _input(spark: SparkSession, args: Namespace, table: str, read_files: Callabl
         return read_files(spark, args.input)
 
 
+def _raw(spark: SparkSession, args: Namespace, kind: AssetClass) -> RawQuotes:
+    return RawQuotes(kind, load(spark, args.input, kind.raw_table), args.output)
+
+
+def _calendar(spark: SparkSession, args: Namespace) -> MarketCalendar:
+    return MarketCalendar(load(spark, args.input, "market_days"))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -230,7 +263,10 @@ def _parser() -> ArgumentParser:
         "--form", choices=["dense", "intervals", "cells"], default="dense"
     )
     add(deliveries, files=True)
-    add(consolidate, files=True, optional="input")
+    add(restore_files).add_argument("--key", action="append", help="an object to restore")
+    add(consolidate, files=True, optional="input").add_argument("--name", help="a catalog view")
+    add(publish).add_argument("--name", required=True, help="a catalog view")
+    add(companies, files=True)
     listing = add(stock_listing, files=True)
     listing.add_argument("--raw-zone", help="where to land downloads")
     for command in (listing, add(market)):

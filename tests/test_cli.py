@@ -9,12 +9,15 @@ import pytest
 
 import tallyweave
 from tallyweave import cli
+from tallyweave.plans.market.archive import QuoteArchive
+from tallyweave.plans.market.assets import COIN, STOCK
+from tallyweave.plans.market.raw import RawQuotes
 from tallyweave.plans.survey.consolidate import SETTING
 from tallyweave.sources.folders import SCREENER_HEADERS
 from tallyweave.sources.inputs import load
 from tallyweave.sources.keyed import KeyedTable
 from tallyweave.sources.tables import Table
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.extracts import OPENING, RESTATED, movement
 from tests.tables import write_files
 
@@ -76,13 +79,27 @@ def test_arriving_text_files_keep_the_ledger_current(spark, run, tmp_path, outpu
     folder, late = tmp_path / "in box", "dados/movimentacao_04_04_2022.txt"
     command = ["stream", "ledger", "--from-files", "--input", write_files(folder, RESTATED)]
     assert run(*command) == 0
-    write_files(folder, {late: movement("Cid;3;8,0;03/04/2022")})
+    write_files(folder, {late: "CPF;Nome;Movimentacao_dia;data\n3;Cid;8.0;03/04/2022\nBob;2;3.0"})
     assert run(*command) == 1
     assert late in caplog.text
-    write_files(folder, {late: movement("Cid;3;8.00;03/04/2022")})
+    write_files(folder, {late: movement("Bob;2;3.0", "Cid;3;8.0;03/04/2022")})
     assert run(*command) == 0
     gold = Table(spark, f"{output}/gold").read()
     assert rows_of(gold.select("amount")) == [(-5,), (8,), (20,), (50,), (100,)]
+    quarantined = spark.read.parquet(f"{output}/lines").where("zone = 'quarantine'")
+    assert rows_of(quarantined.select("source_file", "malformed", "reason")) == [
+        (late, "Bob;2;3.0", "malformed_line")
+    ]
+
+
+def test_a_cut_line_is_quarantined_and_its_neighbours_load(spark, run, tmp_path, output):
+    name = "dados/movimentacao_04_04_2022.txt"
+    files = {**RESTATED, name: movement("Ana;1;2.0;04/04/2022", "Bob;2;3.0", "Cid;3;4;04/04/2022;")}
+    assert run("ledger", "--from-files", "--input", write_files(tmp_path / "in", files)) == 0
+    last_day = Table(spark, f"{output}/ledger").read().where("day(ledger_day) = 4")
+    assert rows_of(last_day.select("cpf", "amount")) == [(1, 2), (2, -5), (3, 7)]
+    misfits = [(name, "Bob;2;3.0"), (name, "Cid;3;4;04/04/2022;")]
+    assert rows_of(KeyedTable(spark, f"{output}/malformed", ["source_file"]).read()) == misfits
 
 
 def test_deliveries_from_folders(spark, run, tmp_path, output):
@@ -90,6 +107,8 @@ def test_deliveries_from_folders(spark, run, tmp_path, output):
     assert run("deliveries", "--from-files", "--input", str(tmp_path / "in")) == 0
     assert KeyedTable(spark, f"{output}/ledgers", ["delivery_id"]).read().count() == 9
     assert KeyedTable(spark, f"{output}/raw_zone", ["object_key"]).read().count() == 3
+    assert run("restore-files", "--input", f"{output}/raw_zone", f"--key=raw/7/{OPENING}") == 0
+    assert Path(output, "raw/7", OPENING).read_text() == RESTATED[OPENING]
 
 
 def test_consolidate_takes_source_prefix_and_table_from_settings(spark, run, tmp_path, capsys):
@@ -100,8 +119,9 @@ def test_consolidate_takes_source_prefix_and_table_from_settings(spark, run, tmp
     source, table = write_files(tmp_path / "in", files), f"{tmp_path}/table"
     settings = {"source": source, "prefix": "x/", "table": table}
     options = [f"--conf={SETTING}{name}={value}" for name, value in settings.items()]
-    assert run("consolidate", "--from-files", *options) == 0
+    assert run("consolidate", "--from-files", "--name=answers", *options) == 0
     assert rows_of(Table(spark, table).read()) == [(1, "u"), (2, "v")]
+    assert rows_of(spark.table("answers")) == [(1, "u"), (2, "v")]
 
 
 def test_stock_listing_from_a_download_folder(spark, run, tmp_path, output):
@@ -112,10 +132,26 @@ def test_stock_listing_from_a_download_folder(spark, run, tmp_path, output):
     assert rows_of(listing.select("symbol", "tier")) == [("A", "mega")]
 
 
-def test_dashboards_show_the_history_that_the_market_job_appended(spark, run, dirty_dir, output):
-    assert run("market", "--input", dirty_dir) == 0
-    assert run("dashboards", "--input", dirty_dir) == 0
+def test_all_market_jobs_share_one_raw_per_asset_class(spark, run, dirty_dir, output):
+    jobs = ["market", "stream quotes", "stream coins", "stream stocks", "stream requests"]
+    for job in [*jobs, "archive", "corrections", "dashboards", "publish --name prices"]:
+        assert run(*job.split(), "--input", dirty_dir) == 0
+
+    for kind in (STOCK, COIN):
+        raw = RawQuotes(kind, load(spark, dirty_dir, kind.raw_table), output)
+        appended = raw.appended.read()
+        assert rows_of(appended.select("loaded_by").distinct()) == [("market 1",), ("stream",)]
+        days = appended.select(kind.quote_key)
+        assert days.count() == days.subtract(raw.initial.select(kind.quote_key)).count()
+        archived = QuoteArchive(spark, f"{output}/archive").table.read()
+        assert days.subtract(archived.select(kind.quote_key)).isEmpty()
+        gold = KeyedTable(spark, f"{raw.folder}/gold", ["asset_class", "asset_id"]).read()
+        published = spark.table("prices").where(f"asset_class = '{kind.name}'")
+        assert_same(gold.drop(kind.source_column), published)
+
     coverage = Table(spark, f"{output}/coverage").read()
+    requests = KeyedTable(spark, f"{output}/requests", ["asset_class", "asset_id"])
+    assert coverage.where("missing_days = 0").join(requests.read(), requests.keys).isEmpty()
     only_appended = coverage.where("stored_days = 0 AND added_days > 0")
     performance = Table(spark, f"{output}/dashboards/asset_performance").read()
     shown = only_appended.join(performance, ["asset_class", "asset_id"])
@@ -123,7 +159,7 @@ def test_dashboards_show_the_history_that_the_market_job_appended(spark, run, di
 
 
 def test_an_archived_month_can_be_restored(spark, run, dirty_dir, tmp_path, output):
-    assert cli.main(["archive", "--input", dirty_dir, "--output", f"{tmp_path}/archive"]) == 0
+    assert cli.main(["archive", "--input", dirty_dir, "--output", str(tmp_path)]) == 0
     assert run("restore", "stock", "2024-02", "--input", f"{tmp_path}/archive") == 0
     february = load(spark, dirty_dir, "stock_quotes").where("month(quote_date) = 2")
     assert rows_of(Table(spark, output).read()) == rows_of(february)
@@ -134,8 +170,9 @@ def test_an_archived_month_can_be_restored(spark, run, dirty_dir, tmp_path, outp
     [
         ("ledger", "ledger"),
         ("ledger --form intervals", "intervals"),
-        ("corrections", ""),
-        ("stream quotes --files-per-batch 1", "raw"),
+        ("companies", "companies"),
+        ("corrections", "stock/corrected"),
+        ("stream quotes --files-per-batch 1", "stock/raw"),
         ("query opening_max", ""),
     ],
 )
