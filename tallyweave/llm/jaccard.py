@@ -25,7 +25,7 @@ from tallyweave.llm.expressions import spare_name, text_or_empty
 from tallyweave.llm.shingles import screen, shingle_sets
 from tallyweave.llm.token_groups import MOST_CELLS, MOST_MEMBERS, Group
 from tallyweave.operators.components import connected_components
-from tallyweave.operators.joins import hot_keys, lookup_join, salted_join
+from tallyweave.operators.joins import hot_keys, hot_keys_by_count, lookup_join, salted_join
 from tallyweave.scratch import materialize
 from tallyweave.workers import gathered, map_batches
 
@@ -166,8 +166,9 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch(list(map(list, zip(*rows))), ["a", "least", "most", "probes"])
 
     matrix = groups.select("group", F.posexplode("tokens").alias("place", "token"))
-    common = matrix.groupBy("token").count().where("count > 1")
-    counted = lookup_join(matrix, common, ["token"]).groupBy("group")
+    common = materialize(matrix.groupBy("token").count().where("count > 1"))
+    hot = hot_keys_by_count(common, ["token"], "count")
+    counted = salted_join(matrix, common, ["token"], hot=hot).groupBy("group")
     shared = counted.agg(F.collect_list(F.struct("place", "count")).alias("shared"))
     probing = groups.select(_STORED).join(shared, "group")
     schema = "a long, least long, most long, probes array<long>"
