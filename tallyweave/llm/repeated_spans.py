@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import text_pieces
-from tallyweave.llm.expressions import spare_name, with_fields
+from tallyweave.llm.expressions import let, spare_name, with_fields
 from tallyweave.llm.words import Words, bounds_of, extend, ranges, run_starts
 from tallyweave.operators.joins import lookup_join
 from tallyweave.workers import gathered, map_batches, ship_library
@@ -118,6 +118,21 @@ def _span_rows(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa
         yield from pa.table(block).to_batches(100_000)
 
 
+def _joined(places: Column) -> Column:
+    """Sorted places with overlapping ones made one. No span lies inside an earlier one."""
+
+    def end(place: Column) -> Column:
+        return place.bitwiseAND(0xFFFFFFFF)
+
+    def gap_before(i: Column) -> Column:
+        apart = F.shiftright(F.get(places, i), 32) > end(F.get(places, i - 1))
+        return F.coalesce(apart, F.lit(True))
+
+    firsts = F.filter(places, lambda _, i: gap_before(i))
+    lasts = F.filter(places, lambda _, i: gap_before(i + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: first - end(first) + end(last))
+
+
 def _cut(text: bytes | None, places: list[int] | None) -> dict:
     """Take sorted spans out of a text; of the white space around a cut, more line breaks win."""
     if not places:
@@ -172,7 +187,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     turn = F.rank().over(Window.partitionBy("hash", "check").orderBy(*order, "place"))
     later = spans.withColumn("turn", turn).where("check IS NULL OR turn > 1")
     doomed = later.groupBy("doc_id", F.col("key").alias(key)).agg(
-        F.sort_array(F.collect_set("place")).alias(places)
+        let(F.sort_array(F.collect_set("place")), _joined).alias(places)
     )
 
     ship_library(docs.sparkSession)
