@@ -15,6 +15,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """128 bits that stand for a row's text."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -16,12 +16,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
 from tallyweave.llm.batches import text_pieces
-from tallyweave.llm.expressions import spare_name, text_or_empty
+from tallyweave.llm.expressions import spare_name, text_digest, text_or_empty
 from tallyweave.llm.shingles import screen, shingle_sets
 from tallyweave.llm.token_groups import MOST_CELLS, MOST_MEMBERS, Group
 from tallyweave.operators.components import connected_components
@@ -63,22 +63,18 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     digest, least, leads = spare_name(), spare_name(), spare_name()
     classes = _classify(docs, width, percent)[1].select("digest", "component_id", "leads")
     judged = lookup_join(
-        docs.withColumn(digest, _digest()), classes.toDF(digest, least, leads), [digest], "left"
+        docs.withColumn(digest, text_digest()), classes.toDF(digest, least, leads), [digest], "left"
     )
     leaders = judged.where(F.col(leads) & F.col("doc_id").eqNullSafe(F.col(least)))
     kept = judged.where(F.isnull(leads)).union(leaders.dropDuplicates([digest]))
     return kept.drop(digest, least, leads)
 
 
-def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
-
-
 def _classify(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The screened rows, and for each linked text its component, links and whether it leads."""
     if width < 1 or not 0 < percent <= 100:
         raise SettingError("shingles need at least one word, and the threshold is 1 to 100 percent")
-    texts = docs.select("doc_id", _digest().alias("digest"), text_or_empty().alias("text"))
+    texts = docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("text"))
     screened = materialize(screen(texts, width, percent))
     groups = materialize(_groups(texts, screened, width))
     links = materialize(_links(groups, _group_pairs(groups, percent), percent))

@@ -5,8 +5,8 @@ be trusted is estimated from how the rules agree over the whole corpus, by expec
 (Dawid and Skene, 1979). A document is judged by its posterior probability of being good, so one
 unreliable rule cannot reject it.
 
-The texts are read once. The estimate needs only the number of documents per combination of votes,
-of which there are at most 3 to the power of the number of rules.
+Each text is measured once. The estimate needs only the number of documents per combination of
+votes, of which there are at most 3 to the power of the number of rules.
 """
 
 import math
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
-from tallyweave.llm.expressions import let, spare_name, text_or_empty, with_fields
+from tallyweave.llm.expressions import let, spare_name, text_digest, text_or_empty, with_fields
+from tallyweave.operators.joins import lookup_join
 from tallyweave.scratch import materialize
 
 AGAINST, ABSTAIN, FOR = VOTES = (-1, 0, 1)
@@ -225,21 +226,18 @@ def _maximise(prior: LabelModel, tally: list[tuple], beliefs: list[float]) -> La
 
 
 def assess_quality(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    threshold: float = 0.5,
-    keep_text: bool = True,
+    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """Add the columns of ``measure``, ``base_failed``, ``quality`` and ``kept`` to every row.
+    """Replace each ``text`` by its ``measure``, ``base_failed``, ``quality`` and ``kept``.
 
     ``quality`` is the posterior probability of being good. A row is kept if that reaches
     ``threshold``, unless it has under ten words or over a fifth of them in repeated phrases.
 
     A null text counts as empty and is not kept. Other columns may hold anything; those named like
     a result are replaced. Repeated rows each count and get the same verdict, and an empty table
-    gives an empty one. Without ``keep_text`` the texts are neither stored again nor returned.
+    gives an empty one.
     """
-    measured = materialize(measure(docs) if keep_text else measure(docs).drop("text"))
+    measured = materialize(measure(docs).drop("text"))
     quality, failed = fit_label_model(measured, rules).probability(), F.expr(BASE_FAILED)
     return measured.withColumns(
         {"base_failed": failed, "quality": quality, "kept": ~failed & (quality >= threshold)}
@@ -248,6 +246,8 @@ def assess_quality(
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their columns unchanged."""
-    names = [name if name == "text" else spare_name() for name in docs.columns]
-    kept = assess_quality(docs.toDF(*names), rules, threshold).where("kept")
-    return kept.select(*names).toDF(*docs.columns)
+    digest = spare_name()
+    keyed = docs.withColumn(digest, text_digest())
+    rejected = assess_quality(keyed.select(digest, "text"), rules, threshold).where("NOT kept")
+    kept = lookup_join(keyed, rejected.select(digest).distinct(), [digest], "left_anti")
+    return kept.drop(digest)

@@ -32,7 +32,7 @@ def test_the_counts_of_odd_and_very_long_texts(spark):
     random = Random(1)
     choppy = [" ".join(random.choices("abA", k=n)) for n in (5, 6, 9, 30, 200)]
     texts = [*ODD_TEXTS, *choppy, "<a> #1 & $2 | 3%*", prose(random, 100_000) * 2]
-    found = by_id(quality.assess_quality(documents(spark, texts), keep_text=False))
+    found = by_id(quality.assess_quality(documents(spark, texts)))
     for doc_id, text in enumerate(texts):
         assert counted_by_hand(text).items() <= found[doc_id].items()
         assert not (found[doc_id]["base_failed"] and found[doc_id]["kept"])
