@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.joins import hot_keys_by_count, salted_join
-from tallyweave.scratch import materialize
+from tallyweave.scratch import materialize, sized_like
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes about log n passes, each cheaper than the last. Each hash serves two passes, the second of
     which collapses a star of any size. Every pass is written to the shared folder.
     """
-    edges = _distinct_edges(edges.toDF("a", "b"))
+    edges = materialize(_distinct_edges(edges.toDF("a", "b")))
     passes = []
     while not passes or not edges.isEmpty():
-        targets = materialize(_merge_targets(edges, seed=len(passes) // 2))
+        targets = materialize(sized_like(_merge_targets(edges, seed=len(passes) // 2), edges))
         merges, hubs = targets.drop("degree"), hot_keys_by_count(targets, ["node"], "degree")
         passes.append((merges, hubs))
-        edges = _contract(edges, merges, hubs)
+        edges = materialize(sized_like(_contract(edges, merges, hubs), edges))
 
     labels, _ = passes.pop()
     for merges, hubs in reversed(passes):
@@ -40,7 +40,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return arcs.groupBy("node").agg(target.alias("component"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, targets: DataFrame, hubs: list[int]) -> DataFrame:
+def _contract(edges: DataFrame, targets: DataFrame, hubs: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = salted_join(edges, targets.toDF(end, f"merged_{end}"), [end], hot=hubs)
     return _distinct_edges(edges.select("merged_a", "merged_b").toDF("a", "b"))
@@ -48,4 +48,4 @@ def _contract(edges: DataFrame, targets: DataFrame, hubs: list[int]) -> DataFram
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = edges.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b"))
-    return materialize(ends.toDF("a", "b").distinct())
+    return ends.toDF("a", "b").distinct()

@@ -39,3 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'rows')}/table"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def sized_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than a ``stored`` table that is about as large is read in.
+
+    A shrinking result is then not written as one tiny file per shuffle partition.
+    """
+    return rows.coalesce(max(stored.rdd.getNumPartitions(), 1))
