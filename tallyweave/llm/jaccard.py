@@ -26,7 +26,7 @@ from tallyweave.llm.shingles import screen, shingle_sets
 from tallyweave.llm.token_groups import MOST_CELLS, MOST_MEMBERS, Group
 from tallyweave.operators.components import connected_components
 from tallyweave.operators.joins import hot_keys, hot_keys_by_count, lookup_join, salted_join
-from tallyweave.scratch import materialize
+from tallyweave.scratch import materialize, sized_like
 from tallyweave.workers import gathered, map_batches
 
 WIDTH = 5
@@ -84,11 +84,12 @@ def _classify(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
     partners = links.groupBy("node").agg(F.sum("rows").alias("partners"))
     nodes = nodes.join(partners, "node", "left").where("copies > 1 OR partners > 0")
     labelled = nodes.join(connected_components(links.select("node", "root")), "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    labelled = materialize(sized_like(labelled, screened))
     leaders = labelled.groupBy("component").agg(
         F.min(F.struct(F.isnull("first_ids"), "first_ids", "digests")).alias("leader")
     )
-    return screened, lookup_join(labelled, leaders, ["component"]).selectExpr(
+    return screened, lookup_join(labelled, sized_like(leaders, labelled), ["component"]).selectExpr(
         "digests AS digest",
         "leader.first_ids AS component_id",
         "copies - 1 + coalesce(partners, 0) AS n_links",
@@ -103,7 +104,8 @@ def _groups(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
         .groupBy("digest", "anchor")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     )
-    distinct = lookup_join(texts.drop("doc_id"), wanted, ["digest"]).dropDuplicates(["digest"])
+    found = lookup_join(texts.drop("doc_id"), sized_like(wanted, screened), ["digest"])
+    distinct = found.dropDuplicates(["digest"])
     order = ["anchor", "digest"]
     ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -162,11 +164,11 @@ def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch(list(map(list, zip(*rows))), ["a", "least", "most", "probes"])
 
     matrix = groups.select("group", F.posexplode("tokens").alias("place", "token"))
-    common = materialize(matrix.groupBy("token").count().where("count > 1"))
+    common = materialize(sized_like(matrix.groupBy("token").count().where("count > 1"), groups))
     hot = hot_keys_by_count(common, ["token"], "count")
     counted = salted_join(matrix, common, ["token"], hot=hot).groupBy("group")
     shared = counted.agg(F.collect_list(F.struct("place", "count")).alias("shared"))
-    probing = groups.select(_STORED).join(shared, "group")
+    probing = sized_like(groups.select(_STORED).join(shared, "group"), groups)
     schema = "a long, least long, most long, probes array<long>"
     probes = materialize(map_batches(probing, probe, schema))
     probes = probes.select("a", "least", "most", F.explode("probes").alias("token"))
@@ -188,7 +190,8 @@ def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 yield pa.record_batch(list(np.array(some).T), ["node", "root", "rows"])
 
     stored = groups.select("group", F.struct(*_STORED).alias("side"))
-    requests = materialize(pairs).withColumn("group", F.explode(F.array("a", "b")))
+    pairs = materialize(sized_like(pairs, groups))
+    requests = pairs.withColumn("group", F.explode(F.array("a", "b")))
     needed = lookup_join(stored, requests.select("group").distinct(), ["group"], "left_semi")
     paired = salted_join(requests, needed, ["group"]).groupBy("a", "b")
     across = paired.agg(F.sort_array(F.collect_list("side")).alias("sides")).select("sides")
