@@ -44,9 +44,7 @@ def web_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good, and whether it is kept."""
-    assessed = assess_quality(
-        load(spark, sf_dir, "documents").select("doc_id", "text"), keep_text=False
-    )
+    assessed = assess_quality(load(spark, sf_dir, "documents").select("doc_id", "text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
 
