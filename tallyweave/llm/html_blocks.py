@@ -149,6 +149,13 @@ def _headline(leaves: list[tuple], title: str) -> int | None:
     return -best[3] if any(best[:2]) else None
 
 
+def _joint(previous: _Element | None, element: _Element) -> str:
+    if previous is None or previous.parent is not element.parent:
+        return "apart"
+    alike = (previous.tag, previous.attributes) == (element.tag, element.attributes)
+    return "twins" if alike else "siblings"
+
+
 def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks:
     """The leaf blocks of a page; ancestors' features outside ``vocabulary`` are left out."""
     leaves, elements, title = _parse(html or "")
@@ -172,9 +179,15 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
         if element not in around_headline:
             element.up, element.down = element.parent.up, element.parent.down + 1
 
-    landmarks = [e for e in elements if e.tag in ("article", "main") and e in around_headline][-1:]
-    features, joints, previous = [], [], None
+    # Without a headline, an article is known by holding most of the prose.
+    central = around_headline or {e for e in elements if share(e) > 0.5}
+    landmarks = [e for e in elements if e.tag in ("article", "main") and e in central][-1:]
+    features, joints, previous, run_start = [], [], None, 0
     for place, (text, linked, element) in enumerate(leaves):
+        joints.append(_joint(previous, element))
+        # A long article reaches the foot of the page, so its blocks count as where it began.
+        if not any(e.first < place < e.end for e in landmarks) and joints[-1] == "apart":
+            run_start = place
         parent = element.parent or element
         side = "no" if headline is None else (place > headline) - (place < headline)
         names = [
@@ -186,15 +199,10 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
             f"headline {side} {min(element.up, 3)}",
             f"path {side} {min(element.up, 3)} {min(element.down, 3)}",
             f"siblings {round(4 * share(parent))} {parent.tag in ('', 'body')}",
-            f"page {5 * place // len(leaves)}",
+            f"page {5 * run_start // len(leaves)}",
             *(f"inside {e.tag} {e.first <= place < e.end}" for e in landmarks),
             *element.inherited,
         ]
         features.append([*names, "copyright"] if "©" in text else names)
-        if previous is None or previous.parent is not element.parent:
-            joints.append("apart")
-        else:
-            alike = (previous.tag, previous.attributes) == (element.tag, element.attributes)
-            joints.append("twins" if alike else "siblings")
         previous = element
     return Blocks([text for text, _, _ in leaves], features, joints)

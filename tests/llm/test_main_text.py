@@ -81,6 +81,15 @@ def test_held_out_and_handwritten_pages(model):
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
 
+@pytest.mark.parametrize("headline", [[], ["Big news"]])
+@pytest.mark.parametrize("holder", ["article", "main", 'div class="post"'])
+def test_a_long_article_is_kept_to_its_end(model, holder, headline):
+    blocks = [f"{A} {n}" for n in range(400)]
+    content = "".join([*map("<h1>{}</h1>".format, headline), *map("<p>{}</p>".format, blocks)])
+    page = f"<nav>{MENU}</nav><{holder}>{content}</{holder.split()[0]}><footer>{C}</footer>"
+    assert main_texts(model, [page])[0].split("\n\n") == [*headline, *blocks]
+
+
 def test_odd_rows_and_a_very_long_page(spark, model):
     blocks = [f"{A} {n}" for n in range(5000)]
     long = f"<nav>{MENU}</nav><article><p>{'<p>'.join(blocks)}</article>"
