@@ -185,8 +185,8 @@ def page_blocks(html: str | None, vocabulary: frozenset | None = None) -> Blocks
     features, joints, previous, run_start = [], [], None, 0
     for place, (text, linked, element) in enumerate(leaves):
         joints.append(_joint(previous, element))
-        # A long article reaches the foot of the page, so its blocks count as where it began.
-        if not any(e.first < place < e.end for e in landmarks) and joints[-1] == "apart":
+        # A long article reaches the foot of the page, so like blocks count as where they began.
+        if joints[-1] != "twins":
             run_start = place
         parent = element.parent or element
         side = "no" if headline is None else (place > headline) - (place < headline)
