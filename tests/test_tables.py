@@ -55,7 +55,7 @@ def test_a_replayed_write_is_skipped(spark, path):
     for number in (0, 0, 1, 1):
         table.append(spark.range(number, number + 1), tag=f"batch {number}")
     assert rows_of(table.read()) == [(0,), (1,)]
-    assert rows_of(table.read(table.snapshot().last_write())) == [(1,)]
+    assert rows_of(table.read(table.snapshot().since(table.version - 1))) == [(1,)]
 
 
 def test_an_append_must_have_the_stored_columns(spark, path):
