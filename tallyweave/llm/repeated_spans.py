@@ -4,9 +4,13 @@ Every run of consecutive sentences that is just long enough to be no coincidence
 hashes of all documents meet in one shuffle. The first occurrence of a span stays; the sentences
 under every later one go. A task settles the repeats among its own spans before it sends them, so a
 passage that a third of the corpus shares reaches its reducer once per block of texts.
+
+A repeat may also start or end inside a sentence, so every window of 51 words is a span as well.
+To spare the shuffle a row per word, a lossless screen comes first: equal windows have equal
+anchors, and only the windows whose anchor occurs twice are sent.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +40,14 @@ _CUT_TYPE = "struct<text string, removed array<struct<start int, end int>>, n_re
 class SpanSize:
     """A span has at least ``sentences`` and ``words``; with ``long_words``, any sentences do.
 
-    Three sentences alone would not do: "Yes. No. Thanks." repeats by chance.
+    Three sentences alone would not do: "Yes. No. Thanks." repeats by chance. Any ``window_words``
+    consecutive words are a span too, wherever their sentences start and end.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 35
+    window_words: int = 51
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -59,13 +65,32 @@ def _sequence_hashes(hashes: np.ndarray, sizes: np.ndarray, seed: int) -> np.nda
     return np.add.reduceat(extend(places, hashes), bounds_of(sizes)[:-1])
 
 
-def _spans(texts: pa.Array, size: SpanSize) -> dict[str, np.ndarray]:
+def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """The hash or minimum of every ``width`` consecutive values, by doubling strides."""
+    done = 1
+    while done < width:
+        stride = min(done, width - done)
+        values, done = combine(values[:-stride], values[stride:]), done + stride
+    return values
+
+
+def _located(words: Words, first: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+    """Ranges of words as the byte offsets ``start`` and ``end`` in text number ``row``."""
+    row = words.text_of(first)
+    return {
+        "row": row,
+        "start": (words.starts[first] - words.text_starts[row]).astype(np.int32),
+        "end": (words.ends[end - 1] - words.text_starts[row]).astype(np.int32),
+    }
+
+
+def _spans(piece: pa.RecordBatch, size: SpanSize) -> dict[str, np.ndarray]:
     """The shortest span that starts and the shortest that ends with each sentence.
 
-    Together they cover all of any repeated run that is long enough. ``start`` and ``end`` are byte
-    offsets in text number ``row``; ``hash`` and ``check`` identify the words in 96 bits.
+    Together they cover all of any repeated run that is long enough. ``hash`` and ``check`` identify
+    the words in 96 bits.
     """
-    words = Words(texts)
+    words = Words(piece["text"])
     bounds = _sentence_bounds(words)
     edges = np.arange(len(bounds))
     after, long_after = (np.searchsorted(bounds, bounds + n) for n in (size.words, size.long_words))
@@ -79,23 +104,75 @@ def _spans(texts: pa.Array, size: SpanSize) -> dict[str, np.ndarray]:
     first, end = np.append(forward, starts[backward]), np.append(ends[forward], backward)
     row = words.text_of(bounds[first])
     whole = bounds[end] <= words.bounds[row + 1]
-    first, end, row = first[whole], end[whole], row[whole]
+    first, end = first[whole], end[whole]
 
     sentences = _sequence_hashes(words.hashes(), np.diff(bounds), 0)[ranges(first, end - first)]
     return {
-        "row": row,
+        **_located(words, bounds[first], bounds[end]),
         "hash": _sequence_hashes(sentences, end - first, 1).view(np.int64),
         "check": _sequence_hashes(sentences, end - first, 2).astype(np.int32),
-        "start": (words.starts[bounds[first]] - words.text_starts[row]).astype(np.int32),
-        "end": (words.ends[bounds[end] - 1] - words.text_starts[row]).astype(np.int32),
     }
 
 
-def _span_rows(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa.RecordBatch]:
-    """The spans of texts that arrive in order; ``check`` is null for a known repeat."""
+def _stretches(piece: pa.RecordBatch, size: SpanSize) -> dict[str, np.ndarray]:
+    """The stretches of consecutive windows that have one anchor, each with the anchor's hash.
+
+    Of all runs of half a window's length within it, the anchor is the first with the least hash.
+    Equal windows at two places therefore lie in two stretches with equal hashes.
+    """
+    words, half = Words(piece["text"]), (size.window_words + 1) // 2
+    halves = _sliding(words.hashes(), half, extend)
+    counts = np.maximum(words.counts - size.window_words + 1, 0)
+    first = ranges(words.bounds[:-1], counts)
+    anchors = _sliding(halves, size.window_words - half + 1, np.minimum)[first]
+    opens = run_starts(np.repeat(np.arange(len(counts)), counts), anchors)
+    # In a text that loops, the anchor that slides out of the window is followed by an equal one.
+    opens[1:] |= (halves[first] == anchors)[:-1]
+    return {
+        **_located(words, first[opens], first[np.roll(opens, -1)] + size.window_words),
+        "hash": anchors[opens].view(np.int64),
+        "check": np.zeros(opens.sum(), np.int32),
+    }
+
+
+def _windows(piece: pa.RecordBatch, size: SpanSize) -> dict[str, np.ndarray]:
+    """Every window within the ``stretches`` of each text.
+
+    The sentence next to a copied passage often has the same nearest word by chance, so a window's
+    place leaves out an outermost word that is all it holds of a longer sentence.
+    """
+    words, stretches = Words(piece["text"]), piece["stretches"]
+    offsets = np.repeat(words.text_starts[:-1], stretches.value_lengths().to_numpy())
+    limits = np.divmod(stretches.flatten().to_numpy(), 1 << 32)
+    low, high = (np.searchsorted(words.starts, offsets + limit) for limit in limits)
+    first = ranges(low, high - low - size.window_words + 1)
+    end = first + size.window_words
+    is_bound = np.zeros(len(words) + 1, bool)
+    is_bound[_sentence_bounds(words)] = True
+    lone_first = is_bound[first + 1] & ~is_bound[first]
+    lone_last = is_bound[end - 1] & ~is_bound[end]
+    of_words = words.hashes()
+    hashes, checks = (
+        _sliding(extend(of_words, np.uint64(seed)), size.window_words, extend)[first]
+        for seed in (1, 2)
+    )
+    return {
+        **_located(words, first + lone_first, end - lone_last),
+        "hash": hashes.view(np.int64),
+        "check": checks.astype(np.int32),
+    }
+
+
+def _span_rows(
+    batches: Iterable[pa.RecordBatch], find: Callable, size: SpanSize
+) -> Iterator[pa.RecordBatch]:
+    """The spans that ``find`` gives for texts that arrive in order.
+
+    ``check`` is null for a known repeat, and ``recurs`` is true for the span that it repeats.
+    """
 
     def of_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
-        spans = _spans(piece["text"], size)
+        spans = find(piece, size)
         order = np.lexsort((spans["start"], spans["row"]))
         rows = piece.select(["doc_id", "key"]).take(spans["row"][order])
         place = spans["start"].astype(np.int64) << 32 | spans["end"]
@@ -111,11 +188,26 @@ def _span_rows(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa
         first = np.maximum.accumulate(np.arange(len(order)) * run_starts(hashes, checks))
         is_later = np.empty(len(order), bool)
         is_later[order] = (key != key[first]) | (place != place[first])
+        recurs = np.zeros(len(order), bool)
+        recurs[order[first[is_later[order]]]] = True
         # Known repeats need not meet their twins, so they go where their document's key leads.
         spread = np.where(is_later, block["key"].to_numpy(), block["hash"].to_numpy())
         unsettled = pa.array(block["check"].to_numpy(), mask=is_later)
         block = pa.record_batch([*block.columns[:3], spread, unsettled], block.column_names)
-        yield from pa.table(block).to_batches(100_000)
+        yield from pa.table(block.append_column("recurs", pa.array(recurs))).to_batches(100_000)
+
+
+def _in_order() -> list[Column]:
+    return [F.col("doc_id").asc_nulls_last(), F.col("key")]
+
+
+def _span_table(texts: DataFrame, find: Callable, size: SpanSize) -> DataFrame:
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return map_batches(
+        texts.sortWithinPartitions(_in_order()),
+        lambda batches: _span_rows(batches, find, size),
+        f"doc_id {id_type}, key long, place long, hash long, check int, recurs boolean",
+    )
 
 
 def _joined(places: Column) -> Column:
@@ -133,6 +225,19 @@ def _joined(places: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: first - end(first) + end(last))
 
 
+def _joined_set(place: Column) -> Column:
+    return let(F.sort_array(F.collect_set(place)), _joined)
+
+
+def _screened(texts: DataFrame, size: SpanSize) -> DataFrame:
+    """The texts that may hold a window that occurs twice, with the ``stretches`` where it may."""
+    meetings = F.count("*").over(Window.partitionBy("hash", "check"))
+    stretches = _span_table(texts, _stretches, size).withColumn("meetings", meetings)
+    shared = stretches.where("check IS NULL OR recurs OR meetings > 1")
+    by_text = shared.groupBy("doc_id", "key").agg(_joined_set(F.col("place")).alias("stretches"))
+    return lookup_join(texts, by_text, ["doc_id", "key"], "inner")
+
+
 def _cut(text: bytes | None, places: list[int] | None) -> dict:
     """Take sorted spans out of a text; of the white space around a cut, more line breaks win."""
     if not places:
@@ -171,23 +276,25 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     one id. Adds ``removed`` (code point ranges of the old text) and ``n_removed_words``, in place
     of any columns of those names.
 
+    A repeat of ``size.window_words`` or more is cut even inside sentences, but a sentence that
+    shares only its first or last word with it stays whole.
+
     A text that loses everything becomes empty; null, empty and short texts stay as they are. Rows
     that repeat both id and text are one document and get the same result.
     """
     key, places, cut = spare_name(), spare_name(), spare_name()
     text = F.make_valid_utf8(F.col("text").cast("string"))
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    order = [F.col("doc_id").asc_nulls_last(), "key"]
-    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-    spans = map_batches(
-        keyed.select("doc_id", key, text).toDF("doc_id", "key", "text").sortWithinPartitions(order),
-        lambda batches: _span_rows(batches, size),
-        f"doc_id {id_type}, key long, place long, hash long, check int",
-    )
-    turn = F.rank().over(Window.partitionBy("hash", "check").orderBy(*order, "place"))
+    texts = keyed.select("doc_id", key, text).toDF("doc_id", "key", "text")
+    sentences = _span_table(texts, _spans, size).withColumn("is_window", F.lit(False))
+    windows = _span_table(_screened(texts, size), _windows, size)
+    spans = sentences.unionByName(windows.withColumn("is_window", F.lit(True)))
+    turn = F.rank().over(Window.partitionBy("hash", "check").orderBy(*_in_order(), "place"))
     later = spans.withColumn("turn", turn).where("check IS NULL OR turn > 1")
+    # Spans of one kind can lie inside those of the other, so each kind is joined by itself.
+    kinds = (F.when(F.col("is_window") == kind, F.col("place")) for kind in (False, True))
     doomed = later.groupBy("doc_id", F.col("key").alias(key)).agg(
-        let(F.sort_array(F.collect_set("place")), _joined).alias(places)
+        F.sort_array(F.concat(*map(_joined_set, kinds))).alias(places)
     )
 
     ship_library(docs.sparkSession)

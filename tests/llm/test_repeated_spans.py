@@ -1,4 +1,4 @@
-"""Span deduplication against a loop over all sentences in order."""
+"""Span deduplication against a loop over all sentences and windows in order."""
 
 import re
 from collections import Counter
@@ -46,7 +46,18 @@ def kept_by_hand(texts: list, size: SpanSize = SpanSize()) -> list[list[str]]:
                     span = tuple(sentences[first:end])
                     doomed.update(range(first, end) if span in seen else ())
                     seen.add(span)
-        kept.append([w for i, words in enumerate(sentences) if i not in doomed for w in words])
+
+        words = [word for sentence in sentences for word in sentence]
+        homes = [i for i, sentence in enumerate(sentences) for _ in sentence]
+        gone = {place for place, home in enumerate(homes) if home in doomed}
+        for first in range(len(words) - size.window_words + 1):
+            places = range(first, first + size.window_words)
+            window = " ".join(words[first : places.stop])
+            if window in seen:
+                held = Counter(homes[first : places.stop])
+                gone.update(p for p in places if not held[homes[p]] == 1 < len(sentences[homes[p]]))
+            seen.add(window)
+        kept.append([word for place, word in enumerate(words) if place not in gone])
     return kept
 
 
@@ -73,6 +84,34 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(request,
         assert (found[doc_id]["text"], found[doc_id]["removed"]) == expected
 
 
+@pytest.mark.parametrize("session, partitions", [("spark", 1), ("strained", 7)])
+def test_51_words_repeated_in_mid_sentence_go_whole(request, session, partitions):
+    def passage(n: int) -> str:
+        sentence = (12, 20, 30, 100)[n % 4]
+        return " ".join(f"é{n}w{i}" + "." * (i % sentence == sentence - 1) for i in range(51))
+
+    firsts = [f"It began {passage(n)} and ended." for n in range(100)]
+    copies = [f"Then came {passage(n)} once more." for n in range(100)]
+    docs = documents(request.getfixturevalue(session), firsts + copies, partitions)
+    found = by_id(remove_repeated_spans(docs))
+    assert [found[n]["text"] for n in range(200)] == firsts + ["Then came once more."] * 100
+    for n in range(100):
+        assert found[100 + n]["removed"] == [{"start": 10, "end": 10 + len(passage(n))}]
+
+
+def test_excerpts_of_any_length_and_texts_that_loop(spark):
+    random, texts = Random(4), []
+    for n in range(200):
+        source, first = prose(random, 200), random.randrange(60)
+        excerpt = " ".join(source.split()[first : first + 45 + n % 40])
+        texts += [source, f"{prose(random, 20)} So {excerpt} then. {prose(random, 20)}"]
+    for period in range(1, 70):
+        texts.append(" ".join(f"p{period}w{i % period}" for i in range(51 + period)))
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [words_of(found[n]["text"]) for n in range(len(texts))] == kept_by_hand(texts)
+    assert {found[n]["n_removed_words"] for n in range(400, len(texts))} == {51}
+
+
 def test_odd_and_very_long_texts(spark):
     random = Random(2)
     long, sentence = prose(random, 50_000), " ".join(f"w{n}" for n in range(60))
