@@ -1,6 +1,8 @@
 """Cutting tag soup into leaf blocks of text, and describing each by its ancestors and its text."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -18,6 +20,7 @@ _UNSHOWN = frozenset(
 )
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("td", "th", "tr")}
 _CLOSES |= dict.fromkeys(("td", "th"), ("td", "th"))
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -66,12 +69,63 @@ def _tidy(text: str) -> str:
     return " ".join(text.split())
 
 
+def _unshown_ends(tags: list[str], attributes: list[str | None]) -> dict[int, tuple[int, bool]]:
+    """By the place of each unshown element's start: where it ends, and if by its own end tag.
+
+    An end tag closes everything that is still open inside its element.
+    """
+    ends, stack, open_counts = {}, [], Counter()
+    if _UNSHOWN.isdisjoint(tags):
+        return ends
+    for place, tag in enumerate(tags):
+        if tag.startswith("/"):
+            name, closed = tag[1:], None
+            while open_counts[name] and closed != name:
+                start = stack.pop()
+                closed = tags[start]
+                open_counts[closed] -= 1
+                if closed in _UNSHOWN:
+                    ends[start] = place, closed == name
+        elif tag and tag not in _VOID:
+            if tag in _UNSHOWN:
+                if attributes[place].endswith("/"):
+                    continue
+                ends[place] = len(tags), False
+            stack.append(place)
+            open_counts[tag] += 1
+    return ends
+
+
+def _shown_parts(html: str) -> Iterator[tuple]:
+    """The markup outside unshown elements as (raw tag, its text, tag, attributes, text after).
+
+    An unshown element that lacks its end tag ends with the element around it or at the next block,
+    so it cannot swallow an article.
+    """
+    parts = [None] * 4 + _MARKUP.split(html)
+    tags = parts[2::5] = [tag.lower() if tag else "" for tag in parts[2::5]]
+    ends = _unshown_ends(tags, parts[3::5])
+    closed_end = unclosed_end = 0
+    for place, part in enumerate(zip(*[iter(parts)] * 5)):
+        if place < closed_end:
+            continue
+        if place in ends:
+            end, is_closed = ends[place]
+            if is_closed:
+                closed_end = end
+            else:
+                unclosed_end = max(unclosed_end, end)
+        elif place >= unclosed_end or tags[place].lstrip("/") in _BLOCKS:
+            unclosed_end = 0
+            yield part
+
+
 def _parse(html: str) -> tuple[list[tuple[str, float, _Element]], list[_Element], str]:
     """The leaves as (text, share in links, element), all elements in order, and the title."""
     stack = [_Element("", "", None, 0)]
     elements, leaves, title = stack[:], [], ""
     open_counts = dict.fromkeys(_BLOCKS, 0)
-    pending, linked, link_depth, unshown = [], 0, 0, []
+    pending, linked, link_depth = [], 0, 0
 
     def flush() -> None:
         nonlocal linked
@@ -90,18 +144,9 @@ def _parse(html: str) -> tuple[list[tuple[str, float, _Element]], list[_Element]
             link_depth = 0
         return element.tag
 
-    parts = iter([None] * 4 + _MARKUP.split(html))
-    for raw_tag, raw_text, tag, attributes, text in zip(*[parts] * 5):
-        tag = tag.lower() if tag else ""
+    for raw_tag, raw_text, tag, attributes, text in _shown_parts(html):
         name = tag.lstrip("/")
-        if name in _UNSHOWN:
-            if tag == name and not attributes.endswith("/"):
-                unshown.append(name)
-            elif tag != name and unshown[-1:] == [name]:
-                unshown.pop()
-        elif unshown:
-            continue
-        elif name in _BLOCKS:
+        if name in _BLOCKS:
             if pending:
                 flush()
             if tag != name:
@@ -120,7 +165,7 @@ def _parse(html: str) -> tuple[list[tuple[str, float, _Element]], list[_Element]
             pending.append(" ")
         elif raw_tag and not title and raw_tag.lower() == "title":
             title = _tidy(raw_text)
-        if text and not unshown:
+        if text:
             pending.append(text)
             linked += len(text) if link_depth else 0
     flush()

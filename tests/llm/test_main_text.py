@@ -50,6 +50,37 @@ def test_hostile_markup_takes_linear_time(unit):
     assert len(page_blocks("&#" + unit * 50_000).texts) <= 50_001
 
 
+@pytest.mark.parametrize(
+    "broken",
+    [
+        "<noscript><iframe src=x></noscript>",
+        "<div><svg></div>",
+        "<form><SELECT><option>no</form>",
+        "<span><video><source src=x>no</span>",
+        "<iframe src=x>",
+        "<svg><text>no</text>",
+    ],
+)
+def test_an_article_after_an_unclosed_unshown_element_is_kept(model, broken):
+    # The broken markup is made up for the test.
+    article = f"<article><h1>Big news</h1><p>{A}</p><svg></svg><p>{B}</p></article>"
+    page = f"<body><nav>{MENU}</nav>{broken}{article}<footer>{C}</footer></body>"
+    assert page_blocks(page) == page_blocks(page.replace(broken, ""))
+    assert main_texts(model, [page]) == [f"Big news\n\n{A}\n\n{B}"]
+
+
+def test_unshown_elements_hide_their_own_content_and_no_more():
+    # The broken markup is made up for the test.
+    pages = {
+        "<p>one <a href=x><svg><text>no</a> two": ["one two"],
+        "<div>one <noscript><div>no</div><iframe><p>no</noscript> two</div>": ["one two"],
+        "<p>one<br><svg><svg></svg></br></b>no</svg>two": ["one two"],
+        "<article><p>one<video><object><p>no</object>no<p>two</article>": ["one", "two"],
+    }
+    assert {html: page_blocks(html).texts for html in pages} == pages
+    assert page_blocks("<svg></b>" * 50_000 + "<p>one").texts == ["one"]
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     random = Random(1)
     for _ in range(200):
