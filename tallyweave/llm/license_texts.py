@@ -61,9 +61,12 @@ PASSAGES = {
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     ],
 }
-TEMPLATES = {
-    family: NAMES.get(family, []) + PASSAGES.get(family, []) for family in NAMES | PASSAGES
-}
+# Short forms in a choice of licences; they confirm a family but make no notice by themselves.
+_CHOICES = {"MIT": ["MIT or", "or MIT"]}
+_TEXTS = {family: NAMES.get(family, []) + PASSAGES.get(family, []) for family in NAMES | PASSAGES}
+TEMPLATES = {family: texts + _CHOICES.get(family, []) for family, texts in _TEXTS.items()}
+# Templates that copyright lines carry under any licence; beside another they state no second one.
+FORMULAS = frozenset({"All rights reserved."})
 
 # Licences outside the families, the wordings of notices, and texts that only sound like one.
 _OTHER_NAMES = [
@@ -111,7 +114,7 @@ _LOOKALIKES = [
 def labelled_paragraphs(spark: SparkSession, per_family: int = 150) -> DataFrame:
     """Rows of (paragraph, family): notices in varied wordings amid other words, and look-alikes."""
     random = Random(0)
-    words = " ".join(text for some in [*TEMPLATES.values(), _WORDINGS] for text in some).split()
+    words = " ".join(text for some in [*_TEXTS.values(), _WORDINGS] for text in some).split()
 
     def invented(count: int) -> str:
         return " ".join("".join(random.choices("aeioulmnrstz", k=7)) for _ in range(count))

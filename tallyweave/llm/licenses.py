@@ -4,6 +4,8 @@ A multinomial logistic regression over word unigrams and bigrams tells licence f
 other, from licences of no known family and from ordinary text. Its probabilities are calibrated on
 held-out paragraphs, and a notice whose family stays below the calibrated threshold is ``unknown``.
 A prediction is confirmed if the paragraph contains most of one of that family's templates.
+The classifier picks one family, but a paragraph may state several, so each notice is also compared
+with the templates of all families, and any that it quotes is reported whatever its probability.
 """
 
 from collections import Counter
@@ -23,7 +25,7 @@ from tallyweave.llm.expressions import (
     text_or_empty,
     with_fields,
 )
-from tallyweave.llm.license_texts import NO_LICENSE, TEMPLATES, UNKNOWN
+from tallyweave.llm.license_texts import FORMULAS, NO_LICENSE, TEMPLATES, UNKNOWN
 from tallyweave.llm.optimise import minimise
 
 TRAINING_PARAGRAPHS = 20_000
@@ -36,6 +38,8 @@ _WORD = r"[a-z0-9\p{L}]+"
 _FUNCTION_WORDS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with".split()
 )
+# Families share up to so many bigrams of a name, as in "License, Version 2.0".
+_SHARED_BIGRAMS = 3
 _NOTICE = "struct<paragraph: int, family: string, probability: double, similarity: double>"
 
 
@@ -57,6 +61,7 @@ class LicenseModel:
     """Calibrated weights per n-gram and class, and the bigrams of each class's templates.
 
     The first class is ``NO_LICENSE``. A bigram has a weight only if one of its words has one too.
+    ``statements`` are the ``templates`` without the ``FORMULAS``.
     """
 
     classes: list[str]
@@ -64,14 +69,23 @@ class LicenseModel:
     weights: dict[str, list[float]]
     threshold: float
     templates: list[list[list[str]]]
+    statements: list[list[list[str]]]
 
-    def notices(self, text: Column) -> Column:
+    def notices(self, text: Column, confirming_share: float = CONFIRMING_SHARE) -> Column:
         """An array of ``_NOTICE`` for the paragraphs that more likely than not state a licence.
 
         ``similarity`` is the greatest share of a template's bigrams that the paragraph contains.
+        A paragraph has a notice for its predicted family, then one for each other that it quotes:
+        it holds a whole statement, or ``confirming_share`` of one and more than families share.
+        The families of one paragraph divide its ``probability`` between them.
         """
         weights_of = lookup(self.weights, "array<double>")
         is_weighed = lookup({gram: True for gram in self.weights if " " not in gram}, "boolean")
+        templates, statements = (
+            constant(some, "array<array<array<string>>>")
+            for some in (self.templates, self.statements)
+        )
+        in_template = lookup({g: True for f in self.templates for t in f for g in t}, "boolean")
 
         def probabilities(ngrams: Column) -> Column:
             known = F.filter(F.transform(ngrams, lambda gram: weights_of(gram)), F.isnotnull)
@@ -82,22 +96,43 @@ class LicenseModel:
             )
             return let(scores, _softmax)
 
-        def verdict(number: Column, ngrams: Column, chances: Column) -> Column:
-            licensed = F.slice(chances, 2, len(self.classes))
-            chance = F.array_max(licensed)
-            best = F.array_position(licensed, chance).cast("int")
-            chosen = F.when(chance >= self.threshold, best).otherwise(self.classes.index(UNKNOWN))
-            shares = F.transform(
-                F.get(constant(self.templates, "array<array<array<string>>>"), chosen),
-                lambda template: F.size(F.array_intersect(template, ngrams)) / F.size(template),
-            )
-            family = F.get(constant(self.classes, "array<string>"), chosen)
-            notice = F.struct(number, family, chance, F.coalesce(F.array_max(shares), F.lit(0.0)))
-            return F.when(chances[0] < 0.5, notice.cast(_NOTICE))
+        def verdicts(number: Column, bigrams: Column, chances: Column) -> Column:
+            def held(template: Column) -> Column:
+                return F.size(F.array_intersect(template, bigrams))
+
+            def is_quoted(statement: Column) -> Column:
+                telling = F.least(F.size(statement), F.lit(_SHARED_BIGRAMS + 1))
+                return held(statement) >= F.greatest(telling, F.size(statement) * confirming_share)
+
+            def notice(which: Column, chance: Column) -> Column:
+                shares = F.transform(F.get(templates, which), lambda t: held(t) / F.size(t))
+                family = F.get(constant(self.classes, "array<string>"), which)
+                similarity = F.coalesce(F.array_max(shares), F.lit(0.0))
+                return F.struct(number, family, chance, similarity).cast(_NOTICE)
+
+            def listed(quoted: Column) -> Column:
+                licensed = F.slice(chances, 2, len(self.classes))
+                chance = F.array_max(licensed)
+                best = F.array_position(licensed, chance).cast("int")
+                is_sure = (chance >= self.threshold) | F.array_contains(quoted, best)
+                chosen = F.when(is_sure, best).otherwise(self.classes.index(UNKNOWN))
+                others = F.transform(
+                    F.array_remove(quoted, chosen), lambda n: notice(n, F.get(chances, n))
+                )
+                return F.concat(F.array(notice(chosen, chance)), others)
+
+            families = F.sequence(F.lit(1), F.lit(len(self.classes) - 1))
+            quoted = F.filter(families, lambda n: F.exists(F.get(statements, n), is_quoted))
+            return let(quoted, listed)
 
         def classify(paragraph: Column, number: Column) -> Column:
             def scored(ngrams: Column) -> Column:
-                return let(probabilities(ngrams), lambda chances: verdict(number, ngrams, chances))
+                def judged(chances: Column) -> Column:
+                    bigrams = F.filter(ngrams, lambda gram: in_template(gram))
+                    found = let(bigrams, lambda some: verdicts(number, some, chances))
+                    return F.when(chances[0] < 0.5, found)
+
+                return let(probabilities(ngrams), judged)
 
             # Without a weighed word a paragraph has no feature at all, and so states no licence.
             return let(
@@ -107,7 +142,8 @@ class LicenseModel:
                 ),
             )
 
-        return F.filter(F.transform(F.split(text, _PARAGRAPH_BREAK), classify), F.isnotnull)
+        by_paragraph = F.transform(F.split(text, _PARAGRAPH_BREAK), classify)
+        return F.flatten(F.filter(by_paragraph, F.isnotnull))
 
 
 def _softmax(scores: Column) -> Column:
@@ -185,13 +221,15 @@ def train_license_model(
     listed = [{"family": family, "text": t} for family, some in templates.items() for t in some]
     texts = constant_rows(labelled.sparkSession, listed, "family string, text string")
     bigrams = F.array_distinct(let(_words(F.col("text")), _bigrams))
-    parsed = texts.select("family", bigrams).collect()
+    parsed = texts.select("family", "text", bigrams.alias("grams")).collect()
+    by_class = [[row for row in parsed if row.family == name and row.grams] for name in classes]
     return LicenseModel(
         classes,
         bias,
         dict(zip(features, by_feature)),
         held_out.threshold(weights, precision),
-        [[grams for family, grams in parsed if family == name and grams] for name in classes],
+        [[row.grams for row in some] for some in by_class],
+        [[row.grams for row in some if row.text not in FORMULAS] for some in by_class],
     )
 
 
@@ -210,4 +248,4 @@ def scan_licenses(
         licenses = F.sort_array(F.array_distinct(confirmed["family"]))
         return F.struct(notices.alias("notices"), licenses.alias("licenses"))
 
-    return with_fields(docs, let(model.notices(text_or_empty()), report))
+    return with_fields(docs, let(model.notices(text_or_empty(), confirming_share), report))

@@ -46,6 +46,21 @@ def test_unseen_wordings_are_identified_and_confirmed(spark, model):
     }
 
 
+def test_every_licence_of_a_paragraph_is_reported_and_no_other(spark, model):
+    expected = {
+        "MIT License or Apache License, Version 2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Released under the MIT License\nLicensed under CC BY-NC 4.0": ["CC-BY-NC", "MIT"],
+        "Distributed under the terms of MPL 1.1, GPL-2.0 or LGPL-2.1.": ["GPL", "LGPL", "MPL"],
+        "All rights reserved. Licensed under the BSD License or the GNU GPL.": ["BSD", "GPL"],
+        "Licensed under the Mozilla Public License, Version 2.0 or the GNU GPL.": ["GPL", "MPL"],
+        "Licensed under Creative Commons Attribution-ShareAlike 4.0.": ["CC-BY-SA"],
+    }
+    found = scan_licenses(documents(spark, expected), model).collect()
+    assert {row.text: row.licenses for row in found} == expected
+    assert {row.text: sorted(notice.family for notice in row.notices) for row in found} == expected
+
+
 def test_other_licences_are_unknown_and_lookalikes_are_never_confirmed(spark, model):
     others = ["Licensed under the Zope Public License.", "Released under the ISC License."]
     lookalikes = [
