@@ -56,15 +56,36 @@ def ngrams_of(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return np.stack(rows[1:])
 
 
-def shard_bounds(sorted_keys: np.ndarray, shards: int, wanted: np.ndarray) -> np.ndarray:
-    """The bounds of the ``wanted`` shards, which are sorted and include all that have keys."""
-    return np.append(np.searchsorted(share_of(sorted_keys, shards), wanted), len(sorted_keys))
-
-
-def shards_with(shards: int, *sorted_keys: np.ndarray) -> np.ndarray:
-    """The shards that hold any of the keys."""
-    owners = [share_of(keys, shards) for keys in sorted_keys]
-    return np.unique(np.concatenate([owner[run_starts(owner)] for owner in owners]))
+class Distinct:
+    """Keys in the order of their shards, so that each is looked up once however often it occurs.
+
+    They are sorted by upper half and place, so the few that share an upper half may stay repeated.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        ranked = keys & ~_LOW_HALF
+        ranked |= np.arange(len(keys), dtype=np.uint32)
+        ranked.sort()
+        ranked &= _LOW_HALF
+        self._places = ranked.view(np.int64)
+        keys = keys[self._places]
+        self._starts = run_starts(keys)
+        self.keys = keys[self._starts]
+
+    def spread(self, answers: np.ndarray) -> np.ndarray:
+        """From an answer for each of ``keys``, the answer for each key that was given."""
+        spread = np.empty(len(self._places), answers.dtype)
+        spread[self._places] = answers[np.cumsum(self._starts) - 1]
+        return spread
+
+
+def shard_bounds(shards: int, *ordered_keys: np.ndarray) -> list[np.ndarray]:
+    """The shards that hold any of the keys, and then the bounds of these shards in each array."""
+    count = np.uint64(shards)
+    lowest = ((np.arange(shards, dtype=np.uint64) << _HALF) + count - np.uint64(1)) // count
+    bounds = [np.append(np.searchsorted(keys, lowest << _HALF), len(keys)) for keys in ordered_keys]
+    wanted = np.flatnonzero(np.diff(sum(bounds)))
+    return [wanted, *(each[np.append(wanted, shards)] for each in bounds)]
 
 
 def _entries(keys: np.ndarray, level: int, cells: int | np.ndarray) -> tuple[np.ndarray, ...]:
@@ -97,6 +118,11 @@ class Counts:
             *(np.frombuffer(b"".join(row[c] for row in rows), t) for c, t in columns.items()),
         )
 
+    @classmethod
+    def of_shard(cls, row: Mapping) -> "Counts":
+        """One shard alone, in which the lower half of an n-gram is enough to look it up."""
+        return cls.of([{**row, "shard": 0}], 1)
+
     def of_words(self, words: np.ndarray) -> np.ndarray:
         """The exact count of each word."""
         if not len(self.words):
@@ -129,9 +155,11 @@ def count_ngrams(texts: DataFrame, order: int, shards: int, bits_per_entry: int)
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenized = (tokens_of(piece["text"]) for piece in text_pieces(batches))
         for held in gathered(tokenized, lambda piece: len(piece[0]), _TOKENS_PER_FLUSH):
-            tokens = np.concatenate([tokens for tokens, _ in held])
-            ngrams = np.concatenate([ngrams_of(*piece, order).ravel() for piece in held])
-            yield _packets(*_tally(tokens), *_tally(ngrams), shards)
+            yield _packets(
+                *_tally(np.concatenate([tokens for tokens, _ in held])),
+                *_tally(np.concatenate([ngrams_of(*piece, order).ravel() for piece in held])),
+                shards,
+            )
 
     def build(packets: pa.Table) -> pa.Table:
         return _shard(packets, bits_per_entry)
@@ -142,19 +170,17 @@ def count_ngrams(texts: DataFrame, order: int, shards: int, bits_per_entry: int)
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys.sort()
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
+    starts = run_starts(keys)
+    counts = np.diff(np.flatnonzero(np.append(starts, True)).astype(np.uint32))
+    return keys[starts], counts
 
 
 def _packets(
     words: np.ndarray, word_counts: np.ndarray, ngrams: np.ndarray, counts: np.ndarray, shards: int
 ) -> pa.RecordBatch:
     """Within its shard an n-gram goes by 32 bits, which confuses far fewer than the filter does."""
-    wanted = shards_with(shards, words, ngrams)
     singles, repeats = ngrams[counts == 1], ngrams[counts > 1]
-    by_word, by_single, by_repeat = (
-        shard_bounds(keys, shards, wanted) for keys in (words, singles, repeats)
-    )
+    wanted, by_word, by_single, by_repeat = shard_bounds(shards, words, singles, repeats)
     return pa.record_batch(
         {
             "shard": wanted,

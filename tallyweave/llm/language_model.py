@@ -12,33 +12,34 @@ in its shards, and blocks of texts send their distinct probes there. The scores
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.errors import SettingError
-from tallyweave.llm import bloom_counts
-from tallyweave.llm.batches import pack, pieces, text_pieces, unpack
-from tallyweave.llm.bloom_counts import Counts, ngrams_of, previous, tokens_of
-from tallyweave.llm.words import run_starts, share_of
-from tallyweave.scratch import materialize
-from tallyweave.workers import gathered, map_batches
+from tallyweave.llm import bloom_counts, bloom_probes
+from tallyweave.llm.batches import text_pieces
+from tallyweave.llm.bloom_counts import Counts, previous
+from tallyweave.llm.words import share_of
+from tallyweave.scratch import materialize, releasing_shuffles
+from tallyweave.workers import free_workers, gathered, map_batches
 
 BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20
 
 _FEWEST_SHARDS = 32
 _PART_BYTES = 16 << 20
-_BLOCK_BYTES = 8 << 20
+# A shard or a block is a row of some megabytes that hardly compress. Spark reads thousands of a
+# file's rows at once, and a codec would keep buffers for whole pages of them outside the heap.
+_LONG_ROWS = {"maxRecordsPerFile": 8, "compression": "none", "parquet.page.size.row.check.min": 1}
+_TURNS = 3
 _HEAPS_FACTOR, _HEAPS_POWER = 6.0, 0.8
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
-Lookup = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Statistics:
@@ -50,18 +51,13 @@ class Statistics:
     n_tokens: int
     n_distinct: int
 
-    def score(self, ids: pa.Array, texts: pa.Array, of_words: Lookup, levels: Lookup):
-        """A batch of the ids and ``_SCORES``, given ways to look up words and n-grams."""
-        tokens, bounds = tokens_of(texts)
-        counts = word_counts = _once_each(of_words, tokens)
+    def score(self, ids: pa.Array, bounds: np.ndarray, word_counts: np.ndarray, levels: np.ndarray):
+        """A batch of the ids and ``_SCORES``, given each token's count and its n-grams' levels."""
+        counts = word_counts
         base = chance = (word_counts + 1) / (self.n_tokens + self.n_distinct + 1)
-        for ngrams in ngrams_of(tokens, bounds, self.order):
+        for expected in map(bloom_counts.expected_counts, levels):
             histories = previous(counts, bounds, self.n_texts)
-            ceiling = np.minimum(counts, histories)
-            possible = np.flatnonzero(ceiling)
-            counts = np.zeros(len(tokens))
-            counts[possible] = bloom_counts.expected_counts(_once_each(levels, ngrams[possible]))
-            counts = np.minimum(counts, ceiling)
+            counts = np.minimum(expected, np.minimum(counts, histories))
             variety = _HEAPS_FACTOR * np.maximum(histories, 1) ** _HEAPS_POWER
             chance = (counts + variety * chance) / (histories + variety)
         return pa.record_batch(
@@ -75,11 +71,6 @@ class Statistics:
         )
 
 
-def _once_each(lookup: Lookup, keys: np.ndarray) -> np.ndarray:
-    codes, distinct = pd.factorize(keys)
-    return lookup(distinct)[codes]
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A table of filter shards in the shared folder, its size and its statistics."""
@@ -98,7 +89,8 @@ class LanguageModel:
         texts = docs.select("doc_id", "text")
         id_type = texts.schema["doc_id"].dataType.simpleString()
         if self.size > broadcast_bytes:
-            return self._score_at_shards(texts, id_type)
+            with releasing_shuffles(docs.sparkSession):
+                return self._score_at_shards(texts, id_type)
         return self._score_by_broadcast(texts, id_type)
 
     def _score_by_broadcast(self, texts: DataFrame, id_type: str) -> DataFrame:
@@ -123,104 +115,41 @@ class LanguageModel:
             return answers
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookups = partial(routed, Counts.of_words), partial(routed, Counts.levels)
             for piece in text_pieces(batches):
-                yield statistics.score(*piece.columns, *lookups)
+                probes = bloom_probes.Probes([piece], statistics.order)
+                word_counts = routed(Counts.of_words, probes.words.keys)
+                levels = routed(Counts.levels, probes.ngrams.keys)
+                yield from starmap(statistics.score, probes.answered(word_counts, levels))
 
         try:
-            return materialize(map_batches(texts, score, f"doc_id {id_type}, {_SCORES}"))
+            scores = materialize(map_batches(texts, score, f"doc_id {id_type}, {_SCORES}"))
         finally:
             for part in parts:
                 part.destroy()
+        if self.size > _PART_BYTES:
+            free_workers(texts.sparkSession)
+        return scores
 
     def _score_at_shards(self, texts: DataFrame, id_type: str) -> DataFrame:
+        """Probes are larger than their texts, so the blocks take turns to have them on disk.
+
+        Each turn shuffles the filter too. Texts that are smaller than it therefore go in one.
+        """
         statistics = self.statistics
-        blocks = map_batches(texts, _blocks, f"ids array<{id_type}>, texts array<string>")
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        questions = map_batches(
-            blocks.drop("ids"),
-            lambda batches: _questions(batches, statistics),
-            "shard long, block long, words binary, ngrams binary",
-        )
-        # A shard's own row has no block and so sorts before the questions to it.
-        met = questions.unionByName(self.table.drop("n_tokens"), allowMissingColumns=True)
-        answers = map_batches(
-            met.repartition("shard").sortWithinPartitions("shard", "block"),
-            lambda batches: _answers(batches, statistics.shards),
-            "block long, shard long, word_counts binary, levels binary",
-        )
-        replies = F.sort_array(F.collect_list(F.struct("shard", "word_counts", "levels")))
-        answered = blocks.join(answers.groupBy("block").agg(replies.alias("replies")), "block")
-        return map_batches(
-            answered,
-            lambda batches: _score_answered(batches, statistics),
-            f"doc_id {id_type}, {_SCORES}",
-        )
 
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return starmap(statistics.score, bloom_probes.read_answers(batches, statistics.order))
+
+        def scored(blocks: DataFrame) -> DataFrame:
+            met = bloom_probes.ask_shards(blocks, self.table, statistics.order, statistics.shards)
+            return materialize(map_batches(met, score, f"doc_id {id_type}, {_SCORES}"))
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch["text"], _BLOCK_BYTES):
-            columns = [pa.ListArray.from_arrays([0, len(c)], c) for c in batch[piece].columns]
-            yield pa.record_batch(columns, ["ids", "texts"])
-
-
-def _distinct_keys(texts: pa.Array, order: int) -> list[np.ndarray]:
-    tokens, bounds = tokens_of(texts)
-    ordered = np.sort(tokens), np.sort(ngrams_of(tokens, bounds, order), axis=None)
-    return [keys[run_starts(keys)] for keys in ordered]
-
-
-def _questions(batches: Iterable[pa.RecordBatch], model: Statistics) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, texts in zip(batch["block"], batch["texts"]):
-            words, ngrams = _distinct_keys(texts.values, model.order)
-            shards = bloom_counts.shards_with(model.shards, words, ngrams)
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "block": pa.repeat(block, len(shards)),
-                    "words": pack(words, bloom_counts.shard_bounds(words, model.shards, shards)),
-                    "ngrams": pack(ngrams, bloom_counts.shard_bounds(ngrams, model.shards, shards)),
-                }
-            )
-
-
-def _answers(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    held = Counts.of([], shards)
-    for batch in batches:
-        answers = []
-        for row in batch.to_pylist():
-            if row["block"] is None:
-                held = Counts.of([row], shards)
-                continue
-            if row["shard"] not in held.held:
-                held = Counts.of([row | {"cells": b"", "words": b"", "word_counts": b""}], shards)
-            answers.append(
-                {
-                    "block": row["block"],
-                    "shard": row["shard"],
-                    "word_counts": held.of_words(np.frombuffer(row["words"], np.uint64)).tobytes(),
-                    "levels": held.levels(np.frombuffer(row["ngrams"], np.uint64)).tobytes(),
-                }
-            )
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers)
-
-
-def _score_answered(
-    batches: Iterable[pa.RecordBatch], model: Statistics
-) -> Iterator[pa.RecordBatch]:
-    def answering(keys: np.ndarray, answers: np.ndarray) -> Lookup:
-        return lambda asked: answers[np.searchsorted(keys, asked)]
-
-    for batch in batches:
-        for ids, texts, replies in zip(batch["ids"], batch["texts"], batch["replies"]):
-            words, ngrams = _distinct_keys(texts.values, model.order)
-            of_words = answering(words, unpack(replies.values.field("word_counts"), np.int64))
-            levels = answering(ngrams, unpack(replies.values.field("levels"), np.uint8))
-            for piece in pieces(texts.values):
-                yield model.score(ids.values[piece], texts.values[piece], of_words, levels)
+        blocks = bloom_probes.text_blocks(texts).withColumn("turn", F.spark_partition_id() % _TURNS)
+        blocks = materialize(blocks, **_LONG_ROWS)
+        if blocks.count() * bloom_probes.BLOCK_BYTES <= self.size:
+            return scored(blocks.drop("turn"))
+        turns = (blocks.where(F.col("turn") == turn).drop("turn") for turn in range(_TURNS))
+        return reduce(DataFrame.union, map(scored, turns))
 
 
 def train_language_model(
@@ -234,10 +163,12 @@ def train_language_model(
     """
     if order < 2:
         raise SettingError("the order of an n-gram model must be 2 or more")
-    n_texts, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max(_FEWEST_SHARDS, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
-    table = materialize(bloom_counts.count_ngrams(docs, order, shards, bits_per_entry))
-    totals = table.agg(F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("cells")))
-    n_tokens, word_bytes, cell_bytes = (total or 0 for total in totals.first())
+    with releasing_shuffles(docs.sparkSession):
+        n_texts, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        shards = max(_FEWEST_SHARDS, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
+        counted = bloom_counts.count_ngrams(docs, order, shards, bits_per_entry)
+        table = materialize(counted, **_LONG_ROWS)
+        totals = table.agg(F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("cells")))
+        n_tokens, word_bytes, cell_bytes = (total or 0 for total in totals.first())
     statistics = Statistics(order, shards, n_texts, n_tokens, word_bytes // 8)
     return LanguageModel(table, cell_bytes + 2 * word_bytes, statistics)

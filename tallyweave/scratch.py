@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from tallyweave.errors import SettingError
 from tallyweave.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +36,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back, cutting their lineage."""
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back, cutting their lineage.
+
+    The ``options`` are those of Spark's Parquet writer.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Spark drops a write's shuffle files at its end, not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def sized_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``rows`` in no more partitions than a ``stored`` table that is about as large is read in.
 

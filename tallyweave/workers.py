@@ -1,6 +1,8 @@
 """Running this library's Python code inside tasks, for what no column expression can do."""
 
+import ctypes
 import io
+import platform
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -52,6 +54,21 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     return rows.mapInArrow(function, schema)
 
 
+def free_workers(spark: SparkSession) -> None:
+    """Send short tasks around, so that idle Python workers give back destroyed broadcasts.
+
+    A worker drops its copy only with its next task, and glibc would still keep the pages.
+    """
+
+    def release(batches: Iterable) -> Iterator:
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+        yield from batches
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    map_batches(spark.range(tasks, numPartitions=tasks), release, "id long").collect()
+
+
 def gathered(items: Iterable, weigh: Callable, most: int) -> Iterator[list]:
     """Lists of consecutive items, each closed as soon as it weighs ``most``."""
     held, weight = [], 0

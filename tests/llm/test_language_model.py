@@ -1,14 +1,23 @@
 """The Bloom filter model against one that keeps exact counts in dictionaries."""
 
 import math
+import os
+import re
 import zlib
 from collections import Counter
+from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyweave.llm import language_model, queries
+from tallyweave.llm.bloom_counts import Distinct, shard_bounds
 from tallyweave.llm.language_model import train_language_model
+from tallyweave.llm.words import share_of
+from tallyweave.scratch import SHUFFLE_CLEANUP_SETTING
+from tallyweave.workers import map_batches
 from tests.compare import assert_same, plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -116,3 +125,59 @@ def test_scoring_with_a_broadcast_filter_shuffles_nothing(spark, odd_dir, monkey
     monkeypatch.setattr(language_model, "materialize", lambda scores: plans.append(plan_of(scores)))
     model.score(spark.read.parquet(f"{odd_dir}/documents.parquet"))
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_workers_give_back_the_memory_of_a_broadcast_filter(spark):
+    def own_pid(batches):
+        for _ in batches:
+            yield pa.record_batch({"pid": [os.getpid()]})
+
+    def held_bytes(pid: int) -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) << 10
+
+    docs = documents(spark, [" ".join(map(str, range(2_000)))] * 3)
+    model = train_language_model(docs, bits_per_entry=100_000)
+    workers = map_batches(spark.range(64, numPartitions=64), own_pid, "pid long").collect()
+    before = {pid: held_bytes(pid) for (pid,) in workers}
+    model.score(docs)
+    assert max(held_bytes(pid) - held for pid, held in before.items()) < model.size / 2
+
+
+def test_shards_are_stored_so_that_few_are_read_at_once(spark):
+    model = train_language_model(documents(spark, [prose(Random(4), 2_000)]))
+    files = model.table.groupBy("_metadata.file_path").count().collect()
+    assert sum(file["count"] for file in files) == model.statistics.shards
+    assert max(file["count"] for file in files) <= 8
+
+
+def test_probing_the_shards_leaves_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in blocks.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    docs = documents(spark, ODD_TEXTS)
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    scores = train_language_model(docs).score(docs, broadcast_bytes=0)
+    assert len(scores.collect()) == len(ODD_TEXTS)
+    assert shuffle_files() <= before
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_answers_find_their_blocks_across_batches_and_turns(spark):
+    session, random = spark.newSession(), Random(5)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    docs = documents(session, [f"{prose(random, 500)} " * 100 for _ in range(40)], partitions=2)
+    model = train_language_model(docs.where("doc_id % 4 > 0"), order=4)
+    assert by_id(model.score(docs, broadcast_bytes=0)) == by_id(model.score(docs))
+
+
+def test_keys_that_share_an_upper_half_or_lie_at_a_shard_edge_keep_their_answers():
+    uppers = [0, 2**32 // 3, 2**32 // 3 + 1, 2**32 - 1]
+    keys = np.array([upper << 32 | lower for lower in (7, 7, 0, 7) for upper in uppers], np.uint64)
+    distinct = Distinct(keys)
+    assert len(distinct.keys) < len(keys)
+    assert distinct.spread(distinct.keys).tolist() == keys.tolist()
+    wanted, bounds = shard_bounds(9, distinct.keys)
+    assert wanted.tolist() == [0, 2, 3, 8]
+    assert np.repeat(wanted, np.diff(bounds)).tolist() == share_of(distinct.keys, 9).tolist()
