extract_control_totals: shuffle movement lines once

Symptom: The report shuffled 361 MB to total 0.05 GB of movements.
Evidence: Nearly every line moved three times with its holder's name: to find copies (130 MB), to total each file (129 MB) and to find later files (102 MB).
Fix: One window by client and date finds both copies and overwritten lines. The pass that lists the files also counts lines per task; only those that would crowd a task are still combined first, which then costs one more scan.
Effect: at 1 GB of input CPU 657 -> 526 s, shuffle 4.00 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.36 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 2686 -> 1776 s, shuffle 24.14 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 8.10 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 751 -> 578 s, shuffle 3.94 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.23 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.operators.bounded import pin
 from tallyweave.operators.columns import decimals_as_doubles
 from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import file_versions
+from tallyweave.operators.skew import crowded_tasks, shuffle_task
 from tallyweave.plans.bank.lines import CLIENT, FILE, ledger_day, live_files, missing_value
+from tallyweave.scratch import materialize
+
+_CELL = ["cpf", "data_ref", "nome"]
 
 
 def movement_totals(movement_lines: DataFrame) -> DataFrame:
@@ -79,24 +84,17 @@ def required_value_counts(lines: DataFrame) -> DataFrame:
 
 
 def control_totals(movement_lines: DataFrame) -> DataFrame:
-    """Per file, what became of its lines, and how many of them came late or twice."""
-    cell = ["cpf", "data_ref", "nome"]
-    distinct_lines = movement_lines.groupBy(*FILE, *cell, "amount").agg(F.count("*").alias("n"))
-    versions = distinct_lines.groupBy(*FILE, *cell).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(n - 1) AS repeated"),
-        F.expr("sum(if(amount IS NULL, 0, n)) AS filled"),
-        F.expr("sum(amount * n) AS total"),
-    )
-    winner = F.max(F.expr("if(filled > 0, file_date, NULL)")).over(Window.partitionBy(*cell))
-    fate = (
-        F.when(F.isnull("file_date"), "ignored")
-        .when(F.expr("cpf IS NULL OR day IS NULL"), "rejected")
-        .when(F.col("file_date") < winner, "superseded")
-        .otherwise("effective")
-    )
-    judged = lookup_join(versions, live_files(movement_lines), FILE, "left")
-    judged = judged.withColumn("day", ledger_day()).withColumn("fate", fate)
+    """Per file, what became of its lines, and how many of them came late or twice.
+
+    One shuffle by client and date text sets each line beside its copies and later versions. Only
+    the lines that would crowd a task are combined first; the pass that lists the files finds them.
+    """
+    task = shuffle_task(movement_lines, _CELL)
+    counts = materialize(movement_lines.groupBy(*FILE, task).count())
+    files, is_crowded = pin(live_files(counts)), task.isin(crowded_tasks(counts))
+    single = movement_lines.where(~is_crowded).withColumns({"n": F.lit(1), "repeated": F.lit(0)})
+    combined = _combined(movement_lines.where(is_crowded))
+    judged = _fates(single, files).union(_fates(combined, files))
 
     def total(figure: str, condition: str) -> Column:
         return F.expr(f"coalesce(sum({figure}) FILTER (WHERE {condition}), 0)")
@@ -105,11 +103,48 @@ def control_totals(movement_lines: DataFrame) -> DataFrame:
         F.sum("n").alias("n_lines"),
         total("n", "fate = 'ignored'").alias("n_ignored"),
         total("n", "fate = 'rejected'").alias("n_rejected"),
-        total("n - filled", "fate IN ('superseded', 'effective')").alias("n_empty"),
-        total("filled", "fate = 'superseded'").alias("n_superseded"),
-        total("filled", "fate = 'effective'").alias("n_effective"),
-        total("total", "fate = 'effective'").alias("effective_total"),
-        total("filled", "fate = 'effective' AND day < file_date").alias("n_late"),
+        total("n", "fate = 'empty'").alias("n_empty"),
+        total("n", "fate = 'superseded'").alias("n_superseded"),
+        total("n", "fate = 'effective'").alias("n_effective"),
+        total("amount", "fate = 'effective'").alias("effective_total"),
+        total("n", "fate = 'effective' AND day < file_date").alias("n_late"),
         F.sum("repeated").alias("n_repeated"),
     )
     return decimals_as_doubles(totals)
+
+
+def _combined(lines: DataFrame) -> DataFrame:
+    """Per file, client and date text, one row for the lines with an amount and one for the rest."""
+    distinct_lines = lines.groupBy(*FILE, *_CELL, "amount").agg(F.count("*").alias("n"))
+    return distinct_lines.groupBy(*FILE, *_CELL, F.isnull("amount").alias("is_empty")).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n - 1) AS repeated"),
+        F.expr("sum(amount * n) AS amount"),
+    )
+
+
+def _fates(rows: DataFrame, live: DataFrame) -> DataFrame:
+    """Total ``rows`` by file, date text and ``fate``, adding the text's ``day``.
+
+    A row stands for ``n`` lines, of which ``repeated`` are already known to be copies.
+    """
+    cell = Window.partitionBy(*_CELL).orderBy("amount", *FILE)
+    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    winner = F.max(F.expr("if(amount IS NULL, NULL, file_date)")).over(whole_cell)
+    # Equal lines share a rank, which only the first of them has as its row number too.
+    is_copy = F.row_number().over(cell) > F.rank().over(cell)
+    fate = (
+        F.when(F.isnull("cpf"), "rejected")
+        .when(F.isnull("amount"), "empty")
+        .when(F.col("file_date") < winner, "superseded")
+        .otherwise("effective")
+    )
+    judged = lookup_join(rows, live, FILE, "left").withColumns({"fate": fate, "is_copy": is_copy})
+    per_date = judged.groupBy("source_file", "file_date", "data_ref", "fate").agg(
+        F.sum("n").alias("n"),
+        F.expr("sum(if(is_copy, n, repeated)) AS repeated"),
+        F.sum("amount").alias("amount"),
+    )
+    # An unfit file or date overrules a line's own fate. Deciding that last parses far fewer dates.
+    unfit = F.when(F.isnull("file_date"), "ignored").when(F.isnull("day"), "rejected")
+    return per_date.withColumn("day", ledger_day()).withColumn("fate", F.coalesce(unfit, "fate"))
