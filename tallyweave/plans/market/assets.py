publish_gold_catalog: shuffle quotes once per publication

Symptom: Publishing the daily prices twice and comparing them shuffled 158 MB for 0.03 GB of quotes.
Evidence: Each publication moved its quotes by asset and day to keep the last load (32 and 37 MB), and again by asset to fill gaps (16 and 18 MB). Joining the two readings takes the other 55 MB.
Fix: Quotes are gathered by asset once, and one sort serves both steps. A count over the asset ids finds assets that would crowd a task; only those are still reduced to one row per day first. market_gold_prices and the publish job share this plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 627 s, shuffle 1.93 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2182 -> 1830 s, shuffle 11.88 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.38 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 525 -> 584 s, shuffle 1.84 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.96 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,5 +1,6 @@
 """What stocks and coins have in common, so that one plan serves both."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import is_positive
 from tallyweave.operators.ranking import latest_per_key
+from tallyweave.operators.skew import crowded_tasks, shuffle_task
 
 ASSET = ["asset_class", "asset_id"]
 # Of several RAW rows for one day, the greatest by these columns stands.
@@ -64,9 +66,19 @@ def class_quotes(asset_class: AssetClass, raw: DataFrame, *more: str) -> DataFra
     return _standing(_priced(asset_class, raw, *more))
 
 
-def asset_quotes(stock_quotes: DataFrame, coin_quotes: DataFrame) -> DataFrame:
-    """The ``class_quotes`` of stocks and coins in one table."""
-    return _standing(_priced(STOCK, stock_quotes).union(_priced(COIN, coin_quotes)))
+def asset_quotes(
+    stock_quotes: DataFrame, coin_quotes: DataFrame, by_asset: bool = False
+) -> DataFrame:
+    """The ``class_quotes`` of stocks and coins in one table.
+
+    With ``by_asset`` they come partitioned and sorted as a ``timeline`` per asset needs them, which
+    saves it a shuffle. In return the ids are read once more, to find hot assets.
+    """
+    priced = _priced(STOCK, stock_quotes).union(_priced(COIN, coin_quotes))
+    if not by_asset:
+        return _standing(priced)
+    ids = stock_quotes.select(*STOCK.identity()).union(coin_quotes.select(*COIN.identity()))
+    return _standing_by_asset(priced, ids)
 
 
 def _priced(asset_class: AssetClass, raw: DataFrame, *more: str) -> DataFrame:
@@ -76,6 +88,16 @@ def _priced(asset_class: AssetClass, raw: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def _standing(priced: DataFrame) -> DataFrame:
-    asset_day = ["asset_id", "quote_date", "asset_class"]
+def _standing(
+    priced: DataFrame, asset_day: Sequence[str] = ("asset_id", "quote_date", "asset_class")
+) -> DataFrame:
     return latest_per_key(priced, asset_day, by=LOAD_ORDER).drop(*LOAD_ORDER)
+
+
+def _standing_by_asset(priced: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only assets that would crowd a task shrink to one row per day before they are gathered."""
+    timeline_order = [*reversed(ASSET), "quote_date"]
+    task = shuffle_task(priced, ASSET)
+    is_crowded = task.isin(crowded_tasks(ids.groupBy(task).count()))
+    shrunk = latest_per_key(priced.where(is_crowded), timeline_order, by=LOAD_ORDER)
+    return _standing(priced.where(~is_crowded).union(shrunk).repartition(*ASSET), timeline_order)

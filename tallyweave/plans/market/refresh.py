@@ -50,7 +50,7 @@ def publish_prices(
     name: str | None = None,
 ) -> DataFrame:
     """Replace one table by the daily prices of both classes; then point the view ``name`` at it."""
-    prices = daily_prices(asset_quotes(stock_quotes, coin_quotes), calendar)
+    prices = daily_prices(asset_quotes(stock_quotes, coin_quotes, by_asset=True), calendar)
     table = Table(prices.sparkSession, path).replace(prices)
     return (table.publish(name) if name else table).read()
 
