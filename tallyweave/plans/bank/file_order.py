@@ -21,6 +21,7 @@ from tallyweave.operators.joins import lookup_join
 from tallyweave.operators.merge import file_amount, latest_wins
 from tallyweave.operators.ranking import number_rows
 from tallyweave.plans.bank.lines import CLIENT, FILE, live_files
+from tallyweave.scratch import materialize, sized_like
 from tallyweave.sources.extracts import ExtractFolder, well_formed
 from tallyweave.sources.tables import WRITE_COLUMN, Table
 
@@ -28,11 +29,19 @@ NULL_LABEL = "null"
 WIDE_ROW = [*CLIENT, "lone_rank"]
 
 
-def labelled_lines(lines: DataFrame) -> DataFrame:
-    """The lines of live files with their ``label`` and ``file_rank``: 0 for the opening, then 1…"""
+def ranked_files(lines: DataFrame) -> DataFrame:
+    """The live files of ``lines`` with their ``file_rank``: 0 for the opening, then 1…"""
     files = pin(live_files(lines))
     place = F.array_position(date_array(distinct_dates(files, "file_date")), F.col("file_date"))
-    files = files.withColumn("file_rank", F.coalesce(place.cast("int"), F.lit(0)))
+    return pin(files.withColumn("file_rank", F.coalesce(place.cast("int"), F.lit(0))))
+
+
+def labelled_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The lines of live files with their ``label`` and ``file_rank``.
+
+    Pass their ``ranked_files`` as ``files`` if those are known, to save a pass over the lines.
+    """
+    files = ranked_files(lines) if files is None else files
     return lookup_join(lines, files, FILE).withColumn(
         "label", F.coalesce("data_ref", F.lit(NULL_LABEL))
     )
@@ -74,10 +83,12 @@ def wide_table(totals: DataFrame) -> DataFrame:
     ``lone_rank`` is the file rank of a row with a null key and -1 for all others. A label that
     cannot be a column name as it is stays available in its column's metadata.
     """
-    labelled = labelled_lines(decimals_as_doubles(totals))
-    labels = ordered_labels(labelled)
+    contents = _file_contents(totals)
+    files = ranked_files(contents)
+    labels = ordered_labels(labelled_lines(contents, files))
     texts = [row.label for row in sorted(column_list(labels, "dates"), key=lambda r: r.label_no)]
 
+    labelled = labelled_lines(decimals_as_doubles(totals), files)
     lone_rank = F.expr("if(nome IS NULL OR cpf IS NULL, file_rank, -1)")
     versions = lookup_join(labelled.withColumn("lone_rank", lone_rank), labels, ["label"])
     cells = latest_wins(versions.repartition(*WIDE_ROW), [*WIDE_ROW, "label_no"])
@@ -117,3 +128,10 @@ def reconcile_folder(folder: ExtractFolder, output: str, strict_types: bool = Fa
     wide.drop("lone_rank").show(20)
     print(f"Reconciled {folder.path} in {time.monotonic() - started:.1f} seconds")
     return wide
+
+
+def _file_contents(lines: DataFrame) -> DataFrame:
+    """Each file's date texts, found in one pass; they decide both the files' and labels' order."""
+    contents = materialize(lines.select(*FILE, "data_ref").distinct())
+    # The list usually fits one partition, and Spark groups it without shuffles once it is told so.
+    return sized_like(contents, contents)

@@ -4,10 +4,11 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweave.errors import MissingInput, SchemaMismatch
-from tallyweave.plans.bank.file_order import reconcile_folder, wide_to_long
-from tallyweave.sources.extracts import ExtractFolder
+from tallyweave.plans.bank.file_order import file_totals, reconcile_folder, wide_table, wide_to_long
+from tallyweave.sources.extracts import ExtractFolder, well_formed
 from tests.compare import rows_of, same_rows
 from tests.extracts import MONTH_END, OPENING, RESTATED, movement, opening
 from tests.tables import write_files
@@ -61,6 +62,43 @@ def test_only_the_last_copy_of_a_dated_file_counts(reconcile):
     assert rows_of(reconcile(files)) == [("Ana", 12345678901, 1.5, 3.0, -1)]
 
 
+def test_the_totals_are_read_once_for_files_and_labels_and_once_to_merge(spark, tmp_path):
+    totals = well_formed(file_totals(ExtractFolder(spark, write_files(tmp_path, RESTATED)).scan()))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        rows_read.add(1)
+        return True
+
+    assert len(rows_of(wide_table(totals.where(counted.asNondeterministic()())))) == 3
+    assert rows_read.value == 2 * totals.count()
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_null_and_repeated_lines_count_but_files_without_lines_do_not(request, reconcile, session):
+    files = {
+        OPENING: opening("Ana;1;1;d1", "Ana;1;1;d1", ";1;2;d1"),
+        "dados/movimentacao_01_04_2022.txt": movement(),
+        MOVEMENT: movement("Ana;1;4;", "Ana;1;4;", "Ana;1;1;null", ";1;8;d1"),
+        "reenvio/movimentacao_02_04_2022.txt": movement(),
+        "dados/movimentacao_03_04_2022.txt": movement(";;;d0"),
+    }
+    wide = reconcile(files, request.getfixturevalue(session))
+    assert wide.columns == ["Nome", "CPF", "d1", "null", "d0", "lone_rank"]
+    assert rows_of(wide) == [
+        (None, None, None, None, None, 2),
+        (None, 1, 2.0, 2.0, 2.0, 0),
+        (None, 1, 8.0, 8.0, 8.0, 1),
+        ("Ana", 1, 1.0, 9.0, 9.0, -1),
+    ]
+
+
+def test_extracts_without_lines_give_a_table_without_rows(reconcile):
+    wide = reconcile({OPENING: opening(), MOVEMENT: movement()})
+    assert (wide.columns, rows_of(wide)) == (["Nome", "CPF", "lone_rank"], [])
+
+
 def test_an_opening_beside_a_stray_file_is_enough(reconcile):
     files = {OPENING: opening("Ana;1;1.5;d1"), "dados/notes.txt": "no extract"}
     assert rows_of(reconcile(files)) == [("Ana", 1, 1.5, -1)]
